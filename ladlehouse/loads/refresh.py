@@ -72,8 +72,8 @@ def load_master_data(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, *(partial(load, warehouse) for load in loads))
 
 
-def load_core(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> None:
-    """Load all dimensions and the fact table from their cursors. `until` may bound the ids read from each feed."""
+def load_sales_inputs(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> None:
+    """Load all dimensions and the bonus lines from their cursors. `until` may bound the ids read from each feed."""
     spark, last_id = warehouse.spark, (until or {}).get
     orders_until, deliveries_until = last_id(catalog.STAGED_ORDERS), last_id(catalog.STAGED_DELIVERIES)
     with in_background(spark, partial(load_bonus_lines, warehouse, last_id(catalog.STAGED_EVENTS))):
@@ -90,6 +90,11 @@ def load_core(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None
             partial(dimensions.load_deliveries, warehouse, deliveries_until),
             partial(dimensions.load_orders, warehouse, orders_until),
         )
+
+
+def load_core(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> None:
+    """Load the dimensions and then the fact table."""
+    load_sales_inputs(warehouse, until)
     load_product_sales(warehouse)
 
 

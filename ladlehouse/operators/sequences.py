@@ -68,6 +68,12 @@ def sum_before(value: str) -> Measure:
     )
 
 
+def sum_over_key(value: str) -> Measure:
+    """The sum over all rows of the key."""
+    every_row = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return Measure(value, f"sum({{value}}) OVER ({{window}} {every_row})", "sum({value})", "{outside}")
+
+
 def rows_before() -> Measure:
     """The number of earlier rows."""
     return sum_before("1")

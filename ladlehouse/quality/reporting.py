@@ -1,0 +1,15 @@
+"""Keeping findings as tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.store import Warehouse
+
+
+def store_report(warehouse: Warehouse, name: str, findings: DataFrame) -> DataFrame:
+    """Replace the report table `name` by `findings`, and read it back."""
+    table = warehouse[TableSpec("reports", name, dict(findings.dtypes), block_by=None)]
+    table.overwrite(findings)
+    return table.read()

@@ -17,11 +17,13 @@ def to_cents(amount: Column, column_type: str = MONEY) -> Column:
     return amount.try_cast(column_type)
 
 
-def line_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times the unrounded price, rounded to cents in a type that cannot overflow."""
-    return F.round(quantity * price, 2)
-
-
 def total_of(amount: Column | str) -> Column:
     """The exact sum of a group's amounts, 0 if it has none, rounded once."""
     return to_cents(F.coalesce(F.sum(amount), F.lit(0)), TOTAL)
+
+
+def list_total(entries: str, amount: str) -> Column:
+    """The exact sum of `amount`, SQL over one `entry`, across a list. Missing amounts and lists add 0."""
+    wide = "decimal(37,10)"
+    add = f"(total, entry) -> CAST(total + coalesce({amount}, 0) AS {wide})"
+    return F.expr(f"coalesce(aggregate({entries}, CAST(0 AS {wide}), {add}), 0)")

@@ -41,9 +41,9 @@ def epoch_seconds(ts: str) -> Column:
     return F.floor(seconds_between(_EPOCH, ts)).cast("bigint")
 
 
-def at_epoch_micros(micros: int) -> Column:
-    """The time that a cursor stands for, as a constant that a scan can filter on."""
-    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, {micros}BD / {MICROS_PER_SECOND})")
+def at_epoch_micros(micros: int | str) -> Column:
+    """The time that many microseconds, a number or SQL, after 1970. A number gives a constant that reaches the scan."""
+    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, CAST({micros} AS decimal(19,0)) / {MICROS_PER_SECOND})")
 
 
 def month_start(ts: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.money import line_amount, total_of
+from ladlehouse.functions.money import total_of
 from ladlehouse.functions.times import at_epoch_micros, month_start
 from ladlehouse.jobs.setup import loaded_warehouse
 from ladlehouse.loads.marts import stored_product_owners
@@ -40,7 +40,7 @@ def item_outcomes(items: DataFrame) -> DataFrame:
     return items.groupBy(month_start("order_date").alias("order_month"), outcome).agg(
         F.count("*").alias("item_count"),
         F.count_distinct("order_id").alias("orders_count"),
-        total_of(line_amount(F.col("quantity"), F.col("price"))).alias("item_total"),
+        total_of(F.expr("round(quantity * price, 2)")).alias("item_total"),
     )
 
 

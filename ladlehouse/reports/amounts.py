@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.money import line_amount
+from ladlehouse.functions.money import list_total
 from ladlehouse.plans import documents
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 
-_WIDE = "decimal(37,2)"
+# The amount of the item `entry` in cents, or null if it does not count.
+ITEM_AMOUNT = "if(entry.product_id IS NULL, NULL, round(entry.quantity * entry.price, 2))"
 
 
 def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,15 +24,7 @@ def staged_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return documents.deliveries(InputTables(spark, folder).read(catalog.STAGED_DELIVERIES))
 
 
-def item_amount(item: Column) -> Column:
-    """An item's amount in cents, or null if it does not count."""
-    return F.when(item["product_id"].isNotNull(), line_amount(item["quantity"], item["price"]))
-
-
 def valued_closed_orders(orders: DataFrame, owner: str) -> DataFrame:
     """The closed orders that name an `owner`, with their `order_value`. Items are summed before the shuffle."""
-    value = F.aggregate(
-        "items", F.lit(0).cast(_WIDE), lambda total, item: (total + F.coalesce(item_amount(item), F.lit(0))).cast(_WIDE)
-    )
-    valued = orders.withColumn("order_value", F.coalesce(value, F.lit(0)))
+    valued = orders.withColumn("order_value", F.round(list_total("items", ITEM_AMOUNT), 2))
     return documents.closed_orders(valued, owner, "order_value").where(F.col(owner).isNotNull())

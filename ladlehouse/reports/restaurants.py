@@ -9,7 +9,7 @@ from ladlehouse.functions.money import TOTAL, to_cents, total_of
 from ladlehouse.functions.times import in_calendar, month_start
 from ladlehouse.plans import documents
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.reports.amounts import item_amount, staged_orders, valued_closed_orders
+from ladlehouse.reports.amounts import ITEM_AMOUNT, staged_orders, valued_closed_orders
 from ladlehouse.sources.tables import InputTables
 
 
@@ -37,12 +37,12 @@ def statements(settlements: DataFrame) -> DataFrame:
 def best_sellers(orders: DataFrame, top: int = 3) -> DataFrame:
     """Each restaurant's `top` products per month by revenue from closed orders; ties go to the lesser id."""
     closed = documents.closed_orders(orders, "restaurant_id", "items").where("restaurant_id IS NOT NULL")
-    items = closed.select("restaurant_id", month_start("update_ts").alias("sales_month"), F.explode("items").alias("item"))
+    items = closed.select("restaurant_id", month_start("update_ts").alias("sales_month"), F.explode("items").alias("entry"))
     sold = (
-        items.withColumn("amount", item_amount(F.col("item")))
+        items.withColumn("amount", F.expr(ITEM_AMOUNT))
         .where("amount IS NOT NULL")
-        .groupBy("restaurant_id", "sales_month", "item.product_id")
-        .agg(F.sum("item.quantity").alias("units"), total_of("amount").alias("revenue"))
+        .groupBy("restaurant_id", "sales_month", "entry.product_id")
+        .agg(F.sum("entry.quantity").alias("units"), total_of("amount").alias("revenue"))
     )
     # With a filter on the rank, each task keeps only its own best rows before the window's shuffle.
     by_revenue = Window.partitionBy("restaurant_id", "sales_month").orderBy(F.desc("revenue"), "product_id")

@@ -48,7 +48,8 @@ def stream_stage_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Land the delivery feed in staging, dropping the records that overlapping polls send again."""
     feed = catalog.STAGED_DELIVERIES
-    return _replay_feed(empty_warehouse(spark), folder, feed, queries.land_deliveries).read(feed).drop("id")
+    warehouse = _replay_feed(empty_warehouse(spark), folder, feed, queries.land_deliveries)
+    return warehouse.read(feed).select("object_id", "update_ts", "object_value")
 
 
 def stream_user_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ladlehouse.functions.money import TOTAL, total_of
+from ladlehouse.functions.money import TOTAL, list_total, total_of
 from ladlehouse.loads import dimensions
 from ladlehouse.loads.refresh import merge_activity
 from ladlehouse.operators.increments import high_water_mark, union_tagged
@@ -94,9 +94,7 @@ def bonus_window_totals(events: DataFrame, length: str = "6 hours") -> DataFrame
     is_transaction = f"readable AND event_type = '{documents.BONUS_TRANSACTION}'"
 
     def moved(amount: str) -> Column:
-        wide = "decimal(37,10)"
-        per_event = f"aggregate(payments, CAST(0 AS {wide}), (total, line) -> CAST(total + coalesce(line.{amount}, 0) AS {wide}))"
-        return total_of(F.expr(f"if({is_transaction}, {per_event}, NULL)")).alias(f"{amount}_sum")
+        return total_of(F.when(F.expr(is_transaction), list_total("payments", f"entry.{amount}"))).alias(f"{amount}_sum")
 
     totals = (
         documents.events(events)

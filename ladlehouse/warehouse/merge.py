@@ -119,6 +119,18 @@ def append_unseen(table: Table, rows: DataFrame, source_id: str) -> None:
     table.append(rows)
 
 
+def append_conforming(table: Table, batch: DataFrame) -> DataFrame:
+    """Fit a batch of any shape to a table and append the rows that meet its rules.
+
+    Returns every fitted row, with a flag that tells whether it was `accepted`.
+    """
+    spec = table.spec
+    fitted = conform(batch, spec.columns, spec.defaults)
+    judged = materialize(fitted.withColumn("accepted", first_broken_rule(spec.row_rules).isNull()))
+    table.append(judged.where("accepted"))
+    return judged
+
+
 def _compare(table: Table, rows: DataFrame, replacing: DataFrame | None) -> DataFrame:
     spec = table.spec
     if table.is_empty:

@@ -17,7 +17,6 @@ from ladlehouse.models import TRAINING_CUTOFF
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.operators.sequences import rows_before, scan_in_order
 from ladlehouse.plans import documents
-from ladlehouse.quality.reporting import store_report
 from ladlehouse.reports.amounts import staged_orders
 from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.warehouse.store import Warehouse
@@ -45,7 +44,7 @@ def train(warehouse: Warehouse, visits: DataFrame, sweeps: int = 2) -> tuple[Dat
         haunts = _most_voted(lookup(votes, members, "user_id"), "restaurant_id")
         members = _most_voted(lookup(votes, haunts, "restaurant_id"), "user_id")
     tried = visits.groupBy("user_id").agg(F.count("*").alias("tried"))
-    circles = store_report(warehouse, "recommender_circles", members.join(tried, "user_id"))
+    circles = warehouse.store_report("recommender_circles", members.join(tried, "user_id"))
 
     share = f"popularity / {overall['visits'] + 1}"
     liked = votes.join(circles, "user_id").groupBy("circle", "restaurant_id", "popularity").count()
@@ -53,7 +52,7 @@ def train(warehouse: Warehouse, visits: DataFrame, sweeps: int = 2) -> tuple[Dat
         popularity.selectExpr(f"{_EVERYBODY}L AS circle", "restaurant_id", f"{share} AS score")
     )
     placed = scan_in_order(scores.selectExpr("*", "-score AS worse"), ["circle"], ["worse", "restaurant_id"], place=rows_before())
-    return circles, store_report(warehouse, "recommender_rankings", placed.drop("worse"))
+    return circles, warehouse.store_report("recommender_rankings", placed.drop("worse"))
 
 
 def _most_voted(votes: DataFrame, voter: str) -> DataFrame:
@@ -83,4 +82,4 @@ def recommend_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from order history, and store five restaurants for each customer to try next."""
     warehouse = empty_warehouse(spark)
     visits = materialize(count_visits(staged_orders(spark, folder), TRAINING_CUTOFF))
-    return store_report(warehouse, "recommendations", recommend(*train(warehouse, visits), visits))
+    return warehouse.store_report("recommendations", recommend(*train(warehouse, visits), visits))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladlehouse.operators.increments import union_all
+
 
 class ConstraintViolation(Exception):
     """Rows that were about to be stored break a constraint of their table, which is left as it was."""
@@ -33,10 +35,27 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 
-def orphaned_keys(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The distinct values of `column` that are not the `id` of any parent."""
-    used = children.select(column).where(f"{column} IS NOT NULL").distinct()
-    return used.join(parents.selectExpr(f"id AS {column}"), column, "left_anti")
+def key_violations(rows: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of the unique `key` that repeat, and of each foreign key that are no `id` of its parent table.
+
+    Returns `rule_name`, the `value` as text and its `occurrences`. All rules share one pass over the rows and one
+    aggregation, in which a parent is just a row that vouches for its id.
+    """
+    own_key = f"struct({', '.join(key)})"
+    claims = [f"'repeated_key', {own_key}, CAST(NULL AS bigint)"]
+    claims += [f"'orphaned_{column}', NULL, {column}" for column in parents]
+    claimed = rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (rule_name, key, id)", "false AS vouches")
+    vouched = [
+        parent.selectExpr(f"'orphaned_{column}' AS rule_name", "id", "true AS vouches")
+        for column, parent in parents.items()
+    ]
+    return (
+        union_all([claimed, *vouched])
+        .groupBy("rule_name", "key", "id")
+        .agg(F.expr("count(*) AS occurrences"), F.expr("bool_or(vouches) AS has_parent"))
+        .where("if(key IS NULL, id IS NOT NULL AND NOT has_parent, occurrences > 1)")
+        .selectExpr("rule_name", "coalesce(to_json(key), CAST(id AS string)) AS value", "occurrences")
+    )
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str], defaults: Mapping[str, int | str] | None = None) -> DataFrame:

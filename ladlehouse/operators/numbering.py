@@ -15,13 +15,17 @@ from ladlehouse.scratch import materialize_with
 _PARTITION = "shiftright(_place, 33)"
 _PLACE_IN_PARTITION = f"(_place & {2**33 - 1})"
 
+# A frequent-items sketch is exact while it has a counter for every value, so it can count each partition's rows in
+# passing, without a second look at the data.
+_MAX_PARTITIONS = 1_000_000
+
 
 def assign_ids(
     rows: DataFrame, /, *, after: int = 0, order: Sequence[str] = (), column: str = "id", **totals: Column | str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Number the rows that have no id yet, consecutively from `after` + 1 and rising with `order` if it is given.
 
-    Rows are pinned to their places before they are counted, so a lost executor cannot change an id. The aggregates
+    Rows are pinned to their places while they are counted, so a lost executor cannot change an id. The aggregates
     `totals` are computed in that same pass, and see the ids as they were before.
     """
     unnumbered_first = [F.col(column).isNotNull()] if column in rows.columns else []
@@ -33,15 +37,17 @@ def assign_ids(
         rows = rows.sortWithinPartitions(*unnumbered_first, *order)
     placed, measured = materialize_with(
         rows.withColumn("_place", F.monotonically_increasing_id()),
-        _last_partition=f"max(if({column} IS NULL, {_PARTITION}, 0))",
+        _sizes=f"approx_top_k(if({column} IS NULL, {_PARTITION}, -1), {_MAX_PARTITIONS}, {_MAX_PARTITIONS})",
+        _last_partition=f"coalesce(max({_PARTITION}), 0)",
         **totals,
     )
-    last_partition = measured["_last_partition"] or 0
-    sizes = dict(placed.where(f"{column} IS NULL").groupBy(F.expr(_PARTITION)).count().collect()) if last_partition else {}
+    sizes, last_partition = dict(measured.pop("_sizes")), measured.pop("_last_partition")
+    if last_partition >= _MAX_PARTITIONS - 1:
+        raise ValueError(f"Rows can be numbered in fewer than {_MAX_PARTITIONS} partitions only")
     first_ids = accumulate((sizes.get(partition, 0) for partition in range(last_partition)), initial=after + 1)
     first_id = f"get(array({', '.join(f'{first}L' for first in first_ids)}), CAST({_PARTITION} AS int))"
     numbered = placed.withColumn(column, F.expr(f"coalesce({column}, {first_id} + {_PLACE_IN_PARTITION})"))
-    return numbered.drop("_place"), {name: measured[name] for name in totals}
+    return numbered.drop("_place"), measured
 
 
 def with_page_offsets(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:

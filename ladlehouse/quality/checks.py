@@ -17,7 +17,6 @@ from ladlehouse.loads.refresh import load_marts
 from ladlehouse.operators.constraints import repeated_keys
 from ladlehouse.operators.increments import union_all, union_tagged
 from ladlehouse.plans import documents
-from ladlehouse.quality.reporting import store_report
 from ladlehouse.scratch import materialize
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
@@ -211,23 +210,23 @@ def blocked_mart_rows(warehouse: Warehouse) -> DataFrame:
 
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Find the payload fields whose absence would break a required column or a join of the core."""
-    return store_report(empty_warehouse(spark), "required_fields", missing_fields(InputTables(spark, folder).read))
+    return empty_warehouse(spark).store_report("required_fields", missing_fields(InputTables(spark, folder).read))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the repeated keys that would break a unique constraint of the core or multiply its joins."""
-    return store_report(empty_warehouse(spark), "unique_keys", duplicate_keys(InputTables(spark, folder).read))
+    return empty_warehouse(spark).store_report("unique_keys", duplicate_keys(InputTables(spark, folder).read))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the links between the three source systems that point to nothing staged."""
-    return store_report(empty_warehouse(spark), "foreign_keys", dangling_keys(InputTables(spark, folder).read))
+    return empty_warehouse(spark).store_report("foreign_keys", dangling_keys(InputTables(spark, folder).read))
 
 
 def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Store the staged rows that would break a range constraint of the core, and sum them up rule by rule."""
     findings = materialize(range_findings(InputTables(spark, folder).read))
-    store_report(empty_warehouse(spark), "value_ranges", findings.where("id IS NOT NULL"))
+    empty_warehouse(spark).store_report("value_ranges", findings.where("id IS NOT NULL"))
     return range_summary(findings)
 
 

@@ -13,7 +13,6 @@ from ladlehouse.functions.payloads import is_object, parse_payloads, with_json_v
 from ladlehouse.jobs.setup import empty_warehouse
 from ladlehouse.operators.increments import union_all, union_tagged
 from ladlehouse.operators.lookups import lookup
-from ladlehouse.quality.reporting import store_report
 from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.session import concurrently, spread
 from ladlehouse.sources.tables import InputTables
@@ -97,7 +96,7 @@ def key_profile(payloads: DataFrame) -> DataFrame:
 def quarantine_unreadable_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the staged rows that cannot be parsed, and tell whether their object is lost altogether."""
     unreadable = unreadable_rows(staged_payloads(InputTables(spark, folder).read))
-    return store_report(empty_warehouse(spark), "unreadable_payloads", unreadable).drop("payload")
+    return empty_warehouse(spark).store_report("unreadable_payloads", unreadable).drop("payload")
 
 
 def repair_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:

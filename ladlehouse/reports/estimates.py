@@ -10,7 +10,6 @@ from ladlehouse.functions.times import month_start
 from ladlehouse.jobs.setup import empty_warehouse
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans import documents
-from ladlehouse.quality.reporting import store_report
 from ladlehouse.reports.amounts import staged_orders, valued_closed_orders
 from ladlehouse.reports.restaurants import roll_up
 from ladlehouse.scratch import materialize_with
@@ -94,7 +93,7 @@ def frequent_products(orders: DataFrame) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a customer sketch per restaurant and month, and derive all longer periods and company totals from them."""
     sketches = customer_sketches(staged_orders(spark, folder))
-    return distinct_customers(store_report(empty_warehouse(spark), "customer_sketches", sketches))
+    return distinct_customers(empty_warehouse(spark).store_report("customer_sketches", sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,14 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.operators.constraints import (
-    ConstraintViolation,
-    conform,
-    first_broken_rule,
-    orphaned_keys,
-    repeated_keys,
-)
-from ladlehouse.operators.increments import union_all
+from ladlehouse.operators.constraints import ConstraintViolation, conform, first_broken_rule, key_violations
 from ladlehouse.operators.lookups import having_key_in, lacking_key_in
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.scratch import materialize
@@ -148,10 +141,5 @@ def _compare(table: Table, rows: DataFrame, replacing: DataFrame | None) -> Data
 
 
 def _key_violation(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) -> str | None:
-    repeated = repeated_keys(changes.where("change_kind != 'deleted'"), *spec.key)
-    written = changes.where(_WRITTEN)
-    findings = [repeated.selectExpr("'repeated key ' || to_json(struct(*)) AS finding")]
-    for column, parent in spec.parents.items():
-        orphaned = orphaned_keys(written, column, warehouse.read(parent))
-        findings.append(orphaned.selectExpr("'no parent for ' || to_json(struct(*)) AS finding"))
-    return union_all(findings).selectExpr("min(finding)").collect()[0][0]
+    violations = key_violations(changes.where("change_kind != 'deleted'"), spec.key, warehouse.parents_of(spec))
+    return violations.selectExpr("min(rule_name || ' at ' || value)").collect()[0][0]

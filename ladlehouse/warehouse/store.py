@@ -41,6 +41,10 @@ class Warehouse:
         """The rows that a table holds now."""
         return self[spec].read()
 
+    def parents_of(self, spec: TableSpec) -> dict[str, DataFrame]:
+        """The table that each foreign key of `spec` points to."""
+        return {column: self.read(parent) for column, parent in spec.parents.items()}
+
     def backlog(self, spec: TableSpec) -> Backlog:
         """The backlog kept in the table `spec`."""
         return Backlog(self[spec])
@@ -52,6 +56,12 @@ class Warehouse:
         marked = rows.selectExpr("*", "sha2(to_json(struct(*)), 256) AS fingerprint")
         table.append(marked if table.is_empty else marked.join(table.read(), "fingerprint", "left_anti"))
 
+    def store_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the table `name` of the layer `reports` by `rows`, and read it back."""
+        table = Table(self.spark, self.root, TableSpec("reports", name, dict(rows.dtypes), block_by=None))
+        table.overwrite(rows)
+        return table.read()
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` as <layer>_<name>, such as dds_dm_orders."""
         for spec in (*catalog.LAYER_TABLES, *catalog.SUPPORT_TABLES):

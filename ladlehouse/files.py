@@ -1,8 +1,11 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Folder listings and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from contextlib import closing
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +14,17 @@ class Folder:
     """A folder on HDFS, an object store or a local disk; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._system.makeQualified(self._path_type(path)).toString()
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path_type(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(location).toString()
 
     def _child(self, name: str):
-        return self._path_type(f"{self.path}/{name}")
+        return self._path_type(self.resolve(name))
+
+    def resolve(self, name: str) -> str:
+        """The full path of an entry. A name that starts with a scheme, such as hdfs:, is a full path already."""
+        return name if urlsplit(name).scheme else f"{self.path}/{name}"
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
@@ -41,20 +48,14 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._system.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-        stream = self._system.create(self._child(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        with closing(self._system.create(self._child(draft), False)) as stream:
+            stream.write(content)
         self.move(draft, name)

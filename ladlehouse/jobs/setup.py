@@ -24,8 +24,8 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def staged_warehouse(spark: SparkSession, folder: str, *feeds: TableSpec) -> Warehouse:
     """A warehouse whose staging starts as the folder's `feeds`, by default all that the core reads."""
     warehouse, tables = empty_warehouse(spark), InputTables(spark, folder)
-    for feed in feeds or catalog.PAYLOAD_FEEDS:
-        warehouse[feed].adopt(tables.path(feed))
+    adopted = feeds or catalog.PAYLOAD_FEEDS
+    concurrently(spark, *(partial(warehouse[feed].adopt, tables.path(feed)) for feed in adopted))
     return warehouse
 
 
@@ -37,7 +37,7 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def warehouse_at_staging_cursors(tables: InputTables, *feeds: TableSpec) -> Warehouse:
-    """A warehouse as the last staging run left it. The bonus tables are sources, so it holds them up to their cursors."""
+    """A warehouse as the last staging run left it: the bonus tables, being sources, only up to their cursors."""
     warehouse = empty_warehouse(tables.spark)
     import_cursors(warehouse, catalog.STAGING_CURSORS, tables)
 

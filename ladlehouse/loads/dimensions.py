@@ -2,7 +2,7 @@
 
 A `merge_` function takes any batch of staged rows, in any order and any number of times; cursor loads, backfills and
 streams all call the same ones. The matching `load_` function feeds it the rows above its cursor. A batch is merged
-with the stored rows of the objects that it touches, so no staged payload is ever parsed a second time.
+with the stored rows of the objects that it touches, so no earlier payload is ever parsed again.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ladlehouse.loads.steps import increment, sifted
+from ladlehouse.loads.steps import ID_RANGE, Sifted, increment, sifted
 from ladlehouse.operators.increments import union_all
 from ladlehouse.operators.lookups import having_key_in, lookup
 from ladlehouse.operators.versions import earliest_rows, latest_rows, open_versions
 from ladlehouse.plans import dimensions
+from ladlehouse.plans.dimensions import accepted, rejected
 from ladlehouse.plans.documents import VERSION_ORDER
 from ladlehouse.scratch import materialize
-from ladlehouse.session import concurrently
+from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.merge import (
@@ -34,6 +34,14 @@ from ladlehouse.warehouse.merge import (
 )
 from ladlehouse.warehouse.store import Warehouse
 
+# For each foreign key of orders and deliveries, the column that holds the parent's natural key.
+_NATURAL_KEYS = {
+    "user_id": "user_key",
+    "restaurant_id": "restaurant_key",
+    "courier_id": "courier_key",
+    "timestamp_id": "update_ts",
+}
+
 
 def merge_couriers(warehouse: Warehouse, staged: DataFrame) -> Changes:
     """Add unknown couriers, numbered in the order they were staged. A courier read again keeps the first name."""
@@ -45,27 +53,22 @@ def merge_couriers(warehouse: Warehouse, staged: DataFrame) -> Changes:
 def merge_users(warehouse: Warehouse, staged: DataFrame) -> Changes:
     """Slot user versions into the stored history by their time, however late they come."""
     with sifted(warehouse, catalog.USERS, dimensions.screen_users(staged), "user_id") as sound:
-        return _merge_history(warehouse, catalog.USERS, sound.rows, "user_id")
+        return _merge_history(warehouse, catalog.USERS, sound)
 
 
 def merge_restaurants(warehouse: Warehouse, staged: DataFrame) -> Changes:
     """Slot restaurant versions into the stored history by their time, however late they come."""
     screened = dimensions.screen_restaurants(staged).drop("menu")
     with sifted(warehouse, catalog.RESTAURANTS, screened, "restaurant_id") as sound:
-        warehouse.backlog(catalog.SETTLEMENT_RESTAURANTS_DUE).note(sound.rows)
-        return _merge_history(warehouse, catalog.RESTAURANTS, sound.rows, "restaurant_id")
-
-
-def _merge_history(warehouse: Warehouse, spec: TableSpec, versions: DataFrame, key: str) -> Changes:
-    stored = stored_rows_for(warehouse[spec], versions, key)
-    known = stored.drop("id", "active_to").unionByName(versions)
-    return merge(warehouse, spec, dimensions.history(known, key), replacing=stored)
+        warehouse.backlog(catalog.RESTAURANTS_DUE).note(sound.rows)
+        return _merge_history(warehouse, catalog.RESTAURANTS, sound)
 
 
 def merge_timestamps(warehouse: Warehouse, orders: DataFrame, deliveries: DataFrame) -> Changes:
     """Add the times of staged orders and deliveries that the time dimension lacks."""
-    with sifted(warehouse, catalog.TIMESTAMPS, dimensions.screen_times(orders, deliveries)) as sound:
-        return insert_missing(warehouse, catalog.TIMESTAMPS, dimensions.calendar(sound.rows))
+    screened = dimensions.screen_times(orders, deliveries)
+    with in_background(warehouse.spark, partial(warehouse.quarantine, catalog.TIMESTAMPS, rejected(screened))):
+        return insert_missing(warehouse, catalog.TIMESTAMPS, dimensions.calendar(accepted(screened)))
 
 
 def merge_products(warehouse: Warehouse, staged: DataFrame) -> Changes:
@@ -74,38 +77,21 @@ def merge_products(warehouse: Warehouse, staged: DataFrame) -> Changes:
     Every product on a touched menu, or on one that it corrects, is rebuilt from its entries at all restaurants. So a
     product that moves keeps exactly one open version.
     """
-    screened = dimensions.screen_menu_entries(dimensions.accepted(dimensions.screen_restaurants(staged)))
-    with sifted(warehouse, catalog.PRODUCTS, screened, "restaurant_id") as sound:
-        append_unseen(warehouse[catalog.MENU_ENTRIES], sound.rows, "staging_id")
-        entries, stored = warehouse.read(catalog.MENU_ENTRIES), warehouse.read(catalog.PRODUCTS)
-        if not warehouse[catalog.PRODUCTS].is_empty:
-            menus = staged.selectExpr("object_id AS restaurant_id", "update_ts AS active_from")
-            touched = materialize(having_key_in(entries, menus, "restaurant_id", "active_from").select("product_id"))
-            entries, stored = having_key_in(entries, touched, "product_id"), having_key_in(stored, touched, "product_id")
+    screened = dimensions.screen_menu_entries(accepted(dimensions.screen_restaurants(staged)))
+    with sifted(warehouse, catalog.PRODUCTS, screened, "restaurant_id", **ID_RANGE) as sound:
+        append_unseen(warehouse[catalog.MENU_ENTRIES], sound.rows, **sound.totals)
+        entries, stored = _touched_products(warehouse, staged)
         winning_menus = warehouse.read(catalog.RESTAURANTS).selectExpr("staging_id", "id AS restaurant_id")
         versions = dimensions.product_history(entries.drop("restaurant_id").join(winning_menus, "staging_id"))
         changes = plan_merge(warehouse, catalog.PRODUCTS, versions, replacing=stored)
-        warehouse.backlog(catalog.SETTLEMENT_RESTAURANTS_DUE).note(entries)
+        warehouse.backlog(catalog.RESTAURANTS_DUE).note(entries.selectExpr("restaurant_id").distinct())
         _note_orders_of_changed_products(warehouse, changes)
         return changes.write()
 
 
-def _note_orders_of_changed_products(warehouse: Warehouse, changes: Changes) -> None:
-    due = warehouse.backlog(catalog.ORDERS_DUE)
-    if changes.inserted and not due.everything_due:
-        waiting = warehouse.read(catalog.HELD_ITEMS).where("reason = 'unknown_product'")
-        due.note(having_key_in(waiting, changes.rows.where("change_kind = 'inserted'"), "product_id"))
-    if changes.deleted:
-        withdrawn = changes.rows.where("change_kind = 'deleted'").selectExpr("id AS product_id")
-        orphans = having_key_in(warehouse.read(catalog.SALES), withdrawn, "product_id")
-        due.note(having_key_in(warehouse.read(catalog.ORDERS), orphans.selectExpr("order_id AS id"), "id"))
-
-
 def merge_deliveries(warehouse: Warehouse, staged: DataFrame) -> Changes:
     """Keep each delivery's latest sound row. A row whose courier is unknown waits for a later run."""
-    screened = dimensions.screen_deliveries(staged).withColumnRenamed("courier_id", "courier_key")
-    couriers = warehouse.read(catalog.COURIERS).selectExpr("courier_id AS courier_key", "id AS courier_id")
-    return _merge_latest(warehouse, catalog.DELIVERIES, staged, screened, couriers)
+    return _merge_latest(warehouse, catalog.DELIVERIES, staged, dimensions.screen_deliveries(staged))
 
 
 def merge_orders(warehouse: Warehouse, staged: DataFrame) -> Changes:
@@ -113,45 +99,7 @@ def merge_orders(warehouse: Warehouse, staged: DataFrame) -> Changes:
 
     Every order that the batch touches is bound to the user and restaurant versions that are open now.
     """
-    screened = dimensions.screen_orders(staged).withColumnsRenamed(
-        {"user_id": "user_key", "restaurant_id": "restaurant_key"}
-    )
-    users = open_versions(warehouse.read(catalog.USERS)).selectExpr("user_id AS user_key", "id AS user_id")
-    restaurants = open_versions(warehouse.read(catalog.RESTAURANTS)).selectExpr(
-        "restaurant_id AS restaurant_key", "id AS restaurant_id"
-    )
-    return _merge_latest(warehouse, catalog.ORDERS, staged, screened, users, restaurants)
-
-
-def _merge_latest(
-    warehouse: Warehouse, spec: TableSpec, staged: DataFrame, screened: DataFrame, *surrogates: DataFrame
-) -> Changes:
-    """Let the batch, the held rows and the stored rows of their objects compete for each object's one row.
-
-    Each frame in `surrogates` maps a natural key, its first column, to one of the table's foreign keys.
-    """
-    (key,) = spec.key
-    held = warehouse[catalog.HELD_ROWS[spec]]
-    waiting = held.read().withColumn("was_held", F.lit(True))
-    stored = stored_rows_for(warehouse[spec], staged.selectExpr(f"object_id AS {key}").union(waiting.select(key)), key)
-    candidates = union_all([screened, waiting, stored.select(*held.spec.columns)])
-    times = warehouse.read(catalog.TIMESTAMPS).selectExpr("ts AS update_ts", "id AS timestamp_id")
-    for mapping in (*surrogates, times):
-        candidates = lookup(candidates, mapping, mapping.columns[0], how="left")
-
-    resolved = " AND ".join(f"{column} IS NOT NULL" for column in spec.parents)
-    moved = f"count_if(reason IS NULL AND (was_held IS NOT NULL) = ({resolved}))"
-    with sifted(warehouse, spec, candidates, key, held_or_released=moved) as sound:
-        winners = latest_rows(sound.rows.where(resolved).drop("was_held"), [key], VERSION_ORDER)
-        changes = plan_merge(warehouse, spec, winners, replacing=stored)
-        if changes.inserted or changes.updated:
-            changed = changes.rows.where("change_kind != 'unchanged'")
-            orders = changed.selectExpr("explode(array(order_key, old.order_key)) AS order_key")
-            warehouse.backlog(catalog.ORDERS_DUE).note(orders)
-            changes.write()
-        if sound.totals["held_or_released"]:
-            held.overwrite(sound.rows.where(f"NOT ({resolved})").dropDuplicates(["staging_id"]))
-        return changes
+    return _merge_latest(warehouse, catalog.ORDERS, staged, dimensions.screen_orders(staged))
 
 
 def load_couriers(warehouse: Warehouse, until: int | None = None) -> Changes:
@@ -171,7 +119,9 @@ def load_restaurants(warehouse: Warehouse, until: int | None = None) -> Changes:
 
 def load_products(warehouse: Warehouse) -> Changes:
     """Merge the staged menus above the cursor, as far as the restaurant dimension has come."""
-    until = warehouse.core_cursors.position(catalog.RESTAURANTS.name)
+    until = warehouse.core_cursors.position(catalog.RESTAURANTS.name, default=None)
+    if until is None:
+        return no_changes(warehouse[catalog.PRODUCTS])
     return _load(warehouse, catalog.PRODUCTS, merge_products, until)
 
 
@@ -185,13 +135,12 @@ def load_orders(warehouse: Warehouse, until: int | None = None) -> Changes:
     return _load(warehouse, catalog.ORDERS, merge_orders, until)
 
 
-def load_timestamps(warehouse: Warehouse, orders_until: int | None = None, deliveries_until: int | None = None) -> Changes:
+def load_timestamps(
+    warehouse: Warehouse, orders_until: int | None = None, deliveries_until: int | None = None
+) -> Changes:
     """Merge the times of staged orders and deliveries, each feed from its own cursor."""
-    orders, deliveries = concurrently(
-        warehouse.spark,
-        partial(increment, warehouse, "dm_timestamps_orders", catalog.STAGED_ORDERS, orders_until),
-        partial(increment, warehouse, "dm_timestamps_deliveries", catalog.STAGED_DELIVERIES, deliveries_until),
-    )
+    orders = increment(warehouse, "dm_timestamps_orders", catalog.STAGED_ORDERS, orders_until)
+    deliveries = increment(warehouse, "dm_timestamps_deliveries", catalog.STAGED_DELIVERIES, deliveries_until)
     if orders.mark is None and deliveries.mark is None:
         return no_changes(warehouse[catalog.TIMESTAMPS])
     changes = merge_timestamps(warehouse, orders.rows, deliveries.rows)
@@ -203,9 +152,91 @@ def _load(
     warehouse: Warehouse, spec: TableSpec, merge_batch: Callable[[Warehouse, DataFrame], Changes], until: int | None
 ) -> Changes:
     new = increment(warehouse, spec.name, catalog.CORE_CURSOR_FEEDS[spec.name], until)
-    nothing_held = spec not in catalog.HELD_ROWS or warehouse[catalog.HELD_ROWS[spec]].is_empty
-    if new.mark is None and nothing_held:
+    if new.mark is None and not _worth_retrying(warehouse, spec):
         return no_changes(warehouse[spec])
     changes = merge_batch(warehouse, new.rows)
     warehouse.core_cursors.advance({spec.name: new.mark})
     return changes
+
+
+def _merge_history(warehouse: Warehouse, spec: TableSpec, versions: Sifted) -> Changes:
+    key = spec.key[0]
+    stored, stored_size = stored_rows_for(warehouse[spec], versions.rows.selectExpr(key))
+    known = stored.drop("id", "active_to").unionByName(versions.rows)
+    return merge(warehouse, spec, dimensions.history(known, key, size=stored_size + versions.size), replacing=stored)
+
+
+def _touched_products(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All menu entries, and all stored versions, of the products that staged restaurant rows affect."""
+    entries, products = warehouse[catalog.MENU_ENTRIES], warehouse[catalog.PRODUCTS]
+    if products.is_empty:
+        return entries.read(), products.no_rows()
+    listed, _ = stored_rows_for(entries, staged.selectExpr("update_ts AS active_from", "object_id AS restaurant_id"))
+    touched = listed.selectExpr("product_id")
+    return (
+        having_key_in(entries.read_near(touched), touched, "product_id"),
+        having_key_in(products.read_near(touched), touched, "product_id"),
+    )
+
+
+def _note_orders_of_changed_products(warehouse: Warehouse, changes: Changes) -> None:
+    due = warehouse.backlog(catalog.ORDERS_DUE)
+    if due.everything_due:
+        return
+    if changes.inserted:
+        waiting = warehouse.read(catalog.HELD_ITEMS).where("reason = 'unknown_product'")
+        due.note(having_key_in(waiting, changes.rows.where("change_kind = 'inserted'"), "product_id"))
+    if changes.deleted:
+        withdrawn = changes.rows.where("change_kind = 'deleted'").selectExpr("id AS product_id")
+        orphans = having_key_in(warehouse.read(catalog.SALES), withdrawn, "product_id")
+        due.note(having_key_in(warehouse.read(catalog.ORDERS), orphans.selectExpr("order_id AS id"), "id"))
+
+
+def _merge_latest(warehouse: Warehouse, spec: TableSpec, staged: DataFrame, screened: DataFrame) -> Changes:
+    """Let the batch, the held rows and the stored rows of their objects compete for each object's one row."""
+    (key,) = spec.key
+    held = warehouse[catalog.HELD_ROWS[spec]]
+    waiting = held.read()
+    touched = staged.selectExpr(f"object_id AS {key}").union(waiting.selectExpr(key))
+    stored, _ = stored_rows_for(warehouse[spec], touched)
+    candidates = union_all([screened.withColumnsRenamed(_NATURAL_KEYS), waiting, stored.selectExpr(*waiting.columns)])
+
+    resolved = " AND ".join(f"{column} IS NOT NULL" for column in spec.parents)
+    unresolved = f"count_if(reason IS NULL AND NOT ({resolved}))"
+    with sifted(warehouse, spec, _with_parent_ids(warehouse, spec, candidates), key, unresolved=unresolved) as sound:
+        winners = latest_rows(sound.rows.where(resolved), [key], VERSION_ORDER)
+        changes = plan_merge(warehouse, spec, winners, replacing=stored)
+        if changes.inserted or changes.updated:
+            changed = changes.rows.where("change_kind != 'unchanged'")
+            orders = changed.selectExpr("explode(array_distinct(array(order_key, old.order_key))) AS order_key")
+            warehouse.backlog(catalog.ORDERS_DUE).note(orders)
+            changes.write()
+        if sound.totals["unresolved"] or not held.is_empty:
+            still_waiting = sound.rows.where(f"NOT ({resolved})")
+            once_each = still_waiting if held.is_empty else still_waiting.dropDuplicates(["staging_id"])
+            held.overwrite(once_each, parents_seen=_parents_last_ids(warehouse, spec))
+        return changes
+
+
+def _with_parent_ids(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Add each foreign key of `spec`: the id of the parent, or of its open version; null if it is unknown."""
+    narrow = not warehouse[spec].is_empty and any(warehouse[parent].is_large for parent in spec.parents.values())
+    resolved = rows = materialize(rows) if narrow else rows
+    for foreign_key, parent in spec.parents.items():
+        ours, theirs, table = _NATURAL_KEYS[foreign_key], parent.key[0], warehouse[parent]
+        known = table.read_near(rows.selectExpr(f"{ours} AS {theirs}")) if narrow else table.read()
+        current = open_versions(known) if "active_to" in parent.columns else known
+        resolved = lookup(resolved, current.selectExpr(f"{theirs} AS {ours}", f"id AS {foreign_key}"), ours, how="left")
+    return resolved
+
+
+def _worth_retrying(warehouse: Warehouse, spec: TableSpec) -> bool:
+    """Whether rows are held for `spec` and one of its parents has grown since they were last tried."""
+    if spec not in catalog.HELD_ROWS:
+        return False
+    held = warehouse[catalog.HELD_ROWS[spec]]
+    return not held.is_empty and held.marks["parents_seen"] != _parents_last_ids(warehouse, spec)
+
+
+def _parents_last_ids(warehouse: Warehouse, spec: TableSpec) -> list[int | None]:
+    return [warehouse[parent].last_id for parent in spec.parents.values()]

@@ -6,32 +6,30 @@ them is recomputed whole from the facts, so amounts never accumulate rounding, a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ladlehouse.functions.times import month_start
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans import marts
 from ladlehouse.plans.marts import STANDARD_TERMS, PayTerms
-from ladlehouse.scratch import materialize_with
+from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog, views
 from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.merge import Changes, merge, no_changes
-from ladlehouse.warehouse.state import Backlog
 from ladlehouse.warehouse.store import Warehouse
-from ladlehouse.warehouse.table import Table
 
-# Narrows rows that have a mart's key columns to the groups that are due.
-Scope = Callable[[DataFrame], DataFrame]
+# Adds the flag `due` to stored rows of a mart: true for the groups that are being recomputed.
+DueFlag = Callable[[DataFrame], DataFrame]
 
 
 def stored_product_owners(warehouse: Warehouse) -> DataFrame:
     """The owner of every stored product version, keyed as the fact table refers to it."""
-    owners = marts.product_owners(views.products(warehouse).drop("restaurant_name"), warehouse.read(catalog.RESTAURANTS))
+    products = views.products(warehouse).drop("restaurant_name")
+    owners = marts.product_owners(products, warehouse.read(catalog.RESTAURANTS))
     return views.for_every_version(warehouse, catalog.PRODUCTS, owners)
 
 
@@ -43,18 +41,29 @@ def load_settlement_report(
     With `current_menu_only`, sales of products that have left their restaurant's menu are not settled. Days that
     break a constraint are quarantined or, if `strict`, stop the load before anything is written.
     """
-    days = warehouse.backlog(catalog.SETTLEMENT_DAYS_DUE)
-    restaurants = warehouse.backlog(catalog.SETTLEMENT_RESTAURANTS_DUE)
-    rules = f"current_menu_only={current_menu_only} fee_share={terms.fee_share}"
-    days.expect(rules)
-    if days.nothing_due and restaurants.nothing_due:
-        return no_changes(warehouse[catalog.SETTLEMENTS])
-    scope = _settlement_scope(days, restaurants)
-    owners = stored_product_owners(warehouse)
-    settled = marts.settled_sales(warehouse.read(catalog.SALES), owners.where("on_menu") if current_menu_only else owners)
-    changes = _store(warehouse, catalog.SETTLEMENTS, marts.daily_settlements(scope(settled), terms), scope, strict)
+    mart, rules = catalog.SETTLEMENTS, f"current_menu_only={current_menu_only} fee_share={terms.fee_share}"
+    days, restaurants = warehouse.due_days(mart).begin(rules), warehouse.backlog(catalog.RESTAURANTS_DUE)
+    if days == [] and restaurants.nothing_due:
+        return no_changes(warehouse[mart])
+
+    sales, owners = warehouse.read(catalog.SALES), stored_product_owners(warehouse)
+    if current_menu_only:
+        owners = owners.where("on_menu")
+    if days is None:
+        flag_due = _due_if("true")
+    elif restaurants.nothing_due:
+        sales, flag_due = sales.where(_among("order_date", days)), _due_if(_among("settlement_date", days))
+    else:
+        changed = materialize(restaurants.keys().distinct().selectExpr("restaurant_id", "true AS changed"))
+        theirs = materialize(owners.join(changed, "restaurant_id", "left_semi").selectExpr("product_id"))
+        other_days = warehouse[catalog.SALES].read_near(theirs).where(f"NOT {_among('order_date', days)}")
+        sales = sales.where(_among("order_date", days)).unionByName(other_days.join(theirs, "product_id", "left_semi"))
+        flag_due = _due_if(f"changed IS NOT NULL OR {_among('settlement_date', days)}", changed)
+
+    settlements = marts.daily_settlements(marts.settled_sales(sales, owners), terms)
+    changes = _store(warehouse, mart, settlements, flag_due, strict)
     restaurants.clear()
-    days.clear(rules)
+    warehouse.due_days(mart).clear(rules)
     return changes
 
 
@@ -63,62 +72,56 @@ def load_courier_ledger(warehouse: Warehouse, *, terms: PayTerms = STANDARD_TERM
 
     Months that break a constraint are quarantined or, if `strict`, stop the load before anything is written.
     """
-    days = warehouse.backlog(catalog.LEDGER_DAYS_DUE)
-    days.expect(repr(terms))
-    if days.nothing_due:
-        return no_changes(warehouse[catalog.LEDGER])
-    sales, scope = warehouse.read(catalog.SALES), _everything
-    if not days.everything_due:
-        months = _date_list(days.keys().select(month_start("order_date")))
-        sales = sales.where(f"order_date >= array_min(array({months})) AND trunc(order_date, 'month') IN ({months})")
-        scope = _where(f"make_date(settlement_year, settlement_month, 1) IN ({months})")
-    deliveries = warehouse.read(catalog.DELIVERIES).drop("delivery_id").withColumnRenamed("id", "delivery_id")
-    ledger = marts.monthly_ledger(marts.courier_orders(sales, deliveries), terms)
-    named = views.follow(
-        warehouse, ledger, catalog.DELIVERIES, "courier_id", "courier_id", "id AS courier_ref", "courier_name"
-    )
-    changes = _store(warehouse, catalog.LEDGER, named, scope, strict)
-    days.clear(repr(terms))
+    mart, rules = catalog.LEDGER, repr(terms)
+    days = warehouse.due_days(mart).begin(rules)
+    if days == []:
+        return no_changes(warehouse[mart])
+
+    sales, deliveries, flag_due = warehouse.read(catalog.SALES), warehouse.read(catalog.DELIVERIES), _due_if("true")
+    if days:
+        months = {day.replace(day=1) for day in days}
+        sales = sales.where(f"order_date >= DATE '{min(months)}'").where(_among("trunc(order_date, 'month')", months))
+        deliveries = warehouse[catalog.DELIVERIES].read_near(sales.selectExpr("delivery_id AS id"))
+        flag_due = _due_if(_among("make_date(settlement_year, settlement_month, 1)", months))
+
+    orders = marts.courier_orders(sales, deliveries.drop("delivery_id").withColumnRenamed("id", "delivery_id"))
+    courier = ("courier_id", "id AS courier_ref", "courier_name")
+    ledger = views.follow(warehouse, marts.monthly_ledger(orders, terms), catalog.DELIVERIES, "courier_id", *courier)
+    changes = _store(warehouse, mart, ledger, flag_due, strict)
+    warehouse.due_days(mart).clear(rules)
     return changes
 
 
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def _where(condition: str) -> Scope:
-    return lambda rows: rows.where(condition)
+def _among(day: str, days: Iterable[date]) -> str:
+    """SQL that tells whether `day` is one of `days`. As constants, they reach the scan."""
+    listed = ", ".join(f"DATE '{due}'" for due in sorted(days))
+    return f"({day} IN ({listed}))" if listed else "false"
 
 
-def _date_list(dates: DataFrame) -> str:
-    """Distinct dates as SQL constants, which reach the scan. The calendar bounds their number."""
-    return ", ".join(f"DATE '{day}'" for (day,) in sorted(dates.distinct().collect()))
+def _due_if(condition: str, restaurants: DataFrame | None = None) -> DueFlag:
+    """Flag by `condition`, which may also use the columns of `restaurants`."""
 
+    def flag(rows: DataFrame) -> DataFrame:
+        known = rows if restaurants is None else lookup(rows, restaurants, "restaurant_id", how="left")
+        return known.selectExpr(*rows.columns, f"{condition} AS due")
 
-def _settlement_scope(days: Backlog, restaurants: Backlog) -> Scope:
-    if days.everything_due or restaurants.everything_due:
-        return _everything
-    day_is_due = "false" if days.nothing_due else f"settlement_date IN ({_date_list(days.keys())})"
-    if restaurants.nothing_due:
-        return _where(day_is_due)
-    flagged = restaurants.keys().distinct().selectExpr("restaurant_id", "true AS _due")
-    return lambda rows: lookup(rows, flagged, "restaurant_id", how="left").where(f"_due OR {day_is_due}").drop("_due")
+    return flag
 
 
-def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, scope: Scope, strict: bool) -> Changes:
-    judged, totals = materialize_with(
+def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, flag_due: DueFlag, strict: bool) -> Changes:
+    judged, failed = materialize_with(
         marts.judge(rows, mart),
-        rejected="count_if(size(reasons) > 0)",
+        size="count_if(size(reasons) > 0)",
         example=f"min(if(size(reasons) > 0, to_json(struct({', '.join(mart.key)}, reasons)), NULL))",
     )
-    if strict and totals["rejected"]:
-        raise ConstraintViolation(f"{mart.layer}.{mart.name}: {totals['rejected']} rows fail, such as {totals['example']}")
-    quarantine = warehouse[catalog.REJECTED_MART_ROWS[mart]]
-    set_aside = partial(_replace_rejected, quarantine, mart, judged.where("size(reasons) > 0"), scope)
-    with in_background(warehouse.spark, *([set_aside] if totals["rejected"] or not quarantine.is_empty else [])):
-        return merge(warehouse, mart, marts.passing(judged), replacing=scope(warehouse.read(mart)))
+    if strict and failed["size"]:
+        raise ConstraintViolation(f"{mart}: {failed['size']} rows fail, such as {failed['example']}")
 
+    def set_aside() -> None:
+        quarantine = warehouse[catalog.REJECTED_MART_ROWS[mart]]
+        if failed["size"] or not quarantine.is_empty:
+            kept = flag_due(quarantine.read()).where("NOT due").drop("due")
+            quarantine.overwrite(kept.unionByName(judged.where("size(reasons) > 0")))
 
-def _replace_rejected(quarantine: Table, mart: TableSpec, rejected: DataFrame, scope: Scope) -> None:
-    kept = quarantine.read().join(scope(quarantine.read()), list(mart.key), "left_anti")
-    quarantine.overwrite(kept.unionByName(rejected))
+    with in_background(warehouse.spark, set_aside):
+        return merge(warehouse, mart, marts.passing(judged), replacing=flag_due(warehouse.read(mart)).where("due"))

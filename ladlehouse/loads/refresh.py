@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.money import TOTAL, total_of
+from ladlehouse.functions.money import TOTAL
 from ladlehouse.loads import dimensions
 from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
 from ladlehouse.loads.sales import load_bonus_lines, load_product_sales, merge_bonus_lines
 from ladlehouse.loads.staging import stage_all
-from ladlehouse.operators.increments import high_water_mark, union_all
+from ladlehouse.operators.increments import union_all
 from ladlehouse.plans.marts import STANDARD_TERMS, PayTerms
 from ladlehouse.session import concurrently, in_background
 from ladlehouse.sources.recorded import Sources
@@ -43,7 +43,8 @@ def create_layers(warehouse: Warehouse, existing: InputTables | None = None) ->
     """
     spark = warehouse.spark
     if existing:
-        concurrently(spark, *(partial(existing.read_checked, spec) for spec in (*catalog.FEEDS, catalog.STAGING_CURSORS)))
+        imported = (*catalog.FEEDS, catalog.STAGING_CURSORS)
+        concurrently(spark, *(partial(existing.read_checked, spec) for spec in imported))
     used = [spec for spec in catalog.SUPPORT_TABLES if warehouse[spec].manifest.version]
     concurrently(spark, *(warehouse[spec].reset for spec in (*catalog.LAYER_TABLES, *used)))
     if existing:
@@ -56,8 +57,7 @@ def create_layers(warehouse: Warehouse, existing: InputTables | None = None) ->
 
 def import_cursors(warehouse: Warehouse, log: TableSpec, existing: InputTables) -> None:
     """Start one of the two cursor logs from its part of a combined log."""
-    entries = existing.read(log).where(_CURSORS_OF[log])
-    warehouse[log].overwrite(entries, last_id=high_water_mark(entries) or 0)
+    warehouse[log].overwrite(existing.read(log).where(_CURSORS_OF[log]))
 
 
 def load_menus(warehouse: Warehouse, until: int | None = None) -> None:
@@ -106,7 +106,7 @@ def merge_activity(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame])
     events = batches.get(catalog.STAGED_EVENTS)
     with in_background(spark, *([] if events is None else [partial(merge_bonus_lines, warehouse, events)])):
         if merges:
-            dimensions.merge_timestamps(warehouse, *(batches.get(feed, warehouse[feed].read(blocks=())) for feed in timed))
+            dimensions.merge_timestamps(warehouse, *(batches.get(feed, warehouse[feed].no_rows()) for feed in timed))
             concurrently(spark, *merges)
     load_product_sales(warehouse)
 
@@ -138,13 +138,15 @@ def refresh(
 
 def summarize(warehouse: Warehouse, specs: tuple[TableSpec, ...] = catalog.LAYER_TABLES) -> DataFrame:
     """One row per table as stored: its rows, its distinct ids and, if it holds money, its headline amount."""
-    return union_all(
-        warehouse.read(spec).agg(
-            F.lit(spec.layer).alias("layer"),
-            F.lit(spec.name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT id) AS distinct_ids"),
-            (total_of(_HEADLINE_AMOUNTS[spec]) if spec in _HEADLINE_AMOUNTS else F.lit(None).cast(TOTAL)).alias("amount"),
-        )
-        for spec in specs
-    )
+    rows = [
+        warehouse.read(spec).selectExpr(f"{place} AS place", "id", f"{_HEADLINE_AMOUNTS.get(spec, 'NULL')} AS amount")
+        for place, spec in enumerate(specs)
+        if not warehouse[spec].is_empty
+    ]
+    # One row without an id stands for each table, so that the empty ones are listed too.
+    blanks = (f"({place}, NULL, {'0BD' if spec in _HEADLINE_AMOUNTS else 'NULL'})" for place, spec in enumerate(specs))
+    rows.append(warehouse.spark.sql(f"SELECT * FROM VALUES {', '.join(blanks)} AS blank(place, id, amount)"))
+    totals = ("count(id) AS row_count", "count(DISTINCT id) AS distinct_ids", f"CAST(sum(amount) AS {TOTAL}) AS amount")
+    labels = ", ".join(f"struct('{spec.layer}' AS layer, '{spec.name}' AS table_name)" for spec in specs)
+    summed = union_all(rows).groupBy("place").agg(*map(F.expr, totals))
+    return summed.selectExpr(f"array({labels})[place] AS label", "*").selectExpr("label.*", "* EXCEPT (label, place)")

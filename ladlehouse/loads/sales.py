@@ -6,23 +6,25 @@ for appears. So an item can wait for a late match without time limit, and withou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ladlehouse.loads.steps import increment, sifted
-from ladlehouse.operators.lookups import having_key_in, lookup
+from ladlehouse.loads.steps import ID_RANGE, increment, sifted
+from ladlehouse.operators.lookups import broadcast_if_few, having_key_in
 from ladlehouse.operators.versions import open_versions
 from ladlehouse.plans import documents, sales
 from ladlehouse.plans.dimensions import screen
 from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.session import concurrently, in_background
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.merge import Changes, append_unseen, no_changes, plan_merge, stored_rows_for
+from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.merge import Changes, append_unseen, no_changes, plan_merge
 from ladlehouse.warehouse.store import Warehouse
-from ladlehouse.warehouse.table import Table
 
+_ORDER_COLUMNS = ("id AS order_id", "order_key", "CAST(update_ts AS date) AS order_date", "order_status", "items")
+
+# Where the items that are no sales go.
 _UNSOLD = {
     catalog.HELD_ITEMS: f"reason IN {sales.WAITING_REASONS}",
     catalog.REJECTED_ITEMS: f"reason NOT IN {sales.WAITING_REASONS}",
@@ -32,10 +34,10 @@ _UNSOLD = {
 def merge_bonus_lines(warehouse: Warehouse, events: DataFrame) -> None:
     """Store the payment lines of a batch of outbox events, and mark their orders as due."""
     screened = screen(documents.bonus_transactions(events), {})
-    with sifted(warehouse, catalog.BONUS_LINES, screened, "order_key") as sound:
-        if sound.totals["passed"]:
+    with sifted(warehouse, catalog.BONUS_LINES, screened, "order_key", **ID_RANGE) as sound:
+        if sound.size:
             warehouse.backlog(catalog.ORDERS_DUE).note(sound.rows)
-            append_unseen(warehouse[catalog.BONUS_LINES], sales.bonus_lines(sound.rows), "staging_id")
+            append_unseen(warehouse[catalog.BONUS_LINES], sales.bonus_lines(sound.rows), **sound.totals)
 
 
 def load_bonus_lines(warehouse: Warehouse, until: int | None = None) -> None:
@@ -49,52 +51,70 @@ def load_bonus_lines(warehouse: Warehouse, until: int | None = None) -> None:
 def load_product_sales(warehouse: Warehouse) -> Changes:
     """Replace the sales, held items and rejected items of every order that is due."""
     due = warehouse.backlog(catalog.ORDERS_DUE)
-    changes = no_changes(warehouse[catalog.SALES]) if due.nothing_due else _reload_orders(warehouse)
-    due.clear()
+    if due.nothing_due or warehouse[catalog.ORDERS].is_empty:
+        changes = no_changes(warehouse[catalog.SALES])
+    else:
+        changes = _load_all_orders(warehouse) if due.everything_due else _reload_orders(warehouse, due.keys())
+        due.clear()
     orders_read = warehouse.core_cursors.position(catalog.ORDERS.name, default=None)
     warehouse.core_cursors.advance({catalog.SALES.name: orders_read})
     return changes
 
 
-def _reload_orders(warehouse: Warehouse) -> Changes:
-    due = warehouse.backlog(catalog.ORDERS_DUE)
-    orders = warehouse.read(catalog.ORDERS).selectExpr(
-        "id AS order_id", "order_key", "CAST(update_ts AS date) AS order_date", "order_status", "items"
+def _load_all_orders(warehouse: Warehouse) -> Changes:
+    orders = warehouse.read(catalog.ORDERS).selectExpr(*_ORDER_COLUMNS)
+    items = _match(orders, *map(warehouse.read, (catalog.DELIVERIES, catalog.BONUS_LINES, catalog.PRODUCTS)))
+    set_aside = (partial(warehouse[spec].overwrite, items.where(belongs)) for spec, belongs in _UNSOLD.items())
+    with in_background(warehouse.spark, *set_aside):
+        return _store_sales(warehouse, items, replacing=warehouse.read(catalog.SALES))
+
+
+def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
+    orders, found = materialize_with(
+        having_key_in(warehouse[catalog.ORDERS].read_near(keys), keys, "order_key").selectExpr(*_ORDER_COLUMNS),
+        size="count(*)",
+        **{f"{spec.name}_blocks": f"collect_set({warehouse[spec].block_sql})" for spec in _UNSOLD},
     )
-    deliveries = warehouse.read(catalog.DELIVERIES).selectExpr("id AS delivery_id", "order_key")
-    lines = warehouse.read(catalog.BONUS_LINES)
-    products = open_versions(warehouse.read(catalog.PRODUCTS)).selectExpr("product_id", "id AS product_ref")
-    blocks: dict[str, Sequence[int]] = {}
-    if not due.everything_due:
-        orders, blocks = materialize_with(
-            having_key_in(orders, due.keys(), "order_key"),
-            **{spec.name: f"collect_set({warehouse[spec].block_sql})" for spec in _UNSOLD},
-        )
-        deliveries = lookup(deliveries, orders.select("order_key"), "order_key", how="left_semi")
-        lines = lookup(lines, orders.select("order_key"), "order_key", how="left_semi")
-
-    items, stored = concurrently(
+    if not found["size"]:
+        return no_changes(warehouse[catalog.SALES])
+
+    def of_these_orders(spec: TableSpec, key: str) -> DataFrame:
+        wanted = orders.selectExpr(key)
+        return warehouse[spec].read_near(wanted).join(wanted, key, "left_semi")
+
+    deliveries, lines, products, stored = concurrently(
         warehouse.spark,
-        partial(materialize, sales.match_items(orders, deliveries, lines, products)),
-        partial(stored_rows_for, warehouse[catalog.SALES], orders, "order_id"),
+        partial(of_these_orders, catalog.DELIVERIES, "order_key"),
+        partial(of_these_orders, catalog.BONUS_LINES, "order_key"),
+        partial(warehouse[catalog.PRODUCTS].read_near, orders.selectExpr("explode(items.product_id) AS product_id")),
+        partial(of_these_orders, catalog.SALES, "order_id"),
     )
-    days = orders.select("order_date").union(stored.select("order_date"))
+    items = _match(orders, deliveries, lines, products)
+    order_ids = broadcast_if_few(orders.selectExpr("order_id"), found["size"])
     set_aside = (
-        partial(_replace_unsold, warehouse[spec], orders, items.where(belongs), blocks.get(spec.name))
+        partial(warehouse[spec].replace, found[f"{spec.name}_blocks"], order_ids, items.where(belongs))
         for spec, belongs in _UNSOLD.items()
     )
     with in_background(warehouse.spark, *set_aside):
-        changes, _, _ = concurrently(
-            warehouse.spark,
-            partial(plan_merge, warehouse, catalog.SALES, sales.sales_of(items), replacing=stored),
-            partial(warehouse.backlog(catalog.SETTLEMENT_DAYS_DUE).note, days),
-            partial(warehouse.backlog(catalog.LEDGER_DAYS_DUE).note, days),
-        )
-        return changes.write()
-
-
-def _replace_unsold(table: Table, orders: DataFrame, items: DataFrame, blocks: Sequence[int] | None) -> None:
-    if blocks is None:
-        table.overwrite(items)
-    else:
-        table.replace(blocks, orders.select("order_id"), items)
+        return _store_sales(warehouse, items, replacing=stored)
+
+
+def _match(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    delivered = deliveries.selectExpr("id AS delivery_id", "order_key")
+    on_sale = open_versions(products).selectExpr("product_id", "id AS product_ref")
+    return materialize(sales.match_items(orders, delivered, lines, on_sale))
+
+
+def _store_sales(warehouse: Warehouse, items: DataFrame, replacing: DataFrame) -> Changes:
+    changes = plan_merge(
+        warehouse,
+        catalog.SALES,
+        sales.sales_of(items),
+        replacing=replacing,
+        new_days="collect_set(order_date)",
+        old_days="collect_set(old.order_date)",
+    )
+    # Days of unchanged sales are due as well, since a delivery's rating or tip may be what changed.
+    for mart in catalog.MARTS:
+        warehouse.due_days(mart).note(changes.totals["new_days"] + changes.totals["old_days"])
+    return changes.write()

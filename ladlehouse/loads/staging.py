@@ -6,6 +6,7 @@ the two, the next one finds the cursor with the rows, logs it and stages nothing
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,10 +18,11 @@ from ladlehouse.functions.payloads import text, timestamp
 from ladlehouse.functions.times import MICROS_PER_SECOND, at_epoch_micros, epoch_micros, epoch_seconds
 from ladlehouse.loads.steps import sifted
 from ladlehouse.operators.constraints import ConstraintViolation, conform, first_broken_rule, not_null_rules
-from ladlehouse.operators.increments import high_water_mark, scan_increment, union_all
+from ladlehouse.operators.increments import scan_increment, union_all
 from ladlehouse.operators.lookups import lacking_key_in
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.operators.versions import latest_rows
+from ladlehouse.scratch import materialize_with
 from ladlehouse.session import concurrently
 from ladlehouse.sources.pages import read_records
 from ladlehouse.sources.recorded import Sources
@@ -28,6 +30,8 @@ from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _VERSION = ("object_id", "update_ts")
 
 
@@ -42,14 +46,16 @@ class Staged:
 def stage_rows(warehouse: Warehouse, sources: Sources, feed: TableSpec) -> Staged:
     """Copy the rows of a bonus table whose id is above the cursor, unchanged."""
     cursor = _resume(warehouse, feed)
-    rows = conform(scan_increment(sources.rows(feed, cursor), cursor), feed.columns, feed.defaults)
-    mark, violation = rows.agg(F.max("id"), F.min(first_broken_rule(feed.row_rules))).collect()[0]
-    if violation:
-        raise ConstraintViolation(f"{feed.layer}.{feed.name}: {violation}")
-    if mark is not None:
-        _commit(warehouse, feed, scan_increment(rows, until=mark), mark)
-    new_cursor = cursor if mark is None else mark
-    return Staged(scan_increment(warehouse.read(feed), cursor, new_cursor), new_cursor)
+    rows, found = materialize_with(
+        conform(scan_increment(sources.rows(feed, cursor), cursor), feed.columns, feed.defaults),
+        cursor=f"coalesce(max(id), {cursor})",
+        violation=F.min(first_broken_rule(feed.row_rules)),
+    )
+    if found["violation"]:
+        raise ConstraintViolation(f"{feed}: {found['violation']}")
+    if found["cursor"] > cursor:
+        _commit(warehouse, feed, rows, found["cursor"])
+    return Staged(scan_increment(warehouse.read(feed), cursor, found["cursor"]), found["cursor"])
 
 
 def stage_documents(warehouse: Warehouse, sources: Sources, feed: TableSpec) -> Staged:
@@ -125,7 +131,7 @@ def _resume(warehouse: Warehouse, feed: TableSpec) -> int:
 def _append_envelopes(
     warehouse: Warehouse, feed: TableSpec, rows: DataFrame, order: Sequence[str], new_cursor: Column, **marks: int
 ) -> Staged:
-    last_id = max(high_water_mark(warehouse.read(feed)) or 0, 0)
+    last_id = max(warehouse[feed].last_id or 0, 0)
     numbered, totals = assign_ids(rows, after=last_id, order=order, cursor=new_cursor)
     if totals["cursor"] is not None:
         _commit(warehouse, feed, numbered, totals["cursor"], **marks)
@@ -135,3 +141,4 @@ def _append_envelopes(
 def _commit(warehouse: Warehouse, feed: TableSpec, rows: DataFrame, cursor: int, **marks: int) -> None:
     warehouse[feed].append(rows, cursor=cursor, **marks)
     warehouse.staging_cursors.advance({feed.name: cursor})
+    logger.info("%s: staged up to cursor %d", feed, cursor)

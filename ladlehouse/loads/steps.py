@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,16 +10,22 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from ladlehouse.operators.increments import high_water_mark, scan_increment
+from ladlehouse.operators.increments import scan_increment
+from ladlehouse.plans.dimensions import accepted, rejected
 from ladlehouse.scratch import materialize_with
 from ladlehouse.session import in_background
 from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
+logger = logging.getLogger(__name__)
+
+# Totals for `sifted` that give `append_unseen` its range.
+ID_RANGE = {"first_id": "min(staging_id)", "last_id": "max(staging_id)"}
+
 
 @dataclass(frozen=True)
 class Increment:
-    """The staged rows above a cursor, and their greatest id: None if there are none."""
+    """The staged rows above a cursor, and where the cursor stands once they are loaded: None if there are none."""
 
     rows: DataFrame
     mark: int | None
@@ -26,16 +33,20 @@ class Increment:
 
 @dataclass(frozen=True)
 class Sifted:
-    """The rows that passed screening, and totals over all screened rows."""
+    """The rows that passed screening, their number, and totals over all screened rows."""
 
     rows: DataFrame
+    size: int
     totals: dict[str, Any]
 
 
 def increment(warehouse: Warehouse, cursor: str, feed: TableSpec, until: int | None = None) -> Increment:
     """What a core cursor has yet to read of a staging table, up to the id `until` if that is given."""
-    rows = scan_increment(warehouse.read(feed), warehouse.core_cursors.position(cursor, default=None), until)
-    return Increment(rows, high_water_mark(rows))
+    table, cursors = warehouse[feed], warehouse.core_cursors
+    mark = table.last_id if until is None or table.last_id is None else min(table.last_id, until)
+    if not cursors.is_behind(cursor, mark):
+        return Increment(table.no_rows(), None)
+    return Increment(scan_increment(table.read(), cursors.position(cursor, default=None), until), mark)
 
 
 @contextmanager
@@ -43,11 +54,13 @@ def sifted(
     warehouse: Warehouse, target: TableSpec, screened: DataFrame, key: str = "object_id", /, **totals: Column | str
 ) -> Iterator[Sifted]:
     """Compute screened rows once, hand on those without a `reason`, and quarantine the others meanwhile."""
-    rows, measured = materialize_with(screened, rejected="count(reason)", passed="count_if(reason IS NULL)", **totals)
+    rows, measured = materialize_with(screened, failed="count(reason)", passed="count_if(reason IS NULL)", **totals)
+    failed, passed = measured.pop("failed"), measured.pop("passed")
 
     def set_aside() -> None:
-        if measured["rejected"]:
-            warehouse.quarantine(target, rows.where("reason IS NOT NULL").withColumnRenamed(key, "object_id"))
+        if failed:
+            warehouse.quarantine(target, rejected(rows).withColumnRenamed(key, "object_id"))
+            logger.info("%s: %d of %d rows rejected", target, failed, failed + passed)
 
     with in_background(warehouse.spark, set_aside):
-        yield Sifted(rows.where("reason IS NULL").drop("reason", "payload"), measured)
+        yield Sifted(accepted(rows), passed, measured)

@@ -35,26 +35,25 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 
-def key_violations(rows: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The values of the unique `key` that repeat, and of each foreign key that are no `id` of its parent table.
+def key_violations(rows: DataFrame, unique: Mapping[str, Sequence[str]], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of each named `unique` key that repeat, and of each foreign key that are no `id` of its parent.
 
     Returns `rule_name`, the `value` as text and its `occurrences`. All rules share one pass over the rows and one
     aggregation, in which a parent is just a row that vouches for its id.
     """
-    own_key = f"struct({', '.join(key)})"
-    claims = [f"'repeated_key', {own_key}, CAST(NULL AS bigint)"]
-    claims += [f"'orphaned_{column}', NULL, {column}" for column in parents]
-    claimed = rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (rule_name, key, id)", "false AS vouches")
+    claims = [f"'{name}', to_json(struct({', '.join(key)})), NULL" for name, key in unique.items()]
+    claims += [f"'orphaned_{column}', CAST({column} AS string), false" for column in parents]
+    claimed = rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (rule_name, value, vouches)")
     vouched = [
-        parent.selectExpr(f"'orphaned_{column}' AS rule_name", "id", "true AS vouches")
+        parent.selectExpr(f"'orphaned_{column}' AS rule_name", "CAST(id AS string) AS value", "true AS vouches")
         for column, parent in parents.items()
     ]
     return (
-        union_all([claimed, *vouched])
-        .groupBy("rule_name", "key", "id")
+        union_all([claimed.where("value IS NOT NULL"), *vouched])
+        .groupBy("rule_name", "value")
         .agg(F.expr("count(*) AS occurrences"), F.expr("bool_or(vouches) AS has_parent"))
-        .where("if(key IS NULL, id IS NOT NULL AND NOT has_parent, occurrences > 1)")
-        .selectExpr("rule_name", "coalesce(to_json(key), CAST(id AS string)) AS value", "occurrences")
+        .where("coalesce(NOT has_parent, occurrences > 1)")
+        .drop("has_parent")
     )
 
 

@@ -1,13 +1,21 @@
 """Joins from many rows to one row per key, shaped so that Spark can split a hot key.
 
-No side is forced into a broadcast: Spark broadcasts a side that it finds small and shuffles otherwise. Adaptive
-execution then spreads an oversized partition over many tasks, but only if both sides come straight from a
-shuffle. A side that was just grouped by the join key does not, so these joins give it a shuffle of its own.
+Only a side of proven size is forced into a broadcast; otherwise Spark broadcasts what it finds small and shuffles
+the rest. Adaptive execution then spreads an oversized partition over many tasks, but only if both sides come
+straight from a shuffle. A side that was just grouped by the join key does not, so these joins give it a shuffle of
+its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows of one or two integers that are ever forced into a broadcast: about 100 MB.
+_BROADCAST_ROWS = 2**22
+
+# The places in a key's hash that each choose one of its bits in the sieve.
+_BIT_PLACES = (32, 38, 44, 50)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -19,9 +27,32 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
 
 def having_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in `others`, where it may repeat."""
-    return lookup(rows, others.select(*keys).distinct(), *keys, how="left_semi")
+    return lookup(rows, others.selectExpr(*keys).distinct(), *keys, how="left_semi")
 
 
 def lacking_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key does not occur in `others`, where it may repeat."""
-    return lookup(rows, others.select(*keys).distinct(), *keys, how="left_anti")
+    return lookup(rows, others.selectExpr(*keys).distinct(), *keys, how="left_anti")
+
+
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Ask for a frame of `count` integer ids to be broadcast, unless they are too many."""
+    return F.broadcast(ids) if count <= _BROADCAST_ROWS else ids
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows that match no row of `keys` on its columns, and none that does, without shuffling `rows`.
+
+    This lets an increment meet a table a thousand times its size. The range of the first key column reaches the scan,
+    which skips the files outside it. The rest passes a blocked Bloom filter, whose size has a fixed limit: more keys
+    only make it let more rows through.
+    """
+    first = keys.schema[0]
+    bounds = keys.selectExpr(*(f"CAST({end}({first.name}) AS string)" for end in ("min", "max"))).collect()[0]
+    in_range = rows.where(F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds)))
+
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({hashed}, {_BROADCAST_ROWS})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {place}) & 63 AS int))" for place in _BIT_PLACES)
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return in_range.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.scratch import materialize, materialize_with
+from ladlehouse.scratch import materialize, materialize_counted
 from ladlehouse.session import shuffle_partitions
 
 # A key with at most this many rows is never cut.
@@ -79,27 +79,29 @@ def rows_before() -> Measure:
     return sum_before("1")
 
 
-def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure) -> DataFrame:
+def scan_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None, /, **measures: Measure
+) -> DataFrame:
     """Add `measures` over the rows of each key, taken in ascending `order`.
 
-    Keys must not be null and `order` must leave no ties within a key. Without keys, all rows form one sequence.
+    Keys must not be null, and only equal rows may tie in `order`. Without keys, all rows form one sequence. The rows
+    are materialized first, unless they already are and their number is given as `size`.
     """
     spark = rows.sparkSession
-    rows, size = materialize_with(rows, rows="count(*)")
+    if size is None:
+        rows, size = materialize_counted(rows)
     if not keys:
         return _scan_slices(rows, keys, order, measures)
-    task_rows = max(
-        int(spark.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)), size["rows"] // shuffle_partitions(spark)
-    )
-    if size["rows"] > task_rows:
-        oversized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows)
-        hot_keys, found = materialize_with(oversized, keys="count(*)")
-        if found["keys"]:
+    task_rows = max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)), size // shuffle_partitions(spark))
+    if size > task_rows:
+        oversized = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {task_rows}")
+        hot_keys, any_hot = materialize_counted(oversized)
+        if any_hot:
             # Each hot key holds more than one partition's share, so there are fewer of them than partitions.
             ordinary = rows.join(F.broadcast(hot_keys), list(keys), "left_anti")
             hot = rows.join(F.broadcast(hot_keys), list(keys), "left_semi")
             scanned = _scan(ordinary, keys, order, measures).unionByName(_scan_slices(hot, keys, order, measures))
-            return scanned.select(*rows.columns, *measures)
+            return scanned.selectExpr(*rows.columns, *measures)
     return _scan(rows, keys, order, measures)
 
 

@@ -32,10 +32,14 @@ def closed_before(next_start: str) -> str:
     return f"coalesce({next_start} - INTERVAL 1 SECOND, {OPEN_END})"
 
 
-def with_validity(versions: DataFrame, key: str) -> DataFrame:
-    """Add `active_to` to versions that are unique on `key` and `active_from`."""
-    scanned = scan_in_order(versions, [key], ["active_from"], _next_from=following("active_from"))
-    return scanned.selectExpr("* EXCEPT (_next_from)", f"{closed_before('_next_from')} AS active_to")
+def with_validity(versions: DataFrame, key: str, tie_breakers: Sequence[str], size: int | None = None) -> DataFrame:
+    """One row per `key` and `active_from`, the last by `tie_breakers`, with its `active_to`.
+
+    One ordered scan does both: a row has lost if the next one starts at the same time. `size` is as in `scan_in_order`.
+    """
+    scanned = scan_in_order(versions, [key], ["active_from", *tie_breakers], size, _next_from=following("active_from"))
+    winners = scanned.where("_next_from IS DISTINCT FROM active_from")
+    return winners.selectExpr("* EXCEPT (_next_from)", f"{closed_before('_next_from')} AS active_to")
 
 
 def open_versions(history: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from ladlehouse.functions.money import FINE, MONEY, RATING
 from ladlehouse.functions.times import calendar_parts, in_calendar
 from ladlehouse.operators.constraints import first_broken_rule, not_null_rules
 from ladlehouse.operators.increments import union_tagged
-from ladlehouse.operators.versions import latest_rows, with_validity
+from ladlehouse.operators.versions import with_validity
 from ladlehouse.plans import documents
 
 _TIME_RULE = {"time_out_of_range": in_calendar("update_ts")}
@@ -30,6 +30,11 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason", "payload")
 
 
+def rejected(screened: DataFrame) -> DataFrame:
+    """The rows that failed."""
+    return screened.where("reason IS NOT NULL")
+
+
 def screen_couriers(staged: DataFrame) -> DataFrame:
     """A courier needs a name."""
     return screen(documents.couriers(staged), not_null_rules(["courier_name"]))
@@ -49,7 +54,9 @@ def screen_restaurants(staged: DataFrame) -> DataFrame:
 
 def screen_menu_entries(restaurants: DataFrame) -> DataFrame:
     """One row per menu entry. It needs an id, a name and a price that, in cents, fits and is not negative."""
-    listed = restaurants.selectExpr("staging_id", "restaurant_id", "active_from", "posexplode(menu) AS (entry_index, entry)")
+    listed = restaurants.selectExpr(
+        "staging_id", "restaurant_id", "active_from", "posexplode(menu) AS (entry_index, entry)"
+    )
     priced = listed.selectExpr("* EXCEPT (entry)", "entry.*", f"try_cast(entry.price AS {MONEY}) AS product_price")
     rules = not_null_rules(["product_id", "product_name", "price"])
     rules |= {"price_overflows": "product_price IS NOT NULL", "negative_price": "product_price >= 0"}
@@ -81,14 +88,14 @@ def screen_orders(staged: DataFrame) -> DataFrame:
     return screen(documents.orders(staged), _TIME_RULE | not_null_rules(["user_id", "restaurant_id", "order_status"]))
 
 
-def history(versions: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
+def history(versions: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """One version per object and start, with its validity. Of rows sharing a start, the last staged wins."""
-    return with_validity(latest_rows(versions, [key, "active_from"], ["staging_id", *tie_breakers]), key)
+    return with_validity(versions, key, ["staging_id"], size)
 
 
 def product_history(menu_entries: DataFrame) -> DataFrame:
     """The versions of each product across all restaurants. A product that leaves its menu stays open."""
-    return history(menu_entries, "product_id", "entry_index")
+    return with_validity(menu_entries, "product_id", ["staging_id", "entry_index"])
 
 
 def calendar(times: DataFrame) -> DataFrame:

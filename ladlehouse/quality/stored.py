@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ladlehouse.jobs.setup import loaded_warehouse
 from ladlehouse.loads.refresh import load_marts
-from ladlehouse.operators.constraints import broken_rules, key_violations, repeated_keys
+from ladlehouse.operators.constraints import broken_rules, key_violations
 from ladlehouse.operators.increments import union_all
 from ladlehouse.session import concurrently
 from ladlehouse.warehouse import catalog
@@ -26,12 +26,13 @@ def constraint_report(warehouse: Warehouse, specs: Iterable[TableSpec] = (*catal
 
     def check(spec: TableSpec) -> DataFrame:
         rows = warehouse.read(spec)
-        names = ("repeated_id", "repeated_key", *(f"orphaned_{column}" for column in spec.parents), *spec.row_rules)
+        unique = {"repeated_id": ["id"], "repeated_key": spec.key}
+        parents = {column: warehouse.read(parent) for column, parent in spec.parents.items()}
+        names = (*unique, *(f"orphaned_{column}" for column in parents), *spec.row_rules)
         findings = [
             warehouse.spark.sql(f"SELECT explode(array{names}) AS rule_name, 0L AS occurrences"),
             rows.select(F.explode(broken_rules(spec.row_rules)).alias("rule_name"), F.expr("1L AS occurrences")),
-            repeated_keys(rows, "id").selectExpr("'repeated_id' AS rule_name", "occurrences"),
-            key_violations(rows, spec.key, warehouse.parents_of(spec)),
+            key_violations(rows, unique, parents),
         ]
         return union_all(findings).withColumn("table_name", F.lit(spec.name))
 

@@ -38,6 +38,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, /, **totals: Column | str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and, in the same pass, compute the aggregates `totals` (columns or SQL) over them."""
+    rows, observation = observed(rows, **totals)
+    return materialize(rows), observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows` and count them in the same pass."""
+    rows, totals = materialize_with(rows, size="count(*)")
+    return rows, totals["size"]
+
+
+def observed(rows: DataFrame, /, **totals: Column | str) -> tuple[DataFrame, Observation]:
+    """Have the next action on `rows` compute `totals` too. With no shuffle after them, retries count only once."""
     observation = Observation()
-    named = [(F.expr(total) if isinstance(total, str) else total).alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    named = [
+        F.expr(f"{total} AS {name}") if isinstance(total, str) else total.alias(name) for name, total in totals.items()
+    ]
+    return rows.observe(observation, *named), observation

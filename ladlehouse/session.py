@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_UNSPLIT_BYTES = range(2**20, 12 * 2**20)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit chooses it."""
@@ -52,8 +54,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than the cluster has cores, ahead of costly work on each row."""
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism:
+    """Share out a scan that is too small for Spark to split, but takes one task seconds to parse."""
+    if rows.isStreaming or int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) not in _UNSPLIT_BYTES:
         return rows
     return rows.hint("rebalance")
 

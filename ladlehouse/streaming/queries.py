@@ -7,6 +7,7 @@ that the caller starts with a trigger and a checkpoint location.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from ladlehouse.functions.money import TOTAL, list_total, total_of
 from ladlehouse.loads import dimensions
 from ladlehouse.loads.refresh import merge_activity
-from ladlehouse.operators.increments import high_water_mark, union_tagged
+from ladlehouse.operators.increments import union_tagged
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.plans import documents
+from ladlehouse.scratch import materialize_with, scratch_path
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.catalog import ID, TIME, TableSpec
 from ladlehouse.warehouse.merge import append_unseen, merge
@@ -32,45 +34,53 @@ BONUS_WINDOWS = TableSpec(
 )
 
 
-def _for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+def _for_each_batch(warehouse: Warehouse, stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+        # A merge looks at its batch several times. From Parquet, each look reads only the columns that it needs.
+        path = scratch_path(warehouse.spark, "batch")
+        batch.write.parquet(path)
+        apply(warehouse.spark.read.schema(batch.schema).parquet(path))
 
     return stream.writeStream.foreachBatch(on_batch)
 
 
 def land_events(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     """Append outbox events to staging, each id exactly once."""
-    return _for_each_batch(events, lambda batch: append_unseen(warehouse[catalog.STAGED_EVENTS], batch, "id"))
+
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        rows, id_range = materialize_with(batch, first_id="min(id)", last_id="max(id)")
+        append_unseen(warehouse[catalog.STAGED_EVENTS], rows, **id_range)
+
+    return events.writeStream.foreachBatch(land)
 
 
 def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
     """Append delivery records to staging under new ids, without those that have landed before in the very same form."""
     table = warehouse[catalog.STAGED_DELIVERIES]
 
-    def land(batch: DataFrame) -> None:
+    def land(batch: DataFrame, _batch_id: int) -> None:
         records = batch.select(*table.spec.values).distinct()
         if not table.is_empty:
-            landed = table.read().join(batch.select("object_id").distinct(), "object_id", "left_semi")
+            landed = table.read_near(batch.select("update_ts", "object_id"))
             records = records.join(landed, records.columns, "left_anti")
-        table.append(assign_ids(records, after=high_water_mark(table.read()) or 0)[0])
+        table.append(assign_ids(records, after=table.last_id or 0)[0])
 
-    return _for_each_batch(deliveries, land)
+    return deliveries.writeStream.foreachBatch(land)
 
 
 def maintain_users(warehouse: Warehouse, users: DataFrame) -> DataStreamWriter:
     """Slot user versions into the stored history."""
-    return _for_each_batch(users, lambda batch: dimensions.merge_users(warehouse, batch))
+    return _for_each_batch(warehouse, users, partial(dimensions.merge_users, warehouse))
 
 
 def maintain_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Keep each order's latest state, checked against the stored users and restaurants."""
 
     def upsert(batch: DataFrame) -> None:
-        dimensions.merge_timestamps(warehouse, batch, warehouse[catalog.STAGED_DELIVERIES].read(blocks=()))
+        dimensions.merge_timestamps(warehouse, batch, warehouse[catalog.STAGED_DELIVERIES].no_rows())
         dimensions.merge_orders(warehouse, batch)
 
-    return _for_each_batch(orders, upsert)
+    return _for_each_batch(warehouse, orders, upsert)
 
 
 def maintain_sales(
@@ -82,11 +92,13 @@ def maintain_sales(
     """
 
     def apply(batch: DataFrame) -> None:
-        merge_activity(warehouse, {feed: batch.where(F.col("feed") == feed.name).select(*feed.columns) for feed in streams})
+        by_feed = {feed: batch.where(f"feed = '{feed.name}'").selectExpr(*feed.columns) for feed in streams}
+        merge_activity(warehouse, by_feed)
         if then:
             then(warehouse)
 
-    return _for_each_batch(union_tagged({feed.name: stream for feed, stream in streams.items()}, "feed"), apply)
+    tagged = union_tagged({feed.name: stream for feed, stream in streams.items()}, "feed")
+    return _for_each_batch(warehouse, tagged, apply)
 
 
 def bonus_window_totals(events: DataFrame, length: str = "6 hours") -> DataFrame:
@@ -112,5 +124,5 @@ def bonus_window_totals(events: DataFrame, length: str = "6 hours") -> DataFrame
 
 def monitor_events(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     """Store the current totals of every window that a batch touches. The state grows by only four rows a day."""
-    totals = bonus_window_totals(events)
-    return _for_each_batch(totals, lambda batch: merge(warehouse, BONUS_WINDOWS, batch)).outputMode("update")
+    totals = bonus_window_totals(events).writeStream.outputMode("update")
+    return totals.foreachBatch(lambda batch, _batch_id: merge(warehouse, BONUS_WINDOWS, batch))

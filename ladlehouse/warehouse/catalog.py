@@ -27,7 +27,8 @@ class TableSpec:
     """A table's shape and rules.
 
     `key` is unique, every column but the `optional` ones is required, `checks` maps a column to its range, and
-    `parents` maps a column to the table whose `id` it holds. Rows are stored in blocks by ranges of `block_by`.
+    `parents` maps a column to the table whose `id` it holds. A table with a key is merged into, and gets its `id`
+    from the warehouse. Other tables are appended to, unless they name the surrogate that their rows are `replaced_by`.
     """
 
     layer: str
@@ -38,7 +39,25 @@ class TableSpec:
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
-    block_by: str | None = "id"
+    replaced_by: str | None = None
+
+    def __str__(self) -> str:
+        return f"{self.layer}.{self.name}"
+
+    @property
+    def block_by(self) -> str | None:
+        """The surrogate by whose ranges rows are stored, so that they can be changed a few blocks at a time."""
+        return "id" if self.key else self.replaced_by
+
+    @property
+    def id_column(self) -> str | None:
+        """The column that tells how far the table has come."""
+        return next((name for name in ("id", "staging_id") if name in self.columns), None)
+
+    @property
+    def quoted_columns(self) -> list[str]:
+        """The column names as SQL."""
+        return [f"`{name}`" for name in self.columns]
 
     @property
     def ddl(self) -> str:
@@ -190,43 +209,38 @@ MENU_ENTRIES = TableSpec(
     "menu_entries",
     dict(staging_id=ID, entry_index="int", restaurant_id=TEXT, active_from=TIME)
     | dict(product_id=TEXT, product_name=TEXT, product_price=MONEY),
-    block_by="staging_id",
 )
 BONUS_LINES = TableSpec(
     "work",
     "bonus_lines",
     dict(staging_id=ID, order_key=TEXT, product_id=TEXT, bonus_payment=EXACT, bonus_grant=EXACT),
-    block_by="staging_id",
 )
 
 # Sound rows that wait for something that has not arrived yet.
 HELD_ROWS = {
     target: TableSpec(
-        "work", name, {column: kind for column, kind in target.values.items() if column not in target.parents}, block_by=None
+        "work", name, {column: kind for column, kind in target.values.items() if column not in target.parents}
     )
     for target, name in ((DELIVERIES, "held_deliveries"), (ORDERS, "held_orders"))
 }
 _UNSOLD_ITEM = dict(order_id=ID, order_key=TEXT, item_index="int", product_id=TEXT, reason=TEXT)
-HELD_ITEMS = TableSpec("work", "held_items", _UNSOLD_ITEM, block_by="order_id")
-PENDING_ORDERS = TableSpec("work", "pending_orders", dict(order_key=TEXT, lacks=TEXT), block_by=None)
+HELD_ITEMS = TableSpec("work", "held_items", _UNSOLD_ITEM, replaced_by="order_id")
+PENDING_ORDERS = TableSpec("work", "pending_orders", dict(order_key=TEXT, lacks=TEXT))
 
-# What the fact table and the marts must revisit in their next run.
-ORDERS_DUE = TableSpec("work", "orders_due", dict(order_key=TEXT), block_by=None)
-SETTLEMENT_DAYS_DUE = TableSpec("work", "settlement_days_due", dict(order_date="date"), block_by=None)
-SETTLEMENT_RESTAURANTS_DUE = TableSpec("work", "settlement_restaurants_due", dict(restaurant_id=TEXT), block_by=None)
-LEDGER_DAYS_DUE = TableSpec("work", "ledger_days_due", dict(order_date="date"), block_by=None)
+# What the fact table and the settlement mart must revisit in their next run.
+ORDERS_DUE = TableSpec("work", "orders_due", dict(order_key=TEXT))
+RESTAURANTS_DUE = TableSpec("work", "restaurants_due", dict(restaurant_id=TEXT))
 
 BACKFILLED_MONTHS = TableSpec(
     "work",
     "backfilled_months",
     dict(run_month="date", orders_count="bigint", deliveries_count="bigint", sales_count="bigint")
     | dict(sales_total="decimal(24,2)"),
-    block_by=None,
 )
 
-REJECTED_ITEMS = TableSpec("quarantine", SALES.name, _UNSOLD_ITEM, block_by="order_id")
+REJECTED_ITEMS = TableSpec("quarantine", SALES.name, _UNSOLD_ITEM, replaced_by="order_id")
 REJECTED_MART_ROWS = {
-    mart: TableSpec("quarantine", mart.name, dict(**mart.values, reasons="array<string>"), block_by=None)
+    mart: TableSpec("quarantine", mart.name, dict(**mart.values, reasons="array<string>"))
     for mart in (SETTLEMENTS, LEDGER)
 }
 
@@ -242,13 +256,13 @@ LAYER_TABLES = (*FEEDS, STAGING_CURSORS, *CORE, CORE_CURSORS, *MARTS)
 
 REJECTED_ROW = dict(staging_id=ID, entry_index="int", object_id=TEXT, reason=TEXT, payload=TEXT)
 REJECTED_ROWS = {
-    target: TableSpec("quarantine", target.name, dict(**REJECTED_ROW, fingerprint=TEXT), block_by=None)
+    target: TableSpec("quarantine", target.name, dict(**REJECTED_ROW, fingerprint=TEXT))
     for target in (*PAYLOAD_FEEDS, *DIMENSIONS, BONUS_LINES)
 }
 
 SUPPORT_TABLES = (
     *(MENU_ENTRIES, BONUS_LINES, *HELD_ROWS.values(), HELD_ITEMS, PENDING_ORDERS, BACKFILLED_MONTHS),
-    *(ORDERS_DUE, SETTLEMENT_DAYS_DUE, SETTLEMENT_RESTAURANTS_DUE, LEDGER_DAYS_DUE),
+    *(ORDERS_DUE, RESTAURANTS_DUE),
     *(REJECTED_ITEMS, *REJECTED_MART_ROWS.values(), *REJECTED_ROWS.values()),
 )
 

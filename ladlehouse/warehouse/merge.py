@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladlehouse.operators.constraints import ConstraintViolation, conform, first_broken_rule, key_violations
-from ladlehouse.operators.lookups import having_key_in, lacking_key_in
+from ladlehouse.operators.lookups import broadcast_if_few, having_key_in, lacking_key_in
 from ladlehouse.operators.numbering import assign_ids
-from ladlehouse.scratch import materialize
+from ladlehouse.scratch import materialize, materialize_counted
 from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 from ladlehouse.warehouse.table import Table
 
+logger = logging.getLogger(__name__)
+
 _WRITTEN = "change_kind IN ('inserted', 'updated')"
 _DISPLACED = "change_kind IN ('updated', 'deleted')"
 
+# Ids are handed out consecutively from 1, so a table holds all of them until it gets this mark from a deletion.
+_HAS_GAPS = "has_gaps"
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -30,64 +37,75 @@ class Changes:
 
     table: Table
     rows: DataFrame
-    inserted: int
-    updated: int
-    deleted: int
-    blocks: Sequence[int]
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
+    blocks: Sequence[int] = ()
+    totals: Mapping[str, Any] = field(default_factory=dict)
 
     def write(self) -> Changes:
         """Store the changes in one step."""
-        if self.inserted or self.updated or self.deleted:
-            last_id = self.table.marks.get("last_id", 0) + self.inserted
-            displaced = self.rows.where(_DISPLACED).select("id")
-            self.table.replace(self.blocks, displaced, self.rows.where(_WRITTEN), last_id=last_id)
+        counts = self.inserted, self.updated, self.deleted
+        if any(counts):
+            displaced = broadcast_if_few(self.rows.where(_DISPLACED).selectExpr("id"), self.updated + self.deleted)
+            marks = {_HAS_GAPS: True} if self.deleted else {}
+            self.table.replace(self.blocks, displaced, self.rows.where(_WRITTEN), **marks)
+            logger.info("%s: %d inserted, %d updated, %d deleted", self.table.spec, *counts)
         return self
 
     def affecting(self, *columns: str) -> DataFrame:
         """The inserted and deleted rows, and those in which one of `columns` changed."""
-        same = " AND ".join(f"`{name}` <=> old.`{name}`" for name in columns)
-        return self.rows.where(f"change_kind IN ('inserted', 'deleted') OR NOT ({same})")
+        return self.rows.where(f"change_kind IN ('inserted', 'deleted') OR NOT ({_same_as_old(*columns)})")
 
 
 def no_changes(table: Table) -> Changes:
     """The outcome of a load that had nothing to do."""
-    nothing = table.read(blocks=()).selectExpr("*", "struct(*) AS old", "'unchanged' AS change_kind")
-    return Changes(table, nothing, inserted=0, updated=0, deleted=0, blocks=())
+    return Changes(table, table.no_rows().selectExpr("*", "struct(*) AS old", "'unchanged' AS change_kind"))
 
 
-def stored_rows_for(table: Table, others: DataFrame, *keys: str) -> DataFrame:
-    """The stored rows whose key occurs in `others`, fetched once for all their readers."""
-    return table.read() if table.is_empty else materialize(having_key_in(table.read(), others, *keys))
+def stored_rows_for(table: Table, keys: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows that match a row of `keys`, fetched once for all their readers, and their number."""
+    if table.is_empty:
+        return table.no_rows(), 0
+    return materialize_counted(having_key_in(table.read_near(keys), keys, *keys.columns))
 
 
 def plan_merge(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, replacing: DataFrame | None = None, order: Sequence[str] = ()
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rows: DataFrame,
+    *,
+    replacing: DataFrame | None = None,
+    order: Sequence[str] = (),
+    **totals: str,
 ) -> Changes:
     """Work out, without writing, how `rows` change a table; raise `ConstraintViolation` if they must not.
 
-    Rows are matched on the table's key. A matched row keeps its id, and new ones get the next ids, in `order` if it is
-    given. `replacing` holds all stored rows that `rows` stand in for: those without a successor are deleted.
-    Without it, nothing is deleted.
+    Rows are matched on the table's key. A matched row keeps its id, and new ones get the next ids, in `order` if it
+    is given. `replacing` holds all stored rows that `rows` stand in for: those without a successor are deleted.
+    Without it, nothing is deleted. The aggregates `totals` are computed over the changes in the same pass.
     """
     table = warehouse[spec]
-    compared = _compare(table, conform(rows, spec.values, spec.defaults), replacing)
-    broken = F.when(F.expr(_WRITTEN), first_broken_rule(spec.row_rules))
-    numbered, totals = assign_ids(
-        compared,
-        after=table.marks.get("last_id", 0),
+    key = ", ".join(spec.key)
+    counted = conform(rows, spec.values, spec.defaults).selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS copies")
+    rules = {**spec.row_rules, "repeated_key": "copies = 1", **_parent_id_ranges(warehouse, spec)}
+    broken = F.when(F.expr("change_kind != 'deleted'"), first_broken_rule(rules))
+    numbered, found = assign_ids(
+        _compare(table, counted, replacing),
+        after=table.last_id or 0,
         order=order,
         inserted="count_if(change_kind = 'inserted')",
         updated="count_if(change_kind = 'updated')",
         deleted="count_if(change_kind = 'deleted')",
         blocks=f"collect_set(if({_DISPLACED}, {table.block_sql}, NULL))",
-        violation=F.min(F.concat(broken, F.expr(f"' at ' || to_json(struct({', '.join(spec.key)}))"))),
+        violation=F.min(F.concat(broken, F.expr(f"' at ' || to_json(struct({key}))"))),
+        **totals,
     )
-    violation = totals.pop("violation")
-    if not violation and (totals["inserted"] or totals["updated"]):
-        violation = _key_violation(warehouse, spec, numbered)
+    violation = found.pop("violation") or _deleted_parent(warehouse, spec, numbered)
     if violation:
-        raise ConstraintViolation(f"{spec.layer}.{spec.name}: {violation}")
-    return Changes(table, numbered, **totals)
+        raise ConstraintViolation(f"{spec}: {violation}")
+    extras = {name: found.pop(name) for name in totals}
+    return Changes(table, numbered.drop("copies"), totals=extras, **found)
 
 
 def merge(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, replacing: DataFrame | None = None) -> Changes:
@@ -98,17 +116,18 @@ def merge(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, replacing:
 def insert_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, order: Sequence[str] = ()) -> Changes:
     """Append the rows whose key is not stored yet; stored rows never change."""
     table = warehouse[spec]
-    missing = rows if table.is_empty else rows.join(table.read(), list(spec.key), "left_anti")
-    return plan_merge(warehouse, spec, missing, replacing=table.read(blocks=()), order=order).write()
+    if not table.is_empty:
+        rows = rows.join(table.read_near(rows.selectExpr(*spec.key)), list(spec.key), "left_anti")
+    return plan_merge(warehouse, spec, rows, replacing=table.no_rows(), order=order).write()
 
 
-def append_unseen(table: Table, rows: DataFrame, source_id: str) -> None:
-    """Append the rows whose `source_id` is not stored yet, looking only at the stored ids in their range."""
-    if not table.is_empty:
-        least, greatest = rows.selectExpr(f"min({source_id})", f"max({source_id})").collect()[0]
-        if least is None:
-            return
-        rows = lacking_key_in(rows, table.read().where(f"{source_id} BETWEEN {least} AND {greatest}"), source_id)
+def append_unseen(table: Table, rows: DataFrame, first_id: int | None, last_id: int | None) -> None:
+    """Append the rows whose id is not stored yet, given the range of their ids: None if there are no rows."""
+    if first_id is None:
+        return
+    if not table.is_empty and first_id <= table.last_id:
+        column = table.spec.id_column
+        rows = lacking_key_in(rows, table.read().where(f"{column} BETWEEN {first_id} AND {last_id}"), column)
     table.append(rows)
 
 
@@ -124,22 +143,36 @@ def append_conforming(table: Table, batch: DataFrame) -> DataFrame:
     return judged
 
 
+def _same_as_old(*columns: str) -> str:
+    return " AND ".join(f"`{name}` <=> old.`{name}`" for name in columns)
+
+
 def _compare(table: Table, rows: DataFrame, replacing: DataFrame | None) -> DataFrame:
     spec = table.spec
     if table.is_empty:
         return rows.selectExpr("*", f"CAST(NULL AS struct<{spec.ddl}>) AS old", "'inserted' AS change_kind")
-    stored = table.read() if replacing is None else replacing
-    packed = stored.selectExpr(*spec.key, f"struct({', '.join(f'`{name}`' for name in spec.columns)}) AS old")
-    paired = rows.withColumn("_wanted", F.lit(True)).join(packed, list(spec.key), "left" if replacing is None else "full")
-    same = " AND ".join(f"`{name}` <=> old.`{name}`" for name in spec.values)
-    return paired.selectExpr(
-        "* EXCEPT (_wanted)",
+    stored = table.read_near(rows.selectExpr(*spec.key)) if replacing is None else replacing
+    packed = stored.selectExpr(*spec.key, f"struct({', '.join(spec.quoted_columns)}) AS old")
+    return rows.join(packed, list(spec.key), "left" if replacing is None else "full").selectExpr(
+        "*",
         "old.id AS id",
-        f"""CASE WHEN old IS NULL THEN 'inserted' WHEN _wanted IS NULL THEN 'deleted'
-                 WHEN {same} THEN 'unchanged' ELSE 'updated' END AS change_kind""",
+        f"""CASE WHEN old IS NULL THEN 'inserted' WHEN copies IS NULL THEN 'deleted'
+                 WHEN {_same_as_old(*spec.values)} THEN 'unchanged' ELSE 'updated' END AS change_kind""",
     )
 
 
-def _key_violation(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) -> str | None:
-    violations = key_violations(changes.where("change_kind != 'deleted'"), spec.key, warehouse.parents_of(spec))
+def _parent_id_ranges(warehouse: Warehouse, spec: TableSpec) -> dict[str, str]:
+    """The foreign keys as rules on single rows, which need no join and are exact for parents without gaps."""
+    return {
+        f"orphaned_{column}": f"{column} BETWEEN 1 AND {warehouse[parent].last_id or 0}"
+        for column, parent in spec.parents.items()
+    }
+
+
+def _deleted_parent(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) -> str | None:
+    parents = {column: warehouse[parent] for column, parent in spec.parents.items()}
+    with_gaps = {column: table.read() for column, table in parents.items() if table.marks.get(_HAS_GAPS)}
+    if not with_gaps:
+        return None
+    violations = key_violations(changes.where(_WRITTEN), {}, with_gaps)
     return violations.selectExpr("min(rule_name || ' at ' || value)").collect()[0][0]

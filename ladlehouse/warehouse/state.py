@@ -1,12 +1,17 @@
-"""What a load remembers between runs: how far it has read, and what it still has to revisit."""
+"""What a load remembers between runs: how far it has read, and what it still has to revisit.
+
+Work to revisit is noted by the load that causes it *ahead of* its own write. A stop can therefore lead to extra work
+but never to a missed change. Until a load has finished once, everything is due and nothing needs noting.
+"""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import UTC, date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ladlehouse.warehouse.catalog import BONUS_LINES, CORE_CURSOR_FEEDS, FEEDS, PENDING_ORDERS
 from ladlehouse.warehouse.table import Table
@@ -31,42 +36,37 @@ class CursorLog:
 
     def position(self, name: str, default: int | None = 0) -> int | None:
         """Where a cursor stands, or `default` if it was never logged."""
+        if name not in CURSOR_NAMES:
+            raise KeyError(f"Unknown cursor: {name}")
         with self._lock:
             if self._version_read != self._table.manifest.version:
                 self._positions = {} if self._table.is_empty else cursor_positions(self._table.read())
                 self._version_read = self._table.manifest.version
             return self._positions.get(name, default)
 
+    def is_behind(self, name: str, position: int | None) -> bool:
+        """Whether a cursor has yet to reach `position`."""
+        logged = self.position(name, default=None)
+        return position is not None and (logged is None or position > logged)
+
     def advance(self, positions: Mapping[str, int | None]) -> None:
         """Log the cursors that move forward, stamped with the time in UTC. A cursor never goes back."""
         with self._lock:
-            moved = {name: position for name, position in positions.items() if self._is_ahead(name, position)}
+            moved = {name: position for name, position in positions.items() if self.is_behind(name, position)}
             if not moved:
                 return
-            last_id = self._table.marks.get("last_id", 0)
-            entries = ", ".join(
-                f"({entry_id}L, '{name}', {position}L)"
-                for entry_id, (name, position) in enumerate(moved.items(), start=last_id + 1)
-            )
-            rows = self._table.spark.sql(f"SELECT * FROM VALUES {entries} AS entry(id, table_name, cut_param)")
-            stamped = rows.withColumn("update_ts", F.expr("convert_timezone('UTC', localtimestamp())"))
-            self._table.append(stamped, last_id=last_id + len(moved))
+            now, first_id = datetime.now(UTC).replace(tzinfo=None), (self._table.last_id or 0) + 1
+            entries = [
+                {"id": entry_id, "table_name": name, "cut_param": position, "update_ts": now}
+                for entry_id, (name, position) in enumerate(moved.items(), first_id)
+            ]
+            self._table.append_log_entries(pa.Table.from_pylist(entries))
             self._positions.update(moved)
             self._version_read = self._table.manifest.version
 
-    def _is_ahead(self, name: str, position: int | None) -> bool:
-        if name not in CURSOR_NAMES:
-            raise KeyError(f"Unknown cursor: {name}")
-        logged = self.position(name, default=None)
-        return position is not None and (logged is None or position > logged)
-
 
 class Backlog:
-    """The keys that a load must revisit, noted by the loads before it *ahead of* their own writes.
-
-    A stop can therefore cause extra work but never a missed change. Until the load has finished once, everything is
-    due and nothing needs noting.
-    """
+    """The keys that a load must revisit."""
 
     def __init__(self, table: Table) -> None:
         self._table = table
@@ -88,14 +88,33 @@ class Backlog:
     def note(self, rows: DataFrame) -> None:
         """Note the keys that occur in `rows`."""
         if not self.everything_due:
-            self._table.append(rows.select(*self._table.spec.columns).dropna().distinct())
-
-    def expect(self, rules: str) -> None:
-        """Make everything due if the load last caught up under other `rules`."""
-        if self._table.marks.get("caught_up", rules) != rules:
-            self._table.reset()
+            self._table.append(rows.dropna(subset=list(self._table.spec.columns)))
 
-    def clear(self, rules: str = "") -> None:
+    def clear(self) -> None:
         """Record that the load has caught up."""
         if not self.nothing_due:
-            self._table.reset(caught_up=rules)
+            self._table.reset(caught_up=True)
+
+
+class DueDays:
+    """The order dates that a mart must recompute. The calendar bounds their number, so they fit among its marks."""
+
+    def __init__(self, mart: Table) -> None:
+        self._mart = mart
+
+    def note(self, days: Iterable[date]) -> None:
+        """Note that the sales of `days` are about to change."""
+        if self._mart.marks.get("rules"):
+            self._mart.mark(due_days=sorted({*self._mart.marks["due_days"], *map(str, days)}))
+
+    def begin(self, rules: str) -> list[date] | None:
+        """The days to recompute under `rules`. None means all, as the mart is new or follows other rules."""
+        if self._mart.marks.get("rules") == rules:
+            return [date.fromisoformat(day) for day in self._mart.marks["due_days"]]
+        if self._mart.marks.get("rules"):
+            self._mart.mark(rules=None)
+        return None
+
+    def clear(self, rules: str) -> None:
+        """Record that the mart has caught up under `rules`."""
+        self._mart.mark(rules=rules, due_days=[])

@@ -11,7 +11,7 @@ from ladlehouse.operators.constraints import conform
 from ladlehouse.session import apply_required_settings
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.catalog import TableSpec
-from ladlehouse.warehouse.state import Backlog, CursorLog
+from ladlehouse.warehouse.state import Backlog, CursorLog, DueDays
 from ladlehouse.warehouse.table import Table
 
 
@@ -41,24 +41,29 @@ class Warehouse:
         """The rows that a table holds now."""
         return self[spec].read()
 
-    def parents_of(self, spec: TableSpec) -> dict[str, DataFrame]:
-        """The table that each foreign key of `spec` points to."""
-        return {column: self.read(parent) for column, parent in spec.parents.items()}
-
     def backlog(self, spec: TableSpec) -> Backlog:
         """The backlog kept in the table `spec`."""
         return Backlog(self[spec])
 
+    def due_days(self, mart: TableSpec) -> DueDays:
+        """The order dates that a mart has yet to recompute."""
+        return DueDays(self[mart])
+
     def quarantine(self, target: TableSpec, rejected: DataFrame) -> None:
-        """Set aside rows that were meant for `target`, with their `reason`. A row is stored only once."""
+        """Set aside rows that were meant for `target`, with their `reason`, unless an earlier run has done so."""
         table = self[catalog.REJECTED_ROWS[target]]
-        rows = conform(rejected, catalog.REJECTED_ROW, dict.fromkeys(catalog.REJECTED_ROW, "NULL")).distinct()
+        rows = conform(rejected, catalog.REJECTED_ROW, dict.fromkeys(catalog.REJECTED_ROW, "NULL"))
         marked = rows.selectExpr("*", "sha2(to_json(struct(*)), 256) AS fingerprint")
-        table.append(marked if table.is_empty else marked.join(table.read(), "fingerprint", "left_anti"))
+        if target in catalog.FEEDS:
+            # Rows from a source have no staging id yet that would tell copies apart.
+            marked = marked.distinct()
+        if not table.is_empty:
+            marked = marked.join(table.read_near(marked.selectExpr("fingerprint")), "fingerprint", "left_anti")
+        table.append(marked)
 
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` of the layer `reports` by `rows`, and read it back."""
-        table = Table(self.spark, self.root, TableSpec("reports", name, dict(rows.dtypes), block_by=None))
+        table = Table(self.spark, self.root, TableSpec("reports", name, dict(rows.dtypes)))
         table.overwrite(rows)
         return table.read()
 

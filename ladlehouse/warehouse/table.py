@@ -1,34 +1,42 @@
 """A Parquet table whose writes appear whole or not at all.
 
 Overwriting Parquet in place loses data if a job stops half way. So every write goes to a new folder, and a small
-manifest, created last, lists the folders that make up the table. Rows are kept in blocks of consecutive ids, and
-a change rewrites only the blocks that it touches. Nothing is deleted, and one application writes at a time.
+manifest, created last, lists the folders that make up the table. Rows that may change are kept in blocks of
+consecutive ids, and a change rewrites only the blocks that it touches. Nothing is deleted, and one application
+writes at a time.
 """
 
 from __future__ import annotations
 
+import io
 import json
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
+from ladlehouse.operators.lookups import sieve
+from ladlehouse.scratch import observed
 from ladlehouse.warehouse.catalog import TableSpec
 
-# The number of consecutive ids per block. A table keeps the value that it was first written with.
-BLOCK_IDS_SETTING = "spark.ladlehouse.blockIds"
-_DEFAULT_BLOCK_IDS = "10000000"
+# The number of rows that fill a block. A table keeps the value that it was first written with.
+BLOCK_ROWS_SETTING = "spark.ladlehouse.blockRows"
+_DEFAULT_BLOCK_ROWS = "10000000"
 
 # A block that has collected this many small appends is rewritten as one folder.
 _MAX_FOLDERS_PER_BLOCK = 16
 
-# Adopted files may hold ids of any block.
-_ADOPTED = -1
+# A table without id blocks gathers small appends in its first block. Larger ones, and adopted files, are sealed.
+_FIRST_BLOCK = 0
+_SEALED = -1
 
 
 @dataclass(frozen=True)
@@ -36,9 +44,10 @@ class Manifest:
     """One state of a table: the block of each of its folders, and the marks saved along with the rows."""
 
     version: int
-    block_ids: int
+    block_rows: int
     folders: Mapping[str, int] = field(default_factory=dict)
-    marks: Mapping[str, int | str] = field(default_factory=dict)
+    marks: Mapping[str, Any] = field(default_factory=dict)
+    last_id: int | None = None
 
 
 class Table:
@@ -54,97 +63,149 @@ class Table:
         self._publishing = threading.RLock()
         self.manifest = self._latest_manifest()
 
-    def _latest_manifest(self) -> Manifest:
-        saved = self._folder.names("manifests")
-        if saved:
-            return Manifest(**json.loads(self._folder.read_text(f"manifests/{saved[-1]}")))
-        return Manifest(0, int(self.spark.conf.get(BLOCK_IDS_SETTING, _DEFAULT_BLOCK_IDS)))
-
     @property
-    def marks(self) -> Mapping[str, int | str]:
+    def marks(self) -> Mapping[str, Any]:
         """The latest value of every mark."""
         return self.manifest.marks
 
+    @property
+    def last_id(self) -> int | None:
+        """The greatest value that the table's `id_column` has ever held."""
+        return self.manifest.last_id
+
     @property
     def is_empty(self) -> bool:
-        """Whether the table has no files; this runs no Spark job."""
+        """Whether the table has no rows."""
         return not self.manifest.folders
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the table has outgrown its first block."""
+        return any(block != _FIRST_BLOCK for block in self.manifest.folders.values())
+
     @property
     def block_sql(self) -> str:
         """SQL for the block that a row belongs to."""
-        return f"greatest({self.spec.block_by}, 0) DIV {self.manifest.block_ids}" if self.spec.block_by else "0L"
+        return f"{self.spec.block_by} DIV {self.manifest.block_rows}"
 
     def read(self, blocks: Collection[int] | None = None) -> DataFrame:
         """The rows stored now, in all blocks or the given ones. Later writes do not change the result."""
-        folders = [name for name, block in self.manifest.folders.items() if blocks is None or block in blocks]
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(self._path_of, folders))
+        paths = [self._folder.resolve(name) for name in self._folders_of(blocks)]
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.no_rows()
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys` on its columns, and few enough others that all may be shuffled."""
+        return sieve(self.read(), keys) if self.is_large else self.read()
 
-    def append(self, rows: DataFrame, **marks: int | str) -> None:
+    def no_rows(self) -> DataFrame:
+        """An empty frame with the table's columns."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
+
+    def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add rows, leaving the stored ones where they are. Several threads may append at once."""
-        written = self._write(rows)
-        with self._publishing:
-            self._publish({**self.manifest.folders, **written}, marks)
-            folder_counts = Counter(block for block in self.manifest.folders.values() if block != _ADOPTED)
-            crowded = {block for block, count in folder_counts.items() if count >= _MAX_FOLDERS_PER_BLOCK}
-            if crowded:
-                self._rewrite(crowded, self.read(crowded), {})
+        self._publish(*self._write(rows), marks=marks)
 
-    def replace(self, blocks: Collection[int], removed: DataFrame, added: DataFrame, **marks: int | str) -> None:
+    def append_log_entries(self, entries: pa.Table) -> None:
+        """Add a few rows that have an `id` to a table without id blocks, sparing them a Spark job."""
+        folder, content = self._new_folder(), io.BytesIO()
+        pq.write_table(entries, content)
+        self._folder.create_file(f"{folder}/entries.parquet", content.getvalue())
+        self._publish({folder: _FIRST_BLOCK}, max(entries["id"].to_pylist()))
+
+    def replace(self, blocks: Collection[int], removed: DataFrame, added: DataFrame, **marks: Any) -> None:
         """Drop the rows of `blocks` that match a row of `removed` on its columns, and add the rows `added`."""
-        blocks = set(blocks) & set(self.manifest.folders.values())
-        if not blocks:
-            self.append(added, **marks)
-            return
+        if len(blocks) > 1:
+            added = added.withColumn("block", F.expr(self.block_sql)).hint("rebalance", F.col("block"))
         kept = self.read(blocks).join(removed, removed.columns, "left_anti")
-        self._rewrite(blocks, kept.unionByName(added.select(*self.spec.columns)), marks)
+        written = self._write(kept.unionByName(added.selectExpr(*self.spec.quoted_columns)))
+        self._publish(*written, superseded=self._folders_of(blocks), marks=marks)
 
-    def overwrite(self, rows: DataFrame, **marks: int | str) -> None:
+    def overwrite(self, rows: DataFrame, **marks: Any) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._write(rows), marks)
-
-    def reset(self, **marks: int | str) -> None:
-        """Empty the table and forget its marks."""
-        self._save(Manifest(self.manifest.version + 1, self.manifest.block_ids, {}, marks))
+        self._publish(*self._write(rows), superseded=self.manifest.folders, marks=marks)
 
     def adopt(self, path: str) -> None:
-        """Start an append-only table from existing Parquet files, which are neither copied nor ever changed."""
-        self._publish({Folder(self.spark, path).path: _ADOPTED}, {})
+        """Add existing Parquet files to an append-only table. They are neither copied nor ever changed."""
+        ids = self.spark.read.schema(self.spec.ddl).parquet(path).selectExpr(f"max({self.spec.id_column})")
+        last_id = ids.collect()[0][0]
+        if last_id is not None:
+            self._publish({Folder(self.spark, path).path: _SEALED}, last_id)
+
+    def mark(self, **marks: Any) -> None:
+        """Save marks without changing any row."""
+        self._publish({}, None, marks=marks)
+
+    def reset(self, **marks: Any) -> None:
+        """Empty the table and forget its ids and marks."""
+        self._save(Manifest(self.manifest.version + 1, self.manifest.block_rows, {}, marks))
 
     def unused_paths(self) -> list[str]:
         """Folders that the table no longer lists, for a retention job to remove once their readers are done."""
-        written = (
-            f"data/{write}/{block}" for write in self._folder.names("data") for block in self._folder.names(f"data/{write}")
-        )
-        return [f"{self._folder.path}/{name}" for name in written if name not in self.manifest.folders]
+        written = [f"data/{name}" for name in self._folder.names("data")]
+        if self.spec.block_by:
+            written = [f"{folder}/{block}" for folder in written for block in self._folder.names(folder)]
+        return [self._folder.resolve(name) for name in written if name not in self.manifest.folders]
 
-    def _path_of(self, folder: str) -> str:
-        return folder if self.manifest.folders[folder] == _ADOPTED else f"{self._folder.path}/{folder}"
+    def _latest_manifest(self) -> Manifest:
+        saved = self._folder.names("manifests")
+        if saved:
+            return Manifest(**json.loads(self._folder.read_file(f"manifests/{saved[-1]}")))
+        return Manifest(0, int(self.spark.conf.get(BLOCK_ROWS_SETTING, _DEFAULT_BLOCK_ROWS)))
 
-    def _rewrite(self, blocks: Collection[int], rows: DataFrame, marks: Mapping[str, int | str]) -> None:
-        untouched = {name: block for name, block in self.manifest.folders.items() if block not in blocks}
-        self._publish({**untouched, **self._write(rows, regroup=True)}, marks)
+    def _folders_of(self, blocks: Collection[int] | None) -> set[str]:
+        return {name for name, block in self.manifest.folders.items() if blocks is None or block in blocks}
 
-    def _write(self, rows: DataFrame, *, regroup: bool = False) -> dict[str, int]:
-        target = f"data/{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        blocked = rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), f"{self.block_sql} AS block")
-        if regroup:
-            blocked = blocked.hint("rebalance", F.col("block"))
-        blocked.write.partitionBy("block").parquet(f"{self._folder.path}/{target}")
-        return {f"{target}/{name}": int(name.removeprefix("block=")) for name in self._folder.names(target)}
+    def _new_folder(self) -> str:
+        return f"data/{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
 
-    def _publish(self, folders: Mapping[str, int], marks: Mapping[str, int | str]) -> None:
-        current = self.manifest
-        marks = {**current.marks, **marks}
-        if folders != current.folders or marks != current.marks:
-            self._save(Manifest(current.version + 1, current.block_ids, folders, marks))
+    def _write(self, rows: DataFrame) -> tuple[dict[str, int], int | None]:
+        """Write rows where no reader looks yet; return the block of each new folder, and the greatest id."""
+        target = self._new_folder()
+        path = self._folder.resolve(target)
+        rows, written = observed(
+            rows.selectExpr(*self.spec.quoted_columns), size="count(*)", last_id=f"max({self.spec.id_column or '0L'})"
+        )
+        if self.spec.block_by:
+            rows.selectExpr("*", f"{self.block_sql} AS block").write.partitionBy("block").parquet(path)
+            folders = {f"{target}/{name}": int(name.removeprefix("block=")) for name in self._folder.names(target)}
+        else:
+            rows.write.parquet(path)
+            size = written.get["size"]
+            folders = {target: _FIRST_BLOCK if size < self.manifest.block_rows else _SEALED} if size else {}
+        return folders, written.get["last_id"]
+
+    def _publish(
+        self,
+        folders: Mapping[str, int],
+        last_id: int | None,
+        *,
+        superseded: Collection[str] = (),
+        marks: Mapping[str, Any] | None = None,
+    ) -> None:
+        with self._publishing:
+            old = self.manifest
+            new = Manifest(
+                version=old.version + 1,
+                block_rows=old.block_rows,
+                folders={name: block for name, block in old.folders.items() if name not in superseded} | folders,
+                marks={**old.marks, **(marks or {})},
+                last_id=max({old.last_id, last_id} - {None}, default=None),
+            )
+            if (new.folders, new.marks) != (old.folders, old.marks):
+                self._save(new)
+            if new.folders != old.folders:
+                if self._on_write:
+                    self._on_write(self.spec)
+                self._compact()
+
+    def _compact(self) -> None:
+        folder_counts = Counter(block for block in self.manifest.folders.values() if block != _SEALED)
+        for block, count in folder_counts.most_common(1):
+            if count >= _MAX_FOLDERS_PER_BLOCK:
+                self._publish(*self._write(self.read([block]).hint("rebalance")), superseded=self._folders_of([block]))
 
     def _save(self, manifest: Manifest) -> None:
         # If another writer has moved the table on, this version exists already and creating it fails.
-        self._folder.create_text(f"manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        self._folder.create_file(f"manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest)).encode())
         self.manifest = manifest
-        if self._on_write:
-            self._on_write(self.spec)

@@ -14,7 +14,7 @@ from tests.support import write_tables
 # Make a few hundred rows behave like a large table, in a zone that skips an hour in spring.
 STRAINED_SETTINGS = {
     "spark.ladlehouse.hotKeyRows": "5",
-    "spark.ladlehouse.blockIds": "100",
+    "spark.ladlehouse.blockRows": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     "spark.sql.session.timeZone": "America/New_York",
@@ -26,6 +26,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny stages, which never repay the optimizing compiler's effort.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.executorEnv.PYTHONPATH": str(Path(ladlehouse.__file__).parents[1]),
     }
     session = build_session("local[*]", settings)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -21,6 +22,10 @@ from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans.documents import CANCELLED, CLOSED, VERSION_ORDER, latest_readable
 from ladlehouse.reports.amounts import staged_deliveries, staged_orders
 from ladlehouse.scratch import materialize, scratch_path
+from ladlehouse.session import in_background
+
+# A delivery that seems to take longer than this is an error in the data.
+MAX_DELIVERY_MINUTES = 240
 
 _FEATURES = (
     *(f"hour(placed_ts) = {hour}" for hour in range(24)),
@@ -29,6 +34,8 @@ _FEATURES = (
     "log1p(item_count)",
     "log1p(greatest(order_value, 0))",
 )
+_ORDER_VALUE = "aggregate(items, 0D, (total, item) -> total + coalesce(CAST(item.quantity * item.price AS double), 0))"
+_OFFSETS = "restaurant_id string, restaurant_offset double"
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ class Outcome:
     """A kind of label: its distribution, SQL for the mean at a `link` value and for the variance at a `mean`.
 
     `damping` is the weight with which restaurant offsets are pulled to 0. The `prior` labels join the training rows
-    with next to no weight, so a model exists even before there is any history.
+    as orders about which nothing is known, so a model exists even before there is any history.
     """
 
     family: str
@@ -47,57 +54,51 @@ class Outcome:
 
 
 CANCELLATION = Outcome("binomial", "1 / (1 + exp(-link))", "mean * (1 - mean)", damping=3.0, prior=(0.0, 1.0))
-DELIVERY_MINUTES = Outcome("gaussian", "greatest(link, 0D)", "1", damping=1.5, prior=(30.0, 60.0))
+DELIVERY_MINUTES = Outcome(
+    "gaussian", f"least(greatest(link, 0D), {MAX_DELIVERY_MINUTES})", "1", damping=1.5, prior=(30.0, 60.0)
+)
+
+
+def placed_orders(orders: DataFrame) -> DataFrame:
+    """Each order as its earliest readable row shows it, with the `final_status` of its latest."""
+    size = f"coalesce(array_size(items), 0) AS item_count, {_ORDER_VALUE} AS order_value"
+    versions = orders.where("readable").selectExpr(
+        "order_key",
+        "order_status",
+        f"struct(update_ts AS placed_ts, restaurant_id, {size}) AS placed",
+        f"struct({', '.join(VERSION_ORDER)}) AS version",
+    )
+    return (
+        versions.groupBy("order_key")
+        .agg(F.min_by("placed", "version").alias("placed"), F.max_by("order_status", "version").alias("final_status"))
+        .select("order_key", "placed.*", "final_status")
+    )
 
 
 def train(rows: DataFrame, outcome: Outcome, path: str) -> None:
     """Fit a model to `placed_orders` rows with a `label`, and save it in the new folder `path`."""
-    prior = rows.sparkSession.sql(f"SELECT explode(array{outcome.prior}) AS label, 0.001D AS weight")
+    prior = rows.sparkSession.sql(f"SELECT explode(array{outcome.prior}) AS label")
     regression = GeneralizedLinearRegression(
-        family=outcome.family, regParam=1e-3, tol=1e-3, weightCol="weight", predictionCol="mean", linkPredictionCol="link"
+        family=outcome.family, regParam=1e-3, tol=1e-3, predictionCol="mean", linkPredictionCol="link"
     )
-    model = regression.fit(materialize(_with_features(union_all([rows.withColumn("weight", F.lit(1.0)), prior]))))
-    model.save(f"{path}/regression")
+    examples = materialize(_with_features(union_all([rows, prior])).select("restaurant_id", "features", "label"))
+    model = regression.fit(examples)
     # One Newton step from the shared model towards each restaurant's own orders.
     offset = F.expr(f"sum(label - mean) / (sum({outcome.variance}) + {outcome.damping}D) AS restaurant_offset")
-    fitted = model.transform(_with_features(rows.where("restaurant_id IS NOT NULL")))
-    fitted.groupBy("restaurant_id").agg(offset).write.parquet(f"{path}/restaurants")
+    with in_background(rows.sparkSession, partial(model.save, f"{path}/regression")):
+        fitted = model.transform(examples.where("restaurant_id IS NOT NULL"))
+        fitted.groupBy("restaurant_id").agg(offset).write.parquet(f"{path}/restaurants")
 
 
 def score(rows: DataFrame, outcome: Outcome, path: str) -> DataFrame:
     """Add the `prediction` of the model saved in `path`."""
     model = GeneralizedLinearRegressionModel.load(f"{path}/regression")
-    offsets = rows.sparkSession.read.schema("restaurant_id string, restaurant_offset double").parquet(f"{path}/restaurants")
+    offsets = rows.sparkSession.read.schema(_OFFSETS).parquet(f"{path}/restaurants")
     shared = model.transform(_with_features(rows)).join(offsets, "restaurant_id", "left")
     shifted = shared.withColumn("link", F.expr("link + coalesce(restaurant_offset, 0)"))
     return shifted.selectExpr(*rows.columns, f"{outcome.mean} AS prediction")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"coalesce(CAST({feature} AS double), 0)" for feature in _FEATURES)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-
-def placed_orders(orders: DataFrame) -> DataFrame:
-    """Each order as its earliest readable row shows it, with the `final_status` of its latest."""
-    value = "aggregate(items, 0D, (total, item) -> total + coalesce(CAST(item.quantity * item.price AS double), 0))"
-    placed = f"struct(update_ts AS placed_ts, restaurant_id, coalesce(array_size(items), 0) AS item_count, {value} AS order_value)"
-    version = f"struct({', '.join(VERSION_ORDER)})"
-    return (
-        orders.where("readable")
-        .selectExpr("order_key", "order_status", f"{placed} AS placed", f"{version} AS version")
-        .groupBy("order_key")
-        .agg(F.min_by("placed", "version").alias("placed"), F.max_by("order_status", "version").alias("final_status"))
-        .select("order_key", "placed.*", "final_status")
-    )
-
-
-def _train_and_score(labelled: DataFrame, outcome: Outcome, cutoff: date, path: str) -> DataFrame:
-    rows = materialize(labelled)
-    train(rows.where(f"placed_ts < TIMESTAMP_NTZ '{cutoff}'"), outcome, path)
-    return score(rows.where(f"placed_ts >= TIMESTAMP_NTZ '{cutoff}'"), outcome, path)
-
-
 def cancellation_risks(orders: DataFrame, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the finished orders placed before `cutoff`, and score those placed since."""
     finished = placed_orders(orders).where(f"final_status IN ('{CLOSED}', '{CANCELLED}')")
@@ -106,15 +107,29 @@ def cancellation_risks(orders: DataFrame, model_path: str, cutoff: date = TRAINI
     return scored.selectExpr("order_key", "label", "prediction AS cancel_probability")
 
 
-def delivery_estimates(deliveries: DataFrame, orders: DataFrame, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from the deliveries of orders placed before `cutoff`, and predict the others. Over four hours is an error."""
+def delivery_estimates(
+    deliveries: DataFrame, orders: DataFrame, model_path: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Learn from the deliveries of orders placed before `cutoff`, and predict the others."""
     delivered = latest_readable(deliveries, "delivery_id", "order_key")
     paired = lookup(delivered, placed_orders(orders).drop("final_status"), "order_key")
     timed = paired.withColumn("label", seconds_between("placed_ts", "update_ts").cast("double") / 60)
-    scored = _train_and_score(timed.where("label BETWEEN 0 AND 240"), DELIVERY_MINUTES, cutoff, model_path)
+    plausible = timed.where(f"label BETWEEN 0 AND {MAX_DELIVERY_MINUTES}")
+    scored = _train_and_score(plausible, DELIVERY_MINUTES, cutoff, model_path)
     return scored.selectExpr("delivery_id", "label AS actual_minutes", "prediction AS predicted_minutes")
 
 
+def _train_and_score(labelled: DataFrame, outcome: Outcome, cutoff: date, path: str) -> DataFrame:
+    rows = materialize(labelled)
+    train(rows.where(f"placed_ts < TIMESTAMP_NTZ '{cutoff}'"), outcome, path)
+    return score(rows.where(f"placed_ts >= TIMESTAMP_NTZ '{cutoff}'"), outcome, path)
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    values = ", ".join(f"coalesce(CAST({feature} AS double), 0)" for feature in _FEATURES)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
 def predict_order_cancellation(spark: SparkSession, folder: str) -> DataFrame:
     """Learn which orders get cancelled, save the model, and score the newer orders with it."""
     return cancellation_risks(staged_orders(spark, folder), scratch_path(spark, "cancellation-model"))

@@ -130,8 +130,10 @@ def _scan_slices(
     carried = summaries.selectExpr(
         *slice_keys, *(f"{m.scan.format(value=name, window=across)} AS _outside_{name}" for name, m in measures.items())
     )
-    # One row per slice, and one more wherever a slice passes from one hot key to the next.
-    joined = _scan(sliced, slice_keys, order, measures).join(F.broadcast(carried), slice_keys)
+    # Hashing the slice numbers would send several slices to one task and none to others.
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    # `carried` has one row per slice, and one more wherever a slice passes from one hot key to the next.
+    joined = _scan(one_per_task, slice_keys, order, measures).join(F.broadcast(carried), slice_keys)
     return joined.selectExpr(
         *rows.columns,
         *(f"{m.combine.format(inside=name, outside=f'_outside_{name}')} AS {name}" for name, m in measures.items()),

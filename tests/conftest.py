@@ -54,6 +54,11 @@ def sample_folder(data_folder):
     return str(data_folder / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_folder(data_folder):
+    return str(data_folder / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def large_folder(data_folder):
     return str(data_folder / "sf0.1")
@@ -72,3 +77,8 @@ def empty_folder(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def strained_warehouse(strained_spark, tmp_path):
+    return Warehouse(strained_spark, str(tmp_path / "warehouse"))

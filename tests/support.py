@@ -19,6 +19,10 @@ INPUT_TABLES = (*catalog.FEEDS, catalog.STAGING_CURSORS, ORDER_DOCUMENTS, EXPORT
 at = datetime.fromisoformat
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
 def arrow_table(ddl, rows):
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
@@ -37,7 +41,7 @@ def write_tables(folder, rows_by_table):
 
 def stage(warehouse, feed, *rows):
     """Append rows to a staging table under the next ids. Dictionaries become JSON."""
-    first_id = warehouse.read(feed).count() + 1
+    first_id = (warehouse[feed].last_id or 0) + 1
     encoded = [[json.dumps(value) if isinstance(value, dict) else value for value in row] for row in rows]
     warehouse[feed].append(frame(warehouse.spark, feed.ddl, [(n, *row) for n, row in enumerate(encoded, first_id)]))
 
@@ -47,6 +51,11 @@ def values(rows, *columns):
     return sorted(map(tuple, (rows.selectExpr(*columns) if columns else rows).collect()), key=_nulls_first)
 
 
+def versions(warehouse):
+    """How often each table has changed."""
+    return {str(spec): warehouse[spec].manifest.version for spec in (*catalog.LAYER_TABLES, *catalog.SUPPORT_TABLES)}
+
+
 def _nulls_first(row):
     return [(value is not None, value) for value in row]
 

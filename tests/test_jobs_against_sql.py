@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement returns the same rows, on ordinary input and on awkward input under strain."""
+"""Every job whose result SQL can state returns those rows, on ordinary input and on awkward input under strain."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,6 +6,7 @@ import pytest
 
 from ladlehouse.cli import find_jobs
 from ladlehouse.statements import statement_files
+from tests.expected import SEVERAL_RUNS
 from tests.support import assert_same_rows, stated
 
 JOBS = find_jobs()
@@ -20,7 +21,7 @@ def inputs(spark, strained_spark, sample_folder, awkward_folder):
 def results(request, inputs):
     """Small jobs mostly wait for the scheduler, so the selected ones run a few at a time, ahead of their tests."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
 
     def run(job, data):
         return JOBS[job](*inputs[data]).collect()
@@ -29,9 +30,19 @@ def results(request, inputs):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("job", SEVERAL_RUNS)
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_incremental_runs_end_where_full_loads_do(results, inputs, data, job):
+    expected = SEVERAL_RUNS[job](inputs[data][1])
+    assert_same_rows(results[job, data].result(), expected)
+    assert expected
+
+
 @pytest.mark.parametrize("job", sorted(JOBS.keys() & statement_files().keys()))
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["awkward", "sample"])
 def test_job_returns_what_its_statement_says(results, inputs, data, job):
-    expected = stated(job, inputs[data][1])
-    assert_same_rows(results[job, data].result(), expected)
+    expected, actual = stated(job, inputs[data][1]), results[job, data].result()
+    assert_same_rows(actual, expected)
     assert expected or data == "sample"
+    if job.startswith("load_"):
+        assert sorted(row.id for row in actual) == list(range(1, len(actual) + 1))

@@ -1,66 +1,46 @@
-"""The command line: operate a warehouse, or run one job over a folder of input tables."""
+"""The command line: operate a warehouse, or run one job over a warehouse or a folder of input tables."""
 
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
-import os
-import pkgutil
-import tomllib
+import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from ladlehouse.jobs.index import find_jobs
 from ladlehouse.loads.backfill import backfill
 from ladlehouse.loads.export import current_export, export_sales
-from ladlehouse.loads.refresh import create_layers, refresh, summarize
+from ladlehouse.loads.refresh import create_layers, load_marts, load_master_data, refresh, summarize
 from ladlehouse.quality.stored import constraint_report, set_aside_report
 from ladlehouse.session import build_session
-from ladlehouse.sources.http import PagedService
-from ladlehouse.sources.live import Database, DocumentStore, LiveSources
+from ladlehouse.sources.live import LiveSources
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
+from ladlehouse.streaming.queries import maintain_sales
+from ladlehouse.streaming.replay import drain, read_landed
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.store import Warehouse
 
-_JOB_PACKAGES = ("jobs", "quality", "reports", "streaming", "models")
 
-
-def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job by name. A job is a public function whose first two parameters are `spark` and `folder`."""
-    packages = [importlib.import_module(f"ladlehouse.{name}") for name in _JOB_PACKAGES]
-    modules = [
-        importlib.import_module(found.name)
-        for package in packages
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-        if inspect.signature(function).return_annotation == "DataFrame"
-    }
-
-
-def read_live_sources(spark: SparkSession, settings_file: Path) -> LiveSources:
-    """Live sources from a TOML file. A value written as {env = "NAME"} is taken from the environment."""
-
-    def resolve(value: Any) -> Any:
-        if not isinstance(value, dict):
-            return value
-        return os.environ[value["env"]] if value.keys() == {"env"} else {key: resolve(value[key]) for key in value}
-
-    settings = resolve(tomllib.loads(settings_file.read_text(encoding="utf-8")))
-    return LiveSources(
-        spark,
-        Database(**settings["database"]),
-        DocumentStore(**settings["document_store"]),
-        PagedService(**settings["courier_service"]),
-    )
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ladlehouse").setLevel(logging.INFO)
+    if options.command == "jobs":
+        for name, job in sorted(find_jobs().items()):
+            print(f"{name}: {job.__doc__.splitlines()[0]}")
+    elif options.command == "run":
+        result = find_jobs()[options.job](build_session(), options.folder)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
+    else:
+        options.action(Warehouse(build_session(), options.warehouse), options)
 
 
 def _create(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -70,11 +50,10 @@ def _create(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring staging, core and marts up to date with the sources."""
-    spark = warehouse.spark
     if options.live:
-        sources = read_live_sources(spark, options.live)
+        sources = LiveSources.from_toml(warehouse.spark, options.live.read_text(encoding="utf-8"))
     else:
-        sources = RecordedSources(InputTables(spark, options.recorded))
+        sources = RecordedSources(InputTables(warehouse.spark, options.recorded))
     refresh(warehouse, sources, current_menu_only=not options.all_versions, strict=options.strict)
 
 
@@ -83,6 +62,19 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(backfill(warehouse).orderBy("run_month"))
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Keep facts and marts current from files of orders, deliveries and events as they land."""
+    load_master_data(warehouse)
+    spark = warehouse.spark
+    streams = {feed: read_landed(spark, feed, f"{options.landing}/{feed.name}") for feed in catalog.ACTIVITY_FEEDS}
+    settle = partial(load_marts, current_menu_only=not options.all_versions, strict=options.strict)
+    query, progress = maintain_sales(warehouse, streams, then=settle), f"{warehouse.root}/streams/sales"
+    if options.every:
+        query.trigger(processingTime=options.every).option("checkpointLocation", progress).start().awaitTermination()
+    else:
+        drain(query, progress)
+
+
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish the wide sales table and print its folder."""
     export_sales(warehouse)
@@ -91,7 +83,7 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show the size of each table and what the loads have set aside."""
-    _show(summarize(warehouse).drop("distinct_ids"))
+    _show(summarize(warehouse).drop("distinct_ids").orderBy("layer", "table_name", ascending=[False, True]))
     _show(set_aside_report(warehouse).orderBy("table_name", "state", "reason"))
 
 
@@ -104,13 +96,13 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the superseded folders that a retention job may remove."""
-    for spec in (*catalog.LAYER_TABLES, *catalog.SUPPORT_TABLES):
+    for spec in catalog.ALL_TABLES:
         for path in warehouse[spec].unused_paths():
             print(path)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=False)
+def _show(report: DataFrame) -> None:
+    report.show(1000, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,34 +116,25 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     warehouse_command(_create).add_argument("--existing", help="a folder of staging tables and cursors to import")
+
     refreshing = warehouse_command(_refresh)
     source = refreshing.add_mutually_exclusive_group(required=True)
     source.add_argument("--recorded", help="a folder of recorded sources")
     source.add_argument("--live", type=Path, help="a TOML file that describes the live sources")
-    refreshing.add_argument("--all-versions", action="store_true", help="also settle products that left the menu")
-    refreshing.add_argument("--strict", action="store_true", help="fail rather than quarantine a mart row")
+
+    streaming = warehouse_command(_stream)
+    streaming.add_argument("landing", help="a folder with one subfolder of Parquet files per staging table")
+    streaming.add_argument("--every", help="keep running, with one batch per interval such as '5 minutes'")
+
+    for command in (refreshing, streaming):
+        command.add_argument("--all-versions", action="store_true", help="also settle products that left the menu")
+        command.add_argument("--strict", action="store_true", help="fail rather than quarantine a mart row")
     for action in (_backfill, _export, _status, _check, _unused):
         warehouse_command(action)
 
     commands.add_parser("jobs", help="List the jobs.")
-    running = commands.add_parser("run", help="Run one job over a folder of input tables.")
+    running = commands.add_parser("run", help="Run one job, leaving its input as it is.")
     running.add_argument("job", choices=find_jobs(), metavar="job")
-    running.add_argument("folder")
+    running.add_argument("folder", help="a warehouse or a folder of input tables")
     running.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = _parser().parse_args(arguments)
-    if options.command == "jobs":
-        for name, job in sorted(find_jobs().items()):
-            print(f"{name}: {job.__doc__.splitlines()[0]}")
-    elif options.command == "run":
-        result = find_jobs()[options.job](build_session(), options.folder)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show()
-    else:
-        options.action(Warehouse(build_session(), options.warehouse), options)

@@ -48,6 +48,10 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
+    def remove(self, subfolder: str) -> None:
+        """Delete a subfolder that the caller has made itself."""
+        self._system.delete(self._child(subfolder), True)
+
     def read_file(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._system.open(self._child(name))) as stream:

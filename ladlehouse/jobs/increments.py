@@ -18,11 +18,11 @@ from ladlehouse.scratch import materialize
 from ladlehouse.session import concurrently
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog, views
-from ladlehouse.warehouse.catalog import ID, TEXT, TIME, TableSpec
 from ladlehouse.warehouse.merge import Changes, insert_missing
+from ladlehouse.warehouse.spec import ID, TEXT, TIME, TableSpec
 
 _ORDER_NUMBERS = TableSpec(
-    "work", "order_numbers", dict(id=ID, order_key=TEXT, first_ts=TIME, assigned_run="int"), key=("order_key",)
+    "work", "order_numbers", {"id": ID, "order_key": TEXT, "first_ts": TIME, "assigned_run": "int"}, key=("order_key",)
 )
 
 
@@ -109,16 +109,20 @@ def advance_core_cursors(spark: SparkSession, folder: str) -> DataFrame:
 
     def backlog(name: str, feed: TableSpec) -> DataFrame:
         cursor = warehouse.core_cursors.position(name)
-        return scan_increment(tables.read(feed), cursor).selectExpr(
-            f"'{name}' AS cursor_name",
-            f"{cursor}L AS old_cursor",
-            "count(*) AS new_rows",
-            "count(DISTINCT object_id) AS changed_keys",
-            f"coalesce(max(id), {cursor}L) AS new_cursor",
-            "count(*) > 0 AS logged",
+        labels = f"'{name}' AS cursor_name", f"{cursor}L AS old_cursor"
+        # One row without an id stands for the cursor, so that it is listed even if nothing is new.
+        blank = spark.sql(f"SELECT {', '.join(labels)}")
+        return union_all([scan_increment(tables.read(feed), cursor).selectExpr(*labels, "id", "object_id"), blank])
+
+    backlogs = union_all(backlog(name, feed) for name, feed in catalog.CORE_CURSOR_FEEDS.items())
+    report = materialize(
+        backlogs.groupBy("cursor_name", "old_cursor").agg(
+            F.expr("count(id) AS new_rows"),
+            F.expr("count(DISTINCT object_id) AS changed_keys"),
+            F.expr("coalesce(max(id), old_cursor) AS new_cursor"),
+            F.expr("count(id) > 0 AS logged"),
         )
-
-    report = materialize(union_all(backlog(name, feed) for name, feed in catalog.CORE_CURSOR_FEEDS.items()))
+    )
     warehouse.core_cursors.advance(dict(report.where("logged").select("cursor_name", "new_cursor").collect()))
     return report
 
@@ -127,7 +131,8 @@ def changed_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged row, old or new, of the orders touched since the cursor, numbered within its order."""
     tables = InputTables(spark, folder)
     cursor, staged = tables.cursors()["dm_orders"], tables.read(catalog.STAGED_ORDERS)
-    history = scan_in_order(changed_key_history(staged, cursor), ["object_id"], ["update_ts", "id"], older=rows_before())
+    touched = changed_key_history(staged, cursor)
+    history = scan_in_order(touched, ["object_id"], ["update_ts", "id"], older=rows_before())
     return history.selectExpr(*staged.columns, f"id > {cursor} AS is_new", "CAST(older + 1 AS int) AS version_number")
 
 

@@ -63,11 +63,13 @@ def _restate(spark: SparkSession, folder: str, load_mart: Callable[[Warehouse],
 
 
 def _movements(changes: Changes, amounts: Iterable[str], shown: Mapping[str, str]) -> DataFrame:
-    reward = shown["reward_sum"]
+    reward, both_sides = shown["reward_sum"], []
+    for name, column in shown.items():
+        both_sides += [f"old.{column} AS old_{name}", f"{column} AS new_{name}"]
     return changes.affecting(*amounts).selectExpr(
         *changes.table.spec.key,
         "change_kind",
-        *(side for name, column in shown.items() for side in (f"old.{column} AS old_{name}", f"{column} AS new_{name}")),
+        *both_sides,
         f"CAST(coalesce({reward}, 0) - coalesce(old.{reward}, 0) AS {MONEY}) AS reward_change",
     )
 

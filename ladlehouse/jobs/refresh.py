@@ -13,7 +13,7 @@ from ladlehouse.loads.refresh import load_core, refresh, summarize
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 
@@ -30,22 +30,30 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Drill recovery: stop a refresh three times, each right after a write, and restart it from storage alone."""
+    """Drill recovery: stop a refresh three times, and restart it from storage alone.
+
+    It stops between writing the users and logging their cursor, likewise for the facts, and between the two marts.
+    """
     root = staged_warehouse(spark, folder).root
-    for stop_after in (catalog.USERS, catalog.SALES, catalog.SETTLEMENTS, None):
+    for stop in ({"after_writing": catalog.USERS}, {"after_writing": catalog.SALES}, {"between_marts": True}):
         with suppress(PlannedStop):
-            _attempt(spark, root, stop_after)
+            _attempt(spark, root, **stop)
+    _attempt(spark, root)
     return summarize(Warehouse(spark, root), (*catalog.CORE, *catalog.MARTS)).drop("layer")
 
 
-def _attempt(spark: SparkSession, root: str, stop_after: TableSpec | None) -> None:
+def _attempt(
+    spark: SparkSession, root: str, after_writing: TableSpec | None = None, between_marts: bool = False
+) -> None:
     def on_write(written: TableSpec) -> None:
-        if written is stop_after:
-            raise PlannedStop(written.name)
+        if written is after_writing:
+            raise PlannedStop(f"after writing {written}")
 
     warehouse = Warehouse(spark, root, on_write)
     load_core(warehouse)
     load_settlement_report(warehouse)
+    if between_marts:
+        raise PlannedStop("between the marts")
     load_courier_ledger(warehouse)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 from ladlehouse.loads.refresh import import_cursors, load_core
 from ladlehouse.operators.increments import scan_increment
 from ladlehouse.scratch import scratch_path
-from ladlehouse.session import concurrently
+from ladlehouse.session import concurrently, in_background
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 
@@ -25,7 +25,7 @@ def staged_warehouse(spark: SparkSession, folder: str, *feeds: TableSpec) -> War
     """A warehouse whose staging starts as the folder's `feeds`, by default all that the core reads."""
     warehouse, tables = empty_warehouse(spark), InputTables(spark, folder)
     adopted = feeds or catalog.PAYLOAD_FEEDS
-    concurrently(spark, *(partial(warehouse[feed].adopt, tables.path(feed)) for feed in adopted))
+    concurrently(spark, *(partial(warehouse[feed].adopt, *tables.paths(feed)) for feed in adopted))
     return warehouse
 
 
@@ -39,14 +39,13 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def warehouse_at_staging_cursors(tables: InputTables, *feeds: TableSpec) -> Warehouse:
     """A warehouse as the last staging run left it: the bonus tables, being sources, only up to their cursors."""
     warehouse = empty_warehouse(tables.spark)
-    import_cursors(warehouse, catalog.STAGING_CURSORS, tables)
 
-    def restore(feed: TableSpec) -> None:
-        if feed in catalog.BONUS_FEEDS:
-            cursor = warehouse.staging_cursors.position(feed.name)
-            warehouse[feed].append(scan_increment(tables.read(feed), until=cursor))
-        else:
-            warehouse[feed].adopt(tables.path(feed))
+    def copy_up_to_cursor(feed: TableSpec) -> None:
+        cursor = warehouse.staging_cursors.position(feed.name)
+        warehouse[feed].append(scan_increment(tables.read(feed), until=cursor))
 
-    concurrently(tables.spark, *(partial(restore, feed) for feed in feeds))
+    staged = [feed for feed in feeds if feed not in catalog.BONUS_FEEDS]
+    with in_background(tables.spark, *(partial(warehouse[feed].adopt, *tables.paths(feed)) for feed in staged)):
+        import_cursors(warehouse, catalog.STAGING_CURSORS, tables)
+        concurrently(tables.spark, *(partial(copy_up_to_cursor, feed) for feed in feeds if feed not in staged))
     return warehouse

@@ -4,7 +4,8 @@ WITH readers(cursor_name, feed) AS (
            ('fct_product_sales', 'orders'), ('dm_deliveries', 'deliveries'), ('dm_timestamps_deliveries', 'deliveries')
 ),
 positions AS (
-    SELECT *, (SELECT coalesce(max(c.cut_param), 0) FROM cut_param c WHERE table_name = cursor_name) AS old_cursor FROM readers
+    SELECT *, (SELECT coalesce(max(c.cut_param), 0) FROM cut_param c WHERE table_name = cursor_name) AS old_cursor
+    FROM readers
 ),
 staged AS (
     SELECT 'couriers' AS feed, id, object_id FROM deliverysystem_couriers

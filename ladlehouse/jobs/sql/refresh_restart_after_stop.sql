@@ -1,7 +1,8 @@
 -- uses: load_timestamps, settlement_report, courier_ledger
 SELECT table_name, row_count, row_count AS distinct_ids, amount::DECIMAL(24,2) AS amount
 FROM (
-    SELECT 'fct_product_sales' AS table_name, count(*) AS row_count, coalesce(sum(total_sum), 0) AS amount FROM sale_rows
+    SELECT 'fct_product_sales' AS table_name, count(*) AS row_count, coalesce(sum(total_sum), 0) AS amount
+    FROM sale_rows
     UNION ALL SELECT 'dm_settlement_report', count(*), coalesce(sum(restaurant_reward_sum), 0) FROM settlement_report
     UNION ALL SELECT 'dm_courier_ledger', count(*), coalesce(sum(courier_reward_sum), 0) FROM courier_ledger
     UNION ALL SELECT 'dm_couriers', count(*), NULL FROM load_couriers

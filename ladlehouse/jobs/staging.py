@@ -12,7 +12,7 @@ from ladlehouse.sources.pages import PAGE_SIZE
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 
 
 def create_layers(spark: SparkSession, folder: str) -> DataFrame:

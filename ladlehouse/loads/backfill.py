@@ -12,7 +12,7 @@ from ladlehouse.functions.times import month_start
 from ladlehouse.loads.refresh import load_master_data, merge_activity
 from ladlehouse.operators.increments import union_tagged
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 _TIME_COLUMNS = {
@@ -64,10 +64,11 @@ def _date(day: date) -> Column:
 def _id_spans(warehouse: Warehouse) -> dict[date, dict[TableSpec, tuple[int, int]]]:
     """The least and greatest id of each feed in each month. Ids follow time closely, so they narrow the scans."""
     feeds = {feed.name: feed for feed in _TIME_COLUMNS}
-    months = union_tagged(
-        {feed.name: warehouse.read(feed).select("id", month_start(ts).alias("month")) for feed, ts in _TIME_COLUMNS.items()},
-        "feed",
-    )
+    dated = {
+        feed.name: warehouse.read(feed).select("id", month_start(time).alias("month"))
+        for feed, time in _TIME_COLUMNS.items()
+    }
+    months = union_tagged(dated, "feed")
     spans: dict[date, dict[TableSpec, tuple[int, int]]] = {}
     for month, name, first, last in months.groupBy("month", "feed").agg(F.min("id"), F.max("id")).collect():
         spans.setdefault(month, {})[feeds[name]] = (first, last)
@@ -80,6 +81,5 @@ def _core_size(warehouse: Warehouse) -> DataFrame:
         "deliveries_count": warehouse.read(catalog.DELIVERIES).select(),
         "sales_count": warehouse.read(catalog.SALES).select("total_sum"),
     }
-    return union_tagged(counted, "counted").agg(
-        *(F.expr(f"count_if(counted = '{name}') AS {name}") for name in counted), total_of("total_sum").alias("sales_total")
-    )
+    counts = [F.expr(f"count_if(counted = '{name}') AS {name}") for name in counted]
+    return union_tagged(counted, "counted").agg(*counts, total_of("total_sum").alias("sales_total"))

@@ -22,7 +22,6 @@ from ladlehouse.plans.documents import VERSION_ORDER
 from ladlehouse.scratch import materialize
 from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.merge import (
     Changes,
     append_unseen,
@@ -32,6 +31,7 @@ from ladlehouse.warehouse.merge import (
     plan_merge,
     stored_rows_for,
 )
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 # For each foreign key of orders and deliveries, the column that holds the parent's natural key.

@@ -18,8 +18,8 @@ from ladlehouse.plans.marts import STANDARD_TERMS, PayTerms
 from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog, views
-from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.merge import Changes, merge, no_changes
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 # Adds the flag `due` to stored rows of a mart: true for the groups that are being recomputed.

@@ -22,7 +22,7 @@ from ladlehouse.session import concurrently, in_background
 from ladlehouse.sources.recorded import Sources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 _IS_CORE_CURSOR = "startswith(table_name, 'dm_') OR startswith(table_name, 'fct_')"
@@ -44,7 +44,7 @@ def create_layers(warehouse: Warehouse, existing: InputTables | None = None) ->
     spark = warehouse.spark
     if existing:
         imported = (*catalog.FEEDS, catalog.STAGING_CURSORS)
-        concurrently(spark, *(partial(existing.read_checked, spec) for spec in imported))
+        concurrently(spark, *(partial(existing.check_schema, spec) for spec in imported))
     used = [spec for spec in catalog.SUPPORT_TABLES if warehouse[spec].manifest.version]
     concurrently(spark, *(warehouse[spec].reset for spec in (*catalog.LAYER_TABLES, *used)))
     if existing:

@@ -11,16 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ladlehouse.loads.steps import ID_RANGE, increment, sifted
-from ladlehouse.operators.lookups import broadcast_if_few, having_key_in
+from ladlehouse.operators.lookups import having_key_in
 from ladlehouse.operators.versions import open_versions
 from ladlehouse.plans import documents, sales
 from ladlehouse.plans.dimensions import screen
 from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.session import concurrently, in_background
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
 from ladlehouse.warehouse.merge import Changes, append_unseen, no_changes, plan_merge
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
+from ladlehouse.warehouse.table import StaleRows
 
 _ORDER_COLUMNS = ("id AS order_id", "order_key", "CAST(update_ts AS date) AS order_date", "order_status", "items")
 
@@ -90,12 +91,12 @@ def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
         partial(of_these_orders, catalog.SALES, "order_id"),
     )
     items = _match(orders, deliveries, lines, products)
-    order_ids = broadcast_if_few(orders.selectExpr("order_id"), found["size"])
-    set_aside = (
-        partial(warehouse[spec].replace, found[f"{spec.name}_blocks"], order_ids, items.where(belongs))
-        for spec, belongs in _UNSOLD.items()
-    )
-    with in_background(warehouse.spark, *set_aside):
+
+    def set_aside(spec: TableSpec) -> None:
+        stale = StaleRows(orders.selectExpr("order_id"), found["size"], found[f"{spec.name}_blocks"])
+        warehouse[spec].replace(stale, items.where(_UNSOLD[spec]))
+
+    with in_background(warehouse.spark, *(partial(set_aside, spec) for spec in _UNSOLD)):
         return _store_sales(warehouse, items, replacing=stored)
 
 

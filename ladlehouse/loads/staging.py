@@ -27,7 +27,7 @@ from ladlehouse.session import concurrently
 from ladlehouse.sources.pages import read_records
 from ladlehouse.sources.recorded import Sources
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -14,7 +14,7 @@ from ladlehouse.operators.increments import scan_increment
 from ladlehouse.plans.dimensions import accepted, rejected
 from ladlehouse.scratch import materialize_with
 from ladlehouse.session import in_background
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ as 0. All of it is sums, so no restaurant's series is ever gathered in one place
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,31 +28,34 @@ def payout_forecast(
 
     `reward_stddev` is how far single days have recently strayed from the level.
     """
-    daily = settlements.selectExpr("restaurant_id", "settlement_date AS day", "CAST(restaurant_reward_sum AS double) AS reward")
+    daily = settlements.selectExpr(
+        "restaurant_id", "settlement_date AS day", "CAST(restaurant_reward_sum AS double) AS reward"
+    )
+    weekday_totals = [F.sum(F.when(F.weekday("day") == weekday, F.col("reward"))) for weekday in range(7)]
     history, overall = materialize_with(
-        daily.where(f"day <= DATE '{after}'") if after else daily,
+        daily.where(F.col("day") <= after) if after else daily,
         first="min(day)",
         last="max(day)",
-        by_weekday=f"array({', '.join(f'coalesce(sum(if(weekday(day) = {day}, reward, 0)), 0)' for day in range(7))})",
+        by_weekday=F.array(*weekday_totals),
     )
     last_day = after or overall["last"] or date.today()
-    factors = _weekday_factors(overall["by_weekday"], overall["first"] or last_day, last_day)
-    factor_on = f"get(array({', '.join(f'{factor!r}D' for factor in factors)}), weekday({{}}))".format
-    decay, age = 0.5 ** (1 / half_life_days), f"datediff(DATE '{last_day}', day)"
+    factors = _weekday_factors([total or 0 for total in overall["by_weekday"]], overall["first"] or last_day, last_day)
+    weekday_factor = F.get(F.lit(factors), F.weekday("day"))
 
-    adjusted = history.selectExpr("*", f"pow({decay!r}D, {age}) AS weight", f"reward / {factor_on('day')} AS adjusted")
-    all_weights = f"(1 - pow({decay!r}D, max({age}) + 1)) / (1 - {decay!r}D)"
-    levels = adjusted.groupBy("restaurant_id").agg(
-        F.expr(f"sum(weight * adjusted) / ({all_weights}) AS level"),
-        F.expr(f"sum(weight * adjusted * adjusted) / ({all_weights}) AS mean_square"),
+    decay, age = 0.5 ** (1 / half_life_days), F.datediff(F.lit(last_day), "day")
+    weight, adjusted = F.pow(decay, age), F.col("reward") / weekday_factor
+    all_weights = (1 - F.pow(decay, F.max(age) + 1)) / (1 - decay)
+    levels = history.groupBy("restaurant_id").agg(
+        (F.sum(weight * adjusted) / all_weights).alias("level"),
+        (F.sum(weight * adjusted * adjusted) / all_weights).alias("mean_square"),
     )
-    coming = f"explode(sequence(DATE '{last_day}' + 1, DATE '{last_day}' + {horizon_days})) AS forecast_date"
-    factor = factor_on("forecast_date")
-    return levels.selectExpr("*", coming).selectExpr(
+    coming_days = F.sequence(F.lit(last_day + timedelta(1)), F.lit(last_day + timedelta(horizon_days)))
+    spread = F.expr("sqrt(greatest(mean_square - level * level, 0))")
+    return levels.withColumn("day", F.explode(coming_days)).select(
         "restaurant_id",
-        "forecast_date",
-        f"CAST(level * {factor} AS {TOTAL}) AS expected_reward",
-        f"CAST(sqrt(greatest(mean_square - level * level, 0)) * {factor} AS {TOTAL}) AS reward_stddev",
+        F.col("day").alias("forecast_date"),
+        (F.col("level") * weekday_factor).cast(TOTAL).alias("expected_reward"),
+        (spread * weekday_factor).cast(TOTAL).alias("reward_stddev"),
     )
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlehouse.operators.lookups import lookup
+from ladlehouse.operators.lookups import broadcast_if_small, lookup
 from ladlehouse.plans import documents
 from ladlehouse.reports.amounts import staged_deliveries, staged_orders
-from ladlehouse.scratch import materialize, materialize_with
+from ladlehouse.scratch import materialize_sized, materialize_with
 
 
 def adjusted_ratings(deliveries: DataFrame, orders: DataFrame, sweeps: int = 10, damping: int = 5) -> DataFrame:
@@ -21,23 +21,24 @@ def adjusted_ratings(deliveries: DataFrame, orders: DataFrame, sweeps: int = 10,
     served = documents.latest_readable(orders, "order_key", "restaurant_id").select("order_key", "restaurant_id")
     observed = lookup(rated.where("rate BETWEEN 1 AND 5").dropna(), served.dropna(), "order_key")
     cells, overall = materialize_with(
-        observed.groupBy("courier_id", "restaurant_id").agg(F.expr("count(*) AS ratings"), F.expr("sum(rate) AS points")),
-        mean="coalesce(CAST(sum(points) AS double) / sum(ratings), 0)",
+        observed.groupBy("courier_id", "restaurant_id").agg(
+            F.count("*").alias("ratings"), F.sum("rate").cast("double").alias("points")
+        ),
+        mean="coalesce(sum(points) / sum(ratings), 0)",
     )
+    mean = f"{overall['mean']!r}D"
+    effect = F.expr(f"sum(points - ratings * ({mean} + effect)) / (sum(ratings) + {damping}) AS effect")
 
-    def fit(side: str, other: str, other_effects: DataFrame | None) -> DataFrame:
-        known = cells.withColumn("effect", F.lit(0.0)) if other_effects is None else lookup(cells, other_effects, other)
-        unexplained = f"sum(CAST(points AS double) - ratings * ({overall['mean']!r}D + effect))"
-        return known.groupBy(side).agg(
-            F.expr(f"{unexplained} / (sum(ratings) + {damping}) AS effect"),
-            F.expr("sum(ratings) AS deliveries"),
-            F.expr("CAST(sum(points) AS double) / sum(ratings) AS raw_rating"),
-        )
-
-    couriers = fit("courier_id", "restaurant_id", None)
-    for _ in range(sweeps - 1):
-        couriers = materialize(fit("courier_id", "restaurant_id", fit("restaurant_id", "courier_id", couriers)))
-    return couriers.select("courier_id", "deliveries", "raw_rating", (overall["mean"] + F.col("effect")).alias("adjusted_rating"))
+    # Each step fits one side and hands its effects, as the column `effect` of the cells, to the other side.
+    explained = cells.withColumn("effect", F.lit(0.0))
+    for side in ("courier_id", "restaurant_id") * (sweeps - 1):
+        effects, size = materialize_sized(explained.groupBy(side).agg(effect))
+        explained = cells.join(broadcast_if_small(effects, size), side)
+
+    couriers = explained.groupBy("courier_id").agg(
+        F.expr("sum(ratings) AS deliveries"), F.expr("sum(points) / sum(ratings) AS raw_rating"), effect
+    )
+    return couriers.selectExpr("* EXCEPT (effect)", f"{mean} + effect AS adjusted_rating")
 
 
 def adjusted_courier_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ def train(warehouse: Warehouse, visits: DataFrame, sweeps: int = 2) -> tuple[Dat
     )
     # A restaurant that everybody visits says little about anyone, so its votes count for less.
     votes = materialize(visits.join(popularity, "restaurant_id").selectExpr("*", "visits / ln(2 + popularity) AS vote"))
-    members = _most_voted(votes.withColumn("circle", F.expr("shiftrightunsigned(xxhash64(restaurant_id), 1)")), "user_id")
+    own_circle = F.shiftrightunsigned(F.xxhash64("restaurant_id"), 1)
+    members = _most_voted(votes.withColumn("circle", own_circle), "user_id")
     for _ in range(sweeps):
         haunts = _most_voted(lookup(votes, members, "user_id"), "restaurant_id")
         members = _most_voted(lookup(votes, haunts, "restaurant_id"), "user_id")
@@ -51,7 +52,8 @@ def train(warehouse: Warehouse, visits: DataFrame, sweeps: int = 2) -> tuple[Dat
     scores = liked.selectExpr("circle", "restaurant_id", f"count + {share} AS score").unionByName(
         popularity.selectExpr(f"{_EVERYBODY}L AS circle", "restaurant_id", f"{share} AS score")
     )
-    placed = scan_in_order(scores.selectExpr("*", "-score AS worse"), ["circle"], ["worse", "restaurant_id"], place=rows_before())
+    descending = scores.selectExpr("*", "-score AS worse")
+    placed = scan_in_order(descending, ["circle"], ["worse", "restaurant_id"], place=rows_before())
     return circles, warehouse.store_report("recommender_rankings", placed.drop("worse"))
 
 
@@ -70,7 +72,8 @@ def recommend(circles: DataFrame, rankings: DataFrame, visits: DataFrame, count:
     wanted = circles.selectExpr("user_id", "tried", f"explode(array(circle, {_EVERYBODY})) AS circle").selectExpr(
         "user_id", "circle", f"explode(sequence(0, tried + {count - 1})) AS place"
     )
-    offers = wanted.join(rankings, ["circle", "place"]).groupBy("user_id", "restaurant_id").agg(F.max("score").alias("score"))
+    listed = wanted.join(rankings, ["circle", "place"])
+    offers = listed.groupBy("user_id", "restaurant_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "restaurant_id")
     ranked = offers.join(visits, ["user_id", "restaurant_id"], "left_anti").select(
         "user_id", F.row_number().over(best_first).alias("recommendation_rank"), "restaurant_id", "score"

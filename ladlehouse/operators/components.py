@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.operators.lookups import lookup
-from ladlehouse.scratch import materialize, materialize_with
+from ladlehouse.operators.lookups import broadcast_if_small, lookup
+from ladlehouse.scratch import materialize_counted, materialize_sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,18 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the edges between those leaders. Passes are logarithmic in the number of nodes, for long chains too, and each
     is smaller than the last. Nodes that only have an edge to themselves are left out.
     """
-    remaining = edges.select("a", "b").where("a != b")
     passes: list[DataFrame] = []
-    while True:
-        both_ways = remaining.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
-        links, size = materialize_with(both_ways, links="count(*)")
-        if not size["links"]:
-            break
-        rank_of = f"xxhash64({len(passes)}, {{0}}) AS rank, {{0}} AS node".format
-        first = F.expr(f"min(least(struct({rank_of('a')}), struct({rank_of('b')}))).node AS leader")
-        leaders = materialize(links.groupBy(F.col("a").alias("node")).agg(first))
+    links, any_links = _both_ways(edges)
+    while any_links:
+        leaders, size = materialize_sized(_first_neighbours(links, seed=len(passes)))
         passes.append(leaders)
-        remaining = _relabel(_relabel(links.where("a < b"), "a", leaders), "b", leaders).where("a != b")
+        leaders = broadcast_if_small(leaders, size)
+        links, any_links = _both_ways(_relabel(_relabel(links.where("a < b"), "a", leaders), "b", leaders))
 
     # Later passes are smaller, so labels are resolved from the last pass back to the first.
     resolved = passes.pop() if passes else links.toDF("node", "leader")
@@ -36,6 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.selectExpr("node", "leader AS component")
 
 
+def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
+    directed = edges.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    return materialize_counted(directed.distinct())
+
+
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    own, other = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+    return links.groupBy(F.expr("a AS node")).agg(F.expr(f"min(least({own}, {other})).node AS leader"))
+
+
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     led = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), column, how="left")
     return led.selectExpr(f"* EXCEPT ({column}, _leader)", f"coalesce(_leader, {column}) AS {column}")

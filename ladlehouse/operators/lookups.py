@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of one or two integers that are ever forced into a broadcast: about 100 MB.
-_BROADCAST_ROWS = 2**22
+from ladlehouse.session import broadcast_limit
+
+# The most 64-bit words that a sieve has. That many take about 100 MB as a broadcast, and serve 30 million keys well.
+_SIEVE_WORDS = 2**22
 
 # The places in a key's hash that each choose one of its bits in the sieve.
 _BIT_PLACES = (32, 38, 44, 50)
@@ -35,9 +37,9 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, others.selectExpr(*keys).distinct(), *keys, how="left_anti")
 
 
-def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
-    """Ask for a frame of `count` integer ids to be broadcast, unless they are too many."""
-    return F.broadcast(ids) if count <= _BROADCAST_ROWS else ids
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Ask for rows whose `size` in bytes was measured to be broadcast, if the session's limit allows it."""
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     in_range = rows.where(F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds)))
 
     hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod({hashed}, {_BROADCAST_ROWS})"
+    word = f"pmod({hashed}, {_SIEVE_WORDS})"
     bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {place}) & 63 AS int))" for place in _BIT_PLACES)
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return in_range.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")

@@ -52,9 +52,8 @@ def _baskets_sat_out(big: DataFrame, min_support: int) -> DataFrame:
 def _count_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     # A basket is put together again from no more items than its one input row had.
     baskets = members.groupBy("basket", "weight").agg(F.expr("sort_array(collect_list(item)) AS items"))
-    cut = baskets.where("size(items) > 1").selectExpr(
-        "weight", f"transform(sequence(1, size(items), {tile_size}), start -> slice(items, start, {tile_size})) AS parts"
-    )
+    parts = f"transform(sequence(1, size(items), {tile_size}), start -> slice(items, start, {tile_size}))"
+    cut = baskets.where("size(items) > 1").selectExpr("weight", f"{parts} AS parts")
     tiles = cut.selectExpr("*", "posexplode(parts) AS (place, lower)").selectExpr(
         "weight", "lower", "explode(slice(parts, place + 1, size(parts))) AS upper"
     )

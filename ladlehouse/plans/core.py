@@ -12,8 +12,9 @@ from ladlehouse.operators.versions import latest_rows
 from ladlehouse.plans import dimensions, documents, marts, sales
 from ladlehouse.plans.dimensions import accepted
 from ladlehouse.plans.documents import VERSION_ORDER
+from ladlehouse.scratch import materialize
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 
 
 class StagedCore:
@@ -65,14 +66,7 @@ class StagedCore:
     @cached_property
     def items(self) -> DataFrame:
         """Every item of those orders, with the reason why it is no sale."""
-        return sales.match_items(
-            self.orders.selectExpr(
-                "order_key AS order_id", "order_key", "CAST(update_ts AS date) AS order_date", "order_status", "items"
-            ),
-            self.deliveries,
-            sales.bonus_lines(documents.bonus_transactions(self._read(catalog.STAGED_EVENTS))),
-            self.menu_entries.select("product_id").distinct().selectExpr("product_id", "product_id AS product_ref"),
-        )
+        return self._match_items(self.deliveries)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -84,3 +78,19 @@ class StagedCore:
         """The daily settlements that pass the mart's checks, products that have left the menu included."""
         settled = marts.settled_sales(self.sales, marts.product_owners(self.products, self.restaurants))
         return marts.passing(marts.judge(marts.daily_settlements(settled), catalog.SETTLEMENTS))
+
+    @cached_property
+    def courier_orders(self) -> DataFrame:
+        """Each order that has sales, with its total and its delivery's courier, rating and tip."""
+        deliveries = materialize(self.deliveries)
+        return materialize(marts.courier_orders(sales.sales_of(self._match_items(deliveries)), deliveries))
+
+    def _match_items(self, deliveries: DataFrame) -> DataFrame:
+        return sales.match_items(
+            self.orders.selectExpr(
+                "order_key AS order_id", "order_key", "CAST(update_ts AS date) AS order_date", "order_status", "items"
+            ),
+            deliveries,
+            sales.bonus_lines(documents.bonus_transactions(self._read(catalog.STAGED_EVENTS))),
+            self.menu_entries.select("product_id").distinct().selectExpr("product_id", "product_id AS product_ref"),
+        )

@@ -17,7 +17,7 @@ from ladlehouse.operators.constraints import broken_rules, conform
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.operators.versions import open_versions
 from ladlehouse.plans.documents import CLOSED
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 
 _COURIER_MONTH = ("courier_id", "settlement_year", "settlement_month")
 

@@ -54,12 +54,15 @@ def match_items(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, prod
 
 
 def _items_of(orders: DataFrame) -> DataFrame:
+    """One row per item. Repeats are found among neighbours in the sorted list, which takes no shuffle."""
     in_order = orders.selectExpr("*", "sort_array(items.product_id) AS listed")
     flagged = in_order.selectExpr(
         "* EXCEPT (listed)", "array_distinct(filter(listed, (id, place) -> id = get(listed, place - 1))) AS repeats"
     )
     items = flagged.selectExpr("* EXCEPT (items)", "posexplode(items) AS (item_index, item)")
-    return items.selectExpr("* EXCEPT (item, repeats)", "item.*", "array_contains(repeats, item.product_id) AS repeated")
+    return items.selectExpr(
+        "* EXCEPT (item, repeats)", "item.*", "array_contains(repeats, item.product_id) AS repeated"
+    )
 
 
 def sales_of(matched: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 -- uses: sale_rows
 WITH totals AS (
     SELECT order_key, courier_id, year(order_date)::INTEGER AS settlement_year,
-           month(order_date)::INTEGER AS settlement_month, courier_rate, tip_sum, sum(total_sum)::DECIMAL(24,2) AS order_total
+           month(order_date)::INTEGER AS settlement_month, courier_rate, tip_sum,
+           sum(total_sum)::DECIMAL(24,2) AS order_total
     FROM sale_rows GROUP BY ALL
 ),
 rated AS (

@@ -18,7 +18,7 @@ from ladlehouse.session import concurrently
 from ladlehouse.sources.pages import parse_responses, walk_polls
 from ladlehouse.sources.tables import RESPONSES, InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 
 
 def misleading_versions(users: DataFrame, restaurants: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def misleading_versions(users: DataFrame, restaurants: DataFrame, products: Data
         for name, history in (("user", users), ("restaurant", restaurants), ("product", products))
     ]
     places = products.select("product_id", "restaurant_id", "active_from")
-    traced = scan_in_order(places, ["product_id"], ["active_from"], before=previous("struct(restaurant_id, active_from)"))
+    last_place = previous("struct(restaurant_id, active_from)")
+    traced = scan_in_order(places, ["product_id"], ["active_from"], before=last_place)
     moved = findings(traced.where("restaurant_id != before.restaurant_id"), "product", "moved", "before.active_from")
     menus = open_versions(restaurants).selectExpr("restaurant_id", "active_from AS menu_from")
     dropped = lookup(open_versions(products), menus, "restaurant_id").where("active_from < menu_from")

@@ -20,7 +20,7 @@ from ladlehouse.plans import documents
 from ladlehouse.scratch import materialize
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 Reader = Callable[[TableSpec], DataFrame]
@@ -127,12 +127,13 @@ def duplicate_keys(read: Reader) -> DataFrame:
 
     deliveries = _typed(read, catalog.STAGED_DELIVERIES).select("order_key", "delivery_id").distinct()
     listed = _typed(read, catalog.STAGED_ORDERS).withColumn("products", F.col("items.product_id"))
+    latest_orders = documents.latest_readable(listed, "order_key", "products")
     found = {
         "user_version": versions(catalog.STAGED_USERS),
         "restaurant_version": versions(catalog.STAGED_RESTAURANTS),
         "courier": repeats(read(catalog.STAGED_COURIERS), "object_id"),
         "order_delivery": repeats(deliveries, "order_key"),
-        "order_item": repeats(documents.latest_readable(listed, "order_key", "products"), "order_key", "explode(products)"),
+        "order_item": repeats(latest_orders, "order_key", "explode(products)"),
         "bonus_line": repeats(_typed(read, catalog.STAGED_EVENTS), "order_key", "explode(payments.product_id)"),
     }
     return union_tagged({name: rows.toDF("key_1", "key_2", "occurrences") for name, rows in found.items()}, "rule_name")
@@ -152,7 +153,8 @@ def dangling_keys(read: Reader) -> DataFrame:
         "product": _typed(read, catalog.STAGED_RESTAURANTS).selectExpr("explode(menu.product_id) AS object_id"),
     }
     parents = union_tagged(known, "parent").distinct()
-    return children.join(parents, F.expr("substring_index(rule_name, '_', -1) = parent AND missing_key = object_id"), "left_anti")
+    is_its_parent = F.expr("substring_index(rule_name, '_', -1) = parent AND missing_key = object_id")
+    return children.join(parents, is_its_parent, "left_anti")
 
 
 def range_findings(read: Reader) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from ladlehouse.scratch import materialize, materialize_with
 from ladlehouse.session import concurrently, spread
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 _JSON_TYPE = """CASE substring_index(schema_of_variant(member.value), '<', 1)
@@ -25,10 +25,10 @@ _JSON_TYPE = """CASE substring_index(schema_of_variant(member.value), '<', 1)
     WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
 
 
-def staged_payloads(read: Callable[[TableSpec], DataFrame], feeds: Iterable[TableSpec] = catalog.PAYLOAD_FEEDS) -> DataFrame:
-    """The rows of several staging tables as table_name, id, object_id (null for events) and payload."""
+def staged_payloads(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """The rows of all staging tables with payloads, as table_name, id, object_id (null for events) and payload."""
     names = {"object_value": "payload", "event_value": "payload"}
-    tables = {feed.name: spread(read(feed)).withColumnsRenamed(names) for feed in feeds}
+    tables = {feed.name: spread(read(feed)).withColumnsRenamed(names) for feed in catalog.PAYLOAD_FEEDS}
     return union_tagged(tables, "table_name").select("table_name", "id", "object_id", "payload")
 
 
@@ -80,9 +80,8 @@ def key_profile(payloads: DataFrame) -> DataFrame:
     """How often each top-level key occurs with each JSON type, as a share of its table's readable payloads."""
     parsed = with_json_value(payloads, "payload", "document")
     # One extra member without a key counts the payload itself, so a single pass yields the shares' denominators too.
-    members = parsed.selectExpr(
-        "table_name", "id", "explode(array_append(map_entries(try_cast(document AS map<string,variant>)), NULL)) AS member"
-    )
+    listed = "array_append(map_entries(try_cast(document AS map<string,variant>)), NULL)"
+    members = parsed.selectExpr("table_name", "id", f"explode({listed}) AS member")
     counted = materialize(
         members.groupBy("table_name", F.expr("member.key AS key_name"), F.expr(f"{_JSON_TYPE} AS value_type")).agg(
             F.expr("count(*) AS row_count"), F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")
@@ -96,7 +95,7 @@ def key_profile(payloads: DataFrame) -> DataFrame:
 def quarantine_unreadable_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the staged rows that cannot be parsed, and tell whether their object is lost altogether."""
     unreadable = unreadable_rows(staged_payloads(InputTables(spark, folder).read))
-    return empty_warehouse(spark).store_report("unreadable_payloads", unreadable).drop("payload")
+    return empty_warehouse(spark).store_report("unreadable_payloads", unreadable, layer="quarantine").drop("payload")
 
 
 def repair_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:

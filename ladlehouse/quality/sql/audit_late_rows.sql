@@ -7,6 +7,7 @@ WITH timed(table_name, id, object_id, row_ts) AS (
 )
 SELECT table_name, id, row_ts, max(row_ts) OVER (PARTITION BY table_name ORDER BY id) AS high_water_ts,
        (epoch_us(high_water_ts) - epoch_us(row_ts)) // 1000000 AS lag_seconds,
-       if(object_id IS NULL, NULL, max(row_ts) OVER (PARTITION BY table_name, object_id ORDER BY id) > row_ts) AS superseded
+       if(object_id IS NULL, NULL, max(row_ts) OVER (PARTITION BY table_name, object_id ORDER BY id) > row_ts)
+           AS superseded
 FROM timed
 QUALIFY row_ts < high_water_ts

@@ -1,6 +1,7 @@
 -- uses: settlement_days, ledger_months
 SELECT 'settlement' AS mart_name, restaurant_id AS party_id, settlement_date AS period_start,
-       'restaurant_reward_sum' AS column_name, restaurant_reward_sum::DECIMAL(19,5) AS bad_value, orders_count, orders_total_sum
+       'restaurant_reward_sum' AS column_name, restaurant_reward_sum::DECIMAL(19,5) AS bad_value, orders_count,
+       orders_total_sum
 FROM settlement_days
 WHERE rule = 'current_menu' AND restaurant_reward_sum < 0
 UNION ALL

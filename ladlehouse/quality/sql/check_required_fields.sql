@@ -2,11 +2,13 @@
 WITH gaps(table_name, id, names) AS (
     SELECT 'ordersystem_users', staging_id, [if(user_name IS NULL, 'name', NULL), if(user_login IS NULL, 'login', NULL)]
     FROM user_rows
-    UNION ALL SELECT 'ordersystem_restaurants', staging_id, [if(restaurant_name IS NULL, 'name', NULL)] FROM restaurant_rows
+    UNION ALL SELECT 'ordersystem_restaurants', staging_id, [if(restaurant_name IS NULL, 'name', NULL)]
+        FROM restaurant_rows
     UNION ALL SELECT 'ordersystem_restaurants', staging_id, [if(product_id IS NULL, 'menu._id', NULL),
         if(product_name IS NULL, 'menu.name', NULL), if(price IS NULL, 'menu.price', NULL)] FROM menu_rows
     UNION ALL SELECT 'ordersystem_orders', staging_id, [if(user_id IS NULL, 'user.id', NULL),
-        if(restaurant_id IS NULL, 'restaurant.id', NULL), if(order_status IS NULL, 'final_status', NULL)] FROM order_rows
+        if(restaurant_id IS NULL, 'restaurant.id', NULL), if(order_status IS NULL, 'final_status', NULL)]
+            FROM order_rows
     UNION ALL SELECT 'ordersystem_orders', staging_id, [if(product_id IS NULL, 'order_items.id', NULL),
         if(quantity IS NULL, 'order_items.quantity', NULL), if(price IS NULL, 'order_items.price', NULL)] FROM item_rows
     UNION ALL SELECT 'deliverysystem_couriers', staging_id, [if(courier_name IS NULL, 'name', NULL)] FROM courier_rows

@@ -3,7 +3,8 @@
 WITH rewritten AS (
     SELECT *, array_to_string(list_transform(json_tokens, lambda token: CASE
         WHEN token[1] = '"' THEN replace(replace(token, '\\', '\u005c'), '\x', '\u00')
-        ELSE replace(replace(regexp_replace(token, 'None|nan', 'null', 'g'), 'True', 'true'), 'False', 'false') END), '') AS literal
+        ELSE replace(replace(regexp_replace(token, 'None|nan', 'null', 'g'), 'True', 'true'), 'False', 'false') END),
+            '') AS literal
     FROM payloads WHERE object_id IS NOT NULL
 )
 SELECT table_name, id,

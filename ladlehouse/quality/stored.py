@@ -14,7 +14,7 @@ from ladlehouse.operators.constraints import broken_rules, key_violations
 from ladlehouse.operators.increments import union_all
 from ladlehouse.session import concurrently
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 

@@ -73,8 +73,7 @@ def shifts(deliveries: DataFrame, max_gap_seconds: int = 4 * _HOUR) -> DataFrame
 
 def courier_order_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Itemize courier pay per order: the month's rating, its tier and whether the floor applied."""
-    core = StagedCore(InputTables(spark, folder).read)
-    payouts = marts.order_payouts(marts.courier_orders(core.sales, core.deliveries))
+    payouts = marts.order_payouts(StagedCore(InputTables(spark, folder).read).courier_orders)
     return payouts.withColumnRenamed("order_id", "order_key")
 
 

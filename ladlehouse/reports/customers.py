@@ -27,7 +27,12 @@ def compacted_users(user_rows: DataFrame) -> DataFrame:
     state, by_user = "struct(user_name, user_login)", (["user_id"], ["active_from"])
     versions = latest_rows(user_rows, ["user_id", "active_from"], ["staging_id"])
     scanned = scan_in_order(
-        versions, *by_user, before=previous(state), after=following(state), next_from=following("active_from"), place=rows_before()
+        versions,
+        *by_user,
+        before=previous(state),
+        after=following(state),
+        next_from=following("active_from"),
+        place=rows_before(),
     )
     borders = scanned.selectExpr(
         "* EXCEPT (before, after)",
@@ -88,7 +93,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     kept = documents.closed_orders(orders, "user_id").where(f"user_id IS NOT NULL AND {in_calendar('update_ts')}")
     active = kept.groupBy("user_id", month_start("update_ts").alias("month")).agg(F.count("*").alias("orders"))
     dated = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
-    cells = dated.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = dated.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("active_users"), F.sum("orders").alias("orders_count")
     )
     # Everyone in a cohort is active in its first month.

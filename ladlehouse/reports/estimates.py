@@ -50,9 +50,8 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Per restaurant, real order values that rank within a thousandth of the median and the upper quantiles."""
     is_huge = f"abs(order_value) >= {_EXACT_AS_DOUBLE}"
-    values, found = materialize_with(
-        valued_closed_orders(orders, "restaurant_id").select("restaurant_id", "order_value"), huge=f"count_if({is_huge})"
-    )
+    closed = valued_closed_orders(orders, "restaurant_id").select("restaurant_id", "order_value")
+    values, found = materialize_with(closed, huge=f"count_if({is_huge})")
     as_double = F.col("order_value").cast("double")
     estimates = F.percentile_approx(as_double, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = values.groupBy("restaurant_id").agg(
@@ -62,7 +61,8 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
         cents = F.col(name).try_cast(TOTAL)
         if found["huge"]:
             # The summary works in doubles, so the cents of a huge value have to be looked up again.
-            exact = values.where(is_huge).groupBy("restaurant_id", as_double.alias(name)).agg(F.min("order_value").alias("exact"))
+            alike = values.where(is_huge).groupBy("restaurant_id", as_double.alias(name))
+            exact = alike.agg(F.min("order_value").alias("exact"))
             quantiles = lookup(quantiles, exact, "restaurant_id", name, how="left")
             cents = F.coalesce(F.col("exact").try_cast(TOTAL), cents)
         quantiles = quantiles.withColumn(name, cents).drop("exact")
@@ -74,8 +74,9 @@ def frequent_products(orders: DataFrame) -> DataFrame:
 
     Each task fills one frequent-items sketch, and the sketches are merged in two levels.
     """
-    listed = documents.latest_readable(orders.withColumn("products", F.col("items.product_id")), "order_key", "products")
-    entries = listed.selectExpr("explode(array_compact(products)) AS product_id")
+    listed = orders.withColumn("products", F.col("items.product_id"))
+    latest = documents.latest_readable(listed, "order_key", "products")
+    entries = latest.selectExpr("explode(array_compact(products)) AS product_id")
     grouped = entries.withColumn("merge_group", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
     partial = grouped.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS}) AS sketch"), F.expr("count(*) AS entries")

@@ -27,8 +27,9 @@ def roll_up(rows: DataFrame, periods: list[str], *totals: Column) -> DataFrame:
 
 def statements(settlements: DataFrame) -> DataFrame:
     """Daily settlements added up as they were rounded, so that every level agrees with the one below to the cent."""
-    amounts = [total_of(name).alias(name) for name in ("orders_total_sum", "order_processing_fee", "restaurant_reward_sum")]
-    totals = [F.sum("settlement_rows").alias("settlement_rows"), F.sum("orders_count").alias("orders_count"), *amounts]
+    counts = ("settlement_rows", "orders_count")
+    amounts = ("orders_total_sum", "order_processing_fee", "restaurant_reward_sum")
+    totals = [F.sum(name).alias(name) for name in counts] + [total_of(name).alias(name) for name in amounts]
     days = settlements.selectExpr("*", "1 AS settlement_rows", "date_format(settlement_date, 'yyyy-MM') AS month")
     months = days.groupBy("restaurant_id", "month").agg(*totals)
     return roll_up(months.selectExpr("*", "substring_index(month, '-', 1) AS year"), ["month", "year"], *totals)
@@ -37,7 +38,9 @@ def statements(settlements: DataFrame) -> DataFrame:
 def best_sellers(orders: DataFrame, top: int = 3) -> DataFrame:
     """Each restaurant's `top` products per month by revenue from closed orders; ties go to the lesser id."""
     closed = documents.closed_orders(orders, "restaurant_id", "items").where("restaurant_id IS NOT NULL")
-    items = closed.select("restaurant_id", month_start("update_ts").alias("sales_month"), F.explode("items").alias("entry"))
+    items = closed.select(
+        "restaurant_id", month_start("update_ts").alias("sales_month"), F.explode("items").alias("entry")
+    )
     sold = (
         items.withColumn("amount", F.expr(ITEM_AMOUNT))
         .where("amount IS NOT NULL")

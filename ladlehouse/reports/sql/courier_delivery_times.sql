@@ -3,7 +3,8 @@ WITH timed AS (
     SELECT courier_id, date_trunc('month', update_ts)::DATE AS delivery_month,
            (epoch_us(update_ts) - epoch_us(placed_ts)) // 1000000 AS seconds
     FROM latest_deliveries
-    JOIN (SELECT object_id AS order_key, min(update_ts) AS placed_ts FROM ordersystem_orders GROUP BY ALL) USING (order_key)
+    JOIN (SELECT object_id AS order_key, min(update_ts) AS placed_ts FROM ordersystem_orders GROUP BY ALL)
+        USING (order_key)
     WHERE courier_id IS NOT NULL AND update_ts >= placed_ts
 )
 SELECT courier_id, delivery_month, count(*) AS deliveries,

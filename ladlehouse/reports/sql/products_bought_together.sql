@@ -7,7 +7,8 @@ WITH members AS (
     )
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders, a.baskets AS a_orders,
-       b.baskets AS b_orders, count(*) * (SELECT count(DISTINCT order_key) FROM members) / (a.baskets * b.baskets) AS lift
+       b.baskets AS b_orders, count(*) * (SELECT count(DISTINCT order_key) FROM members) / (a.baskets * b.baskets)
+           AS lift
 FROM members a JOIN members b ON a.order_key = b.order_key AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.baskets, b.baskets
 HAVING count(*) >= 3

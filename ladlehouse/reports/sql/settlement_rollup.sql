@@ -5,6 +5,7 @@ SELECT scope, if(scope = 'company', '', party) AS restaurant_id, period, count(*
        sum(restaurant_reward_sum)::DECIMAL(24,2) AS restaurant_reward_sum
 FROM (
     SELECT *, unnest([strftime(settlement_date, '%Y-%m'), strftime(settlement_date, '%Y'), 'all']) AS period
-    FROM (SELECT * RENAME (restaurant_id AS party), unnest(['restaurant', 'company']) AS scope FROM settlement_report_all_versions)
+    FROM (SELECT * RENAME (restaurant_id AS party), unnest(['restaurant', 'company']) AS scope
+        FROM settlement_report_all_versions)
 )
 GROUP BY ALL

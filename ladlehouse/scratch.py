@@ -5,11 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ladlehouse.files import Folder
+
+# No field of a row in memory takes more than this, apart from the text of a string.
+FIELD_BYTES = 24
+
 _choosing_folder = threading.Lock()
 
 
@@ -48,6 +55,31 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, totals["size"]
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows of strings and scalars, and measure in the same pass how many bytes they take in memory.
+
+    They go to Parquet because a checkpoint would keep the planner's size estimate, which grows without bound in a
+    loop of joins.
+    """
+    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    measured, totals = observed(rows, size=f"coalesce(sum({FIELD_BYTES * len(rows.columns)}{texts}), 0)")
+    path = scratch_path(rows.sparkSession, "rows")
+    measured.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), totals.get["size"]
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as Parquet files that `spark` reads, in a new folder that is removed again at the end of the block."""
+    name = f"copy-{uuid.uuid4().hex}"
+    folder = Folder(spark, shared_folder(spark))
+    rows.write.parquet(folder.resolve(name))
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder.resolve(name))
+    finally:
+        folder.remove(name)
+
+
 def observed(rows: DataFrame, /, **totals: Column | str) -> tuple[DataFrame, Observation]:
     """Have the next action on `rows` compute `totals` too. With no shuffle after them, retries count only once."""
     observation = Observation()

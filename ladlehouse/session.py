@@ -53,6 +53,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan that is too small for Spark to split, but takes one task seconds to parse."""
     if rows.isStreaming or int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) not in _UNSPLIT_BYTES:

@@ -28,7 +28,9 @@ from ladlehouse.sources.pages import PAGE_SIZE
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
 _FETCHED = "page_offset bigint, http_status int, body string, size int"
-_FETCHED_ARROW = pa.schema({"page_offset": pa.int64(), "http_status": pa.int32(), "body": pa.string(), "size": pa.int32()})
+_FETCHED_ARROW = pa.schema(
+    {"page_offset": pa.int64(), "http_status": pa.int32(), "body": pa.string(), "size": pa.int32()}
+)
 
 # Statuses that say the request itself is wrong, so that asking again cannot help.
 _FINAL_STATUSES = (400, 401, 403, 404)
@@ -99,7 +101,11 @@ def poll(
 
 
 def _fetch_share(
-    service: PagedService, endpoint: str, parameters: Mapping[str, str], offsets: range, batches: Iterator[pa.RecordBatch]
+    service: PagedService,
+    endpoint: str,
+    parameters: Mapping[str, str],
+    offsets: range,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for connection in (number for batch in batches for number in batch.column("id").to_pylist()):
         for offset in offsets[connection :: service.connections]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +16,15 @@ from ladlehouse.functions.times import at_epoch_micros
 from ladlehouse.sources.documents import typed_envelopes
 from ladlehouse.sources.http import PagedService, poll
 from ladlehouse.sources.recorded import subject_of
-from ladlehouse.sources.tables import ORDER_DOCUMENTS
-from ladlehouse.warehouse.catalog import STAGED_COURIERS, TableSpec
+from ladlehouse.sources.tables import ORDER_FIELDS
+from ladlehouse.warehouse.catalog import STAGED_COURIERS
+from ladlehouse.warehouse.spec import TableSpec
 
 # The fields read from each collection besides `_id` and `update_ts`.
 COLLECTION_FIELDS = {
     "users": "name string, login string",
     "restaurants": "name string, menu array<struct<_id:string,name:string,price:double>>",
-    "orders": ", ".join(f"{name} {kind}" for name, kind in ORDER_DOCUMENTS.columns.items() if name not in ("_id", "update_ts")),
+    "orders": ", ".join(f"{name} {kind}" for name, kind in ORDER_FIELDS.items()),
 }
 
 
@@ -75,6 +79,17 @@ class LiveSources:
     document_store: DocumentStore
     courier_service: PagedService
 
+    @classmethod
+    def from_toml(cls, spark: SparkSession, text: str) -> LiveSources:
+        """Sources from one TOML table each. A value written as {env = "NAME"} is taken from the environment."""
+        settings = _resolve_secrets(tomllib.loads(text))
+        return cls(
+            spark,
+            Database(**settings["database"]),
+            DocumentStore(**settings["document_store"]),
+            PagedService(**settings["courier_service"]),
+        )
+
     def rows(self, feed: TableSpec, cursor: int) -> DataFrame:
         """The new rows of a bonus table."""
         return self.database.read(self.spark, feed, cursor)
@@ -88,5 +103,14 @@ class LiveSources:
         if feed is STAGED_COURIERS:
             parameters, offset = {"sort_field": "_id"}, cursor
         else:
-            parameters, offset = {"sort_field": "date", "from": f"{datetime.fromtimestamp(cursor, UTC):%Y-%m-%d %H:%M:%S}"}, 0
+            since = f"{datetime.fromtimestamp(cursor, UTC):%Y-%m-%d %H:%M:%S}"
+            parameters, offset = {"sort_field": "date", "from": since}, 0
         return poll(self.spark, self.courier_service, subject_of(feed), {**parameters, "sort_direction": "asc"}, offset)
+
+
+def _resolve_secrets(value: Any) -> Any:
+    if not isinstance(value, dict):
+        return value
+    if value.keys() == {"env"}:
+        return os.environ[value["env"]]
+    return {key: _resolve_secrets(member) for key, member in value.items()}

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ladlehouse.scratch import scratch_path
 from ladlehouse.sources.documents import export_envelopes, typed_envelopes
 from ladlehouse.sources.tables import EXPORT_LINES, ORDER_DOCUMENTS, RESPONSES, InputTables
-from ladlehouse.warehouse.catalog import STAGED_ORDERS, TableSpec
+from ladlehouse.warehouse.catalog import STAGED_ORDERS
+from ladlehouse.warehouse.spec import TableSpec
 
 
 class Sources(Protocol):

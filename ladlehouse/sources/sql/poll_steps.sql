@@ -8,7 +8,8 @@ WITH RECURSIVE good_pages AS (
 walk AS (
     SELECT poll_id, endpoint, min(page_offset) AS page_offset FROM source_api_responses GROUP BY ALL
     UNION ALL
-    SELECT poll_id, endpoint, page_offset + 50 FROM walk JOIN good_pages USING (poll_id, endpoint, page_offset) WHERE size > 0
+    SELECT poll_id, endpoint, page_offset + 50 FROM walk JOIN good_pages USING (poll_id, endpoint, page_offset)
+    WHERE size > 0
 )
 SELECT *, count(size) OVER poll = count(*) OVER poll AS is_complete
 FROM walk LEFT JOIN good_pages USING (poll_id, endpoint, page_offset)

@@ -1,60 +1,78 @@
-"""A folder of input tables, each stored as <name>.parquet."""
+"""The input of a job: a folder with one <name>.parquet per table, or a warehouse whose staging layer is read."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladlehouse.files import Folder
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.session import apply_required_settings
-from ladlehouse.warehouse.catalog import ID, STAGING_CURSORS, TEXT, TIME, TableSpec
+from ladlehouse.warehouse.catalog import LAYER_TABLES, STAGING_CURSORS
+from ladlehouse.warehouse.spec import ID, TEXT, TIME, TableSpec
 from ladlehouse.warehouse.state import CURSOR_NAMES, cursor_positions
+from ladlehouse.warehouse.table import Table
+
+ORDER_FIELDS = {
+    "user": "struct<id:string>",
+    "restaurant": "struct<id:string>",
+    "final_status": TEXT,
+    "order_items": "array<struct<id:string,quantity:int,price:double>>",
+}
 
 # The current state of the order store.
-ORDER_DOCUMENTS = TableSpec(
-    "source",
-    "source_orders",
-    dict(_id=TEXT, user="struct<id:string>", restaurant="struct<id:string>", final_status=TEXT)
-    | dict(order_items="array<struct<id:string,quantity:int,price:double>>", update_ts=TIME),
-)
+ORDER_DOCUMENTS = TableSpec("source", "source_orders", {"_id": TEXT, **ORDER_FIELDS, "update_ts": TIME})
 
 # The lines of a JSON export of the user and restaurant collections.
-EXPORT_LINES = TableSpec("source", "source_export_lines", dict(collection_name=TEXT, line_text=TEXT))
+EXPORT_LINES = TableSpec("source", "source_export_lines", {"collection_name": TEXT, "line_text": TEXT})
 
 # Answers of the courier service, failed ones included.
 RESPONSES = TableSpec(
     "source",
     "source_api_responses",
-    dict(response_id=ID, poll_id=ID, endpoint=TEXT, page_offset="bigint", http_status="int", body=TEXT, fetched_ts=TIME),
+    {
+        "response_id": ID,
+        "poll_id": ID,
+        "endpoint": TEXT,
+        "page_offset": "bigint",
+        "http_status": "int",
+        "body": TEXT,
+        "fetched_ts": TIME,
+    },
 )
 
 
-@dataclass(frozen=True)
 class InputTables:
     """The staging tables, cursor log and source recordings in `folder`. They are only ever read."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        apply_required_settings(spark)
+        self.spark = spark
+        self.folder = str(folder)
 
-    def __post_init__(self) -> None:
-        apply_required_settings(self.spark)
-
-    def path(self, spec: TableSpec) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{spec.name}.parquet"
+    def paths(self, spec: TableSpec) -> list[str]:
+        """Where a table lies. A warehouse's two cursor logs count as one."""
+        stored = [table for table in LAYER_TABLES if table.name == spec.name]
+        if stored and self._is_warehouse:
+            return [path for table in stored for path in Table(self.spark, self.folder, table).paths()]
+        return [f"{self.folder}/{spec.name}.parquet"]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema."""
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
+        return self.spark.read.schema(spec.ddl).parquet(*self.paths(spec))
 
-    def read_checked(self, spec: TableSpec) -> DataFrame:
-        """Like `read`, but raise unless the files have exactly the declared columns and types."""
-        found = dict(self.spark.read.parquet(self.path(spec)).dtypes)
+    def check_schema(self, spec: TableSpec) -> None:
+        """Raise unless a table's files have exactly the declared columns and types."""
+        paths = self.paths(spec)
+        found = dict(self.spark.read.parquet(*paths).dtypes) if paths else spec.columns
         if found != spec.columns:
             raise ConstraintViolation(f"{spec.name} has the columns {found}, not {dict(spec.columns)}")
-        return self.read(spec)
 
     def cursors(self) -> dict[str, int]:
         """Where each cursor stands in the folder's log; 0 if it has no entry."""
         return dict.fromkeys(CURSOR_NAMES, 0) | cursor_positions(self.read(STAGING_CURSORS))
+
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        return Folder(self.spark, self.folder).holds(STAGING_CURSORS.layer)

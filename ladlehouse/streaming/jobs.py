@@ -18,7 +18,7 @@ from ladlehouse.sources.tables import InputTables
 from ladlehouse.streaming import queries
 from ladlehouse.streaming.replay import replay
 from ladlehouse.warehouse import catalog, views
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 
@@ -75,8 +75,7 @@ def stream_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the fact table from three streams, whichever of an order, its delivery and its bonus comes first."""
-    streamed = (catalog.STAGED_ORDERS, catalog.STAGED_DELIVERIES, catalog.STAGED_EVENTS)
-    return views.sales(_replay_sales(spark, folder, *streamed)).drop("id")
+    return views.sales(_replay_sales(spark, folder, *catalog.ACTIVITY_FEEDS)).drop("id")
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:

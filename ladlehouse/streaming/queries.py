@@ -19,17 +19,24 @@ from ladlehouse.loads.refresh import merge_activity
 from ladlehouse.operators.increments import union_tagged
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.plans import documents
-from ladlehouse.scratch import materialize_with, scratch_path
+from ladlehouse.scratch import materialize_with, temporary_copy
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import ID, TIME, TableSpec
 from ladlehouse.warehouse.merge import append_unseen, merge
+from ladlehouse.warehouse.spec import ID, TIME, TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 BONUS_WINDOWS = TableSpec(
     "reports",
     "bonus_windows",
-    dict(id=ID, window_start=TIME, event_count="bigint", unreadable_count="bigint", transaction_count="bigint")
-    | dict(bonus_payment_sum=TOTAL, bonus_grant_sum=TOTAL),
+    {
+        "id": ID,
+        "window_start": TIME,
+        "event_count": "bigint",
+        "unreadable_count": "bigint",
+        "transaction_count": "bigint",
+        "bonus_payment_sum": TOTAL,
+        "bonus_grant_sum": TOTAL,
+    },
     key=("window_start",),
 )
 
@@ -37,9 +44,8 @@ BONUS_WINDOWS = TableSpec(
 def _for_each_batch(warehouse: Warehouse, stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         # A merge looks at its batch several times. From Parquet, each look reads only the columns that it needs.
-        path = scratch_path(warehouse.spark, "batch")
-        batch.write.parquet(path)
-        apply(warehouse.spark.read.schema(batch.schema).parquet(path))
+        with temporary_copy(warehouse.spark, batch) as copy:
+            apply(copy)
 
     return stream.writeStream.foreachBatch(on_batch)
 
@@ -106,7 +112,8 @@ def bonus_window_totals(events: DataFrame, length: str = "6 hours") -> DataFrame
     is_transaction = f"readable AND event_type = '{documents.BONUS_TRANSACTION}'"
 
     def moved(amount: str) -> Column:
-        return total_of(F.when(F.expr(is_transaction), list_total("payments", f"entry.{amount}"))).alias(f"{amount}_sum")
+        per_event = F.when(F.expr(is_transaction), list_total("payments", f"entry.{amount}"))
+        return total_of(per_event).alias(f"{amount}_sum")
 
     totals = (
         documents.events(events)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ladlehouse.files import Folder
 from ladlehouse.scratch import scratch_path
 from ladlehouse.session import concurrently
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 
 
 def read_landed(spark: SparkSession, feed: TableSpec, folder: str) -> DataFrame:

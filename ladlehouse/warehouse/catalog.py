@@ -9,190 +9,181 @@ core tables that point to that dimension.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
-from ladlehouse.functions.money import EXACT, FINE, MONEY, RATING
+from ladlehouse.functions.money import EXACT, FINE, MONEY, RATING, TOTAL
 from ladlehouse.functions.times import FIRST_YEAR, LAST_YEAR
-from ladlehouse.operators.constraints import not_null_rules
+from ladlehouse.warehouse.spec import ID, TEXT, TIME, TableSpec
 
-ID = "bigint"
-TEXT = "string"
-TIME = "timestamp_ntz"
 _IN_CALENDAR = f"BETWEEN {FIRST_YEAR} AND {LAST_YEAR}"
-
-
-@dataclass(frozen=True, eq=False)
-class TableSpec:
-    """A table's shape and rules.
-
-    `key` is unique, every column but the `optional` ones is required, `checks` maps a column to its range, and
-    `parents` maps a column to the table whose `id` it holds. A table with a key is merged into, and gets its `id`
-    from the warehouse. Other tables are appended to, unless they name the surrogate that their rows are `replaced_by`.
-    """
-
-    layer: str
-    name: str
-    columns: Mapping[str, str]
-    key: tuple[str, ...] = ()
-    optional: tuple[str, ...] = ()
-    checks: Mapping[str, str] = field(default_factory=dict)
-    defaults: Mapping[str, int] = field(default_factory=dict)
-    parents: Mapping[str, TableSpec] = field(default_factory=dict)
-    replaced_by: str | None = None
-
-    def __str__(self) -> str:
-        return f"{self.layer}.{self.name}"
-
-    @property
-    def block_by(self) -> str | None:
-        """The surrogate by whose ranges rows are stored, so that they can be changed a few blocks at a time."""
-        return "id" if self.key else self.replaced_by
-
-    @property
-    def id_column(self) -> str | None:
-        """The column that tells how far the table has come."""
-        return next((name for name in ("id", "staging_id") if name in self.columns), None)
-
-    @property
-    def quoted_columns(self) -> list[str]:
-        """The column names as SQL."""
-        return [f"`{name}`" for name in self.columns]
-
-    @property
-    def ddl(self) -> str:
-        """The schema as a DDL string."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
-
-    @property
-    def values(self) -> dict[str, str]:
-        """The columns that a load supplies: all but the surrogate."""
-        return {name: kind for name, kind in self.columns.items() if name != "id"}
-
-    @property
-    def row_rules(self) -> dict[str, str]:
-        """The conditions that each supplied row must meet, by name."""
-        return {**not_null_rules(name for name in self.values if name not in self.optional), **self.checks}
+_ENVELOPE = {"id": ID, "object_id": TEXT, "object_value": TEXT}
+_TIMED_ENVELOPE = {**_ENVELOPE, "update_ts": TIME}
+_CURSOR_LOG = {"id": ID, "table_name": TEXT, "cut_param": "bigint", "update_ts": TIME}
+_VALIDITY = {"active_from": TIME, "active_to": TIME}
 
 
 def _not_negative(*columns: str) -> dict[str, str]:
     return {name: f"`{name}` >= 0" for name in columns}
 
 
-_ENVELOPE = dict(id=ID, object_id=TEXT, object_value=TEXT, update_ts=TIME)
-_CURSOR_LOG = dict(id=ID, table_name=TEXT, cut_param="bigint", update_ts=TIME)
-_VALIDITY = dict(active_from=TIME, active_to=TIME)
+def _without_surrogates(spec: TableSpec) -> dict[str, str]:
+    return {name: kind for name, kind in spec.values.items() if name not in spec.parents}
+
+
+# Staging.
 
-STAGED_ACCOUNTS = TableSpec("stg", "bonussystem_users", dict(id=ID, order_user_id=TEXT))
+STAGED_ACCOUNTS = TableSpec("stg", "bonussystem_users", {"id": ID, "order_user_id": TEXT})
 STAGED_RANKS = TableSpec(
     "stg",
     "bonussystem_ranks",
-    dict(id=ID, name=TEXT, bonus_percent=FINE, min_payment_threshold=FINE),
-    defaults=dict(bonus_percent=0, min_payment_threshold=0),
+    {"id": ID, "name": TEXT, "bonus_percent": FINE, "min_payment_threshold": FINE},
+    defaults={"bonus_percent": 0, "min_payment_threshold": 0},
 )
-STAGED_EVENTS = TableSpec("stg", "bonussystem_events", dict(id=ID, event_ts=TIME, event_type=TEXT, event_value=TEXT))
-STAGED_USERS = TableSpec("stg", "ordersystem_users", _ENVELOPE)
-STAGED_RESTAURANTS = TableSpec("stg", "ordersystem_restaurants", _ENVELOPE)
-STAGED_ORDERS = TableSpec("stg", "ordersystem_orders", _ENVELOPE)
-STAGED_COURIERS = TableSpec("stg", "deliverysystem_couriers", dict(id=ID, object_id=TEXT, object_value=TEXT))
-STAGED_DELIVERIES = TableSpec("stg", "deliverysystem_deliveries", _ENVELOPE)
+STAGED_EVENTS = TableSpec(
+    "stg", "bonussystem_events", {"id": ID, "event_ts": TIME, "event_type": TEXT, "event_value": TEXT}
+)
+STAGED_USERS = TableSpec("stg", "ordersystem_users", _TIMED_ENVELOPE)
+STAGED_RESTAURANTS = TableSpec("stg", "ordersystem_restaurants", _TIMED_ENVELOPE)
+STAGED_ORDERS = TableSpec("stg", "ordersystem_orders", _TIMED_ENVELOPE)
+STAGED_COURIERS = TableSpec("stg", "deliverysystem_couriers", _ENVELOPE)
+STAGED_DELIVERIES = TableSpec("stg", "deliverysystem_deliveries", _TIMED_ENVELOPE)
 STAGING_CURSORS = TableSpec("stg", "cut_param", _CURSOR_LOG)
 
-# Columns from `staging_id` onwards, and the fact's order date and status, are carried along so that an increment
-# can be merged, and a mart refreshed, without reading staging or joining the large dimensions again.
+# The core. Columns from `staging_id` onwards, and the fact's order date and status, are carried along so that an
+# increment can be merged, and a mart refreshed, without reading staging or joining the large dimensions again.
+
 COURIERS = TableSpec(
-    "dds", "dm_couriers", dict(id=ID, courier_id=TEXT, courier_name=TEXT, staging_id=ID), key=("courier_id",)
+    "dds",
+    "dm_couriers",
+    {"id": ID, "courier_id": TEXT, "courier_name": TEXT, "staging_id": ID},
+    key=("courier_id",),
 )
 USERS = TableSpec(
     "dds",
     "dm_users",
-    dict(id=ID, user_id=TEXT, user_name=TEXT, user_login=TEXT, **_VALIDITY, staging_id=ID),
+    {"id": ID, "user_id": TEXT, "user_name": TEXT, "user_login": TEXT, **_VALIDITY, "staging_id": ID},
     key=("user_id", "active_from"),
 )
 RESTAURANTS = TableSpec(
     "dds",
     "dm_restaurants",
-    dict(id=ID, restaurant_id=TEXT, restaurant_name=TEXT, **_VALIDITY, staging_id=ID),
+    {"id": ID, "restaurant_id": TEXT, "restaurant_name": TEXT, **_VALIDITY, "staging_id": ID},
     key=("restaurant_id", "active_from"),
 )
 TIMESTAMPS = TableSpec(
     "dds",
     "dm_timestamps",
-    dict(id=ID, ts=TIME, year="smallint", month="smallint", day="smallint", date="date", time=TEXT),
+    {"id": ID, "ts": TIME, "year": "smallint", "month": "smallint", "day": "smallint", "date": "date", "time": TEXT},
     key=("ts",),
-    checks=dict(year=f"year {_IN_CALENDAR}", month="month BETWEEN 1 AND 12", day="day BETWEEN 1 AND 31"),
+    checks={"year": f"year {_IN_CALENDAR}", "month": "month BETWEEN 1 AND 12", "day": "day BETWEEN 1 AND 31"},
 )
 PRODUCTS = TableSpec(
     "dds",
     "dm_products",
-    dict(id=ID, product_id=TEXT, restaurant_id=ID, product_name=TEXT, product_price=MONEY, **_VALIDITY),
+    {"id": ID, "product_id": TEXT, "restaurant_id": ID, "product_name": TEXT, "product_price": MONEY, **_VALIDITY},
     key=("product_id", "active_from"),
     checks=_not_negative("product_price"),
-    defaults=dict(product_price=0),
-    parents=dict(restaurant_id=RESTAURANTS),
+    defaults={"product_price": 0},
+    parents={"restaurant_id": RESTAURANTS},
 )
 DELIVERIES = TableSpec(
     "dds",
     "dm_deliveries",
-    dict(id=ID, delivery_id=TEXT, timestamp_id=ID, courier_id=ID, address=TEXT, courier_rate=RATING, tip_sum=FINE)
-    | dict(staging_id=ID, update_ts=TIME, courier_key=TEXT, order_key=TEXT),
+    {
+        "id": ID,
+        "delivery_id": TEXT,
+        "timestamp_id": ID,
+        "courier_id": ID,
+        "address": TEXT,
+        "courier_rate": RATING,
+        "tip_sum": FINE,
+        "staging_id": ID,
+        "update_ts": TIME,
+        "courier_key": TEXT,
+        "order_key": TEXT,
+    },
     key=("delivery_id",),
     optional=("order_key",),
-    defaults=dict(courier_rate=0, tip_sum=0),
-    parents=dict(courier_id=COURIERS, timestamp_id=TIMESTAMPS),
+    defaults={"courier_rate": 0, "tip_sum": 0},
+    parents={"courier_id": COURIERS, "timestamp_id": TIMESTAMPS},
 )
-_ORDER_ITEMS = f"array<struct<product_id:string,quantity:int,price:{EXACT}>>"
 ORDERS = TableSpec(
     "dds",
     "dm_orders",
-    dict(id=ID, user_id=ID, restaurant_id=ID, timestamp_id=ID, order_key=TEXT, order_status=TEXT)
-    | dict(staging_id=ID, update_ts=TIME, user_key=TEXT, restaurant_key=TEXT, items=_ORDER_ITEMS),
+    {
+        "id": ID,
+        "user_id": ID,
+        "restaurant_id": ID,
+        "timestamp_id": ID,
+        "order_key": TEXT,
+        "order_status": TEXT,
+        "staging_id": ID,
+        "update_ts": TIME,
+        "user_key": TEXT,
+        "restaurant_key": TEXT,
+        "items": f"array<struct<product_id:string,quantity:int,price:{EXACT}>>",
+    },
     key=("order_key",),
     optional=("items",),
-    parents=dict(user_id=USERS, restaurant_id=RESTAURANTS, timestamp_id=TIMESTAMPS),
+    parents={"user_id": USERS, "restaurant_id": RESTAURANTS, "timestamp_id": TIMESTAMPS},
 )
-_SALE_AMOUNTS = dict(count="int", price=MONEY, total_sum=MONEY, bonus_payment=MONEY, bonus_grant=MONEY)
+_SALE_AMOUNTS = {"count": "int", "price": MONEY, "total_sum": MONEY, "bonus_payment": MONEY, "bonus_grant": MONEY}
 SALES = TableSpec(
     "dds",
     "fct_product_sales",
-    dict(id=ID, order_id=ID, product_id=ID, delivery_id=ID, **_SALE_AMOUNTS, order_date="date", order_status=TEXT),
+    {
+        "id": ID,
+        "order_id": ID,
+        "product_id": ID,
+        "delivery_id": ID,
+        **_SALE_AMOUNTS,
+        "order_date": "date",
+        "order_status": TEXT,
+    },
     key=("order_id", "product_id"),
     checks=_not_negative(*_SALE_AMOUNTS),
     defaults=dict.fromkeys(_SALE_AMOUNTS, 0),
-    parents=dict(order_id=ORDERS, product_id=PRODUCTS, delivery_id=DELIVERIES),
+    parents={"order_id": ORDERS, "product_id": PRODUCTS, "delivery_id": DELIVERIES},
 )
 CORE_CURSORS = TableSpec("dds", "cut_param", _CURSOR_LOG)
 
-SETTLEMENT_AMOUNTS = dict(
-    orders_count="int",
-    orders_total_sum=MONEY,
-    orders_bonus_payment_sum=MONEY,
-    orders_bonus_granted_sum=MONEY,
-    order_processing_fee=MONEY,
-    restaurant_reward_sum=MONEY,
-)
+# The marts.
+
+SETTLEMENT_AMOUNTS = {
+    "orders_count": "int",
+    "orders_total_sum": MONEY,
+    "orders_bonus_payment_sum": MONEY,
+    "orders_bonus_granted_sum": MONEY,
+    "order_processing_fee": MONEY,
+    "restaurant_reward_sum": MONEY,
+}
 SETTLEMENTS = TableSpec(
     "cdm",
     "dm_settlement_report",
-    dict(id=ID, restaurant_id=TEXT, restaurant_name=TEXT, settlement_date="date", **SETTLEMENT_AMOUNTS),
+    {"id": ID, "restaurant_id": TEXT, "restaurant_name": TEXT, "settlement_date": "date", **SETTLEMENT_AMOUNTS},
     key=("restaurant_id", "settlement_date"),
-    checks=dict(settlement_date=f"year(settlement_date) {_IN_CALENDAR}", **_not_negative(*SETTLEMENT_AMOUNTS)),
+    checks={"settlement_date": f"year(settlement_date) {_IN_CALENDAR}", **_not_negative(*SETTLEMENT_AMOUNTS)},
     defaults=dict.fromkeys(SETTLEMENT_AMOUNTS, 0),
 )
-LEDGER_AMOUNTS = dict(
-    orders_count="int",
-    orders_total_sum=MONEY,
-    rate_avg=RATING,
-    order_processing_fee=MONEY,
-    courier_order_sum=MONEY,
-    courier_tips_sum=MONEY,
-    courier_reward_sum=MONEY,
-)
+LEDGER_AMOUNTS = {
+    "orders_count": "int",
+    "orders_total_sum": MONEY,
+    "rate_avg": RATING,
+    "order_processing_fee": MONEY,
+    "courier_order_sum": MONEY,
+    "courier_tips_sum": MONEY,
+    "courier_reward_sum": MONEY,
+}
 LEDGER = TableSpec(
     "cdm",
     "dm_courier_ledger",
-    dict(id=ID, courier_id=TEXT, courier_ref=TEXT, courier_name=TEXT, settlement_year="int", settlement_month="int")
-    | LEDGER_AMOUNTS,
+    {
+        "id": ID,
+        "courier_id": TEXT,
+        "courier_ref": TEXT,
+        "courier_name": TEXT,
+        "settlement_year": "int",
+        "settlement_month": "int",
+        **LEDGER_AMOUNTS,
+    },
     key=("courier_id", "settlement_year", "settlement_month"),
     checks={
         "settlement_year": f"settlement_year {_IN_CALENDAR}",
@@ -203,78 +194,94 @@ LEDGER = TableSpec(
     defaults={name: 0 for name in LEDGER_AMOUNTS if name != "rate_avg"},
 )
 
+BONUS_FEEDS = (STAGED_ACCOUNTS, STAGED_RANKS, STAGED_EVENTS)
+DOCUMENT_FEEDS = (STAGED_USERS, STAGED_RESTAURANTS, STAGED_ORDERS)
+ENVELOPE_FEEDS = (*DOCUMENT_FEEDS, STAGED_COURIERS, STAGED_DELIVERIES)
+PAYLOAD_FEEDS = (*ENVELOPE_FEEDS, STAGED_EVENTS)
+ACTIVITY_FEEDS = (STAGED_ORDERS, STAGED_DELIVERIES, STAGED_EVENTS)
+FEEDS = (*BONUS_FEEDS, *ENVELOPE_FEEDS)
+DIMENSIONS = (COURIERS, USERS, RESTAURANTS, TIMESTAMPS, PRODUCTS, DELIVERIES, ORDERS)
+CORE = (*DIMENSIONS, SALES)
+MARTS = (SETTLEMENTS, LEDGER)
+LAYER_TABLES = (*FEEDS, STAGING_CURSORS, *CORE, CORE_CURSORS, *MARTS)
+
+# The cursors of the core, and the staging table whose ids each one counts.
+CORE_CURSOR_FEEDS = {
+    "dm_couriers": STAGED_COURIERS,
+    "dm_users": STAGED_USERS,
+    "dm_restaurants": STAGED_RESTAURANTS,
+    "dm_products": STAGED_RESTAURANTS,
+    "dm_orders": STAGED_ORDERS,
+    "dm_timestamps_orders": STAGED_ORDERS,
+    "fct_product_sales": STAGED_ORDERS,
+    "dm_deliveries": STAGED_DELIVERIES,
+    "dm_timestamps_deliveries": STAGED_DELIVERIES,
+}
+
 # Payload lists that are flattened once, when they arrive, and matched in later runs.
 MENU_ENTRIES = TableSpec(
     "work",
     "menu_entries",
-    dict(staging_id=ID, entry_index="int", restaurant_id=TEXT, active_from=TIME)
-    | dict(product_id=TEXT, product_name=TEXT, product_price=MONEY),
+    {
+        "staging_id": ID,
+        "entry_index": "int",
+        "restaurant_id": TEXT,
+        "active_from": TIME,
+        "product_id": TEXT,
+        "product_name": TEXT,
+        "product_price": MONEY,
+    },
 )
 BONUS_LINES = TableSpec(
     "work",
     "bonus_lines",
-    dict(staging_id=ID, order_key=TEXT, product_id=TEXT, bonus_payment=EXACT, bonus_grant=EXACT),
+    {"staging_id": ID, "order_key": TEXT, "product_id": TEXT, "bonus_payment": EXACT, "bonus_grant": EXACT},
 )
 
 # Sound rows that wait for something that has not arrived yet.
+_UNSOLD_ITEM = {"order_id": ID, "order_key": TEXT, "item_index": "int", "product_id": TEXT, "reason": TEXT}
 HELD_ROWS = {
-    target: TableSpec(
-        "work", name, {column: kind for column, kind in target.values.items() if column not in target.parents}
-    )
-    for target, name in ((DELIVERIES, "held_deliveries"), (ORDERS, "held_orders"))
+    DELIVERIES: TableSpec("work", "held_deliveries", _without_surrogates(DELIVERIES)),
+    ORDERS: TableSpec("work", "held_orders", _without_surrogates(ORDERS)),
 }
-_UNSOLD_ITEM = dict(order_id=ID, order_key=TEXT, item_index="int", product_id=TEXT, reason=TEXT)
 HELD_ITEMS = TableSpec("work", "held_items", _UNSOLD_ITEM, replaced_by="order_id")
-PENDING_ORDERS = TableSpec("work", "pending_orders", dict(order_key=TEXT, lacks=TEXT))
-
-# What the fact table and the settlement mart must revisit in their next run.
-ORDERS_DUE = TableSpec("work", "orders_due", dict(order_key=TEXT))
-RESTAURANTS_DUE = TableSpec("work", "restaurants_due", dict(restaurant_id=TEXT))
+PENDING_ORDERS = TableSpec("work", "pending_orders", {"order_key": TEXT, "lacks": TEXT})
 
+# What the fact table and the settlement mart must revisit in their next run, and what a backfill has finished.
+ORDERS_DUE = TableSpec("work", "orders_due", {"order_key": TEXT})
+RESTAURANTS_DUE = TableSpec("work", "restaurants_due", {"restaurant_id": TEXT})
 BACKFILLED_MONTHS = TableSpec(
     "work",
     "backfilled_months",
-    dict(run_month="date", orders_count="bigint", deliveries_count="bigint", sales_count="bigint")
-    | dict(sales_total="decimal(24,2)"),
+    {
+        "run_month": "date",
+        "orders_count": "bigint",
+        "deliveries_count": "bigint",
+        "sales_count": "bigint",
+        "sales_total": TOTAL,
+    },
 )
 
-REJECTED_ITEMS = TableSpec("quarantine", SALES.name, _UNSOLD_ITEM, replaced_by="order_id")
-REJECTED_MART_ROWS = {
-    mart: TableSpec("quarantine", mart.name, dict(**mart.values, reasons="array<string>"))
-    for mart in (SETTLEMENTS, LEDGER)
-}
-
-BONUS_FEEDS = (STAGED_ACCOUNTS, STAGED_RANKS, STAGED_EVENTS)
-DOCUMENT_FEEDS = (STAGED_USERS, STAGED_RESTAURANTS, STAGED_ORDERS)
-ENVELOPE_FEEDS = (*DOCUMENT_FEEDS, STAGED_COURIERS, STAGED_DELIVERIES)
-PAYLOAD_FEEDS = (*ENVELOPE_FEEDS, STAGED_EVENTS)
-FEEDS = (*BONUS_FEEDS, *ENVELOPE_FEEDS)
-DIMENSIONS = (COURIERS, USERS, RESTAURANTS, TIMESTAMPS, PRODUCTS, DELIVERIES, ORDERS)
-CORE = (*DIMENSIONS, SALES)
-MARTS = (SETTLEMENTS, LEDGER)
-LAYER_TABLES = (*FEEDS, STAGING_CURSORS, *CORE, CORE_CURSORS, *MARTS)
-
-REJECTED_ROW = dict(staging_id=ID, entry_index="int", object_id=TEXT, reason=TEXT, payload=TEXT)
+# What the loads refuse, by the table that it was meant for.
+REJECTED_ROW = {"staging_id": ID, "entry_index": "int", "object_id": TEXT, "reason": TEXT, "payload": TEXT}
 REJECTED_ROWS = {
-    target: TableSpec("quarantine", target.name, dict(**REJECTED_ROW, fingerprint=TEXT))
+    target: TableSpec("quarantine", target.name, {**REJECTED_ROW, "fingerprint": TEXT})
     for target in (*PAYLOAD_FEEDS, *DIMENSIONS, BONUS_LINES)
 }
+REJECTED_ITEMS = TableSpec("quarantine", SALES.name, _UNSOLD_ITEM, replaced_by="order_id")
+REJECTED_MART_ROWS = {
+    mart: TableSpec("quarantine", mart.name, {**mart.values, "reasons": "array<string>"}) for mart in MARTS
+}
 
-SUPPORT_TABLES = (
-    *(MENU_ENTRIES, BONUS_LINES, *HELD_ROWS.values(), HELD_ITEMS, PENDING_ORDERS, BACKFILLED_MONTHS),
-    *(ORDERS_DUE, RESTAURANTS_DUE),
-    *(REJECTED_ITEMS, *REJECTED_MART_ROWS.values(), *REJECTED_ROWS.values()),
+WORK_TABLES = (
+    MENU_ENTRIES,
+    BONUS_LINES,
+    *HELD_ROWS.values(),
+    HELD_ITEMS,
+    PENDING_ORDERS,
+    ORDERS_DUE,
+    RESTAURANTS_DUE,
+    BACKFILLED_MONTHS,
 )
-
-# The cursors of the core, and the staging table whose ids each one counts.
-CORE_CURSOR_FEEDS = {
-    "dm_couriers": STAGED_COURIERS,
-    "dm_users": STAGED_USERS,
-    "dm_restaurants": STAGED_RESTAURANTS,
-    "dm_products": STAGED_RESTAURANTS,
-    "dm_orders": STAGED_ORDERS,
-    "dm_timestamps_orders": STAGED_ORDERS,
-    "fct_product_sales": STAGED_ORDERS,
-    "dm_deliveries": STAGED_DELIVERIES,
-    "dm_timestamps_deliveries": STAGED_DELIVERIES,
-}
+SUPPORT_TABLES = (*WORK_TABLES, *REJECTED_ROWS.values(), REJECTED_ITEMS, *REJECTED_MART_ROWS.values())
+ALL_TABLES = (*LAYER_TABLES, *SUPPORT_TABLES)

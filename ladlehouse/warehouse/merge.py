@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladlehouse.operators.constraints import ConstraintViolation, conform, first_broken_rule, key_violations
-from ladlehouse.operators.lookups import broadcast_if_few, having_key_in, lacking_key_in
+from ladlehouse.operators.lookups import having_key_in, lacking_key_in
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.scratch import materialize, materialize_counted
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
-from ladlehouse.warehouse.table import Table
+from ladlehouse.warehouse.table import StaleRows, Table
 
 logger = logging.getLogger(__name__)
 
@@ -47,9 +47,9 @@ class Changes:
         """Store the changes in one step."""
         counts = self.inserted, self.updated, self.deleted
         if any(counts):
-            displaced = broadcast_if_few(self.rows.where(_DISPLACED).selectExpr("id"), self.updated + self.deleted)
+            stale = StaleRows(self.rows.where(_DISPLACED).selectExpr("id"), self.updated + self.deleted, self.blocks)
             marks = {_HAS_GAPS: True} if self.deleted else {}
-            self.table.replace(self.blocks, displaced, self.rows.where(_WRITTEN), **marks)
+            self.table.replace(stale, self.rows.where(_WRITTEN), **marks)
             logger.info("%s: %d inserted, %d updated, %d deleted", self.table.spec, *counts)
         return self
 

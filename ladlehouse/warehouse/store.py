@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladlehouse.operators.constraints import conform
 from ladlehouse.session import apply_required_settings
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.state import Backlog, CursorLog, DueDays
 from ladlehouse.warehouse.table import Table
 
@@ -61,13 +61,13 @@ class Warehouse:
             marked = marked.join(table.read_near(marked.selectExpr("fingerprint")), "fingerprint", "left_anti")
         table.append(marked)
 
-    def store_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table `name` of the layer `reports` by `rows`, and read it back."""
-        table = Table(self.spark, self.root, TableSpec("reports", name, dict(rows.dtypes)))
+    def store_report(self, name: str, rows: DataFrame, layer: str = "reports") -> DataFrame:
+        """Make `rows` the whole content of a table that needs no declaration, and read it back."""
+        table = Table(self.spark, self.root, TableSpec(layer, name, dict(rows.dtypes)))
         table.overwrite(rows)
         return table.read()
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` as <layer>_<name>, such as dds_dm_orders."""
-        for spec in (*catalog.LAYER_TABLES, *catalog.SUPPORT_TABLES):
+        for spec in catalog.ALL_TABLES:
             self.read(spec).createOrReplaceTempView(f"{spec.layer}_{spec.name}")

@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
+from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.operators.lookups import sieve
-from ladlehouse.scratch import observed
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.scratch import FIELD_BYTES, observed
+from ladlehouse.session import broadcast_limit
+from ladlehouse.warehouse.spec import TableSpec
 
 # The number of rows that fill a block. A table keeps the value that it was first written with.
 BLOCK_ROWS_SETTING = "spark.ladlehouse.blockRows"
@@ -44,12 +46,22 @@ class Manifest:
     """One state of a table: the block of each of its folders, and the marks saved along with the rows."""
 
     version: int
+    schema: str
     block_rows: int
     folders: Mapping[str, int] = field(default_factory=dict)
     marks: Mapping[str, Any] = field(default_factory=dict)
     last_id: int | None = None
 
 
+@dataclass(frozen=True)
+class StaleRows:
+    """Stored rows that are to go: a frame of their `block_by` values, the number of those, and their blocks."""
+
+    ids: DataFrame
+    count: int
+    blocks: Collection[int]
+
+
 class Table:
     """The stored rows of one `TableSpec`. Every write takes marks, such as a cursor, to save along with it."""
 
@@ -88,9 +100,13 @@ class Table:
         """SQL for the block that a row belongs to."""
         return f"{self.spec.block_by} DIV {self.manifest.block_rows}"
 
+    def paths(self, blocks: Collection[int] | None = None) -> list[str]:
+        """The Parquet folders that make up all blocks, or the given ones."""
+        return [self._folder.resolve(name) for name in sorted(self._folders_of(blocks))]
+
     def read(self, blocks: Collection[int] | None = None) -> DataFrame:
         """The rows stored now, in all blocks or the given ones. Later writes do not change the result."""
-        paths = [self._folder.resolve(name) for name in self._folders_of(blocks)]
+        paths = self.paths(blocks)
         return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.no_rows()
 
     def read_near(self, keys: DataFrame) -> DataFrame:
@@ -113,24 +129,31 @@ class Table:
         self._folder.create_file(f"{folder}/entries.parquet", content.getvalue())
         self._publish({folder: _FIRST_BLOCK}, max(entries["id"].to_pylist()))
 
-    def replace(self, blocks: Collection[int], removed: DataFrame, added: DataFrame, **marks: Any) -> None:
-        """Drop the rows of `blocks` that match a row of `removed` on its columns, and add the rows `added`."""
-        if len(blocks) > 1:
-            added = added.withColumn("block", F.expr(self.block_sql)).hint("rebalance", F.col("block"))
-        kept = self.read(blocks).join(removed, removed.columns, "left_anti")
-        written = self._write(kept.unionByName(added.selectExpr(*self.spec.quoted_columns)))
-        self._publish(*written, superseded=self._folders_of(blocks), marks=marks)
+    def replace(self, stale: StaleRows, added: DataFrame, **marks: Any) -> None:
+        """Drop the `stale` rows and add others, rewriting only the blocks that lose rows."""
+        superseded = self._folders_of(stale.blocks)
+        rows = added.selectExpr(*self.spec.quoted_columns)
+        if len(stale.blocks) > 1:
+            rows = self._gathered_by_block(rows)
+        if superseded:
+            stored, columns = self.read(stale.blocks), stale.ids.columns
+            if stale.count * FIELD_BYTES <= broadcast_limit(self.spark):
+                kept = stored.join(F.broadcast(stale.ids), columns, "left_anti")
+            else:
+                kept = self._gathered_by_block(stored.join(stale.ids, columns, "left_anti"))
+            rows = kept.unionByName(rows)
+        self._publish(*self._write(rows), superseded=superseded, marks=marks)
 
     def overwrite(self, rows: DataFrame, **marks: Any) -> None:
         """Make `rows` the whole table."""
         self._publish(*self._write(rows), superseded=self.manifest.folders, marks=marks)
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, *paths: str) -> None:
         """Add existing Parquet files to an append-only table. They are neither copied nor ever changed."""
-        ids = self.spark.read.schema(self.spec.ddl).parquet(path).selectExpr(f"max({self.spec.id_column})")
-        last_id = ids.collect()[0][0]
+        rows = self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        last_id = rows.selectExpr(f"max({self.spec.id_column})").collect()[0][0]
         if last_id is not None:
-            self._publish({Folder(self.spark, path).path: _SEALED}, last_id)
+            self._publish({Folder(self.spark, path).path: _SEALED for path in paths}, last_id)
 
     def mark(self, **marks: Any) -> None:
         """Save marks without changing any row."""
@@ -138,7 +161,7 @@ class Table:
 
     def reset(self, **marks: Any) -> None:
         """Empty the table and forget its ids and marks."""
-        self._save(Manifest(self.manifest.version + 1, self.manifest.block_rows, {}, marks))
+        self._save(Manifest(self.manifest.version + 1, self.spec.ddl, self.manifest.block_rows, marks=marks))
 
     def unused_paths(self) -> list[str]:
         """Folders that the table no longer lists, for a retention job to remove once their readers are done."""
@@ -151,11 +174,15 @@ class Table:
         saved = self._folder.names("manifests")
         if saved:
             return Manifest(**json.loads(self._folder.read_file(f"manifests/{saved[-1]}")))
-        return Manifest(0, int(self.spark.conf.get(BLOCK_ROWS_SETTING, _DEFAULT_BLOCK_ROWS)))
+        return Manifest(0, self.spec.ddl, int(self.spark.conf.get(BLOCK_ROWS_SETTING, _DEFAULT_BLOCK_ROWS)))
 
     def _folders_of(self, blocks: Collection[int] | None) -> set[str]:
         return {name for name, block in self.manifest.folders.items() if blocks is None or block in blocks}
 
+    def _gathered_by_block(self, rows: DataFrame) -> DataFrame:
+        """Keep every task from writing its own small file to every block."""
+        return rows.selectExpr("*", f"{self.block_sql} AS block").hint("rebalance", F.col("block")).drop("block")
+
     def _new_folder(self) -> str:
         return f"data/{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
 
@@ -185,8 +212,11 @@ class Table:
     ) -> None:
         with self._publishing:
             old = self.manifest
+            if old.schema != self.spec.ddl and old.folders.keys() - superseded:
+                raise ConstraintViolation(f"{self.spec} is stored with other columns: {old.schema}")
             new = Manifest(
                 version=old.version + 1,
+                schema=self.spec.ddl,
                 block_rows=old.block_rows,
                 folders={name: block for name, block in old.folders.items() if name not in superseded} | folders,
                 marks={**old.marks, **(marks or {})},

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.operators.versions import open_versions
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import TableSpec
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 
@@ -70,7 +70,18 @@ def wide_sales(warehouse: Warehouse) -> DataFrame:
     rows = lookup(rows, for_every_version(warehouse, catalog.USERS, logins), "user_id")
     named = for_every_version(warehouse, catalog.PRODUCTS, names.selectExpr("*", "product_id AS product_key"))
     return lookup(rows, named, "product_id").selectExpr(
-        *("order_key", "product_key AS product_id", "order_date", "order_status", "user_login", "product_name"),
-        *("restaurant_id", "restaurant_name", "courier_name", "delivery_ts"),
-        *("count AS quantity", "total_sum", "bonus_payment", "bonus_grant"),
+        "order_key",
+        "product_key AS product_id",
+        "order_date",
+        "order_status",
+        "user_login",
+        "product_name",
+        "restaurant_id",
+        "restaurant_name",
+        "courier_name",
+        "delivery_ts",
+        "count AS quantity",
+        "total_sum",
+        "bonus_payment",
+        "bonus_grant",
     )

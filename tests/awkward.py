@@ -16,6 +16,7 @@ NAMES = ["Ann", "ann", "Ann ", "O'Hara", 'The "Pit"', "Жанна 🍜", "None",
 ADDRESSES = ["", "Elm 1", "elm 1", *(f"Oak {number}" for number in range(400))]
 STATUSES = ["CLOSED"] * 12 + ["CANCELLED", "CANCELLED", "OPEN", "closed", " CLOSED"]
 PRICES = [100, 250.1, 99.995, "12.50", 0, 3000, 1234.565, "1.5e2"]
+THRESHOLDS = [100, 100, 900, 9000]
 ODD_NUMBERS = [-5, -0.004, "12,50", "", "n/a", "+1", "01", 1.5, 5000000000000, None, True, [1]]
 ODD_TEXTS = [None, 7, ["x"], {"id": "x"}, False]
 
@@ -145,16 +146,17 @@ class Inventor:
     def responses(self):
         rows = []
         for endpoint in ("couriers", "deliveries"):
-            full, short, end = self.page(endpoint, 50), self.page(endpoint, 7), "[]"
+            full, short, again, end = self.page(endpoint, 50), self.page(endpoint, 7), self.page(endpoint, 9), "[]"
             polls = [
-                [(0, 200, full), (50, 200, short), (50, 200, self.page(endpoint, 9)), (100, 200, end), (150, 200, full)],
+                [(0, 200, full), (50, 200, short), (50, 200, again), (100, 200, end), (150, 200, full)],
                 [(10, None, None), (10, 200, self.page(endpoint, 50)), (35, 200, end), (60, 200, end), (60, 500, end)],
                 [(0, 200, self.page(endpoint, 50)), (100, 200, short), (150, 200, end)],
                 [(0, 200, self.page(endpoint, 50)), (50, 503, end), (50, 200, '{"error": "busy"}'), (50, 200, "[] x")],
                 [(0, 200, full[:-9]), (0, 200, "[{'_id': 'c1'}]"), (50, 200, end)],
                 [(0, 200, end)],
             ]
-            rows += [(poll, endpoint, *answer, STAGING_CURSOR) for poll, answers in enumerate(polls) for answer in answers]
+            for poll, answers in enumerate(polls):
+                rows += [(poll, endpoint, *answer, STAGING_CURSOR) for answer in answers]
         return self.with_ids(rows)
 
 
@@ -174,15 +176,16 @@ def awkward_tables(seed=1):
         catalog.STAGED_DELIVERIES: deliveries,
         catalog.STAGED_EVENTS: events,
         catalog.STAGED_ACCOUNTS: [(invent.key(USERS),) for _ in range(60)],
-        catalog.STAGED_RANKS: [(f"rank {n}", Decimal(n), Decimal(start)) for n, start in enumerate([100, 100, 900, 9000])],
+        catalog.STAGED_RANKS: [(f"rank {n}", Decimal(n), Decimal(start)) for n, start in enumerate(THRESHOLDS)],
     }
     tables = {feed: invent.with_ids(rows) for feed, rows in staged.items()}
 
     micros = round(STAGING_CURSOR.replace(tzinfo=UTC).timestamp() * 1e6)
-    counted = {**catalog.CORE_CURSOR_FEEDS, **{feed.name: feed for feed in (catalog.STAGED_ACCOUNTS, catalog.STAGED_EVENTS)}}
+    counted = catalog.CORE_CURSOR_FEEDS | {feed.name: feed for feed in (catalog.STAGED_ACCOUNTS, catalog.STAGED_EVENTS)}
     cursors = {name: 2 * len(tables[feed]) + len(name) for name, feed in counted.items()}
     cursors |= {feed.name: micros for feed in catalog.DOCUMENT_FEEDS}
-    cursors |= {catalog.STAGED_COURIERS.name: 20, catalog.STAGED_DELIVERIES.name: micros // 10**6, "dmx": 1, "DM_users": 2}
+    cursors |= {catalog.STAGED_COURIERS.name: 20, catalog.STAGED_DELIVERIES.name: micros // 10**6}
+    cursors |= {"dmx": 1, "DM_users": 2}
     log = [(name, position - behind, STAGING_CURSOR) for name, position in cursors.items() for behind in (0, 9)]
     return tables | {
         catalog.STAGING_CURSORS: invent.with_ids(log),

@@ -53,7 +53,7 @@ def values(rows, *columns):
 
 def versions(warehouse):
     """How often each table has changed."""
-    return {str(spec): warehouse[spec].manifest.version for spec in (*catalog.LAYER_TABLES, *catalog.SUPPORT_TABLES)}
+    return {str(spec): warehouse[spec].manifest.version for spec in catalog.ALL_TABLES}
 
 
 def _nulls_first(row):

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ladlehouse.cli import find_jobs
+from ladlehouse.jobs.index import find_jobs
 from ladlehouse.statements import statement_files
 from tests.expected import SEVERAL_RUNS
 from tests.support import assert_same_rows, stated

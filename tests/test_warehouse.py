@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.catalog import ID, TableSpec
 from ladlehouse.warehouse.merge import append_unseen, insert_missing, merge
+from ladlehouse.warehouse.spec import ID, TableSpec
 from ladlehouse.warehouse.store import Warehouse
 from tests.support import frame, values
 

@@ -11,21 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_JOB_PACKAGES = ("jobs", "quality", "reports", "streaming", "models")
+_JOB_PACKAGES = tuple(f"ladlehouse.{name}" for name in ("jobs", "quality", "reports", "streaming", "models"))
 
 
 def find_jobs() -> dict[str, Job]:
     """Every job: a public function that takes `spark` and `folder` first and returns a DataFrame."""
     jobs = {}
-    for name in _JOB_PACKAGES:
-        package = importlib.import_module(f"ladlehouse.{name}")
+    for package in map(importlib.import_module, _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return jobs
 
 
 def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+    if not inspect.isfunction(member) or not member.__module__.startswith(_JOB_PACKAGES):
         return False
     signature = inspect.signature(member)
-    return list(signature.parameters)[:2] == ["spark", "folder"] and signature.return_annotation == "DataFrame"
+    takes_folder = list(signature.parameters)[:2] == ["spark", "folder"]
+    return takes_folder and signature.return_annotation == "DataFrame" and not member.__name__.startswith("_")

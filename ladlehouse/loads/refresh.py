@@ -39,7 +39,8 @@ _HEADLINE_AMOUNTS = {
 def create_layers(warehouse: Warehouse, existing: InputTables | None = None) -> None:
     """Create every table empty, replacing earlier ones, and import `existing` staging tables and cursor logs.
 
-    Their schemas are checked before anything is replaced.
+    Their schemas are checked before anything is replaced. The core is empty afterwards, so its next load starts from
+    the first staged row, whatever the imported log says.
     """
     spark = warehouse.spark
     if existing:
@@ -53,6 +54,7 @@ def create_layers(warehouse: Warehouse, existing: InputTables | None = None) ->
             *(partial(warehouse[feed].append, existing.read(feed)) for feed in catalog.FEEDS),
             *(partial(import_cursors, warehouse, log, existing) for log in _CURSORS_OF),
         )
+        warehouse.core_cursors.start_over()
 
 
 def import_cursors(warehouse: Warehouse, log: TableSpec, existing: InputTables) -> None:

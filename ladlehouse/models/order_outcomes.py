@@ -20,9 +20,9 @@ from ladlehouse.models import TRAINING_CUTOFF
 from ladlehouse.operators.increments import union_all
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans.documents import CANCELLED, CLOSED, VERSION_ORDER, latest_readable
-from ladlehouse.reports.amounts import staged_deliveries, staged_orders
 from ladlehouse.scratch import materialize, scratch_path
 from ladlehouse.session import in_background
+from ladlehouse.sources.staged import staged_deliveries, staged_orders
 
 # A delivery that seems to take longer than this is an error in the data.
 MAX_DELIVERY_MINUTES = 240

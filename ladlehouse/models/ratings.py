@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ladlehouse.operators.lookups import broadcast_if_small, lookup
 from ladlehouse.plans import documents
-from ladlehouse.reports.amounts import staged_deliveries, staged_orders
 from ladlehouse.scratch import materialize_sized, materialize_with
+from ladlehouse.sources.staged import staged_deliveries, staged_orders
 
 
 def adjusted_ratings(deliveries: DataFrame, orders: DataFrame, sweeps: int = 10, damping: int = 5) -> DataFrame:

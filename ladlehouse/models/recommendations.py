@@ -17,8 +17,8 @@ from ladlehouse.models import TRAINING_CUTOFF
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.operators.sequences import rows_before, scan_in_order
 from ladlehouse.plans import documents
-from ladlehouse.reports.amounts import staged_orders
 from ladlehouse.scratch import materialize, materialize_with
+from ladlehouse.sources.staged import staged_orders
 from ladlehouse.warehouse.store import Warehouse
 
 # Circles have numbers of zero or more. This one is everybody's, and ranks all restaurants by their share alone.

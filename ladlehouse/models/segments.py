@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import list_total, total_of
 from ladlehouse.plans import documents
-from ladlehouse.reports.amounts import staged_orders
 from ladlehouse.scratch import materialize_with, scratch_path
+from ladlehouse.sources.staged import staged_orders
 
 _MEASURES = ("orders_count", "spend", "recency_days")
 

@@ -11,7 +11,7 @@ from ladlehouse.operators.lookups import lookup
 from ladlehouse.operators.sequences import scan_in_order, sum_before, sum_over_key
 from ladlehouse.plans import documents, marts
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.reports.amounts import staged_deliveries
+from ladlehouse.sources.staged import staged_deliveries, staged_orders
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 

@@ -16,8 +16,9 @@ from ladlehouse.operators.sequences import following, previous, rows_before, sca
 from ladlehouse.operators.versions import as_of_join, closed_before, latest_rows
 from ladlehouse.plans import documents
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.reports.amounts import staged_deliveries, staged_orders, valued_closed_orders
+from ladlehouse.reports.amounts import valued_closed_orders
 from ladlehouse.scratch import materialize
+from ladlehouse.sources.staged import staged_deliveries, staged_orders, staged_transactions
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 
@@ -128,8 +129,7 @@ def compact_user_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def bonus_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's daily statement of bonus points, with a running balance."""
-    transactions = documents.bonus_transactions(InputTables(spark, folder).read(catalog.STAGED_EVENTS))
-    return bonus_statements(transactions, staged_orders(spark, folder))
+    return bonus_statements(staged_transactions(spark, folder), staged_orders(spark, folder))
 
 
 def loyalty_ranks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,10 @@ from ladlehouse.functions.times import month_start
 from ladlehouse.jobs.setup import empty_warehouse
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans import documents
-from ladlehouse.reports.amounts import staged_orders, valued_closed_orders
+from ladlehouse.reports.amounts import valued_closed_orders
 from ladlehouse.reports.restaurants import roll_up
 from ladlehouse.scratch import materialize_with
+from ladlehouse.sources.staged import staged_orders
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14

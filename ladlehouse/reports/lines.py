@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import to_cents
-from ladlehouse.plans import documents
-from ladlehouse.reports.amounts import staged_orders
-from ladlehouse.sources.tables import InputTables
-from ladlehouse.warehouse import catalog
+from ladlehouse.sources.staged import staged_orders, staged_transactions
 
 
 def order_items(orders: DataFrame) -> DataFrame:
     """One row per item of every order version. The total comes from the unrounded price."""
     items = orders.selectExpr("*", "posexplode(items) AS (item_index, item)")
     return items.select(
-        *("staging_id", "item_index", "order_key", "user_id", "restaurant_id", "item.product_id", "item.quantity"),
+        "staging_id",
+        "item_index",
+        "order_key",
+        "user_id",
+        "restaurant_id",
+        "item.product_id",
+        "item.quantity",
         to_cents(F.col("item.price")).alias("price"),
         to_cents(F.expr("item.quantity * item.price")).alias("total_sum"),
     )
@@ -26,8 +29,13 @@ def payment_lines(transactions: DataFrame) -> DataFrame:
     """One row per payment of every bonus transaction, those sent again included."""
     lines = transactions.selectExpr("staging_id AS event_id", "*", "posexplode(payments) AS (line_index, line)")
     return lines.select(
-        *("event_id", "line_index", "event_ts", "order_key", "line.product_id"),
-        *(to_cents(F.col(f"line.{amount}")).alias(amount) for amount in ("bonus_payment", "bonus_grant")),
+        "event_id",
+        "line_index",
+        "event_ts",
+        "order_key",
+        "line.product_id",
+        to_cents(F.col("line.bonus_payment")).alias("bonus_payment"),
+        to_cents(F.col("line.bonus_grant")).alias("bonus_grant"),
     )
 
 
@@ -38,4 +46,4 @@ def flatten_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_bonus_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the bonus transactions out of the outbox and turn them into typed payment lines."""
-    return payment_lines(documents.bonus_transactions(InputTables(spark, folder).read(catalog.STAGED_EVENTS)))
+    return payment_lines(staged_transactions(spark, folder))

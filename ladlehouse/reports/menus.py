@@ -9,7 +9,7 @@ from ladlehouse.functions.times import OPEN_END
 from ladlehouse.operators.versions import as_of_join
 from ladlehouse.plans import documents
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.reports.amounts import staged_orders
+from ladlehouse.sources.staged import staged_orders
 from ladlehouse.sources.tables import InputTables
 
 

@@ -10,7 +10,7 @@ from ladlehouse.operators.pairs import frequent_pairs
 from ladlehouse.operators.sequences import previous, scan_in_order
 from ladlehouse.operators.versions import latest_rows
 from ladlehouse.plans import documents
-from ladlehouse.reports.amounts import staged_orders
+from ladlehouse.sources.staged import staged_orders
 
 
 def status_transitions(orders: DataFrame) -> DataFrame:

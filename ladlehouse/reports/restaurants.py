@@ -9,7 +9,8 @@ from ladlehouse.functions.money import TOTAL, to_cents, total_of
 from ladlehouse.functions.times import in_calendar, month_start
 from ladlehouse.plans import documents
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.reports.amounts import ITEM_AMOUNT, staged_orders, valued_closed_orders
+from ladlehouse.reports.amounts import ITEM_AMOUNT, valued_closed_orders
+from ladlehouse.sources.staged import staged_orders
 from ladlehouse.sources.tables import InputTables
 
 

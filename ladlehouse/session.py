@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each of the many short sorts and aggregations in a refresh would otherwise start by zeroing a page of 64 MB.
+    "spark.buffer.pageSize": "4m",
     # One refresh compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ladlehouse.operators.increments import scan_increment
 from ladlehouse.warehouse.catalog import BONUS_LINES, CORE_CURSOR_FEEDS, FEEDS, PENDING_ORDERS
 from ladlehouse.warehouse.table import Table
 
@@ -40,7 +41,8 @@ class CursorLog:
             raise KeyError(f"Unknown cursor: {name}")
         with self._lock:
             if self._version_read != self._table.manifest.version:
-                self._positions = {} if self._table.is_empty else cursor_positions(self._table.read())
+                entries = scan_increment(self._table.read(), after=self._table.marks.get("retired_up_to"))
+                self._positions = {} if self._table.is_empty else cursor_positions(entries)
                 self._version_read = self._table.manifest.version
             return self._positions.get(name, default)
 
@@ -64,6 +66,10 @@ class CursorLog:
             self._positions.update(moved)
             self._version_read = self._table.manifest.version
 
+    def start_over(self) -> None:
+        """Keep the entries so far as a record only, because the rows that they stand for are not in this warehouse."""
+        self._table.mark(retired_up_to=self._table.last_id)
+
 
 class Backlog:
     """The keys that a load must revisit."""

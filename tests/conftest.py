@@ -28,7 +28,6 @@ def spark():
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny stages, which never repay the optimizing compiler's effort.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.buffer.pageSize": "1m",
         "spark.executorEnv.PYTHONPATH": str(Path(ladlehouse.__file__).parents[1]),
     }
     session = build_session("local[*]", settings)

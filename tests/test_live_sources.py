@@ -106,3 +106,14 @@ def test_documents_are_read_strictly_after_the_cursor_in_utc(strained_warehouse,
 def test_credentials_stay_out_of_logs():
     described = repr((service([]), Database({"password": "made-up"}), DocumentStore({"connection.uri": "made-up"})))
     assert "made-up" not in described
+
+
+def test_settings_take_secrets_from_the_environment(spark, monkeypatch):
+    monkeypatch.setenv("COURIER_API_KEY", "made-up")
+    settings = """
+        database = { options = { url = "jdbc:postgresql://db.invalid/bonus" }, connections = 2 }
+        document_store = { options = { database = "orders" } }
+        courier_service = { base_url = "https://couriers.invalid", headers.X-API-KEY = { env = "COURIER_API_KEY" } }
+    """
+    sources = LiveSources.from_toml(spark, settings)
+    assert (sources.database.connections, sources.courier_service.headers) == (2, HEADERS)

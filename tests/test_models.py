@@ -11,7 +11,7 @@ import pytest
 
 from ladlehouse.models import TRAINING_CUTOFF, forecast, order_outcomes, ratings, recommendations, segments
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.reports.amounts import staged_orders
+from ladlehouse.sources.staged import staged_orders
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.statements import with_definitions
 from tests.support import assert_same_rows, frame, run_sql, stated, values

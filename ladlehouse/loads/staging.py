@@ -124,7 +124,10 @@ def _screen_records(records: DataFrame, *required: str) -> DataFrame:
 
 
 def _resume(warehouse: Warehouse, feed: TableSpec) -> int:
-    warehouse.staging_cursors.advance({feed.name: warehouse[feed].marks.get("cursor")})
+    """The feed's cursor, once the log has caught up with the rows that are stored."""
+    table = warehouse[feed]
+    stored_up_to = table.last_id if feed in catalog.BONUS_FEEDS else table.marks.get("cursor")
+    warehouse.staging_cursors.advance({feed.name: stored_up_to})
     return warehouse.staging_cursors.position(feed.name)
 
 

@@ -83,4 +83,5 @@ def assert_same_rows(actual, expected):
         cells = ([row[name] for name in columns] for row in rows)
         return Counter(tuple(f"{cell:.10g}" if isinstance(cell, float) else cell for cell in row) for row in cells)
 
-    assert counted(actual) == counted(expected)
+    found, wanted = counted(actual), counted(expected)
+    assert found == wanted, f"{columns}: unexpected {list(found - wanted)[:3]}, lacking {list(wanted - found)[:3]}"

@@ -10,11 +10,10 @@ pass decimals through doubles and drop a whole list for one odd entry.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import EXACT
 from ladlehouse.session import apply_required_settings
@@ -29,94 +28,142 @@ _END_MARK = "ladlehouse:end-of-text"
 
 @dataclass(frozen=True)
 class Field:
-    """A dotted path into a payload, the type it is fetched as, and the SQL that turns that into its value."""
+    """One value in a payload.
+
+    Attributes:
+        path: The keys that lead to it, joined by dots.
+        data_type: The SQL type of the result.
+        fetched_as: The SQL type that it is taken out of the variant as.
+        refine: Gives the SQL that turns what was fetched into the result.
+        usual_spelling: A pattern for the JSON text that can safely be fetched as `data_type` straight away.
+    """
 
     path: str
+    data_type: str
     fetched_as: str
     refine: Callable[[str], str]
+    usual_spelling: str | None = None
+
+    def sql(self, document: str, source: str) -> str:
+        """The value in the variant `document`, which was parsed from the text `source`."""
+        return self.refine(_fetch(document, self.path, self.fetched_as))
 
-    def sql(self, document: str) -> str:
-        """The field's value in the variant `document`."""
-        steps = "".join(f'["{step}"]' for step in self.path.split("."))
-        return self.refine(f"try_variant_get({document}, '${steps}', '{self.fetched_as}')")
 
+@dataclass(frozen=True)
+class ListField:
+    """A list of objects in a payload, and the fields of one entry by the names that they get."""
 
-def _whole_match(value: str, pattern: str) -> str:
-    return rf"regexp_extract(CAST({value} AS string), r'\A{pattern}\z', 0)"
+    path: str
+    members: Mapping[str, Field]
+
+    def sql(self, document: str, source: str) -> str:
+        """The list as an array of structs.
+
+        Refining entry by entry costs as much as parsing, so it is done only if the text `source` spells some value
+        in an unusual way, or might hide a key behind an escape.
+        """
+        unusual = [
+            rf"""{source} RLIKE r'{field.path}["\x27]\s*+:\s*+(?!{field.usual_spelling})'"""
+            for field in self.members.values()
+            if field.usual_spelling
+        ]
+        needs_care = " OR ".join([rf"contains({source}, r'\u00')", *unusual])
+        return f"if({needs_care}, {self._refined(document)}, {self._cast_whole(document)})"
+
+    def _refined(self, document: str) -> str:
+        fetched = _list_type({field.path: field.fetched_as for field in self.members.values()})
+        values = ", ".join(f"{field.refine(f'entry.`{field.path}`')} AS {name}" for name, field in self.members.items())
+        return f"transform({_fetch(document, self.path, fetched)}, entry -> struct({values}))"
+
+    def _cast_whole(self, document: str) -> str:
+        fields = self.members.values()
+        fetched = {field.path: field.data_type if field.usual_spelling else field.fetched_as for field in fields}
+        named = {name: field.data_type for name, field in self.members.items()}
+        return f"CAST({_fetch(document, self.path, _list_type(fetched))} AS {_list_type(named)})"
 
 
 def text(path: str) -> Field:
     """A JSON string. It is fetched as binary because no other JSON type converts to that."""
-    return Field(path, "binary", lambda value: f"CAST({value} AS string)")
+    return Field(path, "string", "binary", lambda value: f"CAST({value} AS string)")
 
 
 def number(path: str) -> Field:
     """A JSON number, bare or quoted, as an exact decimal."""
-    return Field(path, "string", lambda value: f"try_cast({_whole_match(value, _JSON_NUMBER)} AS {EXACT})")
+    return Field(path, EXACT, "string", lambda value: _cast_if_like(value, _JSON_NUMBER, EXACT), "[-0-9]")
 
 
 def integer(path: str) -> Field:
     """A number, bare or quoted, written without point or exponent, that fits an int."""
 
     def refine(value: str) -> str:
-        digits = f"try_cast({_whole_match(value, _JSON_INTEGER)} AS int)"
+        digits = _cast_if_like(value, _JSON_INTEGER, "int")
         return f"if(schema_of_variant({value}) IN ('BIGINT', 'STRING'), {digits}, NULL)"
 
-    return Field(path, "variant", refine)
+    return Field(path, "int", "variant", refine, "-?[0-9]++[^.eE]")
 
 
 def wrapped(path: str, wrapper: str) -> Field:
     """The string inside an object whose only key is `wrapper`, such as {"$oid": "..."}."""
-    return Field(
-        path, "map<string,binary>", lambda value: f"if(size({value}) = 1, CAST({value}['{wrapper}'] AS string), NULL)"
-    )
+
+    def refine(value: str) -> str:
+        return f"if(size({value}) = 1, CAST({value}['{wrapper}'] AS string), NULL)"
+
+    return Field(path, "string", "map<string,binary>", refine)
 
 
 def timestamp(field: Field, pattern: str = f"{DATE_PATTERN} {CLOCK_PATTERN}") -> Field:
     """A text field that matches `pattern` and names a real time."""
-    return Field(
-        field.path,
-        field.fetched_as,
-        lambda value: f"try_cast({_whole_match(field.refine(value), pattern)} AS timestamp_ntz)",
-    )
+
+    def refine(value: str) -> str:
+        return _cast_if_like(field.refine(value), pattern, "timestamp_ntz")
+
+    return replace(field, data_type="timestamp_ntz", refine=refine)
 
 
-def entries(path: str, **fields: Field) -> Field:
-    """A list of objects, as an array of structs. An entry that is no object has all its fields missing."""
-    fetched = ",".join(f"`{field.path}`:{field.fetched_as}" for field in fields.values())
-    values = ", ".join(f"{field.refine(f'entry.`{field.path}`')} AS {name}" for name, field in fields.items())
-    return Field(path, f"array<struct<{fetched}>>", lambda value: f"transform({value}, entry -> struct({values}))")
+def entries(path: str, **members: Field) -> ListField:
+    """A list of objects. An entry that is no object has all its fields missing."""
+    return ListField(path, members)
+
+
+def parse_payloads(rows: DataFrame, source: str, /, **fields: Field | ListField) -> DataFrame:
+    """Add `readable` and the given fields of the text column `source`. Fields that go unused cost nothing."""
+    return with_fields(with_json_value(rows, source, "_document"), "_document", source, **fields)
 
 
 def with_json_value(rows: DataFrame, source: str, name: str, *, single_quotes: bool = True) -> DataFrame:
     """Add the variant `name`: the one JSON value that the text `source` holds, or null."""
     apply_required_settings(rows.sparkSession)
+    options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
     # Spark stops reading after the first value. A mark behind the text is only reached if nothing else follows it.
-    marked = F.from_json(
-        F.expr(f"""concat('[', {source}, ',"{_END_MARK}"]')"""),
-        "array<variant>",
-        {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"},
-    )
+    marked = f"""from_json(concat('[', {source}, ',"{_END_MARK}"]'), 'array<variant>', {options})"""
     whole = f"size(_marked) = 2 AND try_cast(get(_marked, 1) AS string) = '{_END_MARK}'"
     # Behind a generator the text is parsed once; a plain column would be inlined into every filter that uses it.
-    parsed = rows.withColumn("_marked", F.explode(F.array(marked)))
+    parsed = rows.selectExpr("*", f"explode(array({marked})) AS _marked")
     return parsed.selectExpr("* EXCEPT (_marked)", f"if({whole}, get(_marked, 0), NULL) AS {name}")
 
 
+def with_fields(rows: DataFrame, document: str, source: str, /, **fields: Field | ListField) -> DataFrame:
+    """Replace the variant column `document`, whose text is `source`, by the flag `readable` and the `fields`."""
+    return rows.selectExpr(
+        f"* EXCEPT ({document})",
+        f"{is_object(document)} AS readable",
+        *(f"{field.sql(document, source)} AS {name}" for name, field in fields.items()),
+    )
+
+
 def is_object(value: str) -> str:
     """SQL that tells whether a variant is a JSON object, without visiting its content."""
     return f"try_cast({value} AS struct<>) IS NOT NULL"
 
 
-def with_fields(rows: DataFrame, document: str, /, **fields: Field) -> DataFrame:
-    """Replace the variant column `document` by the flag `readable` and one column per field."""
-    return rows.selectExpr(
-        f"* EXCEPT ({document})",
-        f"{is_object(document)} AS readable",
-        *(f"{field.sql(document)} AS {name}" for name, field in fields.items()),
-    )
+def _fetch(document: str, path: str, data_type: str) -> str:
+    steps = "".join(f'["{step}"]' for step in path.split("."))
+    return f"try_variant_get({document}, '${steps}', '{data_type}')"
 
 
-def parse_payloads(rows: DataFrame, source: str, /, **fields: Field) -> DataFrame:
-    """Add `readable` and the given fields of the text column `source`. Fields that go unused cost nothing."""
-    return with_fields(with_json_value(rows, source, "_document"), "_document", **fields)
+def _list_type(members: Mapping[str, str]) -> str:
+    return f"array<struct<{','.join(f'`{name}`:{data_type}' for name, data_type in members.items())}>>"
+
+
+def _cast_if_like(value: str, pattern: str, data_type: str) -> str:
+    return rf"try_cast(regexp_extract(CAST({value} AS string), r'\A{pattern}\z', 0) AS {data_type})"

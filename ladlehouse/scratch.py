@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+            if not folder and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ladlehouse-"))
         return context.getCheckpointDir()

@@ -21,27 +21,35 @@ REQUIRED_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Each of the many short sorts and aggregations in a refresh would otherwise start by zeroing a page of 64 MB.
-    "spark.buffer.pageSize": "4m",
     # One refresh compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, every start of a stream would compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tasks are short and share their cores with the garbage collector.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "4m",
+}
+
+# The sizes of input that Spark reads in fewer tasks than are worth using to parse it.
 _UNSPLIT_BYTES = range(2**20, 12 * 2**20)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; without `master`, spark-submit chooses it."""
-    builder = SparkSession.builder.appName("ladlehouse")
+    """Start a session in which `settings` override the recommended ones; without `master`, spark-submit chooses."""
+    chosen = {"spark.app.name": "ladlehouse", **RECOMMENDED_SETTINGS, **REQUIRED_SETTINGS}
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+        chosen |= {"spark.master": master, **(LOCAL_SETTINGS if master.startswith("local") else {})}
+    return SparkSession.builder.config(map={**chosen, **(settings or {})}).getOrCreate()
 
 
 def apply_required_settings(spark: SparkSession) -> None:

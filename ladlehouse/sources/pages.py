@@ -96,4 +96,4 @@ def read_records(responses: DataFrame, /, **fields: Field) -> tuple[DataFrame, D
     incomplete = walk.polls.where("NOT is_complete").selectExpr(
         "'incomplete_poll' AS reason", "to_json(struct(*)) AS payload"
     )
-    return with_fields(records, "record", **fields).drop("readable"), incomplete
+    return with_fields(records, "record", "object_value", **fields).drop("readable"), incomplete

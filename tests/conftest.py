@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import ladlehouse
-from ladlehouse.session import build_session
+from ladlehouse.session import LOCAL_SETTINGS, build_session
 from ladlehouse.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -27,7 +27,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny stages, which never repay the optimizing compiler's effort.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": LOCAL_SETTINGS["spark.driver.extraJavaOptions"] + " -XX:TieredStopAtLevel=1",
         "spark.executorEnv.PYTHONPATH": str(Path(ladlehouse.__file__).parents[1]),
     }
     session = build_session("local[*]", settings)

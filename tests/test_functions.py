@@ -66,6 +66,20 @@ def test_an_odd_entry_spoils_neither_its_list_nor_its_neighbours(spark):
     assert (found["[]"], found["{}"]) == ([], None)
 
 
+@pytest.mark.parametrize("key", ['"x"', "'x' ", r'"\u0078"'])
+@pytest.mark.parametrize("kind", [text, number, integer])
+def test_a_value_in_a_list_is_read_exactly_like_one_outside(spark, kind, key):
+    bare = ["2", "-0", "2.0", "2.5", "2e0", "2E+1", "1e999", "0.00000000005", "3000000000", "1" * 20, "1" * 40]
+    spellings = [*bare, *map(repr, [*bare, "02", "+2", " 2", "2,0", ""]), "true", "null", "[2]", "{}", "\n2 "]
+    parsed = parse(
+        spark,
+        [f"{{{key}: {spelling}, 'list': [{{{key}: {spelling}}}]}}" for spelling in spellings],
+        outside=kind("x"),
+        inside=entries("list", value=kind("x")),
+    )
+    assert all(row.inside[0].value == row.outside for row in parsed.values())
+
+
 def test_wrapped_values_and_times_need_their_exact_form(spark):
     ids = {'{"$oid": "a"}': "a"} | dict.fromkeys(['"a"', '{"$oid": 1}', '{"$oid": "a", "b": "c"}'])
     assert values_of(spark, wrapped("x", "$oid"), ids) == ids

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ladlehouse.jobs.index import find_jobs
 from ladlehouse.loads.backfill import backfill
 from ladlehouse.loads.export import current_export, export_sales
-from ladlehouse.loads.refresh import create_layers, load_marts, load_master_data, refresh, summarize
+from ladlehouse.loads.refresh import create_layers, load_marts, load_master_data, refresh
 from ladlehouse.quality.stored import constraint_report, set_aside_report
 from ladlehouse.session import build_session
 from ladlehouse.sources.live import LiveSources
@@ -23,6 +23,7 @@ from ladlehouse.streaming.queries import maintain_sales
 from ladlehouse.streaming.replay import drain, read_landed
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.store import Warehouse
+from ladlehouse.warehouse.summary import summarize
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -11,7 +11,7 @@ from ladlehouse.functions.times import timestamp_text
 from ladlehouse.jobs.setup import empty_warehouse, staged_warehouse
 from ladlehouse.loads import dimensions
 from ladlehouse.loads.pending import order_mentions, retry_pending
-from ladlehouse.loads.refresh import import_cursors, load_menus
+from ladlehouse.loads.refresh import cursor_entries, load_menus
 from ladlehouse.operators.increments import changed_key_history, high_water_mark, scan_increment, union_all
 from ladlehouse.operators.sequences import rows_before, scan_in_order
 from ladlehouse.scratch import materialize
@@ -105,7 +105,7 @@ def retry_unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
 def advance_core_cursors(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the backlog above each core cursor, and log its high-water mark in a copy of the cursor log."""
     tables, warehouse = InputTables(spark, folder), empty_warehouse(spark)
-    import_cursors(warehouse, catalog.CORE_CURSORS, tables)
+    warehouse[catalog.CORE_CURSORS].append(cursor_entries(tables, catalog.CORE_CURSORS))
 
     def backlog(name: str, feed: TableSpec) -> DataFrame:
         cursor = warehouse.core_cursors.position(name)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ladlehouse.jobs.setup import staged_warehouse, warehouse_at_staging_cursors
 from ladlehouse.loads.backfill import backfill
 from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
-from ladlehouse.loads.refresh import load_core, refresh, summarize
+from ladlehouse.loads.refresh import load_core, load_marts, refresh
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
+from ladlehouse.warehouse.summary import summarize, summarize_changes
 
 
 class PlannedStop(Exception):
@@ -29,6 +30,15 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return summarize(warehouse, (*catalog.FEEDS, *catalog.CORE, *catalog.MARTS)).drop("distinct_ids")
 
 
+def refresh_next_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Load core and marts from what is staged, then refresh from the sources and count what that changes."""
+    tables = InputTables(spark, folder)
+    warehouse = warehouse_at_staging_cursors(tables, *catalog.FEEDS)
+    load_core(warehouse)
+    load_marts(warehouse)
+    return summarize_changes(spark, refresh(warehouse, RecordedSources(tables)))
+
+
 def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Drill recovery: stop a refresh three times, and restart it from storage alone.
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from ladlehouse.loads.refresh import import_cursors, load_core
+from ladlehouse.loads.refresh import cursor_entries, load_core
 from ladlehouse.operators.increments import scan_increment
 from ladlehouse.scratch import scratch_path
 from ladlehouse.session import concurrently, in_background
@@ -46,6 +46,6 @@ def warehouse_at_staging_cursors(tables: InputTables, *feeds: TableSpec) -> Ware
 
     staged = [feed for feed in feeds if feed not in catalog.BONUS_FEEDS]
     with in_background(tables.spark, *(partial(warehouse[feed].adopt, *tables.paths(feed)) for feed in staged)):
-        import_cursors(warehouse, catalog.STAGING_CURSORS, tables)
+        warehouse[catalog.STAGING_CURSORS].append(cursor_entries(tables, catalog.STAGING_CURSORS))
         concurrently(tables.spark, *(partial(copy_up_to_cursor, feed) for feed in feeds if feed not in staged))
     return warehouse

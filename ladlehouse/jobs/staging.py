@@ -13,13 +13,14 @@ from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import TableSpec
+from ladlehouse.warehouse.summary import summarize
 
 
 def create_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Create the 20 tables, import the existing staging data and cursor logs, and count each table's rows."""
     warehouse = empty_warehouse(spark)
     refresh.create_layers(warehouse, InputTables(spark, folder))
-    return refresh.summarize(warehouse).select("layer", "table_name", "row_count")
+    return summarize(warehouse).select("layer", "table_name", "row_count")
 
 
 def stage_bonus_users(spark: SparkSession, folder: str) -> DataFrame:

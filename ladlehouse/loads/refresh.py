@@ -9,31 +9,38 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ladlehouse.functions.money import TOTAL
 from ladlehouse.loads import dimensions
 from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
 from ladlehouse.loads.sales import load_bonus_lines, load_product_sales, merge_bonus_lines
 from ladlehouse.loads.staging import stage_all
-from ladlehouse.operators.increments import union_all
 from ladlehouse.plans.marts import STANDARD_TERMS, PayTerms
 from ladlehouse.session import concurrently, in_background
 from ladlehouse.sources.recorded import Sources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
+from ladlehouse.warehouse.merge import Changes
 from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 _IS_CORE_CURSOR = "startswith(table_name, 'dm_') OR startswith(table_name, 'fct_')"
 _CURSORS_OF = {catalog.CORE_CURSORS: _IS_CORE_CURSOR, catalog.STAGING_CURSORS: f"NOT ({_IS_CORE_CURSOR})"}
 
-# The column that sums up each table that holds money.
-_HEADLINE_AMOUNTS = {
-    catalog.SALES: "total_sum",
-    catalog.SETTLEMENTS: "restaurant_reward_sum",
-    catalog.LEDGER: "courier_reward_sum",
-}
+
+def refresh(
+    warehouse: Warehouse,
+    sources: Sources,
+    *,
+    current_menu_only: bool = True,
+    terms: PayTerms = STANDARD_TERMS,
+    strict: bool = False,
+) -> list[Changes]:
+    """Bring staging, core and marts up to date, and return what changed in each core table and mart.
+
+    After a failure, just run it again.
+    """
+    stage_all(warehouse, sources)
+    return load_core(warehouse) + load_marts(warehouse, current_menu_only=current_menu_only, terms=terms, strict=strict)
 
 
 def create_layers(warehouse: Warehouse, existing: InputTables | None = None) -> None:
@@ -42,51 +49,41 @@ def create_layers(warehouse: Warehouse, existing: InputTables | None = None) ->
     Their schemas are checked before anything is replaced. The core is empty afterwards, so its next load starts from
     the first staged row, whatever the imported log says.
     """
-    spark = warehouse.spark
+    spark, imports = warehouse.spark, {}
     if existing:
-        imported = (*catalog.FEEDS, catalog.STAGING_CURSORS)
-        concurrently(spark, *(partial(existing.check_schema, spec) for spec in imported))
+        given = (*catalog.FEEDS, catalog.STAGING_CURSORS)
+        concurrently(spark, *(partial(existing.check_schema, spec) for spec in given))
+        imports = {feed: existing.read(feed) for feed in catalog.FEEDS}
+        imports |= {log: cursor_entries(existing, log) for log in _CURSORS_OF}
     used = [spec for spec in catalog.SUPPORT_TABLES if warehouse[spec].manifest.version]
     concurrently(spark, *(warehouse[spec].reset for spec in (*catalog.LAYER_TABLES, *used)))
-    if existing:
-        concurrently(
-            spark,
-            *(partial(warehouse[feed].append, existing.read(feed)) for feed in catalog.FEEDS),
-            *(partial(import_cursors, warehouse, log, existing) for log in _CURSORS_OF),
-        )
-        warehouse.core_cursors.start_over()
+    concurrently(spark, *(partial(warehouse[spec].append, rows) for spec, rows in imports.items()))
+    warehouse.core_cursors.start_over()
 
 
-def import_cursors(warehouse: Warehouse, log: TableSpec, existing: InputTables) -> None:
-    """Start one of the two cursor logs from its part of a combined log."""
-    warehouse[log].overwrite(existing.read(log).where(_CURSORS_OF[log]))
+def cursor_entries(existing: InputTables, log: TableSpec) -> DataFrame:
+    """The part of a combined cursor log that belongs to staging's or to the core's."""
+    return existing.read(log).where(_CURSORS_OF[log])
 
 
-def load_menus(warehouse: Warehouse, until: int | None = None) -> None:
-    """Load the restaurants and then their products."""
-    dimensions.load_restaurants(warehouse, until)
-    dimensions.load_products(warehouse)
-
-
-def load_master_data(warehouse: Warehouse) -> None:
-    """Load the dimensions that orders and deliveries refer to: couriers, users, restaurants and products."""
-    loads = (dimensions.load_couriers, dimensions.load_users, load_menus)
-    concurrently(warehouse.spark, *(partial(load, warehouse) for load in loads))
+def load_core(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> list[Changes]:
+    """Load the dimensions and then the fact table. `until` may bound the ids read from each feed."""
+    return [*load_sales_inputs(warehouse, until), load_product_sales(warehouse)]
 
 
-def load_sales_inputs(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> None:
-    """Load all dimensions and the bonus lines from their cursors. `until` may bound the ids read from each feed."""
+def load_sales_inputs(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> list[Changes]:
+    """Load all dimensions and the bonus lines from their cursors."""
     spark, last_id = warehouse.spark, (until or {}).get
     orders_until, deliveries_until = last_id(catalog.STAGED_ORDERS), last_id(catalog.STAGED_DELIVERIES)
     with in_background(spark, partial(load_bonus_lines, warehouse, last_id(catalog.STAGED_EVENTS))):
-        concurrently(
+        parents = concurrently(
             spark,
             partial(dimensions.load_couriers, warehouse, last_id(catalog.STAGED_COURIERS)),
             partial(dimensions.load_users, warehouse, last_id(catalog.STAGED_USERS)),
             partial(dimensions.load_restaurants, warehouse, last_id(catalog.STAGED_RESTAURANTS)),
             partial(dimensions.load_timestamps, warehouse, orders_until, deliveries_until),
         )
-        concurrently(
+        return parents + concurrently(
             spark,
             partial(dimensions.load_products, warehouse),
             partial(dimensions.load_deliveries, warehouse, deliveries_until),
@@ -94,10 +91,16 @@ def load_sales_inputs(warehouse: Warehouse, until: Mapping[TableSpec, int] | Non
         )
 
 
-def load_core(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> None:
-    """Load the dimensions and then the fact table."""
-    load_sales_inputs(warehouse, until)
-    load_product_sales(warehouse)
+def load_menus(warehouse: Warehouse, until: int | None = None) -> None:
+    """Load the restaurants and then their products."""
+    dimensions.load_restaurants(warehouse, until)
+    dimensions.load_products(warehouse)
+
+
+def load_master_data(warehouse: Warehouse) -> None:
+    """Load the dimensions that orders and deliveries refer to: couriers, users, restaurants and products."""
+    loads = (dimensions.load_couriers, dimensions.load_users, load_menus)
+    concurrently(warehouse.spark, *(partial(load, warehouse) for load in loads))
 
 
 def merge_activity(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame]) -> None:
@@ -115,40 +118,10 @@ def merge_activity(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame])
 
 def load_marts(
     warehouse: Warehouse, *, current_menu_only: bool = True, terms: PayTerms = STANDARD_TERMS, strict: bool = False
-) -> None:
+) -> list[Changes]:
     """Refresh both marts."""
-    concurrently(
+    return concurrently(
         warehouse.spark,
         partial(load_settlement_report, warehouse, current_menu_only=current_menu_only, terms=terms, strict=strict),
         partial(load_courier_ledger, warehouse, terms=terms, strict=strict),
     )
-
-
-def refresh(
-    warehouse: Warehouse,
-    sources: Sources,
-    *,
-    current_menu_only: bool = True,
-    terms: PayTerms = STANDARD_TERMS,
-    strict: bool = False,
-) -> None:
-    """Bring staging, core and marts up to date with the sources. After a failure, just run it again."""
-    stage_all(warehouse, sources)
-    load_core(warehouse)
-    load_marts(warehouse, current_menu_only=current_menu_only, terms=terms, strict=strict)
-
-
-def summarize(warehouse: Warehouse, specs: tuple[TableSpec, ...] = catalog.LAYER_TABLES) -> DataFrame:
-    """One row per table as stored: its rows, its distinct ids and, if it holds money, its headline amount."""
-    rows = [
-        warehouse.read(spec).selectExpr(f"{place} AS place", "id", f"{_HEADLINE_AMOUNTS.get(spec, 'NULL')} AS amount")
-        for place, spec in enumerate(specs)
-        if not warehouse[spec].is_empty
-    ]
-    # One row without an id stands for each table, so that the empty ones are listed too.
-    blanks = (f"({place}, NULL, {'0BD' if spec in _HEADLINE_AMOUNTS else 'NULL'})" for place, spec in enumerate(specs))
-    rows.append(warehouse.spark.sql(f"SELECT * FROM VALUES {', '.join(blanks)} AS blank(place, id, amount)"))
-    totals = ("count(id) AS row_count", "count(DISTINCT id) AS distinct_ids", f"CAST(sum(amount) AS {TOTAL}) AS amount")
-    labels = ", ".join(f"struct('{spec.layer}' AS layer, '{spec.name}' AS table_name)" for spec in specs)
-    summed = union_all(rows).groupBy("place").agg(*map(F.expr, totals))
-    return summed.selectExpr(f"array({labels})[place] AS label", "*").selectExpr("label.*", "* EXCEPT (label, place)")

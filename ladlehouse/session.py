@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Totals that are measured during a write arrive as events, which must not be dropped when many tasks end at once.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # One refresh compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # With a class loader per session, every start of a stream would compile them all again.

@@ -93,8 +93,13 @@ def poll(
             raise PollFailed(f"{endpoint}: no page at offset {stops['failed']}, last status {stops['status']}")
         if stops["empty"] is not None:
             return union_all(waves).selectExpr(
-                *("page_offset AS response_id", "0L AS poll_id", f"'{endpoint}' AS endpoint", "page_offset"),
-                *("http_status", "body", "convert_timezone('UTC', localtimestamp()) AS fetched_ts"),
+                "page_offset AS response_id",
+                "0L AS poll_id",
+                f"'{endpoint}' AS endpoint",
+                "page_offset",
+                "http_status",
+                "body",
+                "convert_timezone('UTC', localtimestamp()) AS fetched_ts",
             )
         start, pages = end, 2 * pages
     raise PollFailed(f"{endpoint}: the list has not ended after {service.max_pages} pages")

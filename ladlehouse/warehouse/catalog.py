@@ -73,6 +73,7 @@ TIMESTAMPS = TableSpec(
     "dm_timestamps",
     {"id": ID, "ts": TIME, "year": "smallint", "month": "smallint", "day": "smallint", "date": "date", "time": TEXT},
     key=("ts",),
+    dated_by=("ts",),
     checks={"year": f"year {_IN_CALENDAR}", "month": "month BETWEEN 1 AND 12", "day": "day BETWEEN 1 AND 31"},
 )
 PRODUCTS = TableSpec(
@@ -101,6 +102,7 @@ DELIVERIES = TableSpec(
         "order_key": TEXT,
     },
     key=("delivery_id",),
+    dated_by=("update_ts",),
     optional=("order_key",),
     defaults={"courier_rate": 0, "tip_sum": 0},
     parents={"courier_id": COURIERS, "timestamp_id": TIMESTAMPS},
@@ -122,6 +124,7 @@ ORDERS = TableSpec(
         "items": f"array<struct<product_id:string,quantity:int,price:{EXACT}>>",
     },
     key=("order_key",),
+    dated_by=("update_ts",),
     optional=("items",),
     parents={"user_id": USERS, "restaurant_id": RESTAURANTS, "timestamp_id": TIMESTAMPS},
 )
@@ -139,6 +142,7 @@ SALES = TableSpec(
         "order_status": TEXT,
     },
     key=("order_id", "product_id"),
+    dated_by=("order_date",),
     checks=_not_negative(*_SALE_AMOUNTS),
     defaults=dict.fromkeys(_SALE_AMOUNTS, 0),
     parents={"order_id": ORDERS, "product_id": PRODUCTS, "delivery_id": DELIVERIES},
@@ -160,6 +164,7 @@ SETTLEMENTS = TableSpec(
     "dm_settlement_report",
     {"id": ID, "restaurant_id": TEXT, "restaurant_name": TEXT, "settlement_date": "date", **SETTLEMENT_AMOUNTS},
     key=("restaurant_id", "settlement_date"),
+    dated_by=("settlement_date",),
     checks={"settlement_date": f"year(settlement_date) {_IN_CALENDAR}", **_not_negative(*SETTLEMENT_AMOUNTS)},
     defaults=dict.fromkeys(SETTLEMENT_AMOUNTS, 0),
 )
@@ -185,6 +190,7 @@ LEDGER = TableSpec(
         **LEDGER_AMOUNTS,
     },
     key=("courier_id", "settlement_year", "settlement_month"),
+    dated_by=("settlement_year", "settlement_month"),
     checks={
         "settlement_year": f"settlement_year {_IN_CALENDAR}",
         "settlement_month": "settlement_month BETWEEN 1 AND 12",

@@ -104,6 +104,10 @@ def plan_merge(
     violation = found.pop("violation") or _deleted_parent(warehouse, spec, numbered)
     if violation:
         raise ConstraintViolation(f"{spec}: {violation}")
+    if spec.dated_by and found["inserted"] > table.manifest.block_rows:
+        # These rows fill several blocks. In time order, later runs find the recent ones in just the last few.
+        by_time = list(dict.fromkeys([*spec.dated_by, *spec.key]))
+        numbered, _ = assign_ids(numbered.withColumn("id", F.expr("old.id")), after=table.last_id or 0, order=by_time)
     extras = {name: found.pop(name) for name in totals}
     return Changes(table, numbered.drop("copies"), totals=extras, **found)
 

@@ -22,6 +22,7 @@ class TableSpec:
         checks: For a column, the SQL condition that its values must meet.
         defaults: For a column, the value that it takes if a batch omits it altogether.
         parents: For a foreign key, the table whose `id` it holds.
+        dated_by: The columns that say when a row happened, if later runs mostly touch the recent rows.
         replaced_by: For a table without a key that is not append-only, the surrogate by which rows are replaced.
     """
 
@@ -33,6 +34,7 @@ class TableSpec:
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
+    dated_by: tuple[str, ...] = ()
     replaced_by: str | None = None
 
     def __str__(self) -> str:

@@ -1,5 +1,6 @@
 """Core and marts over successive runs, against amounts worked out by hand."""
 
+import random
 import shutil
 from contextlib import suppress
 from dataclasses import replace
@@ -7,16 +8,19 @@ from decimal import Decimal
 
 import pytest
 
+from ladlehouse.functions.times import timestamp_text
 from ladlehouse.loads.export import current_export, export_sales
 from ladlehouse.loads.marts import load_settlement_report
 from ladlehouse.loads.refresh import load_core, load_marts
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.plans import marts
+from ladlehouse.quality.checks import blocked_mart_rows
 from ladlehouse.quality.stored import constraint_report, set_aside_report
-from ladlehouse.warehouse import catalog
+from ladlehouse.sources.tables import InputTables
+from ladlehouse.warehouse import catalog, views
 from ladlehouse.warehouse.store import Warehouse
 from tests.scenario import OPENING, bonus, delivery, order, restaurant, stage_the_day, stage_the_late_evening
-from tests.support import Stopped, at, frame, stage, values, versions
+from tests.support import Stopped, assert_same_rows, at, frame, stage, stated, values, versions
 
 LATE_SETTLEMENTS = [
     "r1 Alpha Two 2022-03-31 3 4050.30 50.00 200.00 1012.58 2987.73",
@@ -173,6 +177,27 @@ def test_a_negative_reward_stops_a_strict_load_and_otherwise_waits_in_quarantine
     assert loaded[quarantine].is_empty
 
 
+def test_any_split_of_all_feeds_into_runs_ends_like_one_full_load(strained_warehouse, awkward_folder):
+    warehouse, dice = strained_warehouse, random.Random(3)
+    for feed in catalog.PAYLOAD_FEEDS:
+        warehouse[feed].adopt(*InputTables(warehouse.spark, awkward_folder).paths(feed))
+    cuts = {feed: sorted(dice.sample(range(warehouse[feed].last_id), 2)) for feed in catalog.PAYLOAD_FEEDS}
+    for until in ({feed: cuts[feed][0] for feed in cuts}, {feed: cuts[feed][1] for feed in cuts}, None):
+        load_core(warehouse, until)
+        load_marts(warehouse)
+
+    stored = {
+        "load_products": views.products(warehouse).withColumn("active_to", timestamp_text("active_to")),
+        "export_wide_sales": views.wide_sales(warehouse),
+        "settlement_report": warehouse.read(catalog.SETTLEMENTS),
+        "courier_ledger": warehouse.read(catalog.LEDGER),
+        "check_mart_constraints": blocked_mart_rows(warehouse),
+    }
+    for name, rows in stored.items():
+        assert_same_rows(rows.collect(), stated(name, awkward_folder))
+    assert values(constraint_report(warehouse), "max(violating_rows)") == [(0,)]
+
+
 def test_the_tier_follows_the_unrounded_mean_rating(spark):
     months = {
         ("3.999",): ("3.999", 5),

@@ -6,8 +6,9 @@ from contextlib import suppress
 
 import pytest
 
+from ladlehouse.jobs.refresh import refresh_next_increment
 from ladlehouse.jobs.setup import warehouse_at_staging_cursors
-from ladlehouse.loads.refresh import create_layers, refresh, summarize
+from ladlehouse.loads.refresh import create_layers, refresh
 from ladlehouse.loads.staging import stage_all
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.quality.payloads import repair
@@ -15,7 +16,9 @@ from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import EXPORT_LINES, ORDER_DOCUMENTS, RESPONSES, InputTables
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.store import Warehouse
+from ladlehouse.warehouse.summary import summarize
 from tests.awkward import awkward_tables
+from tests.expected import up_to_cursors
 from tests.support import Stopped, assert_same_rows, stated, values, versions, write_tables
 
 GIVEN = awkward_tables()
@@ -127,6 +130,18 @@ def test_core_and_marts_cover_the_enlarged_staging(refreshed, tmp_path):
     assert_same_rows(summary, stated("refresh_restart_after_stop", folder))
 
 
+def test_a_refresh_of_a_loaded_warehouse_adds_just_the_difference(spark, refreshed, awkward_folder):
+    earlier = up_to_cursors(awkward_folder, bonussystem_events=catalog.STAGED_EVENTS)
+    before = {row["table_name"]: row for row in stated("refresh_restart_after_stop", awkward_folder, earlier)}
+    after = summarize(refreshed, (*catalog.CORE, *catalog.MARTS))
+    expected = [
+        (name, rows - before[name]["row_count"], None if amount is None else amount - before[name]["amount"])
+        for name, rows, amount in values(after, "table_name", "row_count", "amount")
+    ]
+    changed = refresh_next_increment(spark, awkward_folder)
+    assert values(changed, "table_name", "inserted - deleted", "amount_change") == expected
+
+
 def test_a_second_refresh_writes_neither_rows_nor_cursors(refreshed, sources):
     before = versions(refreshed)
     refresh(refreshed, sources)

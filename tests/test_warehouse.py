@@ -39,6 +39,19 @@ def test_an_upsert_keeps_ids_and_rewrites_only_the_blocks_that_it_touches(strain
     assert [Path(path).name for path in warehouse[SHOPS].unused_paths()] == ["block=1"]
 
 
+def test_a_large_load_is_stored_in_time_order(strained_warehouse):
+    visits = TableSpec("test", "visits", dict(id=ID, code=ID, day="int"), key=("code",), dated_by=("day",))
+    merge(strained_warehouse, visits, strained_warehouse.spark.range(399).selectExpr("id AS code", "id % 8 AS day"))
+    assert values(strained_warehouse[visits].read(blocks=[3]), "min(day)", "count(*)") == [(5, 100)]
+
+
+def test_rows_are_not_added_to_a_table_stored_with_other_columns(warehouse):
+    warehouse[LOG].append(warehouse.spark.range(1))
+    widened = TableSpec(LOG.layer, LOG.name, dict(id=ID, code=ID))
+    with pytest.raises(ConstraintViolation, match="other columns"):
+        warehouse[widened].append(warehouse.spark.range(1).selectExpr("id", "id AS code"))
+
+
 def test_the_id_of_a_deleted_row_is_never_used_again(warehouse):
     merge(warehouse, SHOPS, shops(warehouse, (10, 1)))
     merge(warehouse, SHOPS, shops(warehouse), replacing=warehouse.read(SHOPS))

@@ -171,7 +171,7 @@ def _touched_products(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFram
     entries, products = warehouse[catalog.MENU_ENTRIES], warehouse[catalog.PRODUCTS]
     if products.is_empty:
         return entries.read(), products.no_rows()
-    listed, _ = stored_rows_for(entries, staged.selectExpr("update_ts AS active_from", "object_id AS restaurant_id"))
+    listed, _ = stored_rows_for(entries, staged.selectExpr("object_id AS restaurant_id", "update_ts AS active_from"))
     touched = listed.selectExpr("product_id")
     return (
         having_key_in(entries.read_near(touched), touched, "product_id"),

@@ -80,7 +80,8 @@ def load_courier_ledger(warehouse: Warehouse, *, terms: PayTerms = STANDARD_TERM
     sales, deliveries, flag_due = warehouse.read(catalog.SALES), warehouse.read(catalog.DELIVERIES), _due_if("true")
     if days:
         months = {day.replace(day=1) for day in days}
-        sales = sales.where(f"order_date >= DATE '{min(months)}'").where(_among("trunc(order_date, 'month')", months))
+        spans = (f"order_date BETWEEN DATE '{month}' AND last_day(DATE '{month}')" for month in sorted(months))
+        sales = sales.where(" OR ".join(spans))
         deliveries = warehouse[catalog.DELIVERIES].read_near(sales.selectExpr("delivery_id AS id"))
         flag_due = _due_if(_among("make_date(settlement_year, settlement_month, 1)", months))
 
@@ -109,8 +110,8 @@ def _due_if(condition: str, restaurants: DataFrame | None = None) -> DueFlag:
 
 
 def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, flag_due: DueFlag, strict: bool) -> Changes:
-    judged, failed = materialize_with(
-        marts.judge(rows, mart),
+    checked, failed = materialize_with(
+        marts.fit_to_mart(rows, mart),
         size="count_if(size(reasons) > 0)",
         example=f"min(if(size(reasons) > 0, to_json(struct({', '.join(mart.key)}, reasons)), NULL))",
     )
@@ -121,7 +122,7 @@ def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, flag_due: Due
         quarantine = warehouse[catalog.REJECTED_MART_ROWS[mart]]
         if failed["size"] or not quarantine.is_empty:
             kept = flag_due(quarantine.read()).where("NOT due").drop("due")
-            quarantine.overwrite(kept.unionByName(judged.where("size(reasons) > 0")))
+            quarantine.overwrite(kept.unionByName(checked.where("size(reasons) > 0")))
 
     with in_background(warehouse.spark, set_aside):
-        return merge(warehouse, mart, marts.passing(judged), replacing=flag_due(warehouse.read(mart)).where("due"))
+        return merge(warehouse, mart, marts.passing(checked), replacing=flag_due(warehouse.read(mart)).where("due"))

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from ladlehouse.sources.recorded import Sources
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
+from ladlehouse.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -97,8 +99,9 @@ def stage_deliveries(warehouse: Warehouse, sources: Sources) -> Staged:
     )
     with sifted(warehouse, feed, union_all([_screen_records(records, *_VERSION), incomplete])) as sound:
         versions = latest_rows(sound.rows.where(recent), _VERSION, ["response_id", "entry_index"])
-        unseen = lacking_key_in(versions, warehouse.read(feed).where(recent), *_VERSION)
-    return _append_envelopes(warehouse, feed, unseen, ["update_ts", "object_id"], F.max(epoch_seconds("update_ts")))
+        overlap, older_up_to = _recently_staged(warehouse[feed], recent)
+    unseen, new_cursor = lacking_key_in(versions, overlap, *_VERSION), F.max(epoch_seconds("update_ts"))
+    return _append_envelopes(warehouse, feed, unseen, ["update_ts", "object_id"], new_cursor, older_up_to=older_up_to)
 
 
 def stage(warehouse: Warehouse, sources: Sources, feed: TableSpec) -> Staged:
@@ -119,8 +122,15 @@ def stage_all(warehouse: Warehouse, sources: Sources) -> dict[TableSpec, Staged]
 
 
 def _screen_records(records: DataFrame, *required: str) -> DataFrame:
-    judged = records.withColumn("reason", first_broken_rule(not_null_rules(required)))
-    return judged.selectExpr("*", "if(reason IS NULL, NULL, object_value) AS payload")
+    checked = records.withColumn("reason", first_broken_rule(not_null_rules(required)))
+    return checked.selectExpr("*", "if(reason IS NULL, NULL, object_value) AS payload")
+
+
+def _recently_staged(table: Table, recent: Column) -> tuple[DataFrame, int | None]:
+    """The staged versions that are `recent`, and the id up to which none is, so that the next run can skip those."""
+    candidates = scan_increment(table.read(), after=table.marks.get("older_up_to"))
+    rows, found = materialize_with(candidates.where(recent).select("id", *_VERSION), older_up_to="min(id) - 1")
+    return rows, table.last_id if found["older_up_to"] is None else found["older_up_to"]
 
 
 def _resume(warehouse: Warehouse, feed: TableSpec) -> int:
@@ -132,7 +142,7 @@ def _resume(warehouse: Warehouse, feed: TableSpec) -> int:
 
 
 def _append_envelopes(
-    warehouse: Warehouse, feed: TableSpec, rows: DataFrame, order: Sequence[str], new_cursor: Column, **marks: int
+    warehouse: Warehouse, feed: TableSpec, rows: DataFrame, order: Sequence[str], new_cursor: Column, **marks: Any
 ) -> Staged:
     last_id = max(warehouse[feed].last_id or 0, 0)
     numbered, totals = assign_ids(rows, after=last_id, order=order, cursor=new_cursor)
@@ -141,7 +151,7 @@ def _append_envelopes(
     return Staged(numbered, warehouse.staging_cursors.position(feed.name))
 
 
-def _commit(warehouse: Warehouse, feed: TableSpec, rows: DataFrame, cursor: int, **marks: int) -> None:
+def _commit(warehouse: Warehouse, feed: TableSpec, rows: DataFrame, cursor: int, **marks: Any) -> None:
     warehouse[feed].append(rows, cursor=cursor, **marks)
     warehouse.staging_cursors.advance({feed.name: cursor})
     logger.info("%s: staged up to cursor %d", feed, cursor)

@@ -77,7 +77,7 @@ class StagedCore:
     def settlements(self) -> DataFrame:
         """The daily settlements that pass the mart's checks, products that have left the menu included."""
         settled = marts.settled_sales(self.sales, marts.product_owners(self.products, self.restaurants))
-        return marts.passing(marts.judge(marts.daily_settlements(settled), catalog.SETTLEMENTS))
+        return marts.passing(marts.fit_to_mart(marts.daily_settlements(settled), catalog.SETTLEMENTS))
 
     @cached_property
     def courier_orders(self) -> DataFrame:

@@ -21,8 +21,8 @@ _TIME_RULE = {"time_out_of_range": in_calendar("update_ts")}
 
 def screen(typed: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add the first rule that a row breaks as its `reason`, and keep the payload only where there is one."""
-    judged = typed.withColumn("reason", first_broken_rule({"unreadable": "readable", **rules}))
-    return judged.selectExpr("* EXCEPT (readable, payload)", "if(reason IS NULL, NULL, payload) AS payload")
+    checked = typed.withColumn("reason", first_broken_rule({"unreadable": "readable", **rules}))
+    return checked.selectExpr("* EXCEPT (readable, payload)", "if(reason IS NULL, NULL, payload) AS payload")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def screen_deliveries(staged: DataFrame) -> DataFrame:
 
 
 def screen_orders(staged: DataFrame) -> DataFrame:
-    """An order needs a user, a restaurant and a status; its items are judged by the fact load."""
+    """An order needs a user, a restaurant and a status; its items are checked by the fact load."""
     return screen(documents.orders(staged), _TIME_RULE | not_null_rules(["user_id", "restaurant_id", "order_status"]))
 
 

@@ -148,11 +148,11 @@ def order_payouts(orders: DataFrame, terms: PayTerms = STANDARD_TERMS) -> DataFr
     )
 
 
-def judge(rows: DataFrame, mart: TableSpec) -> DataFrame:
+def fit_to_mart(rows: DataFrame, mart: TableSpec) -> DataFrame:
     """Round rows to a mart's columns and list in `reasons` the constraints that they then break."""
     return conform(rows, mart.values).withColumn("reasons", broken_rules(mart.row_rules))
 
 
-def passing(judged: DataFrame) -> DataFrame:
-    """The judged rows that the mart takes."""
-    return judged.where("size(reasons) = 0").drop("reasons")
+def passing(checked: DataFrame) -> DataFrame:
+    """The checked rows that the mart takes."""
+    return checked.where("size(reasons) = 0").drop("reasons")

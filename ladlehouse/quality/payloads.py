@@ -35,9 +35,9 @@ def staged_payloads(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
 def unreadable_rows(payloads: DataFrame) -> DataFrame:
     """The rows that cannot be parsed, and whether their object is lost because none of its rows can."""
     parsed = parse_payloads(payloads, "payload")
-    judged = materialize(parsed.selectExpr("* EXCEPT (payload)", "if(readable, NULL, payload) AS payload"))
-    objects = judged.groupBy("object_id", "table_name").agg(F.expr("NOT bool_or(readable) AS object_lost"))
-    return lookup(judged.where("NOT readable"), objects, "object_id", "table_name", how="left").selectExpr(
+    checked = materialize(parsed.selectExpr("* EXCEPT (payload)", "if(readable, NULL, payload) AS payload"))
+    objects = checked.groupBy("object_id", "table_name").agg(F.expr("NOT bool_or(readable) AS object_lost"))
+    return lookup(checked.where("NOT readable"), objects, "object_id", "table_name", how="left").selectExpr(
         "table_name", "id", "object_id", "length(payload) AS payload_length", "object_lost", "payload"
     )
 

@@ -21,8 +21,8 @@ def typed_envelopes(documents: DataFrame) -> DataFrame:
     """Envelopes for typed, possibly nested rows that have an `_id` and an `update_ts`."""
     text = serialize_rows(documents)
     envelopes = documents.select(F.col("_id").alias("object_id"), text.alias("object_value"), "update_ts")
-    judged = envelopes.withColumn("reason", first_broken_rule(_ENVELOPE_RULES))
-    return judged.selectExpr("*", "if(reason IS NULL, '', object_value) AS payload")
+    checked = envelopes.withColumn("reason", first_broken_rule(_ENVELOPE_RULES))
+    return checked.selectExpr("*", "if(reason IS NULL, '', object_value) AS payload")
 
 
 def export_envelopes(spark: SparkSession, path: str) -> DataFrame:

@@ -67,7 +67,7 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWr
     def land(batch: DataFrame, _batch_id: int) -> None:
         records = batch.select(*table.spec.values).distinct()
         if not table.is_empty:
-            landed = table.read_near(batch.select("update_ts", "object_id"))
+            landed = table.read_near(batch.select("object_id", "update_ts"))
             records = records.join(landed, records.columns, "left_anti")
         table.append(assign_ids(records, after=table.last_id or 0)[0])
 

@@ -74,6 +74,7 @@ TIMESTAMPS = TableSpec(
     {"id": ID, "ts": TIME, "year": "smallint", "month": "smallint", "day": "smallint", "date": "date", "time": TEXT},
     key=("ts",),
     dated_by=("ts",),
+    date_of={"ts": "date"},
     checks={"year": f"year {_IN_CALENDAR}", "month": "month BETWEEN 1 AND 12", "day": "day BETWEEN 1 AND 31"},
 )
 PRODUCTS = TableSpec(

@@ -142,9 +142,9 @@ def append_conforming(table: Table, batch: DataFrame) -> DataFrame:
     """
     spec = table.spec
     fitted = conform(batch, spec.columns, spec.defaults)
-    judged = materialize(fitted.withColumn("accepted", first_broken_rule(spec.row_rules).isNull()))
-    table.append(judged.where("accepted"))
-    return judged
+    checked = materialize(fitted.withColumn("accepted", first_broken_rule(spec.row_rules).isNull()))
+    table.append(checked.where("accepted"))
+    return checked
 
 
 def _same_as_old(*columns: str) -> str:

@@ -23,6 +23,7 @@ class TableSpec:
         defaults: For a column, the value that it takes if a batch omits it altogether.
         parents: For a foreign key, the table whose `id` it holds.
         dated_by: The columns that say when a row happened, if later runs mostly touch the recent rows.
+        date_of: For a time that rows are looked up by, the column with its date. Scans skip files only by the latter.
         replaced_by: For a table without a key that is not append-only, the surrogate by which rows are replaced.
     """
 
@@ -35,6 +36,7 @@ class TableSpec:
     defaults: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
     dated_by: tuple[str, ...] = ()
+    date_of: Mapping[str, str] = field(default_factory=dict)
     replaced_by: str | None = None
 
     def __str__(self) -> str:

@@ -111,7 +111,10 @@ class Table:
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys` on its columns, and few enough others that all may be shuffled."""
-        return sieve(self.read(), keys) if self.is_large else self.read()
+        if not self.is_large:
+            return self.read()
+        dates = [f"CAST({time} AS date) AS {date}" for time, date in self.spec.date_of.items() if time in keys.columns]
+        return sieve(self.read(), keys.selectExpr(*dates, "*"))
 
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""

@@ -56,10 +56,12 @@ def test_polls_go_on_from_the_offset_cursor_and_outlast_mishaps(warehouse):
 
 def test_a_delivery_within_the_second_of_the_cursor_is_staged_once(warehouse):
     records = [{"delivery_id": f"d{tenth}", "delivery_ts": f"2023-03-14 10:00:00.{tenth}"} for tenth in (7, 2)]
-    for known in (records[:1], records):
+    records += [{"delivery_id": f"e{tenth}", "delivery_ts": f"2023-03-14 10:00:01.{tenth}"} for tenth in (5, 1)]
+    for count, cursor in enumerate([1678788000, 1678788000, 1678788001, 1678788001], start=1):
+        known = records[:count]
         run = stage(warehouse, LiveSources(warehouse.spark, None, None, service(known)), catalog.STAGED_DELIVERIES)
-        assert (values(run.rows, "object_id"), run.cursor) == ([(known[-1]["delivery_id"],)], 1678788000)
-    assert warehouse.read(catalog.STAGED_DELIVERIES).count() == 2
+        assert (values(run.rows, "object_id"), run.cursor) == ([(known[-1]["delivery_id"],)], cursor)
+    assert warehouse.read(catalog.STAGED_DELIVERIES).count() == 4
 
 
 @pytest.mark.parametrize(

@@ -6,8 +6,10 @@ from ladlehouse.loads.steps import increment
 from ladlehouse.operators.lookups import broadcast_if_small, sieve
 from ladlehouse.plans import documents, marts
 from ladlehouse.plans.core import StagedCore
+from ladlehouse.plans.dimensions import calendar
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
+from ladlehouse.warehouse.merge import insert_missing
 
 
 @pytest.fixture
@@ -44,6 +46,14 @@ def test_a_sieved_table_is_pruned_at_the_scan_and_not_shuffled(spark, tables, pl
     assert "hashpartitioning(id" not in plan
 
 
+def test_times_are_looked_up_along_with_their_date(strained_warehouse, plan_of):
+    hours = strained_warehouse.spark.range(200).selectExpr("TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, id) AS ts")
+    insert_missing(strained_warehouse, catalog.TIMESTAMPS, calendar(hours))
+    near = strained_warehouse[catalog.TIMESTAMPS].read_near(hours.where("day(ts) = 3"))
+    assert "GreaterThanOrEqual(date,2023-01-03), LessThanOrEqual(date,2023-01-03)" in plan_of(near)
+    assert near.count() == 24
+
+
 def test_the_ledger_needs_no_window_no_python_and_no_nested_loop(tables, plan_of):
     core = StagedCore(tables.read)
     assert "Window" not in plan_of(marts.monthly_ledger(core.courier_orders))

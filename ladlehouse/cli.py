@@ -35,13 +35,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(find_jobs().items()):
             print(f"{name}: {job.__doc__.splitlines()[0]}")
     elif options.command == "run":
-        result = find_jobs()[options.job](build_session(), options.folder)
+        result = find_jobs()[options.job](build_session(options.master), options.folder)
         if options.output:
             result.write.parquet(options.output)
         else:
             result.show()
     else:
-        options.action(Warehouse(build_session(), options.warehouse), options)
+        options.action(Warehouse(build_session(options.master), options.warehouse), options)
 
 
 def _create(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -108,6 +108,7 @@ def _show(report: DataFrame) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ladlehouse", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit chooses it")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def warehouse_command(action: Callable[[Warehouse, argparse.Namespace], None]) -> argparse.ArgumentParser:

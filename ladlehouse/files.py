@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -48,9 +49,15 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
-    def remove(self, subfolder: str) -> None:
-        """Delete a subfolder that the caller has made itself."""
-        self._system.delete(self._child(subfolder), True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new, empty subfolder, which is removed again at the end of the block."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield self.resolve(name)
+        finally:
+            self._system.delete(self._child(name), True)
 
     def read_file(self, name: str) -> bytes:
         """The content of a small file."""

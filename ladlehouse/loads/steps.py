@@ -60,7 +60,7 @@ def sifted(
     def set_aside() -> None:
         if failed:
             warehouse.quarantine(target, rejected(rows).withColumnRenamed(key, "object_id"))
-            logger.info("%s: %d of %d rows rejected", target, failed, failed + passed)
+            logger.info("%s: %d rows rejected", target, failed)
 
     with in_background(warehouse.spark, set_aside):
         yield Sifted(accepted(rows), passed, measured)

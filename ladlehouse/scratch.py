@@ -71,13 +71,9 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as Parquet files that `spark` reads, in a new folder that is removed again at the end of the block."""
-    name = f"copy-{uuid.uuid4().hex}"
-    folder = Folder(spark, shared_folder(spark))
-    rows.write.parquet(folder.resolve(name))
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder.resolve(name))
-    finally:
-        folder.remove(name)
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def observed(rows: DataFrame, /, **totals: Column | str) -> tuple[DataFrame, Observation]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -67,7 +68,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch("(-?[0-9]+)([kmgtp]?)b?", limit).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The live source systems: a JDBC database, a document store behind a Spark connector, and a paged service."""
+"""The live source systems: a JDBC database, a document store or its exports, and a paged service."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.functions.times import at_epoch_micros
-from ladlehouse.sources.documents import typed_envelopes
+from ladlehouse.sources.documents import export_envelopes, typed_envelopes
 from ladlehouse.sources.http import PagedService, poll
 from ladlehouse.sources.recorded import subject_of
 from ladlehouse.sources.tables import ORDER_FIELDS
@@ -62,12 +62,23 @@ class DocumentStore:
     fields: Mapping[str, str] = field(default_factory=COLLECTION_FIELDS.copy)
 
     def read(self, spark: SparkSession, collection: str, after_micros: int) -> DataFrame:
-        """The documents that changed after a time or have none, with `update_ts` turned into zoneless UTC."""
+        """Envelopes for the documents that changed after a time or have none, with times in zoneless UTC."""
         located = {name: value.format(collection=collection) for name, value in self.collection_options.items()}
         schema = f"_id string, {self.fields[collection]}, update_ts timestamp_ltz"
         documents = spark.read.format(self.format).options(**self.options, **located).schema(schema).load()
         changed = documents.where(f"update_ts > timestamp_micros({after_micros}) OR update_ts IS NULL")
-        return changed.withColumn("update_ts", at_epoch_micros("unix_micros(update_ts)"))
+        return typed_envelopes(changed.withColumn("update_ts", at_epoch_micros("unix_micros(update_ts)")))
+
+
+@dataclass(frozen=True)
+class DocumentExport:
+    """The order store as JSON-lines exports in <folder>/<collection>. Documents are staged whole."""
+
+    folder: str
+
+    def read(self, spark: SparkSession, collection: str, after_micros: int) -> DataFrame:
+        """Envelopes for all lines of the export, as text cannot be skipped by time."""
+        return export_envelopes(spark, f"{self.folder}/{collection}")
 
 
 @dataclass(frozen=True)
@@ -76,17 +87,18 @@ class LiveSources:
 
     spark: SparkSession
     database: Database
-    document_store: DocumentStore
+    document_store: DocumentStore | DocumentExport
     courier_service: PagedService
 
     @classmethod
     def from_toml(cls, spark: SparkSession, text: str) -> LiveSources:
         """Sources from one TOML table each. A value written as {env = "NAME"} is taken from the environment."""
         settings = _resolve_secrets(tomllib.loads(text))
+        documents = settings["document_store"]
         return cls(
             spark,
             Database(**settings["database"]),
-            DocumentStore(**settings["document_store"]),
+            DocumentExport(**documents) if "folder" in documents else DocumentStore(**documents),
             PagedService(**settings["courier_service"]),
         )
 
@@ -96,7 +108,7 @@ class LiveSources:
 
     def documents(self, feed: TableSpec, cursor: int) -> DataFrame:
         """The changed documents of a collection."""
-        return typed_envelopes(self.document_store.read(self.spark, subject_of(feed), cursor))
+        return self.document_store.read(self.spark, subject_of(feed), cursor)
 
     def responses(self, feed: TableSpec, cursor: int) -> DataFrame:
         """One poll: couriers by id from an offset, or deliveries by date from a time."""

@@ -40,6 +40,9 @@ _MAX_FOLDERS_PER_BLOCK = 16
 _FIRST_BLOCK = 0
 _SEALED = -1
 
+# The manifest, not a marker file, tells that a write is complete.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -167,7 +170,7 @@ class Table:
         self._save(Manifest(self.manifest.version + 1, self.spec.ddl, self.manifest.block_rows, marks=marks))
 
     def unused_paths(self) -> list[str]:
-        """Folders that the table no longer lists, for a retention job to remove once their readers are done."""
+        """Folders that the table does not list, for a retention job to remove while no load is running."""
         written = [f"data/{name}" for name in self._folder.names("data")]
         if self.spec.block_by:
             written = [f"{folder}/{block}" for folder in written for block in self._folder.names(folder)]
@@ -197,10 +200,11 @@ class Table:
             rows.selectExpr(*self.spec.quoted_columns), size="count(*)", last_id=f"max({self.spec.id_column or '0L'})"
         )
         if self.spec.block_by:
-            rows.selectExpr("*", f"{self.block_sql} AS block").write.partitionBy("block").parquet(path)
+            blocked = rows.selectExpr("*", f"{self.block_sql} AS block")
+            blocked.write.options(**_WRITE_OPTIONS).partitionBy("block").parquet(path)
             folders = {f"{target}/{name}": int(name.removeprefix("block=")) for name in self._folder.names(target)}
         else:
-            rows.write.parquet(path)
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
             size = written.get["size"]
             folders = {target: _FIRST_BLOCK if size < self.manifest.block_rows else _SEALED} if size else {}
         return folders, written.get["last_id"]

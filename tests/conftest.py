@@ -28,6 +28,7 @@ def spark():
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny stages, which never repay the optimizing compiler's effort.
         "spark.driver.extraJavaOptions": LOCAL_SETTINGS["spark.driver.extraJavaOptions"] + " -XX:TieredStopAtLevel=1",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.executorEnv.PYTHONPATH": str(Path(ladlehouse.__file__).parents[1]),
     }
     session = build_session("local[*]", settings)

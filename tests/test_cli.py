@@ -56,4 +56,4 @@ def test_landed_files_are_streamed_into_both_marts(spark, awkward_folder, tmp_pa
 
     for mart, name in ((catalog.SETTLEMENTS, "settlement_report"), (catalog.LEDGER, "courier_ledger")):
         assert_same_rows(Warehouse(spark, root).read(mart).collect(), stated(name, awkward_folder))
-    assert not list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("copy-*"))
+    assert not list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("temporary-*"))

@@ -8,7 +8,7 @@ import pytest
 
 from ladlehouse.loads.staging import stage
 from ladlehouse.sources.http import PagedService, PollFailed, poll
-from ladlehouse.sources.live import Database, DocumentStore, LiveSources
+from ladlehouse.sources.live import Database, DocumentExport, DocumentStore, LiveSources
 from ladlehouse.warehouse import catalog
 from tests.support import at, values
 
@@ -105,6 +105,14 @@ def test_documents_are_read_strictly_after_the_cursor_in_utc(strained_warehouse,
     ]
 
 
+def test_exported_documents_keep_fields_that_nobody_declared(warehouse, tmp_path):
+    line = {"_id": {"$oid": "o1"}, "update_ts": {"$date": "2023-03-14T10:00:00Z"}, "coupon": {"code": 7}}
+    (tmp_path / "orders").write_text(json.dumps(line))
+    stage(warehouse, LiveSources(warehouse.spark, None, DocumentExport(str(tmp_path)), None), catalog.STAGED_ORDERS)
+    ((payload,),) = values(warehouse.read(catalog.STAGED_ORDERS), "object_value")
+    assert json.loads(payload) == {"_id": "o1", "update_ts": "2023-03-14T10:00:00", "coupon": {"code": 7}}
+
+
 def test_credentials_stay_out_of_logs():
     described = repr((service([]), Database({"password": "made-up"}), DocumentStore({"connection.uri": "made-up"})))
     assert "made-up" not in described

@@ -61,7 +61,10 @@ def test_the_ledger_needs_no_window_no_python_and_no_nested_loop(tables, plan_of
         assert operator not in plan_of(core.settlements)
 
 
-def test_a_broadcast_needs_a_size_within_the_limit(spark, plan_of):
-    many = spark.range(10**9)
-    assert "Broadcast" in plan_of(many.join(broadcast_if_small(many, size=1000), "id"))
+@pytest.mark.parametrize(("limit", "allowed"), [("10MB", True), ("1k", True), ("999", False), ("-1", False)])
+def test_a_broadcast_needs_a_size_within_the_limit(spark, plan_of, limit, allowed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    many = session.range(10**9)
+    assert ("Broadcast" in plan_of(many.join(broadcast_if_small(many, size=1000), "id"))) == allowed
     assert "Broadcast" not in plan_of(many.join(broadcast_if_small(many, size=10**9), "id"))

@@ -20,6 +20,7 @@ from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog, views
 from ladlehouse.warehouse.merge import Changes, merge, no_changes
 from ladlehouse.warehouse.spec import TableSpec
+from ladlehouse.warehouse.state import Backlog
 from ladlehouse.warehouse.store import Warehouse
 
 # Adds the flag `due` to stored rows of a mart: true for the groups that are being recomputed.
@@ -46,20 +47,10 @@ def load_settlement_report(
     if days == [] and restaurants.nothing_due:
         return no_changes(warehouse[mart])
 
-    sales, owners = warehouse.read(catalog.SALES), stored_product_owners(warehouse)
+    owners = stored_product_owners(warehouse)
     if current_menu_only:
         owners = owners.where("on_menu")
-    if days is None:
-        flag_due = _due_if("true")
-    elif restaurants.nothing_due:
-        sales, flag_due = sales.where(_among("order_date", days)), _due_if(_among("settlement_date", days))
-    else:
-        changed = materialize(restaurants.keys().distinct().selectExpr("restaurant_id", "true AS changed"))
-        theirs = materialize(owners.join(changed, "restaurant_id", "left_semi").selectExpr("product_id"))
-        other_days = warehouse[catalog.SALES].read_near(theirs).where(f"NOT {_among('order_date', days)}")
-        sales = sales.where(_among("order_date", days)).unionByName(other_days.join(theirs, "product_id", "left_semi"))
-        flag_due = _due_if(f"changed IS NOT NULL OR {_among('settlement_date', days)}", changed)
-
+    sales, flag_due = _settlement_scope(warehouse, days, restaurants, owners)
     settlements = marts.daily_settlements(marts.settled_sales(sales, owners), terms)
     changes = _store(warehouse, mart, settlements, flag_due, strict)
     restaurants.clear()
@@ -93,6 +84,24 @@ def load_courier_ledger(warehouse: Warehouse, *, terms: PayTerms = STANDARD_TERM
     return changes
 
 
+def _settlement_scope(
+    warehouse: Warehouse, days: list[date] | None, restaurants: Backlog, owners: DataFrame
+) -> tuple[DataFrame, DueFlag]:
+    """The sales to settle again, and the mart rows that they replace: those of due days and of changed restaurants."""
+    sales = warehouse.read(catalog.SALES)
+    if days is None:
+        return sales, _due_if("true")
+    of_due_days, day_is_due = sales.where(_among("order_date", days)), _among("settlement_date", days)
+    if restaurants.nothing_due:
+        return of_due_days, _due_if(day_is_due)
+
+    changed = materialize(restaurants.keys().distinct().selectExpr("restaurant_id", "true AS changed"))
+    products = materialize(owners.join(changed, "restaurant_id", "left_semi").selectExpr("product_id"))
+    of_other_days = warehouse[catalog.SALES].read_near(products).where(f"NOT {_among('order_date', days)}")
+    due_sales = of_due_days.unionByName(of_other_days.join(products, "product_id", "left_semi"))
+    return due_sales, _due_if(f"changed IS NOT NULL OR {day_is_due}", changed)
+
+
 def _among(day: str, days: Iterable[date]) -> str:
     """SQL that tells whether `day` is one of `days`. As constants, they reach the scan."""
     listed = ", ".join(f"DATE '{due}'" for due in sorted(days))

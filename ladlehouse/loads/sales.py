@@ -79,25 +79,23 @@ def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
     if not found["size"]:
         return no_changes(warehouse[catalog.SALES])
 
-    def of_these_orders(spec: TableSpec, key: str) -> DataFrame:
-        wanted = orders.selectExpr(key)
-        return warehouse[spec].read_near(wanted).join(wanted, key, "left_semi")
-
-    deliveries, lines, products, stored = concurrently(
+    # These need not be narrowed exactly: matching reduces them per key first, and only then joins them to the orders.
+    order_keys, order_ids = orders.selectExpr("order_key"), orders.selectExpr("order_id")
+    deliveries, lines, products, facts = concurrently(
         warehouse.spark,
-        partial(of_these_orders, catalog.DELIVERIES, "order_key"),
-        partial(of_these_orders, catalog.BONUS_LINES, "order_key"),
+        partial(warehouse[catalog.DELIVERIES].read_near, order_keys),
+        partial(warehouse[catalog.BONUS_LINES].read_near, order_keys),
         partial(warehouse[catalog.PRODUCTS].read_near, orders.selectExpr("explode(items.product_id) AS product_id")),
-        partial(of_these_orders, catalog.SALES, "order_id"),
+        partial(warehouse[catalog.SALES].read_near, order_ids),
     )
     items = _match(orders, deliveries, lines, products)
 
     def set_aside(spec: TableSpec) -> None:
-        stale = StaleRows(orders.selectExpr("order_id"), found["size"], found[f"{spec.name}_blocks"])
+        stale = StaleRows(order_ids, found["size"], found[f"{spec.name}_blocks"])
         warehouse[spec].replace(stale, items.where(_UNSOLD[spec]))
 
     with in_background(warehouse.spark, *(partial(set_aside, spec) for spec in _UNSOLD)):
-        return _store_sales(warehouse, items, replacing=stored)
+        return _store_sales(warehouse, items, replacing=facts.join(order_ids, "order_id", "left_semi"))
 
 
 def _match(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

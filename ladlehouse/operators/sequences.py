@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.scratch import materialize, materialize_counted
+from ladlehouse.scratch import materialize_counted, materialize_with
 from ladlehouse.session import shuffle_partitions
 
 # A key with at most this many rows is never cut.
@@ -120,7 +120,10 @@ def _scan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are pinned before two plans read them.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced, found = materialize_with(
+        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()),
+        slices="coalesce(max(_slice), 0) + 1",
+    )
     slice_keys = [*keys, "_slice"]
     position = f"struct({', '.join(order)})"
     summaries = sliced.groupBy(*slice_keys).agg(
@@ -131,7 +134,7 @@ def _scan_slices(
         *slice_keys, *(f"{m.scan.format(value=name, window=across)} AS _outside_{name}" for name, m in measures.items())
     )
     # Hashing the slice numbers would send several slices to one task and none to others.
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    one_per_task = sliced.repartitionById(found["slices"], "_slice")
     # `carried` has one row per slice, and one more wherever a slice passes from one hot key to the next.
     joined = _scan(one_per_task, slice_keys, order, measures).join(F.broadcast(carried), slice_keys)
     return joined.selectExpr(

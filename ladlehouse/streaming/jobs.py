@@ -92,5 +92,9 @@ def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_bonus_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the outbox in six-hour windows of event time: volume, unreadable events and points moved."""
-    warehouse = _replay_feed(empty_warehouse(spark), folder, catalog.STAGED_EVENTS, queries.monitor_events)
-    return warehouse.read(queries.BONUS_WINDOWS).drop("id")
+    # Every shuffle partition keeps its own state files, and four summed rows a day need very few.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    root = empty_warehouse(spark).root
+    _replay_feed(Warehouse(session, root), folder, catalog.STAGED_EVENTS, queries.monitor_events)
+    return Warehouse(spark, root).read(queries.BONUS_WINDOWS).drop("id")

@@ -19,7 +19,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
@@ -40,8 +40,8 @@ _MAX_FOLDERS_PER_BLOCK = 16
 _FIRST_BLOCK = 0
 _SEALED = -1
 
-# The manifest, not a marker file, tells that a write is complete.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A row group is the least that a task can read, and 128 MB of packed payloads would take it minutes to parse.
+_STAGING_ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -200,15 +200,19 @@ class Table:
             rows.selectExpr(*self.spec.quoted_columns), size="count(*)", last_id=f"max({self.spec.id_column or '0L'})"
         )
         if self.spec.block_by:
-            blocked = rows.selectExpr("*", f"{self.block_sql} AS block")
-            blocked.write.options(**_WRITE_OPTIONS).partitionBy("block").parquet(path)
+            self._writer(rows.selectExpr("*", f"{self.block_sql} AS block")).partitionBy("block").parquet(path)
             folders = {f"{target}/{name}": int(name.removeprefix("block=")) for name in self._folder.names(target)}
         else:
-            rows.write.options(**_WRITE_OPTIONS).parquet(path)
+            self._writer(rows).parquet(path)
             size = written.get["size"]
             folders = {target: _FIRST_BLOCK if size < self.manifest.block_rows else _SEALED} if size else {}
         return folders, written.get["last_id"]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # The manifest, not a marker file, tells that a write is complete.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        return writer.option("parquet.block.size", _STAGING_ROW_GROUP_BYTES) if self.spec.layer == "stg" else writer
+
     def _publish(
         self,
         folders: Mapping[str, int],

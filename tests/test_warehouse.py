@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -105,6 +106,14 @@ def test_a_reader_keeps_its_rows_and_a_second_writer_is_refused(warehouse):
     assert (values(earlier), values(reopened(warehouse).read(LOG))) == ([(0,)], [(5,)])
 
 
+def test_a_staging_file_can_be_split_over_tasks(warehouse):
+    table = warehouse[catalog.STAGED_COURIERS]
+    rows = warehouse.spark.range(100_000, numPartitions=1)
+    table.append(rows.selectExpr("id", "string(id) AS object_id", "sha2(string(id), 512) AS object_value"))
+    (written,) = table.read().inputFiles()
+    assert pq.ParquetFile(written).num_row_groups >= 3
+
+
 def test_overlapping_batches_land_each_id_once(warehouse):
     for first, last in ((5, 9), (0, 6), (0, 6), (9, 11)):
         append_unseen(warehouse[LOG], warehouse.spark.range(first, last + 1), first, last)

@@ -69,7 +69,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     spark = warehouse.spark
     streams = {feed: read_landed(spark, feed, f"{options.landing}/{feed.name}") for feed in catalog.ACTIVITY_FEEDS}
     settle = partial(load_marts, current_menu_only=not options.all_versions, strict=options.strict)
-    query, progress = maintain_sales(warehouse, streams, then=settle), f"{warehouse.root}/streams/sales"
+    query, progress = maintain_sales(warehouse, streams, then=settle), warehouse.stream_progress(catalog.SALES)
     if options.every:
         query.trigger(processingTime=options.every).option("checkpointLocation", progress).start().awaitTermination()
     else:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.times import seconds_between
+from ladlehouse.functions.times import OPEN_END, seconds_between
 from ladlehouse.operators.increments import union_all, union_tagged
 from ladlehouse.operators.lookups import having_key_in, lookup
 from ladlehouse.operators.sequences import max_before, previous, scan_in_order
@@ -37,8 +37,9 @@ def misleading_versions(users: DataFrame, restaurants: DataFrame, products: Data
             f"{related_from} AS related_from",
         )
 
+    next_from = f"nullif(active_to, {OPEN_END}) + INTERVAL 1 SECOND"
     inverted = [
-        findings(history.where("active_to < active_from"), name, "inverted", "active_to + INTERVAL 1 SECOND")
+        findings(history.where("active_to < active_from"), name, "inverted", next_from)
         for name, history in (("user", users), ("restaurant", restaurants), ("product", products))
     ]
     places = products.select("product_id", "restaurant_id", "active_from")

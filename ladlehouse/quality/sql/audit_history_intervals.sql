@@ -5,11 +5,11 @@ FROM (
     UNION ALL SELECT 'restaurant', restaurant_id, active_from, next_from FROM restaurant_versions
     UNION ALL SELECT 'product', product_id, active_from, next_from FROM product_versions
 )
-WHERE next_from - INTERVAL 1 SECOND < active_from
+WHERE coalesce(next_from - INTERVAL 1 SECOND, TIMESTAMP '5999-01-01') < active_from
 UNION ALL
 SELECT 'product', p.product_id, p.active_from, 'moved', earlier.active_from
-FROM product_versions p JOIN product_versions earlier ON earlier.product_id = p.product_id
-    AND earlier.next_from = p.active_from
+FROM product_versions p
+JOIN product_versions earlier ON earlier.product_id = p.product_id AND earlier.next_from = p.active_from
 WHERE earlier.restaurant_id != p.restaurant_id
 UNION ALL
 SELECT 'product', product_id, p.active_from, 'off_menu', r.active_from

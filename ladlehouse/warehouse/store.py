@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,13 @@ class Warehouse:
         """The order dates that a mart has yet to recompute."""
         return DueDays(self[mart])
 
+    def stream_progress(self, target: TableSpec) -> str:
+        """The checkpoint folder of the stream that feeds `target`. A table that is created anew gets a new one."""
+        table = self[target]
+        if "stream" not in table.marks:
+            table.mark(stream=uuid.uuid4().hex)
+        return f"{self.root}/streams/{target.name}-{table.marks['stream']}"
+
     def quarantine(self, target: TableSpec, rejected: DataFrame) -> None:
         """Set aside rows that were meant for `target`, with their `reason`, unless an earlier run has done so."""
         table = self[catalog.REJECTED_ROWS[target]]

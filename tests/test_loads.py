@@ -198,6 +198,14 @@ def test_any_split_of_all_feeds_into_runs_ends_like_one_full_load(strained_wareh
     assert values(constraint_report(warehouse), "max(violating_rows)") == [(0,)]
 
 
+def test_an_amount_too_large_for_its_column_is_a_reason_and_not_a_crash(spark):
+    month = spark.sql(
+        """SELECT 'c1' AS courier_id, 1 AS courier_ref, 'Kim' AS courier_name, 2022 AS settlement_year,
+                  3 AS settlement_month, 5 AS rate_avg, 1000000000000 AS courier_tips_sum"""
+    )
+    assert values(marts.fit_to_mart(month, catalog.LEDGER), "reasons") == [(["missing_courier_tips_sum"],)]
+
+
 def test_the_tier_follows_the_unrounded_mean_rating(spark):
     months = {
         ("3.999",): ("3.999", 5),

@@ -129,6 +129,13 @@ def test_cursors_only_move_forward_and_their_log_stays_compact(warehouse):
     assert len(stored[catalog.CORE_CURSORS].manifest.folders) < 10
 
 
+def test_a_stream_resumes_unless_its_table_was_created_anew(warehouse):
+    progress = warehouse.stream_progress(LOG)
+    assert reopened(warehouse).stream_progress(LOG) == progress
+    warehouse[LOG].reset()
+    assert reopened(warehouse).stream_progress(LOG) != progress
+
+
 def test_empty_tables_have_their_declared_columns_in_sql(warehouse):
     warehouse.register_views()
     for spec in catalog.LAYER_TABLES:

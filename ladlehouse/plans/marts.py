@@ -150,7 +150,7 @@ def order_payouts(orders: DataFrame, terms: PayTerms = STANDARD_TERMS) -> DataFr
 
 def fit_to_mart(rows: DataFrame, mart: TableSpec) -> DataFrame:
     """Round rows to a mart's columns and list in `reasons` the constraints that they then break."""
-    return conform(rows, mart.values).withColumn("reasons", broken_rules(mart.row_rules))
+    return conform(rows, mart.values, mart.defaults).withColumn("reasons", broken_rules(mart.row_rules))
 
 
 def passing(checked: DataFrame) -> DataFrame:

@@ -18,13 +18,19 @@ from pyspark.sql import DataFrame
 from ladlehouse.functions.money import EXACT
 from ladlehouse.session import apply_required_settings
 
-_JSON_INTEGER = "-?(0|[1-9][0-9]*)"
+_JSON_INTEGER = "-?(?:0|[1-9][0-9]*)"
 _JSON_NUMBER = _JSON_INTEGER + "([.][0-9]+)?([eE][+-]?[0-9]{1,4})?"
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?"
 
 _END_MARK = "ladlehouse:end-of-text"
 
+# Spark parses a number with an exponent or very many digits as a double. Such a number is therefore put into a box,
+# an object that holds its text, before parsing.
+_INEXACT_NUMBER = rf"(?=-?[0-9.]++[eE]|-?[0-9.]{{38}}){_JSON_INTEGER}(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_BOX_OPENING, _BOX_CLOSING = '{"ladlehouse:number":"', '"}'
+_BOXED_NUMBER = rf"\Q{_BOX_OPENING}\E([-+.0-9eE]++)\Q{_BOX_CLOSING}\E"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -89,7 +95,11 @@ def text(path: str) -> Field:
 
 def number(path: str) -> Field:
     """A JSON number, bare or quoted, as an exact decimal."""
-    return Field(path, EXACT, "string", lambda value: _cast_if_like(value, _JSON_NUMBER, EXACT), "[-0-9]")
+
+    def refine(value: str) -> str:
+        return _cast_if_like(unbox_numbers(value), _JSON_NUMBER, EXACT)
+
+    return Field(path, EXACT, "string", refine, "-?[0-9.]{1,37}+[^0-9.eE]")
 
 
 def integer(path: str) -> Field:
@@ -127,7 +137,22 @@ def entries(path: str, **members: Field) -> ListField:
 
 def parse_payloads(rows: DataFrame, source: str, /, **fields: Field | ListField) -> DataFrame:
     """Add `readable` and the given fields of the text column `source`. Fields that go unused cost nothing."""
-    return with_fields(with_json_value(rows, source, "_document"), "_document", source, **fields)
+    return with_fields(with_json_value(rows, box_numbers(source), "_document"), "_document", source, **fields)
+
+
+def box_numbers(source: str) -> str:
+    """SQL for the JSON text `source` in a form from which `number` fields read every number exactly."""
+    strings = r'"(?:[^"\\]++|\\.)*+"|\x27(?:[^\x27\\]++|\\.)*+\x27'
+    separator = r"[:,\[]\s*+"
+    before = rf'(?:{strings}|[^"\x27:,\[]++|{separator}(?!{_INEXACT_NUMBER}))*+{separator}'
+    pattern = rf"\G({before})({_INEXACT_NUMBER})"
+    boxed = f"regexp_replace({source}, r'{pattern}', '$1{_BOX_OPENING}$2{_BOX_CLOSING}')"
+    return f"if({source} RLIKE r'{separator}{_INEXACT_NUMBER}', {boxed}, {source})"
+
+
+def unbox_numbers(source: str) -> str:
+    """SQL for the JSON text `source` with its boxed numbers as they were spelled."""
+    return f"regexp_replace({source}, r'{_BOXED_NUMBER}', '$1')"
 
 
 def with_json_value(rows: DataFrame, source: str, name: str, *, single_quotes: bool = True) -> DataFrame:

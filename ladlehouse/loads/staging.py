@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -77,16 +78,19 @@ def stage_couriers(warehouse: Warehouse, sources: Sources) -> Staged:
     """Stage the courier list from the cursor onwards. The cursor counts the positions read, rejected ones too."""
     feed = catalog.STAGED_COURIERS
     cursor = _resume(warehouse, feed)
-    # After a short page in mid-list the count lags behind the positions, which must still not be read twice.
-    start = max(cursor, warehouse[feed].marks.get("next_position", cursor))
+    # After a short page in mid-list the count lags behind, so some positions above it have been read already.
+    read_ahead = warehouse[feed].marks.get("read_ahead", [])
+    unread = [f"list_position >= {cursor}", *(f"list_position NOT BETWEEN {a} AND {b - 1}" for a, b in read_ahead)]
     records, incomplete = read_records(sources.responses(feed, cursor), object_id=text("_id"))
-    listed = latest_rows(records.where(f"list_position >= {start}"), ["list_position"], ["response_id"])
+    listed = latest_rows(records.where(" AND ".join(unread)), ["list_position"], ["response_id"])
     screened = union_all([_screen_records(listed, "object_id"), incomplete])
     with sifted(warehouse, feed, screened, read="count(list_position)", last="max(list_position)") as sound:
         read, last = sound.totals["read"], sound.totals["last"]
-    marks = {"next_position": last + 1} if read else {}
+    if read and last >= cursor + read:
+        read_ahead = sorted([*read_ahead, *_unbroken_ranges(listed)])
+    still_ahead = [[first, end] for first, end in read_ahead if end > cursor + read]
     new_cursor = F.lit(cursor + read if read else None)
-    return _append_envelopes(warehouse, feed, sound.rows, ["list_position"], new_cursor, **marks)
+    return _append_envelopes(warehouse, feed, sound.rows, ["list_position"], new_cursor, read_ahead=still_ahead)
 
 
 def stage_deliveries(warehouse: Warehouse, sources: Sources) -> Staged:
@@ -126,6 +130,12 @@ def _screen_records(records: DataFrame, *required: str) -> DataFrame:
     return checked.selectExpr("*", "if(reason IS NULL, NULL, object_value) AS payload")
 
 
+def _unbroken_ranges(records: DataFrame) -> list[list[int]]:
+    """The first position of each run of records, and the one after its last. Only a short page ends a run."""
+    borders = records.selectExpr("explode(array(list_position, list_position + 1)) AS border").groupBy("border").count()
+    return [list(pair) for pair in batched(sorted(row.border for row in borders.where("count = 1").collect()), 2)]
+
+
 def _recently_staged(table: Table, recent: Column) -> tuple[DataFrame, int | None]:
     """The staged versions that are `recent`, and the id up to which none is, so that the next run can skip those."""
     candidates = scan_increment(table.read(), after=table.marks.get("older_up_to"))

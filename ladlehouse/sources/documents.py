@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.functions.json_text import serialize_rows, to_standard_json, unwrap_extended_json
-from ladlehouse.functions.payloads import CLOCK_PATTERN, DATE_PATTERN, parse_payloads, timestamp, wrapped
+from ladlehouse.functions.payloads import CLOCK_PATTERN, DATE_PATTERN, parse_payloads, text, timestamp, wrapped
 from ladlehouse.operators.constraints import first_broken_rule, not_null_rules
 from ladlehouse.session import spread
 
@@ -27,12 +27,22 @@ def typed_envelopes(documents: DataFrame) -> DataFrame:
 
 def export_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Envelopes for JSON-lines files in which ids are wrapped in $oid and times in $date."""
+    return text_envelopes(spread(spark.read.text(path, lineSep="\n")))
+
+
+def text_envelopes(documents: DataFrame, *, allow_plain: bool = False) -> DataFrame:
+    """Envelopes for one column of whole documents as JSON text. With `allow_plain`, id and time need no wrapper."""
+    utc = f"{DATE_PATTERN}T{CLOCK_PATTERN}Z"
     lines = parse_payloads(
-        spread(spark.read.text(path, lineSep="\n")).toDF("payload"),
+        documents.toDF("payload"),
         "payload",
         object_id=wrapped("_id", "$oid"),
-        update_ts=timestamp(wrapped("update_ts", "$date"), f"{DATE_PATTERN}T{CLOCK_PATTERN}Z"),
+        update_ts=timestamp(wrapped("update_ts", "$date"), utc),
+        plain_object_id=text("_id"),
+        plain_update_ts=timestamp(text("update_ts"), f"{utc}?"),
     )
+    if allow_plain:
+        lines = lines.withColumns({name: F.coalesce(name, f"plain_{name}") for name in ("object_id", "update_ts")})
     line = F.col("payload")
     standard = F.when(line.contains("'"), to_standard_json(line)).otherwise(line)
     reason = first_broken_rule({"unreadable": "readable", **_ENVELOPE_RULES})

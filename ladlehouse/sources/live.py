@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tomllib
 from collections.abc import Mapping
@@ -12,21 +13,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.times import at_epoch_micros
-from ladlehouse.sources.documents import export_envelopes, typed_envelopes
+from ladlehouse.sources.documents import export_envelopes, text_envelopes
 from ladlehouse.sources.http import PagedService, poll
 from ladlehouse.sources.recorded import subject_of
-from ladlehouse.sources.tables import ORDER_FIELDS
 from ladlehouse.warehouse.catalog import STAGED_COURIERS
 from ladlehouse.warehouse.spec import TableSpec
 
-# The fields read from each collection besides `_id` and `update_ts`.
-COLLECTION_FIELDS = {
-    "users": "name string, login string",
-    "restaurants": "name string, menu array<struct<_id:string,name:string,price:double>>",
-    "orders": ", ".join(f"{name} {kind}" for name, kind in ORDER_FIELDS.items()),
-}
-
 
 @dataclass(frozen=True)
 class Database:
@@ -54,20 +46,26 @@ class Database:
 
 @dataclass(frozen=True)
 class DocumentStore:
-    """The order store, behind the Spark data source `format`. Extend `fields` to stage more of each document."""
+    """The order store behind its Spark connector or, with the `format` json, as one file of lines per collection.
+
+    Documents are fetched as JSON text and not under a schema, so every field is staged whatever its type.
+    """
 
     options: Mapping[str, str] = field(repr=False)
     format: str = "mongodb"
     collection_options: Mapping[str, str] = field(default_factory=lambda: {"collection": "{collection}"})
-    fields: Mapping[str, str] = field(default_factory=COLLECTION_FIELDS.copy)
 
     def read(self, spark: SparkSession, collection: str, after_micros: int) -> DataFrame:
-        """Envelopes for the documents that changed after a time or have none, with times in zoneless UTC."""
+        """Envelopes for at least the documents that changed after a time or have none."""
         located = {name: value.format(collection=collection) for name, value in self.collection_options.items()}
-        schema = f"_id string, {self.fields[collection]}, update_ts timestamp_ltz"
-        documents = spark.read.format(self.format).options(**self.options, **located).schema(schema).load()
-        changed = documents.where(f"update_ts > timestamp_micros({after_micros}) OR update_ts IS NULL")
-        return typed_envelopes(changed.withColumn("update_ts", at_epoch_micros("unix_micros(update_ts)")))
+        reader = spark.read.options(**self.options, **located)
+        if self.format == "json":
+            return text_envelopes(reader.load(format="text", lineSep="\n"), allow_plain=True)
+        unchanged = {"$lte": {"$date": {"$numberLong": str(after_micros // 1000)}}}
+        pipeline = [{"$match": {"update_ts": {"$not": unchanged}}}, {"$project": {"document": "$$ROOT"}}]
+        # Asked for a nested document as a string, the connector renders it as extended JSON.
+        whole = reader.option("aggregation.pipeline", json.dumps(pipeline)).schema("document string")
+        return text_envelopes(whole.load(format=self.format), allow_plain=True)
 
 
 @dataclass(frozen=True)

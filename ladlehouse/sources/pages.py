@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.payloads import Field, with_fields, with_json_value
+from ladlehouse.functions.payloads import Field, box_numbers, unbox_numbers, with_fields, with_json_value
 from ladlehouse.operators.increments import union_all
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.scratch import materialize
@@ -46,7 +46,8 @@ class Walk:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its `records` as variants, or null if it is not good."""
-    parsed = with_json_value(spread(responses), "if(http_status = 200, body, NULL)", "answer", single_quotes=False)
+    answer = f"if(http_status = 200, {box_numbers('body')}, NULL)"
+    parsed = with_json_value(spread(responses), answer, "answer", single_quotes=False)
     return parsed.selectExpr(*_POLL, "page_offset", "response_id", "try_cast(answer AS array<variant>) AS records")
 
 
@@ -91,7 +92,9 @@ def read_records(responses: DataFrame, /, **fields: Field) -> tuple[DataFrame, D
     pages = parsed.join(walk.pages.where("is_complete").select("response_id"), "response_id", "left_semi")
     listed = pages.selectExpr("response_id", "page_offset", "posexplode(records) AS (entry_index, record)")
     records = listed.selectExpr(
-        "* EXCEPT (page_offset)", "page_offset + entry_index AS list_position", "to_json(record) AS object_value"
+        "* EXCEPT (page_offset)",
+        "page_offset + entry_index AS list_position",
+        f"{unbox_numbers('to_json(record)')} AS object_value",
     )
     incomplete = walk.polls.where("NOT is_complete").selectExpr(
         "'incomplete_poll' AS reason", "to_json(struct(*)) AS payload"

@@ -105,6 +105,15 @@ def test_documents_are_read_strictly_after_the_cursor_in_utc(strained_warehouse,
     ]
 
 
+def test_the_document_store_gives_whole_documents_with_their_quoted_prices(warehouse, tmp_path):
+    menu = [{"_id": "p", "name": "P", "price": "12.50", "category": "soup"}]
+    document = {"_id": "r1", "name": "Alpha", "city": "Oslo", "menu": menu, "update_ts": "2023-03-14T10:00:00Z"}
+    (tmp_path / "restaurants").write_text(json.dumps(document))
+    store = DocumentStore({}, format="json", collection_options={"path": f"{tmp_path}/{{collection}}"})
+    staged = stage(warehouse, LiveSources(warehouse.spark, None, store, None), catalog.STAGED_RESTAURANTS)
+    assert [json.loads(row.object_value) for row in staged.rows.collect()] == [document]
+
+
 def test_exported_documents_keep_fields_that_nobody_declared(warehouse, tmp_path):
     line = {"_id": {"$oid": "o1"}, "update_ts": {"$date": "2023-03-14T10:00:00Z"}, "coupon": {"code": 7}}
     (tmp_path / "orders").write_text(json.dumps(line))

@@ -6,10 +6,10 @@ from contextlib import suppress
 
 import pytest
 
-from ladlehouse.jobs.refresh import refresh_next_increment
+from ladlehouse.jobs.refresh import refresh_next_increment, refresh_warehouse
 from ladlehouse.jobs.setup import warehouse_at_staging_cursors
 from ladlehouse.loads.refresh import create_layers, refresh
-from ladlehouse.loads.staging import stage_all
+from ladlehouse.loads.staging import stage_all, stage_couriers
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.quality.payloads import repair
 from ladlehouse.sources.recorded import RecordedSources
@@ -19,7 +19,7 @@ from ladlehouse.warehouse.store import Warehouse
 from ladlehouse.warehouse.summary import summarize
 from tests.awkward import awkward_tables
 from tests.expected import up_to_cursors
-from tests.support import Stopped, assert_same_rows, stated, values, versions, write_tables
+from tests.support import Stopped, assert_same_rows, at, stated, values, versions, write_tables
 
 GIVEN = awkward_tables()
 STATEMENTS = {
@@ -148,6 +148,37 @@ def test_a_second_refresh_writes_neither_rows_nor_cursors(refreshed, sources):
     assert versions(refreshed) == before
 
 
+def test_the_refresh_job_sums_up_the_same_warehouse(spark, refreshed, awkward_folder):
+    expected = summarize(refreshed, (*catalog.FEEDS, *catalog.CORE, *catalog.MARTS)).drop("distinct_ids")
+    assert values(refresh_warehouse(spark, awkward_folder)) == values(expected)
+
+
+def polled(spark, folder, bodies):
+    """One made-up, complete poll of the courier list, given the body at each offset."""
+    pages = enumerate({**bodies, max(bodies) + 50: "[]"}.items())
+    rows = [(number, 1, "couriers", offset, 200, body, at("2023-03-14")) for number, (offset, body) in pages]
+    folder.mkdir()
+    return RecordedSources(InputTables(spark, write_tables(folder, {RESPONSES: rows})))
+
+
+def test_positions_that_a_short_page_left_out_are_staged_later_and_only_once(warehouse, tmp_path):
+    def page(first, size):
+        return json.dumps([{"_id": str(position)} for position in range(first, first + size)])
+
+    first = polled(warehouse.spark, tmp_path / "first", {0: page(0, 10), 50: page(50, 10)})
+    assert stage_couriers(warehouse, first).cursor == 20
+    second = polled(warehouse.spark, tmp_path / "second", {20: page(20, 50)})
+    staged = stage_couriers(warehouse, second)
+    assert values(staged.rows, "int(object_id)") == [(position,) for position in (*range(20, 50), *range(60, 70))]
+    assert stage_couriers(warehouse, second).rows.isEmpty()
+
+
+def test_polled_records_keep_the_spelling_of_numbers_that_no_double_holds(warehouse, tmp_path):
+    record = '{"_id":"c1","big":1e400,"long":[1.234567890049999999e8],"note":"size: 1e5"}'
+    staged = stage_couriers(warehouse, polled(warehouse.spark, tmp_path / "poll", {0: f"[{record}]"}))
+    assert values(staged.rows, "object_value") == [(record,)]
+
+
 def test_empty_sources_stage_nothing(warehouse, empty_folder):
     staged = stage_all(warehouse, RecordedSources(InputTables(warehouse.spark, empty_folder)))
     assert {run.cursor for run in staged.values()} == {0}

@@ -7,16 +7,21 @@ as 0. All of it is sums, so no restaurant's series is ever gathered in one place
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import TOTAL
 from ladlehouse.plans.core import StagedCore
-from ladlehouse.scratch import materialize_with
+from ladlehouse.scratch import materialize
 from ladlehouse.sources.tables import InputTables
 
+logger = logging.getLogger(__name__)
+
 # Weekday factors are pulled towards 1 as if by this many ordinary weeks.
 _WEEKDAY_DAMPING = 4
 
@@ -24,22 +29,22 @@ _WEEKDAY_DAMPING = 4
 def payout_forecast(
     settlements: DataFrame, after: date | None = None, horizon_days: int = 14, half_life_days: float = 28
 ) -> DataFrame:
-    """Each restaurant's `expected_reward` on the days that follow `after`, by default the last settled day.
+    """Each restaurant's `expected_reward` on the days that follow `after`, by default the last day of real trade.
 
-    `reward_stddev` is how far single days have recently strayed from the level.
+    `reward_stddev` is how far single days have recently strayed from the level. Stray settlements that are dated after
+    the last day of real trade are left out, with a warning.
     """
     daily = settlements.selectExpr(
         "restaurant_id", "settlement_date AS day", "CAST(restaurant_reward_sum AS double) AS reward"
     )
-    weekday_totals = [F.sum(F.when(F.weekday("day") == weekday, F.col("reward"))) for weekday in range(7)]
-    history, overall = materialize_with(
-        daily.where(F.col("day") <= after) if after else daily,
-        first="min(day)",
-        last="max(day)",
-        by_weekday=F.array(*weekday_totals),
-    )
-    last_day = after or overall["last"] or date.today()
-    factors = _weekday_factors([total or 0 for total in overall["by_weekday"]], overall["first"] or last_day, last_day)
+    daily = materialize(daily)
+    days = daily.groupBy("day").agg(F.count("*").alias("settled"), F.sum("reward").alias("reward")).collect()
+    last_day = after or _last_day_of_trade({row.day: row.settled for row in days})
+    if not after and (strays := sum(row.settled for row in days if row.day > last_day)):
+        logger.warning("%d settlements dated after %s are left out of the forecast", strays, last_day)
+    history, days = daily.where(F.col("day") <= last_day), [row for row in days if row.day <= last_day]
+    weekday_totals = [sum(row.reward for row in days if row.day.weekday() == weekday) for weekday in range(7)]
+    factors = _weekday_factors(weekday_totals, min((row.day for row in days), default=last_day), last_day)
     weekday_factor = F.get(F.lit(factors), F.weekday("day"))
 
     decay, age = 0.5 ** (1 / half_life_days), F.datediff(F.lit(last_day), "day")
@@ -59,6 +64,16 @@ def payout_forecast(
     )
 
 
+def _last_day_of_trade(settled: Mapping[date, int]) -> date:
+    """The last day that has, by itself and over the fortnight up to it, a quarter of the usual settlements."""
+    if not settled:
+        return date.today()
+    fortnights = {day: sum(settled.get(day - timedelta(back), 0) for back in range(14)) for day in settled}
+    usual_day, usual_fortnight = median(settled.values()), median(fortnights.values())
+    busy = (day for day in settled if 4 * settled[day] >= usual_day and 4 * fortnights[day] >= usual_fortnight)
+    return max(busy, default=max(settled))
+
+
 def _weekday_factors(totals: list[float], first: date, last: date) -> list[float]:
     days = (last - first).days + 1
     daily_mean = sum(totals) / days
@@ -72,5 +87,5 @@ def _weekday_factors(totals: list[float], first: date, last: date) -> list[float
 
 
 def forecast_restaurant_payouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast each restaurant's daily settlement payout for the two weeks after the last settled day."""
+    """Forecast each restaurant's daily settlement payout for the two weeks after the last day of real trade."""
     return payout_forecast(StagedCore(InputTables(spark, folder).read).settlements)

@@ -130,12 +130,12 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def predict_order_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+def predict_order_cancellation(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Learn which orders get cancelled, save the model, and score the newer orders with it."""
-    return cancellation_risks(staged_orders(spark, folder), scratch_path(spark, "cancellation-model"))
+    return cancellation_risks(staged_orders(spark, folder), save_to or scratch_path(spark, "cancellation-model"))
 
 
-def predict_delivery_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def predict_delivery_minutes(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Learn how long deliveries take, save the model, and predict the newer deliveries with it."""
-    model_path = scratch_path(spark, "delivery-time-model")
+    model_path = save_to or scratch_path(spark, "delivery-time-model")
     return delivery_estimates(staged_deliveries(spark, folder), staged_orders(spark, folder), model_path)

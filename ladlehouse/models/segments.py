@@ -48,6 +48,6 @@ def customer_segments(orders: DataFrame, model_path: str, segments: int = 5) ->
     return model.transform(points).select("user_id", *_MEASURES, "segment")
 
 
-def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+def segment_customers(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Sort customers into five segments, for loyalty offers."""
-    return customer_segments(staged_orders(spark, folder), scratch_path(spark, "segment-model"))
+    return customer_segments(staged_orders(spark, folder), save_to or scratch_path(spark, "segment-model"))

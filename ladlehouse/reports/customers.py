@@ -22,6 +22,9 @@ from ladlehouse.sources.staged import staged_deliveries, staged_orders, staged_t
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 
+# Up to this many ranks travel to the tasks as a constant.
+_MOST_INLINED_RANKS = 200
+
 
 def compacted_users(user_rows: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's versions with the same name and login."""
@@ -71,14 +74,24 @@ def bonus_statements(transactions: DataFrame, orders: DataFrame) -> DataFrame:
     return days.withColumn("balance", to_cents(F.sum(F.col("granted") - F.col("spent")).over(so_far), TOTAL))
 
 
+def _between_ranks(accounts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add the rank `in_force` at an account's `spend` and the `upcoming` one. A few ranks need no join at all."""
+    start = "min_payment_threshold"
+    steps = latest_rows(ranks, [start], ["id"])
+    listed = steps.orderBy(start).take(_MOST_INLINED_RANKS + 1)
+    if not 0 < len(listed) <= _MOST_INLINED_RANKS:
+        return as_of_join(accounts, steps, [], at="spend", start=start)
+    rungs = (F.struct(*(F.lit(rank[name]).cast(kind).alias(name) for name, kind in steps.dtypes)) for rank in listed)
+    ladder = F.array(*rungs)
+    reached = F.size(F.filter(ladder, lambda rank: rank[start] <= F.col("spend")))
+    return accounts.withColumns({"in_force": F.get(ladder, reached - 1), "upcoming": F.get(ladder, reached)})
+
+
 def ranked_accounts(accounts: DataFrame, ranks: DataFrame, orders: DataFrame) -> DataFrame:
     """Each bonus account with its user's spending, the rank that it earns and what is missing for the next."""
     spending = valued_closed_orders(orders, "user_id").groupBy("user_id").agg(total_of("order_value").alias("spend"))
     spent = lookup(accounts.selectExpr("id AS account_id", "order_user_id AS user_id"), spending, "user_id", how="left")
-    steps = latest_rows(ranks, ["min_payment_threshold"], ["id"])
-    placed = as_of_join(
-        spent.withColumn("spend", F.coalesce("spend", F.lit(0))), steps, [], at="spend", start="min_payment_threshold"
-    )
+    placed = _between_ranks(spent.withColumn("spend", F.coalesce("spend", F.lit(0))), ranks)
     return placed.selectExpr(
         "account_id",
         "user_id",

@@ -12,7 +12,7 @@ from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans import documents
 from ladlehouse.reports.amounts import valued_closed_orders
 from ladlehouse.reports.restaurants import roll_up
-from ladlehouse.scratch import materialize_with
+from ladlehouse.scratch import materialize
 from ladlehouse.sources.staged import staged_orders
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
@@ -21,9 +21,6 @@ _SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
-# Below this, a double holds every amount to the cent.
-_EXACT_AS_DOUBLE = 10**13
-
 # With this many counters, a product's count is off by less than 1/4000 of all entries.
 _TRACKED_PRODUCTS = 10_000
 _SKETCHES_PER_MERGE = 256
@@ -50,24 +47,16 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Per restaurant, real order values that rank within a thousandth of the median and the upper quantiles."""
-    is_huge = f"abs(order_value) >= {_EXACT_AS_DOUBLE}"
-    closed = valued_closed_orders(orders, "restaurant_id").select("restaurant_id", "order_value")
-    values, found = materialize_with(closed, huge=f"count_if({is_huge})")
+    values = materialize(valued_closed_orders(orders, "restaurant_id").select("restaurant_id", "order_value"))
     as_double = F.col("order_value").cast("double")
-    estimates = F.percentile_approx(as_double, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    quantiles = values.groupBy("restaurant_id").agg(
-        F.count("*").alias("orders_count"), *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES))
+    estimates = F.percentile_approx(as_double, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates")
+    # The summary works in doubles, so the exact amounts that they stand for are looked up again.
+    exact = (
+        F.min(F.when(as_double == F.col("estimates")[place], F.col("order_value"))).try_cast(TOTAL).alias(name)
+        for place, name in enumerate(_QUANTILES)
     )
-    for name in _QUANTILES:
-        cents = F.col(name).try_cast(TOTAL)
-        if found["huge"]:
-            # The summary works in doubles, so the cents of a huge value have to be looked up again.
-            alike = values.where(is_huge).groupBy("restaurant_id", as_double.alias(name))
-            exact = alike.agg(F.min("order_value").alias("exact"))
-            quantiles = lookup(quantiles, exact, "restaurant_id", name, how="left")
-            cents = F.coalesce(F.col("exact").try_cast(TOTAL), cents)
-        quantiles = quantiles.withColumn(name, cents).drop("exact")
-    return quantiles.select("restaurant_id", "orders_count", *_QUANTILES)
+    estimated = lookup(values, values.groupBy("restaurant_id").agg(estimates), "restaurant_id")
+    return estimated.groupBy("restaurant_id").agg(F.count("*").alias("orders_count"), *exact)
 
 
 def frequent_products(orders: DataFrame) -> DataFrame:

@@ -43,9 +43,6 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
 }
 
-# The sizes of input that Spark reads in fewer tasks than are worth using to parse it.
-_UNSPLIT_BYTES = range(2**20, 12 * 2**20)
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session in which `settings` override the recommended ones; without `master`, spark-submit chooses."""
@@ -73,11 +70,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that is too small for Spark to split, but takes one task seconds to parse."""
-    if rows.isStreaming or int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) not in _UNSPLIT_BYTES:
-        return rows
-    return rows.hint("rebalance")
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out the rows of a scan that has fewer splits than there are cores to parse them."""
+    if scan.isStreaming or not scan.inputFiles():
+        return scan
+    splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
+    return scan.hint("rebalance") if splits < scan.sparkSession.sparkContext.defaultParallelism else scan
 
 
 @contextmanager

@@ -143,6 +143,19 @@ def test_a_steady_restaurant_is_forecast_to_stay_steady(spark):
     assert values(predicted) == [("r1", days[-1] + timedelta(ahead), 100, 0) for ahead in range(1, 15)]
 
 
+def test_one_settlement_with_a_wild_date_does_not_move_the_forecast(spark, caplog):
+    rows = [("r1", date(2023, 1, 2) + timedelta(number), 100) for number in range(56)] + [("r2", date(2032, 1, 5), 9)]
+    ddl = "restaurant_id string, settlement_date date, restaurant_reward_sum int"
+    predicted = forecast.payout_forecast(frame(spark, ddl, rows))
+    assert values(predicted, "min(forecast_date)", "sum(expected_reward)") == [(date(2023, 2, 27), 1400)]
+    assert "1 settlements dated after 2023-02-26" in caplog.text
+
+
+def test_every_settled_restaurant_gets_a_fortnight_of_forecasts(spark, sample_folder):
+    predicted = forecast.forecast_restaurant_payouts(spark, sample_folder).groupBy("restaurant_id").count()
+    assert {days for _, days in predicted.collect()} == {14}
+
+
 def test_the_forecast_beats_repeating_the_last_two_weeks(spark, large_folder):
     settled = StagedCore(InputTables(spark, large_folder).read).settlements.cache()
     today = date(2023, 2, 19)

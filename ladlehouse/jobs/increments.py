@@ -61,7 +61,7 @@ def upsert_orders_two_runs(spark: SparkSession, folder: str) -> DataFrame:
             partial(dimensions.load_restaurants, warehouse, until.get("dm_restaurants")),
             partial(dimensions.load_timestamps, warehouse, until.get("dm_orders")),
         )
-        return dimensions.load_orders(warehouse, until.get("dm_orders"))
+        return dimensions.load_orders(warehouse, until.get("dm_orders"), retry_all=True)
 
     run(InputTables(spark, folder).cursors())
     second = run({}).rows.select("id", "change_kind")

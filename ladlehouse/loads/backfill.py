@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.functions.money import total_of
+from ladlehouse.files import Folder
+from ladlehouse.functions.money import TOTAL, total_of
 from ladlehouse.functions.times import month_start
 from ladlehouse.loads.refresh import load_master_data, merge_activity
-from ladlehouse.operators.increments import union_tagged
+from ladlehouse.operators.increments import scan_increment, union_tagged
+from ladlehouse.scratch import shared_folder
+from ladlehouse.session import concurrently
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
@@ -25,6 +28,7 @@ _CURSOR_FEEDS = {
     for name, feed in {**catalog.CORE_CURSOR_FEEDS, catalog.BONUS_LINES.name: catalog.STAGED_EVENTS}.items()
     if feed in _TIME_COLUMNS
 }
+_COUNTS = {catalog.ORDERS: "orders_count", catalog.DELIVERIES: "deliveries_count", catalog.SALES: "sales_count"}
 
 
 def backfill(warehouse: Warehouse) -> DataFrame:
@@ -33,46 +37,40 @@ def backfill(warehouse: Warehouse) -> DataFrame:
     Finished months are recorded with the size of the core after them, and that record is returned. A stopped
     backfill resumes with the same staged rows as it began with. At the end the cursors move to the last of those
     rows, so the regular refresh takes over from there.
+
+    The feeds are scanned once, into a folder for each month, and the core is measured once, at the start.
     """
-    progress = warehouse[catalog.BACKFILLED_MONTHS]
+    spark, progress = warehouse.spark, warehouse[catalog.BACKFILLED_MONTHS]
     load_master_data(warehouse)
-    spans = _id_spans(warehouse)
-    last_ids = dict(progress.marks) or {
-        feed.name: max(month[feed][1] for month in spans.values() if feed in month)
-        for feed in _TIME_COLUMNS
-        if any(feed in month for month in spans.values())
-    }
-    finished = {month for (month,) in progress.read().select("run_month").collect()}
-    for month in sorted(spans.keys() - finished):
-        batches = {
-            feed: warehouse.read(feed)
-            .where(f"id BETWEEN {first} AND {min(last, last_ids[feed.name])}")
-            .where(month_start(_TIME_COLUMNS[feed]) == _date(month))
-            for feed, (first, last) in spans[month].items()
-            if feed.name in last_ids
-        }
-        merge_activity(warehouse, batches)
-        progress.append(_core_size(warehouse).withColumn("run_month", _date(month)), **last_ids)
-    warehouse.core_cursors.advance({name: last_ids.get(feed.name) for name, feed in _CURSOR_FEEDS.items()})
-    return progress.read()
-
+    last_ids = dict(progress.marks) or {feed.name: warehouse[feed].last_id for feed in _TIME_COLUMNS}
+    feeds = [feed for feed in _TIME_COLUMNS if last_ids.get(feed.name) is not None]
+    finished = progress.read().selectExpr("max(run_month)").first()[0]
+    size = _core_size(warehouse).first().asDict()
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as path:
 
-def _date(day: date) -> Column:
-    return F.expr(f"DATE '{day}'")
+        def deal_out(feed: TableSpec) -> set[int]:
+            rows = scan_increment(warehouse.read(feed), until=last_ids[feed.name])
+            month = month_start(_TIME_COLUMNS[feed])
+            dated = (rows.where(month > finished) if finished else rows).withColumn("month", F.unix_date(month))
+            dated.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{path}/{feed.name}")
+            return {int(name.removeprefix("month=")) for name in Folder(spark, path).names(feed.name)}
 
-
-def _id_spans(warehouse: Warehouse) -> dict[date, dict[TableSpec, tuple[int, int]]]:
-    """The least and greatest id of each feed in each month. Ids follow time closely, so they narrow the scans."""
-    feeds = {feed.name: feed for feed in _TIME_COLUMNS}
-    dated = {
-        feed.name: warehouse.read(feed).select("id", month_start(time).alias("month"))
-        for feed, time in _TIME_COLUMNS.items()
-    }
-    months = union_tagged(dated, "feed")
-    spans: dict[date, dict[TableSpec, tuple[int, int]]] = {}
-    for month, name, first, last in months.groupBy("month", "feed").agg(F.min("id"), F.max("id")).collect():
-        spans.setdefault(month, {})[feeds[name]] = (first, last)
-    return spans
+        months = dict(zip(feeds, concurrently(spark, *(partial(deal_out, feed) for feed in feeds)), strict=True))
+        for month in sorted(set().union(*months.values())):
+            batches = {
+                feed: spark.read.schema(feed.ddl).parquet(f"{path}/{feed.name}/month={month}")
+                for feed in feeds
+                if month in months[feed]
+            }
+            for changes in merge_activity(warehouse, batches):
+                size[_COUNTS[changes.table.spec]] += changes.inserted - changes.deleted
+                size["sales_total"] += changes.totals.get("added_amount") or 0
+            record = [f"{size[name]}L AS {name}" for name in _COUNTS.values()]
+            record += [f"CAST({size['sales_total']} AS {TOTAL}) AS sales_total"]
+            row = spark.sql(f"SELECT date_from_unix_date({month}) AS run_month, {', '.join(record)}")
+            progress.append(row, **last_ids)
+    warehouse.core_cursors.advance({name: last_ids.get(feed.name) for name, feed in _CURSOR_FEEDS.items()})
+    return progress.read()
 
 
 def _core_size(warehouse: Warehouse) -> DataFrame:

@@ -19,7 +19,7 @@ from ladlehouse.operators.versions import earliest_rows, latest_rows, open_versi
 from ladlehouse.plans import dimensions
 from ladlehouse.plans.dimensions import accepted, rejected
 from ladlehouse.plans.documents import VERSION_ORDER
-from ladlehouse.scratch import materialize
+from ladlehouse.scratch import materialize, materialize_counted
 from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.merge import (
@@ -94,12 +94,13 @@ def merge_deliveries(warehouse: Warehouse, staged: DataFrame) -> Changes:
     return _merge_latest(warehouse, catalog.DELIVERIES, staged, dimensions.screen_deliveries(staged))
 
 
-def merge_orders(warehouse: Warehouse, staged: DataFrame) -> Changes:
+def merge_orders(warehouse: Warehouse, staged: DataFrame, *, retry_all: bool = False) -> Changes:
     """Keep each order's latest sound row. A row whose user or restaurant is unknown waits for a later run.
 
-    Every order that the batch touches is bound to the user and restaurant versions that are open now.
+    Every order that the batch touches is bound to the user and restaurant versions that are open now. With
+    `retry_all`, so is every order that has a held row, even if that row must go on waiting.
     """
-    return _merge_latest(warehouse, catalog.ORDERS, staged, dimensions.screen_orders(staged))
+    return _merge_latest(warehouse, catalog.ORDERS, staged, dimensions.screen_orders(staged), retry_all)
 
 
 def load_couriers(warehouse: Warehouse, until: int | None = None) -> Changes:
@@ -126,13 +127,13 @@ def load_products(warehouse: Warehouse) -> Changes:
 
 
 def load_deliveries(warehouse: Warehouse, until: int | None = None) -> Changes:
-    """Merge the staged deliveries above the cursor, and retry the held ones."""
+    """Merge the staged deliveries above the cursor, and the held ones whose courier has arrived."""
     return _load(warehouse, catalog.DELIVERIES, merge_deliveries, until)
 
 
-def load_orders(warehouse: Warehouse, until: int | None = None) -> Changes:
-    """Merge the staged orders above the cursor, and retry the held ones."""
-    return _load(warehouse, catalog.ORDERS, merge_orders, until)
+def load_orders(warehouse: Warehouse, until: int | None = None, *, retry_all: bool = False) -> Changes:
+    """Merge the staged orders above the cursor, and the held ones whose parents have arrived or, if asked, all."""
+    return _load(warehouse, catalog.ORDERS, partial(merge_orders, retry_all=retry_all), until, always=retry_all)
 
 
 def load_timestamps(
@@ -149,10 +150,14 @@ def load_timestamps(
 
 
 def _load(
-    warehouse: Warehouse, spec: TableSpec, merge_batch: Callable[[Warehouse, DataFrame], Changes], until: int | None
+    warehouse: Warehouse,
+    spec: TableSpec,
+    merge_batch: Callable[[Warehouse, DataFrame], Changes],
+    until: int | None,
+    always: bool = False,
 ) -> Changes:
     new = increment(warehouse, spec.name, catalog.CORE_CURSOR_FEEDS[spec.name], until)
-    if new.mark is None and not _worth_retrying(warehouse, spec):
+    if new.mark is None and not always and not _worth_retrying(warehouse, spec):
         return no_changes(warehouse[spec])
     changes = merge_batch(warehouse, new.rows)
     warehouse.core_cursors.advance({spec.name: new.mark})
@@ -192,32 +197,68 @@ def _note_orders_of_changed_products(warehouse: Warehouse, changes: Changes) ->
         due.note(having_key_in(warehouse.read(catalog.ORDERS), orphans.selectExpr("order_id AS id"), "id"))
 
 
-def _merge_latest(warehouse: Warehouse, spec: TableSpec, staged: DataFrame, screened: DataFrame) -> Changes:
-    """Let the batch, the held rows and the stored rows of their objects compete for each object's one row."""
+def _merge_latest(
+    warehouse: Warehouse, spec: TableSpec, staged: DataFrame, screened: DataFrame, retry_all: bool = False
+) -> Changes:
+    """Let the batch, the released rows and the stored rows of their objects compete for each object's one row."""
     (key,) = spec.key
-    held = warehouse[catalog.HELD_ROWS[spec]]
-    waiting = held.read()
-    touched = staged.selectExpr(f"object_id AS {key}").union(waiting.selectExpr(key))
+    held, parents_grew = warehouse[catalog.HELD_ROWS[spec]], _worth_retrying(warehouse, spec)
+    if retry_all:
+        retried, any_retried = held.read(), not held.is_empty
+    else:
+        retried, any_retried = _released_rows(warehouse, spec) if parents_grew else (held.no_rows(), False)
+    touched = staged.selectExpr(f"object_id AS {key}").union(retried.selectExpr(key))
     stored, _ = stored_rows_for(warehouse[spec], touched)
-    candidates = union_all([screened.withColumnsRenamed(_NATURAL_KEYS), waiting, stored.selectExpr(*waiting.columns)])
+    candidates = union_all([screened.withColumnsRenamed(_NATURAL_KEYS), retried, stored.selectExpr(*retried.columns)])
 
     resolved = " AND ".join(f"{column} IS NOT NULL" for column in spec.parents)
-    unresolved = f"count_if(reason IS NULL AND NOT ({resolved}))"
-    with sifted(warehouse, spec, _with_parent_ids(warehouse, spec, candidates), key, unresolved=unresolved) as sound:
+    waiting_id = f"if(reason IS NULL AND NOT ({resolved}), staging_id, NULL)"
+    totals = {
+        "first_id": f"min({waiting_id})",
+        "last_id": f"max({waiting_id})",
+        "timeless": "count_if(reason IS NULL AND timestamp_id IS NULL)",
+    }
+    with sifted(warehouse, spec, _with_parent_ids(warehouse, spec, candidates), key, **totals) as sound:
         winners = latest_rows(sound.rows.where(resolved), [key], VERSION_ORDER)
         changes = plan_merge(warehouse, spec, winners, replacing=stored)
         if changes.inserted or changes.updated:
-            changed = changes.rows.where("change_kind != 'unchanged'")
-            orders = changed.selectExpr("explode(array_distinct(array(order_key, old.order_key))) AS order_key")
-            warehouse.backlog(catalog.ORDERS_DUE).note(orders)
+            _note_dependants(warehouse, changes)
             changes.write()
-        if sound.totals["unresolved"] or not held.is_empty:
-            still_waiting = sound.rows.where(f"NOT ({resolved})")
-            once_each = still_waiting if held.is_empty else still_waiting.dropDuplicates(["staging_id"])
-            held.overwrite(once_each, parents_seen=_parents_last_ids(warehouse, spec))
+
+        waiting = sound.rows.where(f"NOT ({resolved})")
+        if any_retried:
+            untouched = held.read().join(retried, "staging_id", "left_anti")
+            held.overwrite(union_all([untouched, waiting]).dropDuplicates(["staging_id"]))
+        else:
+            append_unseen(held, waiting, sound.totals["first_id"], sound.totals["last_id"])
+        if not held.is_empty:
+            # The time dimension grows in every run, which matters only to rows that were loaded ahead of it.
+            times = catalog.TIMESTAMPS
+            lacks_times = sound.totals["timeless"] or not parents_grew and times.name in held.marks.get("awaited", {})
+            awaited = [parent for parent in spec.parents.values() if lacks_times or parent is not times]
+            held.mark(awaited={parent.name: warehouse[parent].last_id for parent in awaited})
         return changes
 
 
+def _released_rows(warehouse: Warehouse, spec: TableSpec) -> tuple[DataFrame, int]:
+    """The held rows whose user, restaurant or courier is known by now, and their number. No large table is read."""
+    rows = warehouse.read(catalog.HELD_ROWS[spec])
+    for foreign_key, parent in spec.parents.items():
+        if parent is not catalog.TIMESTAMPS:
+            ours = _NATURAL_KEYS[foreign_key]
+            rows = having_key_in(rows, warehouse.read(parent).selectExpr(f"{parent.key[0]} AS {ours}"), ours)
+    return materialize_counted(rows)
+
+
+def _note_dependants(warehouse: Warehouse, changes: Changes) -> None:
+    changed = changes.rows.where("change_kind != 'unchanged'")
+    orders = changed.selectExpr("explode(array_distinct(array(order_key, old.order_key))) AS order_key")
+    warehouse.backlog(catalog.ORDERS_DUE).note(orders)
+    if changes.table.spec is catalog.DELIVERIES and changes.updated:
+        reassigned = changed.where("courier_id != old.courier_id").selectExpr("id AS delivery_id", "old.courier_id")
+        warehouse.backlog(catalog.FORMER_COURIERS).note(reassigned)
+
+
 def _with_parent_ids(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Add each foreign key of `spec`: the id of the parent, or of its open version; null if it is unknown."""
     narrow = not warehouse[spec].is_empty and any(warehouse[parent].is_large for parent in spec.parents.values())
@@ -231,12 +272,8 @@ def _with_parent_ids(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) ->
 
 
 def _worth_retrying(warehouse: Warehouse, spec: TableSpec) -> bool:
-    """Whether rows are held for `spec` and one of its parents has grown since they were last tried."""
-    if spec not in catalog.HELD_ROWS:
+    """Whether rows are held for `spec`, and a table that they wait for has grown since they were last tried."""
+    if spec not in catalog.HELD_ROWS or (held := warehouse[catalog.HELD_ROWS[spec]]).is_empty:
         return False
-    held = warehouse[catalog.HELD_ROWS[spec]]
-    return not held.is_empty and held.marks["parents_seen"] != _parents_last_ids(warehouse, spec)
-
-
-def _parents_last_ids(warehouse: Warehouse, spec: TableSpec) -> list[int | None]:
-    return [warehouse[parent].last_id for parent in spec.parents.values()]
+    last_ids = {parent.name: warehouse[parent].last_id for parent in spec.parents.values()}
+    return "awaited" not in held.marks or not held.marks["awaited"].items() <= last_ids.items()

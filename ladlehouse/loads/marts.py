@@ -1,31 +1,30 @@
 """Core to the two marts.
 
-After its first load, a mart recomputes only the days, months and restaurants that the core has marked as due. Each of
-them is recomputed whole from the facts, so amounts never accumulate rounding, and groups that have emptied vanish.
+After its first load, a mart recomputes only the restaurant days and courier months that the core's changes touch. Each
+is recomputed whole from the facts, so amounts never accumulate rounding, and groups that have emptied vanish.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ladlehouse.operators.constraints import ConstraintViolation
-from ladlehouse.operators.lookups import lookup
+from ladlehouse.operators.constraints import ConstraintViolation, conform
+from ladlehouse.operators.increments import union_all
+from ladlehouse.operators.lookups import having_key_in, lacking_key_in, lookup
+from ladlehouse.operators.versions import open_versions
 from ladlehouse.plans import marts
 from ladlehouse.plans.marts import STANDARD_TERMS, PayTerms
-from ladlehouse.scratch import materialize, materialize_with
+from ladlehouse.scratch import materialize, materialize_counted, materialize_with
 from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog, views
 from ladlehouse.warehouse.merge import Changes, merge, no_changes
 from ladlehouse.warehouse.spec import TableSpec
-from ladlehouse.warehouse.state import Backlog
 from ladlehouse.warehouse.store import Warehouse
 
-# Adds the flag `due` to stored rows of a mart: true for the groups that are being recomputed.
-DueFlag = Callable[[DataFrame], DataFrame]
-
 
 def stored_product_owners(warehouse: Warehouse) -> DataFrame:
     """The owner of every stored product version, keyed as the fact table refers to it."""
@@ -43,17 +42,21 @@ def load_settlement_report(
     break a constraint are quarantined or, if `strict`, stop the load before anything is written.
     """
     mart, rules = catalog.SETTLEMENTS, f"current_menu_only={current_menu_only} fee_share={terms.fee_share}"
-    days, restaurants = warehouse.due_days(mart).begin(rules), warehouse.backlog(catalog.RESTAURANTS_DUE)
-    if days == [] and restaurants.nothing_due:
+    noted = (catalog.SALES_DUE[mart], catalog.RESTAURANTS_DUE, catalog.SETTLEMENTS_DUE)
+    backlogs = [warehouse.backlog(spec) for spec in noted]
+    owners = partial(_counted_owners, warehouse, current_menu_only)
+    if warehouse.due_days(mart).begin(rules) is None or any(backlog.everything_due for backlog in backlogs):
+        _keep_owners(warehouse, owners())
+        settled = marts.settled_sales(warehouse.read(catalog.SALES), warehouse.read(catalog.SETTLED_OWNERS))
+        changes = _store(warehouse, mart, marts.daily_settlements(settled, terms), None, strict)
+    elif all(backlog.nothing_due for backlog in backlogs):
         return no_changes(warehouse[mart])
-
-    owners = stored_product_owners(warehouse)
-    if current_menu_only:
-        owners = owners.where("on_menu")
-    sales, flag_due = _settlement_scope(warehouse, days, restaurants, owners)
-    settlements = marts.daily_settlements(marts.settled_sales(sales, owners), terms)
-    changes = _store(warehouse, mart, settlements, flag_due, strict)
-    restaurants.clear()
+    else:
+        menus_changed = not warehouse.backlog(catalog.RESTAURANTS_DUE).nothing_due
+        _note_due_settlements(warehouse, materialize(owners()) if menus_changed else None)
+        changes = _store(warehouse, mart, *_due_settlements(warehouse, terms), strict)
+    for backlog in backlogs:
+        backlog.clear()
     warehouse.due_days(mart).clear(rules)
     return changes
 
@@ -68,38 +71,85 @@ def load_courier_ledger(warehouse: Warehouse, *, terms: PayTerms = STANDARD_TERM
     if days == []:
         return no_changes(warehouse[mart])
 
-    sales, deliveries, flag_due = warehouse.read(catalog.SALES), warehouse.read(catalog.DELIVERIES), _due_if("true")
-    if days:
-        months = {day.replace(day=1) for day in days}
-        spans = (f"order_date BETWEEN DATE '{month}' AND last_day(DATE '{month}')" for month in sorted(months))
+    sales, deliveries, due = warehouse.read(catalog.SALES), warehouse.read(catalog.DELIVERIES), None
+    touched, reassigned = warehouse.backlog(catalog.SALES_DUE[mart]), warehouse.backlog(catalog.FORMER_COURIERS)
+    if days and not touched.everything_due and not reassigned.everything_due:
+        months = sorted({day.replace(day=1) for day in days})
+        spans = (f"order_date BETWEEN DATE '{month}' AND last_day(DATE '{month}')" for month in months)
         sales = sales.where(" OR ".join(spans))
-        deliveries = warehouse[catalog.DELIVERIES].read_near(sales.selectExpr("delivery_id AS id"))
-        flag_due = _due_if(_among("make_date(settlement_year, settlement_month, 1)", months))
+        due = _due_courier_months(warehouse, touched.keys(), reassigned.keys())
+        of_months = warehouse[catalog.DELIVERIES].read_near(sales.selectExpr("delivery_id AS id"))
+        deliveries = having_key_in(of_months, due, "courier_id")
+        sales = sales.join(deliveries.selectExpr("id AS delivery_id"), "delivery_id", "left_semi")
 
     orders = marts.courier_orders(sales, deliveries.drop("delivery_id").withColumnRenamed("id", "delivery_id"))
+    if due is not None:
+        orders = having_key_in(orders, due, *mart.key)
+        due = views.follow(warehouse, due, catalog.DELIVERIES, "courier_id", "courier_id")
     courier = ("courier_id", "id AS courier_ref", "courier_name")
     ledger = views.follow(warehouse, marts.monthly_ledger(orders, terms), catalog.DELIVERIES, "courier_id", *courier)
-    changes = _store(warehouse, mart, ledger, flag_due, strict)
+    changes = _store(warehouse, mart, ledger, due, strict)
+    touched.clear()
+    # Until the fact load has seen a reassigned delivery, it is not known in which month its former courier is due.
+    if due is None or warehouse.backlog(catalog.ORDERS_DUE).nothing_due:
+        reassigned.clear()
     warehouse.due_days(mart).clear(rules)
     return changes
 
 
-def _settlement_scope(
-    warehouse: Warehouse, days: list[date] | None, restaurants: Backlog, owners: DataFrame
-) -> tuple[DataFrame, DueFlag]:
-    """The sales to settle again, and the mart rows that they replace: those of due days and of changed restaurants."""
-    sales = warehouse.read(catalog.SALES)
-    if days is None:
-        return sales, _due_if("true")
-    of_due_days, day_is_due = sales.where(_among("order_date", days)), _among("settlement_date", days)
-    if restaurants.nothing_due:
-        return of_due_days, _due_if(day_is_due)
+def _due_courier_months(warehouse: Warehouse, touched: DataFrame, former_couriers: DataFrame) -> DataFrame:
+    """The months of the `touched` sales, for whoever has or had their delivery."""
+    current = warehouse[catalog.DELIVERIES].read_near(touched.selectExpr("delivery_id AS id"))
+    couriers = current.selectExpr("id AS delivery_id", "courier_id").union(former_couriers)
+    months = ("year(order_date) AS settlement_year", "month(order_date) AS settlement_month")
+    return materialize(touched.join(couriers, "delivery_id").selectExpr("courier_id", *months).distinct())
 
-    changed = materialize(restaurants.keys().distinct().selectExpr("restaurant_id", "true AS changed"))
-    products = materialize(owners.join(changed, "restaurant_id", "left_semi").selectExpr("product_id"))
-    of_other_days = warehouse[catalog.SALES].read_near(products).where(f"NOT {_among('order_date', days)}")
-    due_sales = of_due_days.unionByName(of_other_days.join(products, "product_id", "left_semi"))
-    return due_sales, _due_if(f"changed IS NOT NULL OR {day_is_due}", changed)
+
+def _counted_owners(warehouse: Warehouse, current_menu_only: bool) -> DataFrame:
+    owners = stored_product_owners(warehouse)
+    return (owners.where("on_menu") if current_menu_only else owners).select(*catalog.SETTLED_OWNERS.columns)
+
+
+def _keep_owners(warehouse: Warehouse, owners: DataFrame) -> None:
+    warehouse[catalog.SETTLED_OWNERS].overwrite(owners, last_product=warehouse[catalog.PRODUCTS].last_id or 0)
+
+
+def _note_due_settlements(warehouse: Warehouse, new_owners: DataFrame | None) -> None:
+    """Note the restaurant days of changed sales, and of all sales of products that changed hands or left a menu."""
+    settled, key = warehouse[catalog.SETTLED_OWNERS], ("product_id", "restaurant_id")
+    sales, owners = warehouse.backlog(catalog.SALES_DUE[catalog.SETTLEMENTS]).keys(), settled.read().select(*key)
+    if new_owners is not None:
+        owners = owners.union(new_owners.select(*key)).groupBy(*key).count()
+        # A version that is newer than the last run has no sales that were settled already.
+        differing = owners.where(f"count = 1 AND product_id <= {settled.marks['last_product']}")
+        moved, any_moved = materialize_counted(differing)
+        if any_moved:
+            sold = warehouse[catalog.SALES].read_near(moved).select(*sales.columns)
+            sales = sales.union(having_key_in(sold.distinct(), moved, "product_id"))
+    days = sales.join(owners, "product_id").selectExpr("restaurant_id", "order_date AS settlement_date")
+    warehouse.backlog(catalog.SETTLEMENTS_DUE).note(days.distinct())
+    if new_owners is not None:
+        _keep_owners(warehouse, new_owners)
+
+
+def _due_settlements(warehouse: Warehouse, terms: PayTerms) -> tuple[DataFrame, DataFrame]:
+    """The new rows of due restaurant days and of renamed restaurants, and the keys whose stored rows they replace."""
+    mart, due = catalog.SETTLEMENTS, warehouse.backlog(catalog.SETTLEMENTS_DUE).keys()
+    days = [day for (day,) in due.select("settlement_date").distinct().collect()]
+    owners = having_key_in(warehouse.read(catalog.SETTLED_OWNERS), due, "restaurant_id")
+    settled = marts.settled_sales(warehouse.read(catalog.SALES).where(_among("order_date", days)), owners)
+    rows = marts.daily_settlements(having_key_in(settled, due, *mart.key), terms)
+    changed = warehouse.backlog(catalog.RESTAURANTS_DUE)
+    if changed.nothing_due:
+        return rows, due
+
+    # A new name changes no amount, so it is written into the stored rows without a look at the sales.
+    current = having_key_in(open_versions(warehouse.read(catalog.RESTAURANTS)), changed.keys(), "restaurant_id")
+    stored = union_all(warehouse.read(spec).select(*mart.values) for spec in (mart, catalog.REJECTED_MART_ROWS[mart]))
+    named = lookup(stored, current.selectExpr("restaurant_id", "restaurant_name AS name"), "restaurant_id")
+    outdated = lacking_key_in(named.where("restaurant_name != name"), due, *mart.key)
+    renamed = materialize(outdated.selectExpr("* EXCEPT (restaurant_name, name)", "name AS restaurant_name"))
+    return conform(rows, mart.values, mart.defaults).unionByName(renamed), due.union(renamed.select(*mart.key))
 
 
 def _among(day: str, days: Iterable[date]) -> str:
@@ -108,17 +158,8 @@ def _among(day: str, days: Iterable[date]) -> str:
     return f"({day} IN ({listed}))" if listed else "false"
 
 
-def _due_if(condition: str, restaurants: DataFrame | None = None) -> DueFlag:
-    """Flag by `condition`, which may also use the columns of `restaurants`."""
-
-    def flag(rows: DataFrame) -> DataFrame:
-        known = rows if restaurants is None else lookup(rows, restaurants, "restaurant_id", how="left")
-        return known.selectExpr(*rows.columns, f"{condition} AS due")
-
-    return flag
-
-
-def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, flag_due: DueFlag, strict: bool) -> Changes:
+def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, due: DataFrame | None, strict: bool) -> Changes:
+    """Let `rows` replace the stored groups whose key is in `due`, or all of them."""
     checked, failed = materialize_with(
         marts.fit_to_mart(rows, mart),
         size="count_if(size(reasons) > 0)",
@@ -130,8 +171,11 @@ def _store(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, flag_due: Due
     def set_aside() -> None:
         quarantine = warehouse[catalog.REJECTED_MART_ROWS[mart]]
         if failed["size"] or not quarantine.is_empty:
-            kept = flag_due(quarantine.read()).where("NOT due").drop("due")
+            kept = quarantine.no_rows() if due is None else lacking_key_in(quarantine.read(), due, *mart.key)
             quarantine.overwrite(kept.unionByName(checked.where("size(reasons) > 0")))
 
+    stored = warehouse.read(mart)
+    if due is not None:
+        stored = having_key_in(warehouse[mart].read_near(due.select(*mart.dated_by)), due, *mart.key)
     with in_background(warehouse.spark, set_aside):
-        return merge(warehouse, mart, marts.passing(checked), replacing=flag_due(warehouse.read(mart)).where("due"))
+        return merge(warehouse, mart, marts.passing(checked), replacing=stored)

@@ -56,11 +56,34 @@ def create_layers(warehouse: Warehouse, existing: InputTables | None = None) ->
         imports = {feed: existing.read(feed) for feed in catalog.FEEDS}
         imports |= {log: cursor_entries(existing, log) for log in _CURSORS_OF}
     used = [spec for spec in catalog.SUPPORT_TABLES if warehouse[spec].manifest.version]
-    concurrently(spark, *(warehouse[spec].reset for spec in (*catalog.LAYER_TABLES, *used)))
+    concurrently(spark, *(warehouse[spec].create for spec in catalog.LAYER_TABLES))
+    concurrently(spark, *(warehouse[spec].reset for spec in used))
     concurrently(spark, *(partial(warehouse[spec].append, rows) for spec, rows in imports.items()))
     warehouse.core_cursors.start_over()
 
 
+def load_table(warehouse: Warehouse, name: str, *, current_menu_only: bool = True, strict: bool = False) -> Changes:
+    """Run the load of one core table or mart on what is stored, and change no other.
+
+    Loads may be run in any order: what one cannot place yet is held back for its next run.
+    """
+    loads = {
+        catalog.COURIERS.name: dimensions.load_couriers,
+        catalog.USERS.name: dimensions.load_users,
+        catalog.RESTAURANTS.name: dimensions.load_restaurants,
+        catalog.TIMESTAMPS.name: dimensions.load_timestamps,
+        catalog.PRODUCTS.name: dimensions.load_products,
+        catalog.DELIVERIES.name: dimensions.load_deliveries,
+        catalog.ORDERS.name: dimensions.load_orders,
+        catalog.SALES.name: load_product_sales,
+        catalog.SETTLEMENTS.name: partial(load_settlement_report, current_menu_only=current_menu_only, strict=strict),
+        catalog.LEDGER.name: partial(load_courier_ledger, strict=strict),
+    }
+    if name == catalog.SALES.name:
+        load_bonus_lines(warehouse)
+    return loads[name](warehouse)
+
+
 def cursor_entries(existing: InputTables, log: TableSpec) -> DataFrame:
     """The part of a combined cursor log that belongs to staging's or to the core's."""
     return existing.read(log).where(_CURSORS_OF[log])
@@ -103,7 +126,7 @@ def load_master_data(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, *(partial(load, warehouse) for load in loads))
 
 
-def merge_activity(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame]) -> None:
+def merge_activity(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame]) -> list[Changes]:
     """Merge batches of staged orders, deliveries or events, taken in any order, and update their sales."""
     spark = warehouse.spark
     timed = {catalog.STAGED_ORDERS: dimensions.merge_orders, catalog.STAGED_DELIVERIES: dimensions.merge_deliveries}
@@ -112,8 +135,8 @@ def merge_activity(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame])
     with in_background(spark, *([] if events is None else [partial(merge_bonus_lines, warehouse, events)])):
         if merges:
             dimensions.merge_timestamps(warehouse, *(batches.get(feed, warehouse[feed].no_rows()) for feed in timed))
-            concurrently(spark, *merges)
-    load_product_sales(warehouse)
+        changes = concurrently(spark, *merges)
+    return [*changes, load_product_sales(warehouse)]
 
 
 def load_marts(

@@ -38,7 +38,9 @@ def merge_bonus_lines(warehouse: Warehouse, events: DataFrame) -> None:
     with sifted(warehouse, catalog.BONUS_LINES, screened, "order_key", **ID_RANGE) as sound:
         if sound.size:
             warehouse.backlog(catalog.ORDERS_DUE).note(sound.rows)
-            append_unseen(warehouse[catalog.BONUS_LINES], sales.bonus_lines(sound.rows), **sound.totals)
+            # In the order of their key, the lines of a few orders lie in a few row groups.
+            lines = sales.bonus_lines(sound.rows)
+            append_unseen(warehouse[catalog.BONUS_LINES], lines, **sound.totals, order=["order_key"])
 
 
 def load_bonus_lines(warehouse: Warehouse, until: int | None = None) -> None:
@@ -112,8 +114,11 @@ def _store_sales(warehouse: Warehouse, items: DataFrame, replacing: DataFrame) -
         replacing=replacing,
         new_days="collect_set(order_date)",
         old_days="collect_set(old.order_date)",
+        added_amount="sum(coalesce(total_sum, 0) - coalesce(old.total_sum, 0))",
     )
-    # Days of unchanged sales are due as well, since a delivery's rating or tip may be what changed.
-    for mart in catalog.MARTS:
+    # Unchanged sales are due as well, since a delivery's rating or tip may be what changed.
+    for mart, due in catalog.SALES_DUE.items():
         warehouse.due_days(mart).note(changes.totals["new_days"] + changes.totals["old_days"])
+        new, old = (changes.rows.select(*(side + name for name in due.columns)) for side in ("", "old."))
+        warehouse.backlog(due).note(new.union(old).distinct())
     return changes.write()

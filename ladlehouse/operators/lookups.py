@@ -8,16 +8,20 @@ its own.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladlehouse.session import broadcast_limit
 
-# The most 64-bit words that a sieve has. That many take about 100 MB as a broadcast, and serve 30 million keys well.
-_SIEVE_WORDS = 2**22
+# The most ranges of keys that are handed to a scan.
+_MAX_RANGES = 64
 
-# The places in a key's hash that each choose one of its bits in the sieve.
-_BIT_PLACES = (32, 38, 44, 50)
+# Ever finer buckets of keys: strings that share a prefix of this length, numbers that differ only in so many bits.
+_PREFIX_LENGTHS = (1, 2, 3, 4, 5, 6, 8, 12, 64)
+_LOW_BITS = (36, 30, 24, 20, 16, 12, 8, 4, 0)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -42,19 +46,25 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows that match no row of `keys` on its columns, and none that does, without shuffling `rows`.
+def in_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that lie in a few ranges which cover the first column of `keys`: a string, an integer or a date.
 
-    This lets an increment meet a table a thousand times its size. The range of the first key column reaches the scan,
-    which skips the files outside it. The rest passes a blocked Bloom filter, whose size has a fixed limit: more keys
-    only make it let more rows through.
+    This lets an increment meet a table a thousand times its size, since the scan skips what lies outside the ranges.
+    They are the finest buckets of which the keys fill few enough, so one old key does not open all that came after it.
     """
-    first = keys.schema[0]
-    bounds = keys.selectExpr(*(f"CAST({end}({first.name}) AS string)" for end in ("min", "max"))).collect()[0]
-    in_range = rows.where(F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds)))
-
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod({hashed}, {_SIEVE_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {place}) & 63 AS int))" for place in _BIT_PLACES)
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return in_range.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+    name, kind = keys.dtypes[0]
+    if kind == "string":
+        buckets = [f"left({name}, {length})" for length in _PREFIX_LENGTHS]
+    else:
+        number = f"unix_date({name})" if kind == "date" else name
+        buckets = [f"string(shiftright(bigint({number}), {bits}))" for bits in _LOW_BITS]
+    at_each_level = f"posexplode(array('', {', '.join(buckets)})) AS (level, bucket)"
+    placed = keys.dropna(subset=name).selectExpr(name, at_each_level)
+    ends = placed.groupBy("level", "bucket").agg(*(F.expr(f"hex(string({end}({name})))") for end in ("min", "max")))
+    levels = defaultdict(list)
+    # The limit can only cut into a level that already has too many buckets.
+    for level, _, *bounds in ends.orderBy("level").take((len(buckets) + 1) * (_MAX_RANGES + 1)):
+        low, high = (f"CAST(string(X'{bound}') AS {kind})" for bound in bounds)
+        levels[level].append(f"{name} >= {low} AND {name} <= {high}")
+    fitting = takewhile(lambda ranges: len(ranges) <= _MAX_RANGES, levels.values())
+    return rows.where(" OR ".join(max(fitting, key=len, default=["false"])))

@@ -254,9 +254,18 @@ HELD_ROWS = {
 HELD_ITEMS = TableSpec("work", "held_items", _UNSOLD_ITEM, replaced_by="order_id")
 PENDING_ORDERS = TableSpec("work", "pending_orders", {"order_key": TEXT, "lacks": TEXT})
 
-# What the fact table and the settlement mart must revisit in their next run, and what a backfill has finished.
+# What the fact table and the marts must revisit in their next run.
 ORDERS_DUE = TableSpec("work", "orders_due", {"order_key": TEXT})
 RESTAURANTS_DUE = TableSpec("work", "restaurants_due", {"restaurant_id": TEXT})
+SALES_DUE = {
+    SETTLEMENTS: TableSpec("work", "products_due", {"product_id": ID, "order_date": "date"}),
+    LEDGER: TableSpec("work", "deliveries_due", {"delivery_id": ID, "order_date": "date"}),
+}
+SETTLEMENTS_DUE = TableSpec("work", "settlements_due", {"restaurant_id": TEXT, "settlement_date": "date"})
+FORMER_COURIERS = TableSpec("work", "former_couriers", {"delivery_id": ID, "courier_id": ID})
+
+# Whom the settlement mart credits with each product version, and what a backfill has finished.
+SETTLED_OWNERS = TableSpec("work", "settled_owners", {"product_id": ID, "restaurant_id": TEXT, "restaurant_name": TEXT})
 BACKFILLED_MONTHS = TableSpec(
     "work",
     "backfilled_months",
@@ -288,6 +297,10 @@ WORK_TABLES = (
     PENDING_ORDERS,
     ORDERS_DUE,
     RESTAURANTS_DUE,
+    *SALES_DUE.values(),
+    SETTLEMENTS_DUE,
+    FORMER_COURIERS,
+    SETTLED_OWNERS,
     BACKFILLED_MONTHS,
 )
 SUPPORT_TABLES = (*WORK_TABLES, *REJECTED_ROWS.values(), REJECTED_ITEMS, *REJECTED_MART_ROWS.values())

@@ -81,19 +81,20 @@ def plan_merge(
 ) -> Changes:
     """Work out, without writing, how `rows` change a table; raise `ConstraintViolation` if they must not.
 
-    Rows are matched on the table's key. A matched row keeps its id, and new ones get the next ids, in `order` if it
-    is given. `replacing` holds all stored rows that `rows` stand in for: those without a successor are deleted.
-    Without it, nothing is deleted. The aggregates `totals` are computed over the changes in the same pass.
+    Rows are matched on the table's key. A matched row keeps its id, and new ones get the next ids in `order`, by
+    default that of their time and key, so that later runs find recent rows in just the last few blocks. `replacing`
+    holds all stored rows that `rows` stand in for: those without a successor are deleted. Without it, nothing is
+    deleted. The aggregates `totals` are computed over the changes in the same pass.
     """
     table = warehouse[spec]
     key = ", ".join(spec.key)
-    counted = conform(rows, spec.values, spec.defaults).selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS copies")
-    rules = {**spec.row_rules, "repeated_key": "copies = 1", **_parent_id_ranges(warehouse, spec)}
+    supplied = conform(rows, spec.values, spec.defaults).selectExpr("*", "true AS supplied")
+    rules = {**spec.row_rules, **_parent_id_ranges(warehouse, spec)}
     broken = F.when(F.expr("change_kind != 'deleted'"), first_broken_rule(rules))
     numbered, found = assign_ids(
-        _compare(table, counted, replacing),
+        _compare(table, supplied, replacing),
         after=table.last_id or 0,
-        order=order,
+        order=order or list(dict.fromkeys([*spec.dated_by, *spec.key])),
         inserted="count_if(change_kind = 'inserted')",
         updated="count_if(change_kind = 'updated')",
         deleted="count_if(change_kind = 'deleted')",
@@ -101,15 +102,11 @@ def plan_merge(
         violation=F.min(F.concat(broken, F.expr(f"' at ' || to_json(struct({key}))"))),
         **totals,
     )
-    violation = found.pop("violation") or _deleted_parent(warehouse, spec, numbered)
+    violation = found.pop("violation") or _repeated_key(spec, numbered) or _deleted_parent(warehouse, spec, numbered)
     if violation:
         raise ConstraintViolation(f"{spec}: {violation}")
-    if spec.dated_by and found["inserted"] > table.manifest.block_rows:
-        # These rows fill several blocks. In time order, later runs find the recent ones in just the last few.
-        by_time = list(dict.fromkeys([*spec.dated_by, *spec.key]))
-        numbered, _ = assign_ids(numbered.withColumn("id", F.expr("old.id")), after=table.last_id or 0, order=by_time)
     extras = {name: found.pop(name) for name in totals}
-    return Changes(table, numbered.drop("copies"), totals=extras, **found)
+    return Changes(table, numbered.drop("supplied"), totals=extras, **found)
 
 
 def merge(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, replacing: DataFrame | None = None) -> Changes:
@@ -125,14 +122,16 @@ def insert_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, or
     return plan_merge(warehouse, spec, rows, replacing=table.no_rows(), order=order).write()
 
 
-def append_unseen(table: Table, rows: DataFrame, first_id: int | None, last_id: int | None) -> None:
-    """Append the rows whose id is not stored yet, given the range of their ids: None if there are no rows."""
+def append_unseen(
+    table: Table, rows: DataFrame, first_id: int | None, last_id: int | None, order: Sequence[str] = ()
+) -> None:
+    """Append the rows whose id is not stored yet, in `order`, given the range of their ids: None if there are none."""
     if first_id is None:
         return
     if not table.is_empty and first_id <= table.last_id:
         column = table.spec.id_column
         rows = lacking_key_in(rows, table.read().where(f"{column} BETWEEN {first_id} AND {last_id}"), column)
-    table.append(rows)
+    table.append(rows.orderBy(*order) if order else rows)
 
 
 def append_conforming(table: Table, batch: DataFrame) -> DataFrame:
@@ -160,11 +159,17 @@ def _compare(table: Table, rows: DataFrame, replacing: DataFrame | None) -> Data
     return rows.join(packed, list(spec.key), "left" if replacing is None else "full").selectExpr(
         "*",
         "old.id AS id",
-        f"""CASE WHEN old IS NULL THEN 'inserted' WHEN copies IS NULL THEN 'deleted'
+        f"""CASE WHEN old IS NULL THEN 'inserted' WHEN supplied IS NULL THEN 'deleted'
                  WHEN {_same_as_old(*spec.values)} THEN 'unchanged' ELSE 'updated' END AS change_kind""",
     )
 
 
+def _repeated_key(spec: TableSpec, changes: DataFrame) -> str | None:
+    repeated = changes.where("supplied").groupBy(*spec.key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
+    example = repeated.selectExpr(f"'repeated_key at ' || to_json(struct({', '.join(spec.key)})) AS violation")
+    return next((row.violation for row in example.orderBy("violation").take(1)), None)
+
+
 def _parent_id_ranges(warehouse: Warehouse, spec: TableSpec) -> dict[str, str]:
     """The foreign keys as rules on single rows, which need no join and are exact for parents without gaps."""
     return {

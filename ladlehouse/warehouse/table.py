@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
 from ladlehouse.operators.constraints import ConstraintViolation
-from ladlehouse.operators.lookups import sieve
+from ladlehouse.operators.lookups import in_key_ranges
 from ladlehouse.scratch import FIELD_BYTES, observed
 from ladlehouse.session import broadcast_limit
 from ladlehouse.warehouse.spec import TableSpec
@@ -110,14 +110,17 @@ class Table:
     def read(self, blocks: Collection[int] | None = None) -> DataFrame:
         """The rows stored now, in all blocks or the given ones. Later writes do not change the result."""
         paths = self.paths(blocks)
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.no_rows()
+        if paths:
+            return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        empty_file = self.marks.get("empty_file")
+        return self.spark.read.parquet(self._folder.resolve(empty_file)) if empty_file else self.no_rows()
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys` on its columns, and few enough others that all may be shuffled."""
+        """The rows that match a row of `keys` on its columns, and others that are stored close to them."""
         if not self.is_large:
             return self.read()
         dates = [f"CAST({time} AS date) AS {date}" for time, date in self.spec.date_of.items() if time in keys.columns]
-        return sieve(self.read(), keys.selectExpr(*dates, "*"))
+        return in_key_ranges(self.read(), keys.selectExpr(*dates, "*"))
 
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
@@ -169,6 +172,12 @@ class Table:
         """Empty the table and forget its ids and marks."""
         self._save(Manifest(self.manifest.version + 1, self.spec.ddl, self.manifest.block_rows, marks=marks))
 
+    def create(self) -> None:
+        """Start the table anew as a Parquet file without rows, so that storage holds its columns and types."""
+        empty_file = f"empty/{uuid.uuid4().hex}"
+        self._writer(self.no_rows()).parquet(self._folder.resolve(empty_file))
+        self.reset(empty_file=empty_file)
+
     def unused_paths(self) -> list[str]:
         """Folders that the table does not list, for a retention job to remove while no load is running."""
         written = [f"data/{name}" for name in self._folder.names("data")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ladlehouse.operators import sequences
 from ladlehouse.operators.components import connected_components
 from ladlehouse.operators.constraints import ConstraintViolation, conform, key_violations
-from ladlehouse.operators.lookups import lookup, sieve
+from ladlehouse.operators.lookups import in_key_ranges, lookup
 from ladlehouse.operators.numbering import assign_ids, page_at
 from ladlehouse.operators.pairs import frequent_pairs
 from ladlehouse.operators.versions import as_of_join
@@ -117,13 +117,14 @@ def test_a_page_is_a_slice_of_the_sorted_feed(strained_spark):
     assert values(page_at(feed, ["key"], 100, 50), "key") == [(100,)]
 
 
-def test_the_sieve_keeps_every_match_and_little_else(spark):
-    rows = spark.range(50_000).selectExpr("md5(string(id)) AS key", "id % 7 AS part", "id")
-    wanted = rows.where("id < 500").select("key", "part")
-    kept = {row.id for row in sieve(rows, wanted.union(spark.sql("SELECT NULL, NULL"))).collect()}
-    assert kept >= set(range(500))
-    assert len(kept) < 510
-    assert sieve(rows, wanted.where("false")).isEmpty()
+@pytest.mark.parametrize("key", ["id - 70", "lpad(hex(id), 4, '0') || 'я'", "date_from_unix_date(int(id))"])
+def test_key_ranges_keep_every_match_and_little_else_despite_old_keys(spark, key):
+    rows = spark.range(50_000).selectExpr(f"{key} AS key", "id % 7 AS part", "id")
+    wanted = rows.where("id IN (3, 20000) OR id >= 49500").select("key", "part")
+    kept = {row.id for row in in_key_ranges(rows, wanted.union(spark.sql("SELECT NULL, NULL"))).collect()}
+    assert kept == {3, 20_000, *range(49_500, 50_000)}
+    assert in_key_ranges(rows, rows.where("id % 9 = 0")).where("id % 9 = 0").count() == 5556
+    assert in_key_ranges(rows, wanted.where("false")).isEmpty()
 
 
 @pytest.mark.parametrize("min_support", [1, 3])

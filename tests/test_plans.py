@@ -3,10 +3,11 @@
 import pytest
 
 from ladlehouse.loads.steps import increment
-from ladlehouse.operators.lookups import broadcast_if_small, sieve
+from ladlehouse.operators.lookups import broadcast_if_small, in_key_ranges
 from ladlehouse.plans import documents, marts
 from ladlehouse.plans.core import StagedCore
 from ladlehouse.plans.dimensions import calendar
+from ladlehouse.reports.customers import loyalty_ranks
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.merge import insert_missing
@@ -40,9 +41,10 @@ def test_a_payload_is_parsed_once_however_many_fields_are_used(tables, plan_of):
     assert plan_of(orders.where("user_id != restaurant_id AND size(items) > 1")).count("from_json") == 1
 
 
-def test_a_sieved_table_is_pruned_at_the_scan_and_not_shuffled(spark, tables, plan_of):
-    plan = plan_of(sieve(tables.read(catalog.STAGED_ORDERS), spark.range(40, 50, numPartitions=1)))
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan
+def test_key_ranges_prune_at_the_scan_without_a_shuffle(spark, tables, plan_of):
+    plan = plan_of(in_key_ranges(tables.read(catalog.STAGED_ORDERS), spark.range(40, 140).union(spark.range(1))))
+    assert "GreaterThanOrEqual(id,40),LessThanOrEqual(id,47)" in plan
+    assert "GreaterThanOrEqual(id,0),LessThanOrEqual(id,0)" in plan
     assert "hashpartitioning(id" not in plan
 
 
@@ -54,6 +56,12 @@ def test_times_are_looked_up_along_with_their_date(strained_warehouse, plan_of):
     assert near.count() == 24
 
 
+def test_accounts_are_ranked_straight_from_their_table_without_a_sort(spark, awkward_folder, plan_of):
+    plan = plan_of(loyalty_ranks(spark, awkward_folder))
+    assert "order_user_id" in plan
+    assert not any(operator in plan for operator in ("rangepartitioning", "Window", "ExistingRDD", "NestedLoop"))
+
+
 def test_the_ledger_needs_no_window_no_python_and_no_nested_loop(tables, plan_of):
     core = StagedCore(tables.read)
     assert "Window" not in plan_of(marts.monthly_ledger(core.courier_orders))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from ladlehouse.loads.refresh import create_layers
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.merge import append_unseen, insert_missing, merge
@@ -40,9 +41,12 @@ def test_an_upsert_keeps_ids_and_rewrites_only_the_blocks_that_it_touches(strain
     assert [Path(path).name for path in warehouse[SHOPS].unused_paths()] == ["block=1"]
 
 
-def test_a_large_load_is_stored_in_time_order(strained_warehouse):
+def test_rows_are_numbered_by_time_and_key_whatever_the_size_of_a_block(spark, strained_warehouse, tmp_path):
     visits = TableSpec("test", "visits", dict(id=ID, code=ID, day="int"), key=("code",), dated_by=("day",))
-    merge(strained_warehouse, visits, strained_warehouse.spark.range(399).selectExpr("id AS code", "id % 8 AS day"))
+    expected = list(enumerate(sorted(range(399), key=lambda code: code % 8), start=1))
+    for warehouse in (strained_warehouse, Warehouse(spark, str(tmp_path / "one block"))):
+        merge(warehouse, visits, warehouse.spark.range(399).selectExpr("id AS code", "id % 8 AS day"))
+        assert values(warehouse.read(visits), "id", "code") == expected
     assert values(strained_warehouse[visits].read(blocks=[3]), "min(day)", "count(*)") == [(5, 100)]
 
 
@@ -136,7 +140,10 @@ def test_a_stream_resumes_unless_its_table_was_created_anew(warehouse):
     assert reopened(warehouse).stream_progress(LOG) != progress
 
 
-def test_empty_tables_have_their_declared_columns_in_sql(warehouse):
-    warehouse.register_views()
+def test_empty_tables_are_read_back_from_storage_with_their_declared_columns(warehouse):
+    create_layers(warehouse)
+    reopened(warehouse).register_views()
     for spec in catalog.LAYER_TABLES:
-        assert dict(warehouse.spark.table(f"{spec.layer}_{spec.name}").dtypes) == spec.columns
+        stored = warehouse.spark.table(f"{spec.layer}_{spec.name}")
+        (file,) = stored.inputFiles()
+        assert (dict(stored.dtypes), pq.read_schema(file).names) == (spec.columns, list(spec.columns))

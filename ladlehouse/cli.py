@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from ladlehouse.files import Folder
 from ladlehouse.jobs.index import find_jobs
 from ladlehouse.loads.backfill import backfill
-from ladlehouse.loads.export import current_export, export_sales
-from ladlehouse.loads.refresh import create_layers, load_marts, load_master_data, refresh
+from ladlehouse.loads.export import WIDE_SALES, export_marts, export_sales, superseded_editions
+from ladlehouse.loads.refresh import create_layers, load_marts, load_table, refresh
 from ladlehouse.quality.stored import constraint_report, set_aside_report
 from ladlehouse.session import build_session
 from ladlehouse.sources.live import LiveSources
@@ -35,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(find_jobs().items()):
             print(f"{name}: {job.__doc__.splitlines()[0]}")
     elif options.command == "run":
-        result = find_jobs()[options.job](build_session(options.master), options.folder)
+        job, saving = find_jobs()[options.job], {"save_to": options.save_to} if options.save_to else {}
+        if saving and "save_to" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} saves nothing besides its result")
+        result = job(build_session(options.master), options.folder, **saving)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -50,12 +54,20 @@ def _create(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Bring staging, core and marts up to date with the sources."""
+    """Bring staging, core and marts up to date with the sources, and publish the marts."""
     if options.live:
         sources = LiveSources.from_toml(warehouse.spark, options.live.read_text(encoding="utf-8"))
     else:
         sources = RecordedSources(InputTables(warehouse.spark, options.recorded))
     refresh(warehouse, sources, current_menu_only=not options.all_versions, strict=options.strict)
+    export_marts(warehouse, _published(options))
+
+
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run the load of one core table or mart, and no other."""
+    changes = load_table(warehouse, options.table, current_menu_only=not options.all_versions, strict=options.strict)
+    if changes.table.spec in catalog.MARTS:
+        export_marts(warehouse, _published(options))
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -64,11 +76,16 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Keep facts and marts current from files of orders, deliveries and events as they land."""
-    load_master_data(warehouse)
-    spark = warehouse.spark
-    streams = {feed: read_landed(spark, feed, f"{options.landing}/{feed.name}") for feed in catalog.ACTIVITY_FEEDS}
-    settle = partial(load_marts, current_menu_only=not options.all_versions, strict=options.strict)
+    """Keep staging, core and the published marts current from files of the feeds as they land."""
+
+    def settle(warehouse: Warehouse) -> None:
+        load_marts(warehouse, current_menu_only=not options.all_versions, strict=options.strict)
+        export_marts(warehouse, _published(options))
+
+    landing, streams = Folder(warehouse.spark, options.landing), {}
+    for feed in catalog.PAYLOAD_FEEDS:
+        landing.make(feed.name)
+        streams[feed] = read_landed(warehouse.spark, feed, landing.resolve(feed.name))
     query, progress = maintain_sales(warehouse, streams, then=settle), warehouse.stream_progress(catalog.SALES)
     if options.every:
         query.trigger(processingTime=options.every).option("checkpointLocation", progress).start().awaitTermination()
@@ -78,8 +95,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish the wide sales table and print its folder."""
-    export_sales(warehouse)
-    print(current_export(warehouse))
+    export_sales(warehouse, _published(options))
+    print(f"{_published(options)}/{WIDE_SALES}")
 
 
 def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -97,9 +114,13 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the superseded folders that a retention job may remove."""
-    for spec in catalog.ALL_TABLES:
-        for path in warehouse[spec].unused_paths():
-            print(path)
+    tables = (path for spec in catalog.ALL_TABLES for path in warehouse[spec].unused_paths())
+    for path in (*tables, *superseded_editions(warehouse.spark, _published(options))):
+        print(path)
+
+
+def _published(options: argparse.Namespace) -> str:
+    return options.published or f"{options.warehouse}/published"
 
 
 def _show(report: DataFrame) -> None:
@@ -128,10 +149,15 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("landing", help="a folder with one subfolder of Parquet files per staging table")
     streaming.add_argument("--every", help="keep running, with one batch per interval such as '5 minutes'")
 
-    for command in (refreshing, streaming):
+    loading = warehouse_command(_load)
+    loading.add_argument("table", choices=[spec.name for spec in (*catalog.CORE, *catalog.MARTS)])
+
+    for command in (refreshing, streaming, loading):
         command.add_argument("--all-versions", action="store_true", help="also settle products that left the menu")
         command.add_argument("--strict", action="store_true", help="fail rather than quarantine a mart row")
-    for action in (_backfill, _export, _status, _check, _unused):
+    for command in (refreshing, streaming, loading, warehouse_command(_export), warehouse_command(_unused)):
+        command.add_argument("--published", help="the folder of the published tables; by default <warehouse>/published")
+    for action in (_backfill, _status, _check):
         warehouse_command(action)
 
     commands.add_parser("jobs", help="List the jobs.")
@@ -139,4 +165,5 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=find_jobs(), metavar="job")
     running.add_argument("folder", help="a warehouse or a folder of input tables")
     running.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+    running.add_argument("--save-to", help="where a job that saves a model, a report or an export puts it")
     return parser

@@ -1,4 +1,4 @@
-"""The two marts, their restatement after late data, and the wide export."""
+"""The two marts, their restatement after late data, and the exports."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladlehouse.functions.money import MONEY
 from ladlehouse.jobs.setup import loaded_warehouse, staged_warehouse
-from ladlehouse.loads.export import export_sales
+from ladlehouse.loads.export import export_marts, export_sales
 from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
-from ladlehouse.loads.refresh import load_core
+from ladlehouse.loads.refresh import load_core, load_marts
+from ladlehouse.operators.increments import union_tagged
+from ladlehouse.scratch import scratch_path
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.merge import Changes
+from ladlehouse.warehouse.spec import TableSpec
 from ladlehouse.warehouse.store import Warehouse
 
 
@@ -52,11 +55,14 @@ def ledger_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return _movements(changes, catalog.LEDGER_AMOUNTS, {"rate_avg": "rate_avg", "reward_sum": "courier_reward_sum"})
 
 
-def _restate(spark: SparkSession, folder: str, load_mart: Callable[[Warehouse], Changes]) -> Changes:
+def _loaded_so_far(spark: SparkSession, folder: str) -> dict[TableSpec, int]:
     cursors = InputTables(spark, folder).cursors()
+    return {catalog.STAGED_ORDERS: cursors["fct_product_sales"], catalog.STAGED_DELIVERIES: cursors["dm_deliveries"]}
+
+
+def _restate(spark: SparkSession, folder: str, load_mart: Callable[[Warehouse], Changes]) -> Changes:
     warehouse = staged_warehouse(spark, folder)
-    earlier = {catalog.STAGED_ORDERS: cursors["fct_product_sales"], catalog.STAGED_DELIVERIES: cursors["dm_deliveries"]}
-    load_core(warehouse, until=earlier)
+    load_core(warehouse, until=_loaded_so_far(spark, folder))
     load_mart(warehouse)
     load_core(warehouse)
     return load_mart(warehouse)
@@ -74,6 +80,28 @@ def _movements(changes: Changes, amounts: Iterable[str], shown: Mapping[str, str
     )
 
 
-def export_wide_sales(spark: SparkSession, folder: str) -> DataFrame:
+def export_wide_sales(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Write one wide sales table for analysts, in one folder per order month, and read it back."""
-    return export_sales(loaded_warehouse(spark, folder)).drop("order_month")
+    return export_sales(loaded_warehouse(spark, folder), save_to).drop("order_month")
+
+
+def publish_marts(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
+    """Publish both marts before and after the next increment, and return all that a plain reader then finds."""
+    warehouse, published = staged_warehouse(spark, folder), save_to or scratch_path(spark, "published")
+    for until in (_loaded_so_far(spark, folder), None):
+        load_core(warehouse, until)
+        load_marts(warehouse)
+        export_marts(warehouse, published)
+
+    def found(mart: TableSpec, party: str, period_start: str) -> DataFrame:
+        rows = spark.read.parquet(f"{published}/{mart.name}").selectExpr("*", f"{period_start} AS period_start")
+        names = {"id": "party_id", "name": "party_name", "reward_sum": "reward_sum"}
+        return rows.withColumnsRenamed({f"{party}_{own}": common for own, common in names.items()})
+
+    both = {
+        "settlement": found(catalog.SETTLEMENTS, "restaurant", "settlement_date"),
+        "ledger": found(catalog.LEDGER, "courier", "make_date(settlement_year, settlement_month, 1)"),
+    }
+    amounts = (name for name in catalog.SETTLEMENT_AMOUNTS | catalog.LEDGER_AMOUNTS if not name.endswith("reward_sum"))
+    rows = union_tagged(both, "mart_name")
+    return rows.select("mart_name", "party_id", "party_name", "period_start", *amounts, "reward_sum")

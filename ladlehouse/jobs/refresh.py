@@ -1,4 +1,4 @@
-"""Whole-warehouse runs: the regular refresh, a recovery drill and a backfill."""
+"""Whole-warehouse runs: the regular refresh, a recovery drill, the loads one by one, and a backfill."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladlehouse.functions.money import TOTAL
 from ladlehouse.jobs.setup import staged_warehouse, warehouse_at_staging_cursors
 from ladlehouse.loads.backfill import backfill
 from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
-from ladlehouse.loads.refresh import load_core, load_marts, refresh
+from ladlehouse.loads.refresh import load_core, load_marts, load_table, refresh
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
@@ -67,6 +68,20 @@ def _attempt(
     load_courier_ledger(warehouse)
 
 
+def run_single_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the loads one by one from storage alone, the orders also too early and the facts twice, and count rows."""
+    root = staged_warehouse(spark, folder).root
+    sizes, calls = {}, []
+    for number, spec in enumerate((catalog.ORDERS, *catalog.CORE, *catalog.MARTS, catalog.SALES), start=1):
+        load_table(Warehouse(spark, root), spec.name)
+        stored = summarize(Warehouse(spark, root), [spec]).select("row_count", "amount").first()
+        sizes[spec] = stored.row_count
+        amount = f"CAST({'NULL' if stored.amount is None else stored.amount} AS {TOTAL})"
+        calls.append(f"({number}, '{spec.name}', {stored.row_count}L, {sum(sizes.values())}L, {amount})")
+    columns = "call_number, table_name, row_count, warehouse_rows, amount"
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(calls)} AS calls({columns})")
+
+
 def backfill_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the core in one incremental run per month, and report its size after each."""
     return backfill(staged_warehouse(spark, folder))

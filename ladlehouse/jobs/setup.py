@@ -1,4 +1,4 @@
-"""New warehouses for jobs to run in."""
+"""Warehouses for jobs to run in."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from ladlehouse.loads.refresh import cursor_entries, load_core
+from ladlehouse.loads.refresh import cursor_entries, load_core, load_marts
 from ladlehouse.operators.increments import scan_increment
 from ladlehouse.scratch import scratch_path
 from ladlehouse.session import concurrently, in_background
@@ -21,6 +21,15 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def warehouse_to_inspect(spark: SparkSession, folder: str) -> Warehouse:
+    """The folder itself if it is a warehouse, and otherwise one with core and marts loaded from its tables."""
+    if InputTables(spark, folder).is_warehouse:
+        return Warehouse(spark, folder)
+    warehouse = loaded_warehouse(spark, folder)
+    load_marts(warehouse)
+    return warehouse
+
+
 def staged_warehouse(spark: SparkSession, folder: str, *feeds: TableSpec) -> Warehouse:
     """A warehouse whose staging starts as the folder's `feeds`, by default all that the core reads."""
     warehouse, tables = empty_warehouse(spark), InputTables(spark, folder)

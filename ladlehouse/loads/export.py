@@ -1,37 +1,55 @@
-"""Publishing the wide sales table for readers outside the warehouse."""
+"""Publishing tables as plain Parquet at fixed paths, for readers that know nothing of the warehouse.
+
+A table is written under a hidden name and takes its place only when it is complete. The edition before it is moved
+into a hidden folder, where it stays until a retention job removes it.
+"""
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
 from ladlehouse.functions.times import month_start
-from ladlehouse.warehouse import views
+from ladlehouse.scratch import scratch_path
+from ladlehouse.session import concurrently
+from ladlehouse.warehouse import catalog, views
 from ladlehouse.warehouse.store import Warehouse
 
+WIDE_SALES = "wide_sales"
+
+_SUPERSEDED = "_superseded"
+
+
+def publish(rows: DataFrame, folder: str | None, name: str, *partition_by: str) -> DataFrame:
+    """Make `rows` the whole content of `<folder>/<name>`, by default in a new scratch folder, and read them back."""
+    spark, edition = rows.sparkSession, f"{name}-{uuid.uuid4().hex}"
+    place = Folder(spark, folder or scratch_path(spark, "published"))
+    rows.write.partitionBy(*partition_by).parquet(place.resolve(f"_{edition}"))
+    if place.holds(name):
+        place.make(_SUPERSEDED)
+        place.move(name, f"{_SUPERSEDED}/{edition}")
+    place.move(f"_{edition}", name)
+    return spark.read.schema(rows.schema).parquet(place.resolve(name))
 
-def _editions(warehouse: Warehouse) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/export/wide_sales")
 
+def superseded_editions(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier editions of the tables that are published in `folder`."""
+    place = Folder(spark, folder)
+    return [place.resolve(f"{_SUPERSEDED}/{name}") for name in place.names(_SUPERSEDED)]
 
-def current_export(warehouse: Warehouse) -> str | None:
-    """The folder of the latest edition: plain Parquet with one subfolder per `order_month`."""
-    editions = _editions(warehouse)
-    return next((f"{editions.path}/{name}" for name in reversed(editions.names())), None)
 
+def export_marts(warehouse: Warehouse, folder: str) -> None:
+    """Publish each mart under its own name."""
+    steps = (partial(publish, warehouse.read(mart), folder, mart.name) for mart in catalog.MARTS)
+    concurrently(warehouse.spark, *steps)
 
-def export_sales(warehouse: Warehouse) -> DataFrame:
-    """Write a new edition of the export and return its rows.
 
-    An edition gets its number only once it is complete, and supersedes the earlier ones whole, so readers meet
-    neither a half-written nor a stale month.
-    """
-    editions, draft = _editions(warehouse), f"_draft-{uuid.uuid4().hex}"
+def export_sales(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+    """Publish the wide sales table, with one subfolder per `order_month`, and return its rows."""
     rows = views.wide_sales(warehouse).withColumn("order_month", month_start("order_date"))
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    rows.hint("rebalance", F.col("order_month")).write.partitionBy("order_month").parquet(f"{editions.path}/{draft}")
-    editions.move(draft, f"{max(map(int, editions.names()), default=0) + 1:06d}")
-    return warehouse.spark.read.schema(rows.schema).parquet(current_export(warehouse))
+    return publish(rows.hint("rebalance", F.col("order_month")), folder, WIDE_SALES, "order_month")

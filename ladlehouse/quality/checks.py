@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import FINE
 from ladlehouse.functions.times import in_calendar, timestamp_text
-from ladlehouse.jobs.setup import empty_warehouse, loaded_warehouse
+from ladlehouse.jobs.setup import loaded_warehouse
+from ladlehouse.loads.export import publish
 from ladlehouse.loads.refresh import load_marts
 from ladlehouse.operators.constraints import repeated_keys
 from ladlehouse.operators.increments import union_all, union_tagged
@@ -210,25 +211,25 @@ def blocked_mart_rows(warehouse: Warehouse) -> DataFrame:
     return union_tagged(found, "mart_name")
 
 
-def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
+def check_required_fields(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Find the payload fields whose absence would break a required column or a join of the core."""
-    return empty_warehouse(spark).store_report("required_fields", missing_fields(InputTables(spark, folder).read))
+    return publish(missing_fields(InputTables(spark, folder).read), save_to, "required_fields")
 
 
-def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Find the repeated keys that would break a unique constraint of the core or multiply its joins."""
-    return empty_warehouse(spark).store_report("unique_keys", duplicate_keys(InputTables(spark, folder).read))
+    return publish(duplicate_keys(InputTables(spark, folder).read), save_to, "unique_keys")
 
 
-def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Find the links between the three source systems that point to nothing staged."""
-    return empty_warehouse(spark).store_report("foreign_keys", dangling_keys(InputTables(spark, folder).read))
+    return publish(dangling_keys(InputTables(spark, folder).read), save_to, "foreign_keys")
 
 
-def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def check_value_ranges(spark: SparkSession, folder: str, *, save_to: str | None = None) -> DataFrame:
     """Store the staged rows that would break a range constraint of the core, and sum them up rule by rule."""
     findings = materialize(range_findings(InputTables(spark, folder).read))
-    empty_warehouse(spark).store_report("value_ranges", findings.where("id IS NOT NULL"))
+    publish(findings.where("id IS NOT NULL"), save_to, "value_ranges")
     return range_summary(findings)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import total_of
 from ladlehouse.functions.times import at_epoch_micros, month_start
-from ladlehouse.jobs.setup import loaded_warehouse
+from ladlehouse.jobs.setup import warehouse_to_inspect
 from ladlehouse.loads.marts import stored_product_owners
-from ladlehouse.loads.refresh import load_marts
 from ladlehouse.operators.increments import union_all
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.plans.core import StagedCore
@@ -81,7 +80,5 @@ def reconcile_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load both marts, tie them back to the fact table month by month, and explain each difference."""
-    warehouse = loaded_warehouse(spark, folder)
-    load_marts(warehouse)
-    return mart_differences(warehouse)
+    """Tie both stored marts back to the fact table month by month, and explain each difference."""
+    return mart_differences(warehouse_to_inspect(spark, folder))

@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlehouse.jobs.setup import loaded_warehouse
-from ladlehouse.loads.refresh import load_marts
+from ladlehouse.jobs.setup import warehouse_to_inspect
 from ladlehouse.operators.constraints import broken_rules, key_violations
 from ladlehouse.operators.increments import union_all
 from ladlehouse.session import concurrently
@@ -58,14 +57,10 @@ def set_aside_report(warehouse: Warehouse) -> DataFrame:
 
 
 def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Load core and marts, then verify every required column, range, unique key and foreign key on what is stored."""
-    warehouse = loaded_warehouse(spark, folder)
-    load_marts(warehouse)
-    return constraint_report(warehouse)
+    """Verify every required column, range, unique key and foreign key of the stored core and marts."""
+    return constraint_report(warehouse_to_inspect(spark, folder))
 
 
 def summarize_set_aside_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Load core and marts, and count by table and reason what the loads rejected or held back."""
-    warehouse = loaded_warehouse(spark, folder)
-    load_marts(warehouse)
-    return set_aside_report(warehouse)
+    """Count by table and reason what the loads have rejected or held back."""
+    return set_aside_report(warehouse_to_inspect(spark, folder))

@@ -54,7 +54,7 @@ class InputTables:
     def paths(self, spec: TableSpec) -> list[str]:
         """Where a table lies. A warehouse's two cursor logs count as one."""
         stored = [table for table in LAYER_TABLES if table.name == spec.name]
-        if stored and self._is_warehouse:
+        if stored and self.is_warehouse:
             return [path for table in stored for path in Table(self.spark, self.folder, table).paths()]
         return [f"{self.folder}/{spec.name}.parquet"]
 
@@ -74,5 +74,6 @@ class InputTables:
         return dict.fromkeys(CURSOR_NAMES, 0) | cursor_positions(self.read(STAGING_CURSORS))
 
     @cached_property
-    def _is_warehouse(self) -> bool:
+    def is_warehouse(self) -> bool:
+        """Whether the folder is a stored warehouse."""
         return Folder(self.spark, self.folder).holds(STAGING_CURSORS.layer)

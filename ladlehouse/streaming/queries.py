@@ -15,11 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ladlehouse.functions.money import TOTAL, list_total, total_of
 from ladlehouse.loads import dimensions
-from ladlehouse.loads.refresh import merge_activity
+from ladlehouse.loads.refresh import load_master_data, merge_activity
 from ladlehouse.operators.increments import union_tagged
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.plans import documents
 from ladlehouse.scratch import materialize_with, temporary_copy
+from ladlehouse.session import concurrently
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.merge import append_unseen, merge
 from ladlehouse.warehouse.spec import ID, TIME, TableSpec
@@ -92,13 +93,19 @@ def maintain_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter
 def maintain_sales(
     warehouse: Warehouse, streams: Mapping[TableSpec, DataFrame], then: Callable[[Warehouse], object] | None = None
 ) -> DataStreamWriter:
-    """Keep the fact table current from streams of orders, deliveries or events, and `then` refresh a mart.
+    """Keep staging, core and facts current from streams of any feeds, and `then` refresh a mart.
 
-    The streams run as one query, so that the warehouse has a single writer.
+    The streams run as one query, so that the warehouse has a single writer. A batch is staged first, each id once. Its
+    couriers, users and restaurants are loaded next, which releases the orders and deliveries that waited for them.
     """
 
+    def land(feed: TableSpec, rows: DataFrame) -> None:
+        append_unseen(warehouse[feed], rows, *rows.selectExpr("min(id)", "max(id)").first())
+
     def apply(batch: DataFrame) -> None:
         by_feed = {feed: batch.where(f"feed = '{feed.name}'").selectExpr(*feed.columns) for feed in streams}
+        concurrently(warehouse.spark, *(partial(land, feed, rows) for feed, rows in by_feed.items()))
+        load_master_data(warehouse)
         merge_activity(warehouse, by_feed)
         if then:
             then(warehouse)

@@ -26,6 +26,7 @@ def test_an_imported_warehouse_is_refreshed_checked_and_reported_on(spark, awkwa
     root = f"{tmp_path}/warehouse"
     main(["create", root, "--existing", staging_only])
     main(["refresh", root, "--recorded", staging_only])
+    main(["load", root, "dm_users"])
     main(["check", root])
     assert_same_rows(Warehouse(spark, root).read(catalog.LEDGER).collect(), stated("courier_ledger", awkward_folder))
 
@@ -42,6 +43,7 @@ def test_an_imported_warehouse_is_refreshed_checked_and_reported_on(spark, awkwa
     couriers.append(couriers.read())
     with pytest.raises(SystemExit, match="dm_couriers: repeated_key"):
         main(["check", root])
+    assert find_jobs()["check_stored_constraints"](spark, root).where("violating_rows > 0").count() == 2
 
 
 def test_landed_files_are_streamed_into_both_marts(spark, awkward_folder, tmp_path):
@@ -55,5 +57,7 @@ def test_landed_files_are_streamed_into_both_marts(spark, awkward_folder, tmp_pa
     main(["stream", root, f"{tmp_path}/landing"])
 
     for mart, name in ((catalog.SETTLEMENTS, "settlement_report"), (catalog.LEDGER, "courier_ledger")):
-        assert_same_rows(Warehouse(spark, root).read(mart).collect(), stated(name, awkward_folder))
+        assert_same_rows(spark.read.parquet(f"{root}/published/{mart.name}").collect(), stated(name, awkward_folder))
+    report = "top_products_per_restaurant"
+    assert_same_rows(find_jobs()[report](spark, root).collect(), stated(report, awkward_folder))
     assert not list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("temporary-*"))

@@ -5,13 +5,15 @@ import shutil
 from contextlib import suppress
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ladlehouse.functions.times import timestamp_text
-from ladlehouse.loads.export import current_export, export_sales
-from ladlehouse.loads.marts import load_settlement_report
-from ladlehouse.loads.refresh import load_core, load_marts
+from ladlehouse.loads import backfill
+from ladlehouse.loads.export import export_marts, export_sales, superseded_editions
+from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
+from ladlehouse.loads.refresh import load_core, load_marts, load_table
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.plans import marts
 from ladlehouse.quality.checks import blocked_mart_rows
@@ -118,6 +120,66 @@ def test_a_product_takes_its_past_sales_to_its_new_restaurant(loaded):
     assert values(loaded.read(catalog.SETTLEMENTS), "restaurant_name", "orders_count") == [("Alpha", 2), ("Gamma", 1)]
 
 
+def test_a_corrected_delivery_recomputes_only_the_months_of_its_couriers(loaded):
+    stage(loaded, catalog.STAGED_DELIVERIES, delivery("o2", "11:30", "c1", 5, 10.5))
+    load_core(loaded)
+    assert values(load_courier_ledger(loaded).rows, "courier_id", "rate_avg") == [("c1", 5)]
+    assert values(load_settlement_report(loaded, current_menu_only=False).rows, "restaurant_id") == [("r1",)]
+
+    stage(loaded, catalog.STAGED_DELIVERIES, delivery("o2", "11:40", "c2", 5, 10.5))
+    for spec in (catalog.DELIVERIES, catalog.TIMESTAMPS, catalog.DELIVERIES, catalog.LEDGER, catalog.SALES):
+        load_table(loaded, spec.name)
+    assert values(load_courier_ledger(loaded).rows, "courier_id", "orders_count") == [("c1", 1), ("c2", 3)]
+
+
+def test_a_new_name_reaches_the_mart_without_reading_a_sale(loaded):
+    renamed = restaurant("r1", "Omega", {"p1": 250.10, "p2": 1000}, at("2022-05-01"))
+    stage(loaded, catalog.STAGED_RESTAURANTS, renamed)
+    for file in Path(loaded.root).glob("dds/fct_product_sales/data/**/*.parquet"):
+        file.write_bytes(b"corrupted on purpose, so that any read fails")
+    load(loaded)
+    assert lines(loaded, catalog.SETTLEMENTS)[0] == "r1 Omega 2022-03-31 2 3750.30 50.00 185.00 937.58 2762.73"
+
+
+def test_rejected_rows_are_stored_with_their_reason(loaded):
+    # Payloads that are cut off or incomplete on purpose.
+    stage(loaded, catalog.STAGED_USERS, ("u7", {"name": "Bo"}, OPENING))
+    stage(loaded, catalog.STAGED_COURIERS, ("c7", '{"na'))
+    stage(loaded, catalog.STAGED_RESTAURANTS, ("r7", {}, OPENING), restaurant("r8", "Cheap", {"p8": -1}))
+    stage(loaded, catalog.STAGED_DELIVERIES, delivery("o7", "12:00", "c1", 45, 0))
+    stage(loaded, catalog.STAGED_ORDERS, order("o8", "12:00", "r1", {}, day="2021-12-31"))
+    load_core(loaded)
+    stored = [values(loaded.read(catalog.REJECTED_ROWS[spec]), "object_id", "reason") for spec in catalog.DIMENSIONS]
+    assert stored == [
+        [("c7", "unreadable")],
+        [("u7", "missing_user_login")],
+        [("r7", "missing_restaurant_name")],
+        [("o8", "order_time_out_of_range")],
+        [("r8", "negative_price")],
+        [("d-o7", "rate_overflows")],
+        [("o8", "time_out_of_range")],
+    ]
+
+
+def test_a_stopped_backfill_resumes_and_each_month_reads_only_its_own_rows(warehouse, monkeypatch):
+    stage_the_day(warehouse)
+    merge_activity, rows_in_files = backfill.merge_activity, []
+
+    def merge_watched(warehouse, batches):
+        files = [rows.inputFiles() for rows in batches.values()]
+        rows_in_files.append([warehouse.spark.read.parquet(*own).count() for own in files])
+        if len(rows_in_files) == 2:
+            raise Stopped
+        return merge_activity(warehouse, batches)
+
+    monkeypatch.setattr(backfill, "merge_activity", merge_watched)
+    with pytest.raises(Stopped):
+        backfill.backfill(warehouse)
+    months = [" ".join(map(str, row)) for row in values(backfill.backfill(Warehouse(warehouse.spark, warehouse.root)))]
+    assert months == ["2022-03-01 6 4 4 6750.00", "2022-04-01 6 5 5 6849.99"]
+    assert rows_in_files == [[6, 4, 5], [1], [1]]
+
+
 def test_a_corrected_menu_withdraws_the_sales_of_a_product_that_never_was(loaded):
     stage(loaded, catalog.STAGED_RESTAURANTS, restaurant("r1", "Alpha", {"p1": 250.10}))
     load(loaded)
@@ -146,15 +208,21 @@ def test_rows_wait_for_their_user_courier_and_product(loaded):
     assert values(loaded.read(catalog.SALES).where("id > 5"), "total_sum") == [(40,)]
 
 
-def test_an_order_that_moves_to_another_month_leaves_nothing_behind(loaded):
-    export_sales(loaded)
+def test_an_order_that_moves_to_another_month_leaves_nothing_behind(loaded, tmp_path):
+    published = str(tmp_path / "published")
+    export_sales(loaded, published)
+    export_marts(loaded, published)
     moved = [order(key, "09:00", "r1", {"p1": 1}, day="2022-04-02") for key in ("o1", "o2", "o3", "o4")]
     stage(loaded, catalog.STAGED_ORDERS, *moved)
     load(loaded)
     assert lines(loaded, catalog.SETTLEMENTS) == ["r1 Alpha 2022-04-02 2 500.20 50.00 35.00 125.05 325.15"]
     assert values(loaded.read(catalog.LEDGER), "courier_id", "settlement_month") == [("c1", 4)]
-    export_sales(loaded)
-    exported = loaded.spark.read.parquet(current_export(loaded))
+    export_sales(loaded, published)
+    export_marts(loaded, published)
+    for mart in catalog.MARTS:
+        assert values(loaded.spark.read.parquet(f"{published}/{mart.name}")) == values(loaded.read(mart))
+    assert len(superseded_editions(loaded.spark, published)) == 3
+    exported = loaded.spark.read.parquet(f"{published}/wide_sales")
     assert values(exported, "string(order_month)", "order_key") == [("2022-04-01", "o1"), ("2022-04-01", "o2")]
 
 

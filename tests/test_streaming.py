@@ -4,12 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ladlehouse.functions.times import timestamp_text
+from ladlehouse.loads.refresh import load_marts
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.streaming import queries
 from ladlehouse.streaming.replay import drain, read_landed
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.store import Warehouse
-from tests.support import Stopped, assert_same_rows, stated
+from tests.scenario import OPENING, order, stage_the_day
+from tests.support import Stopped, assert_same_rows, frame, stage, stated, values
 
 STREAMS = {
     "stream_stage_bonus_events": (queries.land_events, catalog.STAGED_EVENTS, catalog.STAGED_EVENTS),
@@ -44,3 +46,37 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_folder, tmp_path, name)
     assert table.manifest == before_replay
     ends = {"active_to": timestamp_text("active_to")} if target is catalog.USERS else {}
     assert_same_rows(table.read().withColumns(ends).collect(), stated(name, awkward_folder))
+
+
+def test_a_replayed_batch_changes_no_order_sale_or_mart_and_a_late_user_releases_an_order(spark, warehouse, tmp_path):
+    root, landing = f"{tmp_path}/streamed", f"{tmp_path}/landing"
+    stage_the_day(warehouse)
+    stage(warehouse, catalog.STAGED_ORDERS, order("o3", "23:50", "r2", {"p3": 2}, user="u2"))
+    for feed in catalog.PAYLOAD_FEEDS:
+        warehouse.read(feed).write.parquet(f"{landing}/{feed.name}/day")
+
+    def run(stop=False):
+        def settle(streamed):
+            load_marts(streamed)
+            if stop:
+                raise Stopped
+
+        streams = {feed: read_landed(spark, feed, f"{landing}/{feed.name}") for feed in catalog.PAYLOAD_FEEDS}
+        drain(queries.maintain_sales(Warehouse(spark, root), streams, then=settle), f"{tmp_path}/progress")
+
+    def contents():
+        stored = Warehouse(spark, root)
+        return {spec: values(stored.read(spec)) for spec in (*catalog.LAYER_TABLES, catalog.BONUS_LINES)}
+
+    with pytest.raises(StreamingQueryException):
+        run(stop=True)
+    before_replay = contents()
+    run()
+    assert contents() == before_replay
+    assert before_replay[catalog.STAGED_ORDERS] == values(warehouse.read(catalog.STAGED_ORDERS))
+
+    newcomer = frame(spark, catalog.STAGED_USERS.ddl, [(2, "u2", '{"name": "Bo", "login": "bo"}', OPENING)])
+    newcomer.write.parquet(f"{landing}/{catalog.STAGED_USERS.name}/night")
+    run()
+    settled = values(Warehouse(spark, root).read(catalog.SETTLEMENTS), "restaurant_id", "string(orders_total_sum)")
+    assert settled == [("r1", "3750.30"), ("r2", "199.98")]

@@ -104,7 +104,9 @@ class KneserNeyModel:
         return probabilities
 
 
-def fit_kneser_ney(documents: DataFrame, folder: str, *, order: int = 3, shard_bytes: int = 6 * 2**20) -> KneserNeyModel:
+def fit_kneser_ney(
+    documents: DataFrame, folder: str, *, order: int = 3, shard_bytes: int = 6 * 2**20
+) -> KneserNeyModel:
     """Count every whole `text` into a model in a new folder, which all executors must be able to write to.
 
     There is a shard for every `shard_bytes` of text at least, which bounds a task's memory. A null text is empty,

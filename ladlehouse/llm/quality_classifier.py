@@ -82,7 +82,13 @@ def document_statistics(documents: DataFrame) -> DataFrame:
 
 
 def fit_quality_classifier(
-    statistics: DataFrame, labels: DataFrame, *, size: int = 512, bandwidth: float = 3, ridge: float = 0.1, seed: int = 0
+    statistics: DataFrame,
+    labels: DataFrame,
+    *,
+    size: int = 512,
+    bandwidth: float = 3,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> QualityClassifier:
     """Fit `size` features to the rows of `document_statistics` whose `doc_id` has a `quality`, 0 or 1, in `labels`.
 

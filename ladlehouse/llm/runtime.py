@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ SETTINGS = {
 }
 
 _ARCHIVE = "ladlehouse-sources.zip"
+_shipping = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -36,14 +38,21 @@ def prepare(spark: SparkSession) -> None:
     apply_required_settings(spark)
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
+    with _shipping:
+        _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
-    if package.is_dir() and not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "library"))
-        folder.create_file(_ARCHIVE, content.getvalue())
-        spark.sparkContext.addPyFile(folder.resolve(_ARCHIVE))
+    # A library that runs from an archive was shipped by whoever submitted the application.
+    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = Folder(spark, scratch_path(spark, "library"))
+    folder.create_file(_ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(folder.resolve(_ARCHIVE))
 
 
 def store(rows: DataFrame) -> DataFrame:

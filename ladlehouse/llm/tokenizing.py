@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ladlehouse.llm.arrays import binary_rows, flat_bytes, offsets_of
+from ladlehouse.llm.arrays import binary_rows, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 

@@ -13,6 +13,8 @@ from ladlehouse.llm.tokenizing import vocabulary_file
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+PAGES = "page_id long, url string, html string"
+LABELS = "doc_id long, quality int"
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("key", "row", "count", "group", "kept", "score", "node", "words", "place", "digest", "found", "a.b")
@@ -59,7 +61,7 @@ def edited(text, seed, edits):
 def odd_rows():
     """Prose, every odd text, a very long one, a repeated row, a repeated id and null ids."""
     texts = [*(prose(number) for number in range(25)), *ODD_TEXTS, prose("long", 60_000)]
-    rows = [(10 * n - 30, text, None if n % 9 == 0 else "en", None if n % 7 == 0 else "web") for n, text in enumerate(texts)]
+    rows = [(10 * n - 30, text, "en" if n % 9 else None, "web" if n % 7 else None) for n, text in enumerate(texts)]
     return [*rows, rows[1], (rows[2][0], prose("other"), "en", "web"), (None, texts[3], "en", "web"), (None,) * 4]
 
 

@@ -67,7 +67,8 @@ def test_exact_duplicate_groups_match_their_sql(spark, medium_folder):
 @pytest.mark.parametrize("threshold", [1, 45, 64, 100])
 def test_prefix_and_skip_merging_finds_all_signatures_that_collide_often_enough(threshold):
     chance = np.random.default_rng(threshold)
-    signatures = 10 * np.arange(100) + (chance.random((80, 100)) < chance.random((80, 1))) * chance.integers(1, 4, (80, 100))
+    differs = chance.random((80, 100)) < chance.random((80, 1))
+    signatures = 10 * np.arange(100) + differs * chance.integers(1, 4, differs.shape)
     postings, eligible = Postings(signatures), np.arange(80) % 5 > 0
     for document, own in enumerate(signatures):
         expected = np.flatnonzero(((signatures == own).sum(axis=1) >= threshold) & eligible)
@@ -90,7 +91,8 @@ def near_copies():
     crowd = [edited(prose("crowd", 150), seed, seed % 7) for seed in range(160)]
     crowd += [edited(text, 500 + seed, 1) for seed, text in enumerate(crowd[::3])]
     chain = [" ".join(f"link{n}" for n in range(start, start + 104)) for start in range(0, 240, 6)]
-    borderline = [" ".join(f"{pair}{n}" for n in range(size)) for pair, size in zip("aabb", (104, 89, 104, 88), strict=True)]
+    sizes = [("a", 104), ("a", 89), ("b", 104), ("b", 88)]
+    borderline = [" ".join(f"{pair}{n}" for n in range(size)) for pair, size in sizes]
     return [*(row[:2] for row in odd_rows()), *enumerate([*crowd, *chain, *borderline, "ONE", "", None], 1000)]
 
 

@@ -13,7 +13,6 @@ from ladlehouse.llm.hash_arrays import look_up, shard_of, write_shard
 from ladlehouse.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts, fit_kneser_ney
 from ladlehouse.llm.language_id import CharacterNgrams, drop_unidentified, fit_language_identifier
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose, words_of
-from tests.support import values
 
 START, END = "<s> ", "</s> "
 
@@ -127,7 +126,8 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spa
     for text, found in table.select("text", model.predict(spark, "text")).collect():
         assert found.lang_pred == cases[text]
         assert found.score == 0 if cases[text] == "und" else 0.9 < found.score <= 1
-    assert set(drop_unidentified(table, model).collect()) == {row for row in table.collect() if cases[row.text] != "und"}
+    recognized = {row for row in table.collect() if cases[row.text] != "und"}
+    assert set(drop_unidentified(table, model).collect()) == recognized
     assert [cases[row.text] for row in drop_unidentified(table, model, languages=["de"]).collect()] == ["de"]
 
 

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from ladlehouse.llm import queries
 from ladlehouse.llm.html_lines import read_page
 from ladlehouse.llm.page_differencing import extract_main_text, main_lines, shared_positions
+from tests.llm.samples import PAGES
 from tests.support import frame, values
 
 
 def pages(spark, rows):
-    table = frame(spark, "page_id long, url string, html string", rows)
+    table = frame(spark, PAGES, rows)
     return table.selectExpr("*", "1 AS key", "2 AS host", "3 AS text").repartition(3)
 
 
@@ -42,24 +43,26 @@ def test_shared_positions_are_a_longest_common_subsequence(own, other):
         ("plain  text", "plain text"),
         ("<p>a &amp;lt; b &#x1F600;&nbsp;c < d\n\t<b>bo</b>ld<P>next<br>line", "a &lt; b 😀 c < d bold\nnext\nline"),
         ("<title>t</title><script>x='</p><p>'</script><!-- <p>no --><p title='a>b'>yes<style>p{}", "yes"),
-        ("<p>in<span class='ad'>buy <span>now</span>!</span> line<button>Send</button><p hidden>no<p>end", "in line\nend"),
+        ("<p>in<span class='ad'>buy <span>now</span>!</span> line<button>Send</button>", "in line"),
+        ("<p hidden>no<p style='display: none'>no<p>yes", "yes"),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x<footer>y</footer></article>z", "T\nx"),
         ("<form><div class='sidebar-left'><main><h1>T</h1><p>x</main><aside>y</aside></div></form>", "T\nx"),
         ("<article><h2>T</h2><p>x</article><div id=comments><article><p>a long reader comment</article></div>", "T\nx"),
-        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><div><h1>T</h1><p>a long story</div><div>buy</div>", "T\na long story"),
+        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>see <a href=/b>it</a>", "see it"),
+        ("<div><h1>T</h1><p>a long story</div><div>buy</div>", "T\na long story"),
         ("<ul><li class=menuItem>a<li>b</ul><table><tr><td class=nav>c<td>d</table><div class=cookie>e", "b\nd"),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
         ("&#" + "9" * 5000 + "; <p", "�"),
     ],
-    ids=range(11),
+    ids=lambda text: text[:12],
 )
 def test_a_page_alone_is_judged_by_its_markup(markup, expected):
     assert b"\n".join(main_lines(read_page(markup), set())).decode() == expected
 
 
 def test_the_template_of_the_nearest_url_is_deleted_across_all_ranges(spark):
-    sections = ("news", "shop", "sport")
-    rows = [(n, f"https://Big.example:8/{sections[n % 3]}/{n}", unmarked(sections[n % 3], f"Story {n}")) for n in range(60)]
+    sections = ("news", "shop", "sport") * 20
+    rows = [(n, f"https://Big.example:8/{part}/{n}", unmarked(part, f"Story {n}")) for n, part in enumerate(sections)]
     rows += [(100 + n, f"http://host{n // 2}.example/{n}#top", unmarked("home", f"Story {100 + n}")) for n in range(40)]
     found = extract_main_text(pages(spark, rows)).collect()
     assert sorted((row.page_id, row.url) for row in found) == [row[:2] for row in rows]
@@ -91,6 +94,7 @@ def test_copies_quotations_and_odd_rows_lose_no_text(spark):
 def test_sample_pages_give_exactly_their_articles(spark, large_folder):
     expected = []
     for page_id, markup in values(spark.read.parquet(f"{large_folder}/pages.parquet"), "page_id", "html"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         expected.append((page_id, "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))))
     assert values(queries.page_texts(spark, large_folder), "page_id", "text") == expected

@@ -7,17 +7,28 @@ import pytest
 
 import corpus_pipeline
 from ladlehouse.llm import queries
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, SYLLABLES, as_uint32, documents, edited, library_ids, prose
+from tests.llm.samples import (
+    DOCUMENTS,
+    LABELS,
+    ODD_TEXTS,
+    PAGES,
+    SYLLABLES,
+    as_uint32,
+    documents,
+    edited,
+    library_ids,
+    prose,
+)
 from tests.support import arrow_table
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [job for _, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__]
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     languages = list(SYLLABLES)
     clean = [(n, prose(n, 150, languages[n % 3]), languages[n % 3] if n else None, "web") for n in range(180)]
     # Made-up junk: odd texts, a link farm, and prose that is labelled once as each of two languages.
-    junk = [*((200 + n, text, "en", None) for n, text in enumerate(ODD_TEXTS))]
+    junk = [(200 + n, text, "en", None) for n, text in enumerate(ODD_TEXTS)]
     junk += [(250, prose("farm").replace(" ", " | "), "en", "web")]
     ambiguous = prose("unclear").translate(str.maketrans("theronaidsg", "τηερωναιδσγ"))
     unclear = [(300, ambiguous, "xa", "web"), (301, ambiguous, "xb", "web")]
@@ -38,7 +49,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    tables = {"documents": DOCUMENTS, "pages": "page_id long, url string, html string", "labels": "doc_id long, quality int"}
+    tables = {"documents": DOCUMENTS, "pages": PAGES, "labels": LABELS}
     for name, columns in tables.items():
         pq.write_table(arrow_table(columns, []), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []

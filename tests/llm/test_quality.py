@@ -16,11 +16,10 @@ from ladlehouse.llm.quality_classifier import (
 )
 from ladlehouse.llm.quality_rules import drop_poor_quality, judge_quality
 from ladlehouse.llm.text_statistics import BASE_COUNTS_SQL, text_counts
-from tests.llm.samples import DOCUMENTS, documents, odd_rows, prose
+from tests.llm.samples import DOCUMENTS, LABELS, documents, odd_rows, prose
 from tests.support import arrow_table, frame, values
 
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-LABELS = "doc_id long, quality int"
 
 
 def base_counts(rows):
@@ -99,8 +98,9 @@ def test_verdicts_on_the_sample_corpus(spark, medium_folder):
 @given(st.lists(st.tuples(st.floats(0, 1), st.integers(1, 9)), min_size=1, max_size=8))
 def test_isotonic_regression_equals_the_min_max_formula(pairs):
     means, weights = np.array(pairs).T
+    ends = range(1, len(pairs) + 1)
     expected = [
-        max(min(np.average(means[i:j], weights=weights[i:j]) for j in range(k + 1, len(pairs) + 1)) for i in range(k + 1))
+        max(min(np.average(means[i:j], weights=weights[i:j]) for j in ends[k:]) for i in range(k + 1))
         for k in range(len(pairs))
     ]
     assert isotonic_regression(means, weights) == pytest.approx(expected)

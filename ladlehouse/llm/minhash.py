@@ -37,6 +37,11 @@ class Resemblance:
         chances = (math.comb(size, hits) * share**hits * (1 - share) ** (size - hits) for hits in range(size))
         return max(1, sum(below <= self.miss_rate for below in accumulate(chances)))
 
+    @property
+    def prefix_length(self) -> int:
+        """Of any this many coordinates, two matching signatures agree in at least one."""
+        return self.coordinates - self.min_collisions + 1
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A shorter text is one shingle, if it has a word."""
         hashes, places, lengths = hashed_words(texts)
@@ -51,11 +56,14 @@ class Resemblance:
                 sets.append(ordered[run_starts(ordered)])
         return sets
 
-    def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """A row for each set. An entry is a coordinate-value pair: the coordinate's number, then its least hash."""
-        coordinates = np.arange(self.coordinates, dtype=np.uint64)
+    def signatures(self, sets: list[np.ndarray], length: int | None = None) -> np.ndarray:
+        """A row for each set, of all coordinates or the first `length`.
+
+        An entry is a coordinate-value pair: the coordinate's number, followed by the low bits of its least hash.
+        """
+        coordinates = np.arange(self.coordinates, dtype=np.uint64)[:length]
         multipliers = row_hashes([coordinates])[:, None] | np.uint64(1)
-        least = np.full((len(sets), self.coordinates), np.iinfo(np.uint64).max, np.uint64)
+        least = np.full((len(sets), len(coordinates)), np.iinfo(np.uint64).max, np.uint64)
         for row, shingles in zip(least, sets, strict=True):
             for start in range(0, len(shingles), _SHINGLES_PER_STEP):
                 np.minimum(row, (multipliers * shingles[start : start + _SHINGLES_PER_STEP]).min(axis=1), out=row)

@@ -2,8 +2,9 @@
 
 1. Documents with the same shingle set become one *node*.
 2. Every node is posted under its coordinate-value pairs. With the pairs ordered from rare to frequent, two nodes that
-   reach the match threshold meet on the list of a pair in both their *prefixes*. Most nodes have a prefix of pairs that
-   nobody shares and are done, and the long lists of boilerplate are in hardly any prefix.
+   reach the match threshold meet on the list of a pair in both their *prefixes*. Most nodes fill their prefix with
+   pairs that nobody shares, which a first pass over some coordinates shows, and are done. Of the others the texts are
+   fetched. The long lists of boilerplate are in hardly any prefix.
 3. Prefix lists that have the same leading node are merged into a *cell*. A task counts the collisions within a cell
    and confirms the matches on the full sets (see `minhash.link_tile`).
 4. A large cell is cut into blocks, each joined with the leader, which is enough to connect a mass of near copies. What
@@ -14,9 +15,6 @@ Pairs are never written out: a task returns at most one edge for each of its nod
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,7 +26,7 @@ from ladlehouse.llm.corpus import one_per_key, row_key, rows_with_key
 from ladlehouse.llm.minhash import Resemblance, link_tile
 from ladlehouse.llm.runtime import prepare, store, store_with
 from ladlehouse.operators.components import connected_components
-from ladlehouse.operators.lookups import having_key_in, lookup
+from ladlehouse.operators.lookups import lookup
 
 # A task holds at most two blocks of about this many shingles.
 BLOCK_SHINGLES = 2**20
@@ -36,14 +34,7 @@ BLOCK_SHINGLES = 2**20
 # What a node weighs in a block besides its shingles, which keeps the number of short texts in a block small too.
 _NODE_WEIGHT = 512
 
-_SIGNED = pa.schema(
-    {
-        "key": pa.struct({"doc_id": pa.int64(), "content": pa.int64()}),
-        "n_shingles": pa.int64(),
-        "digest": pa.binary(),
-        "signature": pa.list_(pa.int64()),
-    }
-)
+_SIGNED = pa.schema({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.list_(pa.int64())})
 _EDGES = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
@@ -73,15 +64,17 @@ def _groups(documents: DataFrame, resemblance: Resemblance, block_shingles: int)
     """Each row's `key` and `n_shingles`, and the key of the `first` row of its group."""
     prepare(documents.sparkSession)
     keyed = documents.select(row_key("text").alias("key"), "text")
-    signed = keyed.mapInArrow(partial(_sign, resemblance), from_arrow_schema(_SIGNED))
+    # A third more than a prefix leaves room for the passages that an otherwise unique text has in common with others.
+    signed = _signed(keyed, resemblance, length=resemblance.prefix_length * 4 // 3)
     rows = store(signed.withColumn("node", F.monotonically_increasing_id()))
     earliest = F.expr("min(struct(key.doc_id IS NULL AS nameless, key, node, n_shingles)) AS first")
     classes = rows.where("n_shingles > 0").groupBy("digest").agg(earliest)
     nodes = store(classes.select("digest", "first.key", "first.node", "first.n_shingles"))
 
-    members = store(_cells(rows.join(nodes, "node", "left_semi"), resemblance))
-    wanted = store(having_key_in(nodes, members, "node").select("key", "node"))
-    texts = store(one_per_key(keyed.join(wanted, "key"), F.col("node")).select("node", "text"))
+    wanted = store(nodes.join(_isolated(rows, resemblance), "node", "left_anti").select("key", "node"))
+    # Keys grow with the corpus and compress so well that their file's size is no ground for a broadcast.
+    texts = store(one_per_key(keyed.join(wanted.hint("merge"), "key"), F.col("node")).select("node", "text"))
+    members = store(_cells(store(_signed(texts, resemblance)), resemblance))
     labels = _components(members, texts, resemblance, block_shingles)
 
     labelled = _with_labels(nodes, labels)
@@ -90,6 +83,25 @@ def _groups(documents: DataFrame, resemblance: Resemblance, block_shingles: int)
     return found.selectExpr("key", "n_shingles", "coalesce(first, key) AS first")
 
 
+def _signed(rows: DataFrame, resemblance: Resemblance, length: int | None = None) -> DataFrame:
+    """Replace `text` by its `n_shingles`, a `digest` of its set, and its `signature`, whole or up to `length`."""
+
+    @F.arrow_udf(from_arrow_schema(_SIGNED))
+    def sign(texts: pa.Array) -> pa.Array:
+        sets = resemblance.shingle_sets(texts)
+        columns = [map(len, sets), map(xxhash.xxh3_128_digest, sets), resemblance.signatures(sets, length)]
+        return pa.record_batch(list(map(list, columns)), schema=_SIGNED).to_struct_array()
+
+    return rows.withColumn("text", sign("text")).selectExpr("* EXCEPT (text)", "text.*")
+
+
+def _isolated(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each `node` that is alone on so many lists that it cannot reach the match threshold with anyone."""
+    postings = rows.selectExpr("node", "explode(signature) AS pair")
+    alone = postings.groupBy("pair").agg(F.min("node").alias("node"), F.count("*").alias("length")).where("length = 1")
+    return alone.groupBy("node").count().where(F.col("count") >= resemblance.prefix_length)
+
+
 def _cells(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each `cell`, named after its leading node, with every member `node` and that node's `weight`."""
     postings = nodes.selectExpr("node", f"n_shingles + {_NODE_WEIGHT} AS weight", "explode(signature) AS pair")
@@ -171,11 +183,3 @@ def _merged(labels: DataFrame, edges: DataFrame) -> DataFrame:
         edges = lookup(edges, labels.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
     merged = lookup(labels, connected_components(edges).toDF("label", "component"), "label", how="left")
     return store(merged.select("node", F.coalesce("component", "label").alias("label")))
-
-
-def _sign(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = resemblance.shingle_sets(batch["text"])
-        signatures = pa.FixedSizeListArray.from_arrays(resemblance.signatures(sets).ravel(), resemblance.coordinates)
-        columns = [batch["key"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), signatures]
-        yield pa.record_batch(columns, schema=_SIGNED)

@@ -12,12 +12,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladlehouse.llm.runtime import store, store_with
-from ladlehouse.operators.lookups import lookup
+from ladlehouse.llm.runtime import store_with
+from ladlehouse.operators.lookups import broadcast_if_small, lookup
+from ladlehouse.scratch import FIELD_BYTES
 
 # Squared distances are ranked in bins, this many to each doubling. The bin that completes the half is taken whole.
 _BINS_PER_DOUBLING = 32
@@ -46,10 +48,12 @@ def robust_estimates(
         covariance = {(i, j): f"{consistency}D * (s{i}_{j} / n - m{i} * m{j})" for i, j in pairs}
         return _with_estimate(centred, covariance, least_deviations)
 
-    medians = (F.expr(f"percentile_approx(round(point[{i}], 2), 0.5) AS m{i}") for i in range(size))
+    # On a grid a median is a short table of counts, and the same however the rows are partitioned.
+    grid = enumerate(deviation / 4 for deviation in least_deviations)
+    medians = (F.expr(f"median(rint(point[{i}] / {step}D)) * {step}D AS m{i}") for i, step in grid)
     starts = points.groupBy("group").agg(F.count("*").alias("n"), *medians).where(F.col("n") >= min_rows)
     unfitted = _with_estimate(starts, dict.fromkeys(pairs, "0D"), least_deviations)
-    estimates = store(unfitted.select("group", "estimate", F.lit(math.inf).alias("log_det")))
+    estimates, _ = _stored(unfitted.select("group", "estimate", F.lit(math.inf).alias("log_det")))
 
     group = Window.partitionBy("group", "before")
     nearer_rows = F.sum("n").over(group.orderBy("bin")) - F.col("n")
@@ -60,13 +64,16 @@ def robust_estimates(
         inner = bins.withColumn("inner", nearer_rows <= _SUPPORT * F.sum("n").over(group)).where(F.col("inner"))
         sums = inner.groupBy("group", "before").agg(*(F.sum(name).alias(name) for name in terms))
         refitted = factored(sums, _SUPPORT).select("group", "estimate", "log_det", "before")
-        estimates, progress = store_with(refitted, gain="coalesce(max(before - log_det), 0)")
+        estimates, progress = _stored(refitted, gain="coalesce(max(before - log_det), 0)")
         if progress["gain"] <= tolerance:
             break
 
     measured = with_squared_distance(lookup(points, estimates, "group"), size)
-    regular = measured.where(F.col("squared_distance") <= chi_square_quantile(_REWEIGHTED_SUPPORT, size))
-    return store(factored(regular.groupBy("group").agg(*moments), _REWEIGHTED_SUPPORT).select("group", "estimate"))
+    is_regular = f"squared_distance <= {chi_square_quantile(_REWEIGHTED_SUPPORT, size)}D"
+    # As a filter on the rows, the distance would be pushed into the join, spelled out anew for every term.
+    regular = (F.expr(f"sum({term}) FILTER (WHERE {is_regular}) AS {name}") for name, term in terms.items())
+    reweighted = factored(measured.groupBy("group").agg(*regular), _REWEIGHTED_SUPPORT)
+    return _stored(reweighted.select("group", "estimate"))[0]
 
 
 def with_squared_distance(rows: DataFrame, size: int) -> DataFrame:
@@ -98,6 +105,13 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _stored(estimates: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store estimates, and have them broadcast if their measured size allows it."""
+    fixed_bytes = FIELD_BYTES * (len(estimates.columns) + len(estimates.schema["estimate"].dataType))
+    stored, found = store_with(estimates, size=f"coalesce(sum({fixed_bytes} + octet_length(group)), 0)", **totals)
+    return broadcast_if_small(stored, found["size"]), found
+
+
 def _with_estimate(
     groups: DataFrame, covariance: dict[tuple[int, int], str], least_deviations: Sequence[float]
 ) -> DataFrame:

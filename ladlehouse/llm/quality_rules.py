@@ -57,7 +57,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def drop_poor_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns unchanged."""
-    return rows_with_key(documents, _key(), _verdicts(documents, rules).where("kept").select("key"))
+    verdicts = store(_verdicts(documents, rules).select("key", "kept"))
+    return rows_with_key(documents, _key(), verdicts.where("kept").select("key"))
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
@@ -75,7 +76,9 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
     levels = [f"estimate_{level}" for level in range(len(groups))]
     for level, group in zip(levels, groups, strict=True):
-        rows = lookup(rows.withColumn("group", group), estimates.toDF("group", level), "group", how="left")
+        # A generated key keeps this an equi-join even where the group, being the whole corpus, is a constant.
+        keyed = rows.withColumn("group", F.explode(F.array(group)))
+        rows = lookup(keyed, estimates.toDF("group", level), "group", how="left")
     measured = with_squared_distance(rows.withColumn("estimate", F.coalesce(*levels)), size)
     is_usual = F.coalesce("squared_distance", F.lit(0)) <= chi_square_quantile(1 - rules.tail, size)
     return measured.select(

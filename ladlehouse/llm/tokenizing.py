@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +31,9 @@ _LONGEST_REMEMBERED_WORD = 48
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# A word of one token. Between other words, it lets one call encode them all and shows where each one's ids end.
+_DIVIDER = b" ~"
+
 # A tokenizer that looks across words, or adds something to the start or end of a text, gives itself away on these.
 _PROBES = ("It's the end.\nOf  the\n\n\nline, in the 12 34!\n x \t\né ́Σ   y\r\nz \n", " a", "")
 
@@ -59,8 +62,10 @@ class CachingEncoder:
         self._remembered: dict[bytes, bytes] = {}
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
+        (self._divider_ids,) = encode([_DIVIDER.decode()])
         if self.encode(pa.array(_PROBES))[0].tolist() != list(chain.from_iterable(encode(list(_PROBES)))):
             self._starts_word[:] = False
+            self._remembered.clear()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them. A null text is empty.
@@ -90,13 +95,30 @@ class CachingEncoder:
                 # Frequent words turn up early, so the latest arrivals are the ones to forget.
                 for _ in range(_REMEMBERED_WORDS // 4):
                     remembered.popitem()
-            strings = [words[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, self._encode(strings), strict=True):
-                found[place] = np.array(ids, TOKEN_ID).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    remembered[words[place]] = found[place]
+            fresh = self._encode_new([words[place] for place in places])
+            for place in places:
+                word = words[place]
+                found[place] = fresh[word]
+                if len(word) <= _LONGEST_REMEMBERED_WORD:
+                    remembered[word] = found[place]
         return found
 
+    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The packed ids of each word. Those that begin at a cut go in as one text, which costs far less than many."""
+        starts_word, mark, fresh = self._starts_word.tolist(), _DIVIDER[-1], {}
+        joinable = [w for w in words if len(w) > 1 and w[0] in b" \n" and starts_word[w[1]] and mark not in w]
+        if len(self._divider_ids) == 1:
+            ids = np.array(self._encode([_DIVIDER.join(joinable).decode(errors="replace")])[0], TOKEN_ID)
+            packed, size = ids.tobytes(), TOKEN_ID.itemsize
+            dividers = (np.flatnonzero(ids == self._divider_ids[0]) * size).tolist()
+            if len(dividers) == len(joinable) - 1:
+                between = (packed[start + size : stop] for start, stop in pairwise([-size, *dividers, len(packed)]))
+                fresh = dict(zip(joinable, between, strict=True))
+        others = [word for word in words if word not in fresh]
+        for word, ids in zip(others, self._encode([word.decode(errors="replace") for word in others]), strict=True):
+            fresh[word] = np.array(ids, TOKEN_ID).tobytes()
+        return fresh
+
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: bytes) -> CachingEncoder:

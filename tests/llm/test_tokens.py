@@ -29,6 +29,7 @@ from tests.support import frame, values
 BYTE_LEVEL, WORD_LEVEL, RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
 
 FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "Σ", "́", "7", "'s", ".", "<|endoftext|>"]
+FRAGMENTS += ["~", " ~", " word", "\nWord"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=6)
 
 

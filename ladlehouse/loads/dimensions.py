@@ -47,7 +47,7 @@ def merge_couriers(warehouse: Warehouse, staged: DataFrame) -> Changes:
     """Add unknown couriers, numbered in the order they were staged. A courier read again keeps the first name."""
     with sifted(warehouse, catalog.COURIERS, dimensions.screen_couriers(staged), "courier_id") as sound:
         first_seen = earliest_rows(sound.rows, ["courier_id"], ["staging_id"])
-        return insert_missing(warehouse, catalog.COURIERS, first_seen, order=["staging_id"])
+        return insert_missing(warehouse, catalog.COURIERS, first_seen, order=["staging_id"], one_per_key=True)
 
 
 def merge_users(warehouse: Warehouse, staged: DataFrame) -> Changes:
@@ -68,7 +68,7 @@ def merge_timestamps(warehouse: Warehouse, orders: DataFrame, deliveries: DataFr
     """Add the times of staged orders and deliveries that the time dimension lacks."""
     screened = dimensions.screen_times(orders, deliveries)
     with in_background(warehouse.spark, partial(warehouse.quarantine, catalog.TIMESTAMPS, rejected(screened))):
-        return insert_missing(warehouse, catalog.TIMESTAMPS, dimensions.calendar(accepted(screened)))
+        return insert_missing(warehouse, catalog.TIMESTAMPS, dimensions.calendar(accepted(screened)), one_per_key=True)
 
 
 def merge_products(warehouse: Warehouse, staged: DataFrame) -> Changes:
@@ -83,7 +83,7 @@ def merge_products(warehouse: Warehouse, staged: DataFrame) -> Changes:
         entries, stored = _touched_products(warehouse, staged)
         winning_menus = warehouse.read(catalog.RESTAURANTS).selectExpr("staging_id", "id AS restaurant_id")
         versions = dimensions.product_history(entries.drop("restaurant_id").join(winning_menus, "staging_id"))
-        changes = plan_merge(warehouse, catalog.PRODUCTS, versions, replacing=stored)
+        changes = plan_merge(warehouse, catalog.PRODUCTS, versions, replacing=stored, one_per_key=True)
         warehouse.backlog(catalog.RESTAURANTS_DUE).note(entries.selectExpr("restaurant_id").distinct())
         _note_orders_of_changed_products(warehouse, changes)
         return changes.write()
@@ -168,7 +168,8 @@ def _merge_history(warehouse: Warehouse, spec: TableSpec, versions: Sifted) -> C
     key = spec.key[0]
     stored, stored_size = stored_rows_for(warehouse[spec], versions.rows.selectExpr(key))
     known = stored.drop("id", "active_to").unionByName(versions.rows)
-    return merge(warehouse, spec, dimensions.history(known, key, size=stored_size + versions.size), replacing=stored)
+    history = dimensions.history(known, key, size=stored_size + versions.size)
+    return merge(warehouse, spec, history, replacing=stored, one_per_key=True)
 
 
 def _touched_products(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -220,7 +221,7 @@ def _merge_latest(
     }
     with sifted(warehouse, spec, _with_parent_ids(warehouse, spec, candidates), key, **totals) as sound:
         winners = latest_rows(sound.rows.where(resolved), [key], VERSION_ORDER)
-        changes = plan_merge(warehouse, spec, winners, replacing=stored)
+        changes = plan_merge(warehouse, spec, winners, replacing=stored, one_per_key=True)
         if changes.inserted or changes.updated:
             _note_dependants(warehouse, changes)
             changes.write()

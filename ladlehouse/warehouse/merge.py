@@ -77,6 +77,7 @@ def plan_merge(
     *,
     replacing: DataFrame | None = None,
     order: Sequence[str] = (),
+    one_per_key: bool = False,
     **totals: str,
 ) -> Changes:
     """Work out, without writing, how `rows` change a table; raise `ConstraintViolation` if they must not.
@@ -84,7 +85,8 @@ def plan_merge(
     Rows are matched on the table's key. A matched row keeps its id, and new ones get the next ids in `order`, by
     default that of their time and key, so that later runs find recent rows in just the last few blocks. `replacing`
     holds all stored rows that `rows` stand in for: those without a successor are deleted. Without it, nothing is
-    deleted. The aggregates `totals` are computed over the changes in the same pass.
+    deleted. The aggregates `totals` are computed over the changes in the same pass. Rows that the caller has just
+    reduced to `one_per_key` are spared the aggregation that looks for repeated keys.
     """
     table = warehouse[spec]
     key = ", ".join(spec.key)
@@ -102,24 +104,26 @@ def plan_merge(
         violation=F.min(F.concat(broken, F.expr(f"' at ' || to_json(struct({key}))"))),
         **totals,
     )
-    violation = found.pop("violation") or _repeated_key(spec, numbered) or _deleted_parent(warehouse, spec, numbered)
+    violation = found.pop("violation") or _deleted_parent(warehouse, spec, numbered)
+    if not violation and not one_per_key:
+        violation = _repeated_key(spec, numbered)
     if violation:
         raise ConstraintViolation(f"{spec}: {violation}")
     extras = {name: found.pop(name) for name in totals}
     return Changes(table, numbered.drop("supplied"), totals=extras, **found)
 
 
-def merge(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, replacing: DataFrame | None = None) -> Changes:
+def merge(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, **options: Any) -> Changes:
     """Upsert `rows` as `plan_merge` describes."""
-    return plan_merge(warehouse, spec, rows, replacing=replacing).write()
+    return plan_merge(warehouse, spec, rows, **options).write()
 
 
-def insert_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, order: Sequence[str] = ()) -> Changes:
-    """Append the rows whose key is not stored yet; stored rows never change."""
+def insert_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, **options: Any) -> Changes:
+    """Append the rows whose key is not stored yet, with the `options` of `plan_merge`; stored rows never change."""
     table = warehouse[spec]
     if not table.is_empty:
         rows = rows.join(table.read_near(rows.selectExpr(*spec.key)), list(spec.key), "left_anti")
-    return plan_merge(warehouse, spec, rows, replacing=table.no_rows(), order=order).write()
+    return plan_merge(warehouse, spec, rows, replacing=table.no_rows(), **options).write()
 
 
 def append_unseen(

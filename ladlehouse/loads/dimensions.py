@@ -50,6 +50,14 @@ def merge_couriers(warehouse: Warehouse, staged: DataFrame) -> Changes:
         return insert_missing(warehouse, catalog.COURIERS, first_seen, order=["staging_id"], one_per_key=True)
 
 
+def merge_overlooked_couriers(warehouse: Warehouse, staged: DataFrame) -> Changes:
+    """Merge courier rows that the cursor has passed. One staged before the stored row gives the courier its name."""
+    with sifted(warehouse, catalog.COURIERS, dimensions.screen_couriers(staged), "courier_id") as sound:
+        stored, _ = stored_rows_for(warehouse[catalog.COURIERS], sound.rows.selectExpr("courier_id"))
+        first_seen = earliest_rows(stored.drop("id").unionByName(sound.rows), ["courier_id"], ["staging_id"])
+        return merge(warehouse, catalog.COURIERS, first_seen, replacing=stored, order=["staging_id"], one_per_key=True)
+
+
 def merge_users(warehouse: Warehouse, staged: DataFrame) -> Changes:
     """Slot user versions into the stored history by their time, however late they come."""
     with sifted(warehouse, catalog.USERS, dimensions.screen_users(staged), "user_id") as sound:
@@ -157,7 +165,7 @@ def _load(
     always: bool = False,
 ) -> Changes:
     new = increment(warehouse, spec.name, catalog.CORE_CURSOR_FEEDS[spec.name], until)
-    if new.mark is None and not always and not _worth_retrying(warehouse, spec):
+    if new.mark is None and not always and not worth_retrying(warehouse, spec):
         return no_changes(warehouse[spec])
     changes = merge_batch(warehouse, new.rows)
     warehouse.core_cursors.advance({spec.name: new.mark})
@@ -203,7 +211,7 @@ def _merge_latest(
 ) -> Changes:
     """Let the batch, the released rows and the stored rows of their objects compete for each object's one row."""
     (key,) = spec.key
-    held, parents_grew = warehouse[catalog.HELD_ROWS[spec]], _worth_retrying(warehouse, spec)
+    held, parents_grew = warehouse[catalog.HELD_ROWS[spec]], worth_retrying(warehouse, spec)
     if retry_all:
         retried, any_retried = held.read(), not held.is_empty
     else:
@@ -272,7 +280,7 @@ def _with_parent_ids(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) ->
     return resolved
 
 
-def _worth_retrying(warehouse: Warehouse, spec: TableSpec) -> bool:
+def worth_retrying(warehouse: Warehouse, spec: TableSpec) -> bool:
     """Whether rows are held for `spec`, and a table that they wait for has grown since they were last tried."""
     if spec not in catalog.HELD_ROWS or (held := warehouse[catalog.HELD_ROWS[spec]]).is_empty:
         return False

@@ -94,6 +94,16 @@ def load_core(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None
     return [*load_sales_inputs(warehouse, until), load_product_sales(warehouse)]
 
 
+def core_is_current(warehouse: Warehouse) -> bool:
+    """Whether `load_core` would find nothing to do."""
+    feeds = {**catalog.CORE_CURSOR_FEEDS, catalog.BONUS_LINES.name: catalog.STAGED_EVENTS}
+    return (
+        warehouse.backlog(catalog.ORDERS_DUE).nothing_due
+        and not any(dimensions.worth_retrying(warehouse, spec) for spec in catalog.HELD_ROWS)
+        and not any(warehouse.core_cursors.is_behind(name, warehouse[feed].last_id) for name, feed in feeds.items())
+    )
+
+
 def load_sales_inputs(warehouse: Warehouse, until: Mapping[TableSpec, int] | None = None) -> list[Changes]:
     """Load all dimensions and the bonus lines from their cursors."""
     spark, last_id = warehouse.spark, (until or {}).get

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlehouse.functions.money import TOTAL
-from ladlehouse.plans.core import StagedCore
+from ladlehouse.reports.core import core_of
 from ladlehouse.scratch import materialize
-from ladlehouse.sources.tables import InputTables
 
 logger = logging.getLogger(__name__)
 
@@ -88,4 +87,4 @@ def _weekday_factors(totals: list[float], first: date, last: date) -> list[float
 
 def forecast_restaurant_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each restaurant's daily settlement payout for the two weeks after the last day of real trade."""
-    return payout_forecast(StagedCore(InputTables(spark, folder).read).settlements)
+    return payout_forecast(core_of(spark, folder).settlements)

@@ -10,7 +10,7 @@ from ladlehouse.functions.times import epoch_seconds, month_start, seconds_betwe
 from ladlehouse.operators.lookups import lookup
 from ladlehouse.operators.sequences import scan_in_order, sum_before, sum_over_key
 from ladlehouse.plans import documents, marts
-from ladlehouse.plans.core import StagedCore
+from ladlehouse.reports.core import core_of
 from ladlehouse.sources.staged import staged_deliveries, staged_orders
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
@@ -73,7 +73,7 @@ def shifts(deliveries: DataFrame, max_gap_seconds: int = 4 * _HOUR) -> DataFrame
 
 def courier_order_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Itemize courier pay per order: the month's rating, its tier and whether the floor applied."""
-    payouts = marts.order_payouts(StagedCore(InputTables(spark, folder).read).courier_orders)
+    payouts = marts.order_payouts(core_of(spark, folder).courier_orders)
     return payouts.withColumnRenamed("order_id", "order_key")
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ladlehouse.functions.money import TOTAL, to_cents, total_of
 from ladlehouse.functions.times import in_calendar, month_start
 from ladlehouse.plans import documents
-from ladlehouse.plans.core import StagedCore
 from ladlehouse.reports.amounts import ITEM_AMOUNT, valued_closed_orders
+from ladlehouse.reports.core import core_of
 from ladlehouse.sources.staged import staged_orders
-from ladlehouse.sources.tables import InputTables
 
 
 def roll_up(rows: DataFrame, periods: list[str], *totals: Column) -> DataFrame:
@@ -77,7 +76,7 @@ def rolling_revenue(orders: DataFrame) -> DataFrame:
 
 def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Roll daily settlements up to monthly, yearly and overall statements, per restaurant and for the company."""
-    return statements(StagedCore(InputTables(spark, folder).read).settlements)
+    return statements(core_of(spark, folder).settlements)
 
 
 def top_products_per_restaurant(spark: SparkSession, folder: str) -> DataFrame:

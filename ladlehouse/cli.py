@@ -15,6 +15,7 @@ from ladlehouse.jobs.index import find_jobs
 from ladlehouse.loads.backfill import backfill
 from ladlehouse.loads.export import WIDE_SALES, export_marts, export_sales, superseded_editions
 from ladlehouse.loads.refresh import create_layers, load_marts, load_table, refresh
+from ladlehouse.loads.repairs import replay_repairs
 from ladlehouse.quality.stored import constraint_report, set_aside_report
 from ladlehouse.session import build_session
 from ladlehouse.sources.live import LiveSources
@@ -70,6 +71,13 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         export_marts(warehouse, _published(options))
 
 
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Repair the quarantined legacy payloads, replay them into core and marts, and publish the marts."""
+    replay_repairs(warehouse)
+    load_marts(warehouse, current_menu_only=not options.all_versions, strict=options.strict)
+    export_marts(warehouse, _published(options))
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build the core from staging month by month, or resume doing so."""
     _show(backfill(warehouse).orderBy("run_month"))
@@ -152,10 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     loading = warehouse_command(_load)
     loading.add_argument("table", choices=[spec.name for spec in (*catalog.CORE, *catalog.MARTS)])
 
-    for command in (refreshing, streaming, loading):
+    settling = (refreshing, streaming, loading, warehouse_command(_repair))
+    for command in settling:
         command.add_argument("--all-versions", action="store_true", help="also settle products that left the menu")
         command.add_argument("--strict", action="store_true", help="fail rather than quarantine a mart row")
-    for command in (refreshing, streaming, loading, warehouse_command(_export), warehouse_command(_unused)):
+    for command in (*settling, warehouse_command(_export), warehouse_command(_unused)):
         command.add_argument("--published", help="the folder of the published tables; by default <warehouse>/published")
     for action in (_backfill, _status, _check):
         warehouse_command(action)

@@ -1,4 +1,4 @@
-"""Whole-warehouse runs: the regular refresh, a recovery drill, the loads one by one, and a backfill."""
+"""Whole-warehouse runs: the regular refresh, a recovery drill, the loads one by one, a replay and a backfill."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from ladlehouse.functions.money import TOTAL
-from ladlehouse.jobs.setup import staged_warehouse, warehouse_at_staging_cursors
+from ladlehouse.jobs.setup import loaded_warehouse, staged_warehouse, warehouse_at_staging_cursors
 from ladlehouse.loads.backfill import backfill
 from ladlehouse.loads.marts import load_courier_ledger, load_settlement_report
 from ladlehouse.loads.refresh import load_core, load_marts, load_table, refresh
+from ladlehouse.loads.repairs import replay_repairs
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import InputTables
 from ladlehouse.warehouse import catalog
@@ -82,6 +83,21 @@ def run_single_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {', '.join(calls)} AS calls({columns})")
 
 
+def replay_repaired_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load core and marts, replay the quarantined rows that can be repaired, and show the rows and money recovered."""
+    warehouse = loaded_warehouse(spark, folder)
+
+    def settled(state: str) -> DataFrame:
+        load_marts(warehouse)
+        stored = summarize(warehouse, (*catalog.CORE, *catalog.MARTS))
+        return stored.selectExpr("table_name", f"row_count AS {state}_row_count", f"amount AS {state}_amount")
+
+    before = settled("old")
+    replay_repairs(warehouse)
+    both = before.join(settled("new"), "table_name")
+    return both.select("table_name", "old_row_count", "new_row_count", "old_amount", "new_amount")
+
+
 def backfill_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the core in one incremental run per month, and report its size after each."""
     return backfill(staged_warehouse(spark, folder))

@@ -97,6 +97,21 @@ def load_courier_ledger(warehouse: Warehouse, *, terms: PayTerms = STANDARD_TERM
     return changes
 
 
+def rename_couriers(warehouse: Warehouse, couriers: DataFrame) -> None:
+    """Give the ledger rows of each `courier_id` the name that the dimension has now."""
+    mart, current = catalog.LEDGER, having_key_in(warehouse.read(catalog.COURIERS), couriers, "courier_id")
+    renamed, size = materialize_counted(_renamed(warehouse, mart, current, "courier"))
+    if size:
+        _store(warehouse, mart, renamed, renamed.select(*mart.key), strict=False)
+
+
+def _renamed(warehouse: Warehouse, mart: TableSpec, current: DataFrame, party: str) -> DataFrame:
+    """The stored and the quarantined rows of a mart whose `party` has another name in `current`, under that name."""
+    stored = union_all(warehouse.read(spec).select(*mart.values) for spec in (mart, catalog.REJECTED_MART_ROWS[mart]))
+    named = lookup(stored, current.selectExpr(f"{party}_id", f"{party}_name AS name"), f"{party}_id")
+    return named.where(f"{party}_name != name").selectExpr(f"* EXCEPT ({party}_name, name)", f"name AS {party}_name")
+
+
 def _due_courier_months(warehouse: Warehouse, touched: DataFrame, former_couriers: DataFrame) -> DataFrame:
     """The months of the `touched` sales, for whoever has or had their delivery."""
     current = warehouse[catalog.DELIVERIES].read_near(touched.selectExpr("delivery_id AS id"))
@@ -145,10 +160,7 @@ def _due_settlements(warehouse: Warehouse, terms: PayTerms) -> tuple[DataFrame,
 
     # A new name changes no amount, so it is written into the stored rows without a look at the sales.
     current = having_key_in(open_versions(warehouse.read(catalog.RESTAURANTS)), changed.keys(), "restaurant_id")
-    stored = union_all(warehouse.read(spec).select(*mart.values) for spec in (mart, catalog.REJECTED_MART_ROWS[mart]))
-    named = lookup(stored, current.selectExpr("restaurant_id", "restaurant_name AS name"), "restaurant_id")
-    outdated = lacking_key_in(named.where("restaurant_name != name"), due, *mart.key)
-    renamed = materialize(outdated.selectExpr("* EXCEPT (restaurant_name, name)", "name AS restaurant_name"))
+    renamed = materialize(lacking_key_in(_renamed(warehouse, mart, current, "restaurant"), due, *mart.key))
     return conform(rows, mart.values, mart.defaults).unionByName(renamed), due.union(renamed.select(*mart.key))
 
 

@@ -1,8 +1,13 @@
 """What the jobs that make several runs must return, worked out from full loads of the input before and after."""
 
+from tempfile import TemporaryDirectory
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from ladlehouse.statements import with_definitions
 from ladlehouse.warehouse import catalog
-from tests.support import run_sql, stated
+from tests.support import INPUT_TABLES, run_sql, stated
 
 
 def up_to_cursors(folder, **feeds):
@@ -109,7 +114,24 @@ def backfill_by_month(folder):
     return [run | size_after(run) for run in run_sql(months, folder)]
 
 
+def replay_repaired_rows(folder):
+    literals = (row for row in stated("rewritten_payloads", folder) if row["text_form"] == "literal")
+    repairs = {(row["table_name"], row["id"]): {"object_value": row["literal"]} for row in literals}
+    with TemporaryDirectory() as repaired:
+        for spec in INPUT_TABLES:
+            table = pq.read_table(f"{folder}/{spec.name}.parquet")
+            rows = [row | repairs.get((spec.name, row.get("id")), {}) for row in table.to_pylist()]
+            pq.write_table(pa.Table.from_pylist(rows, table.schema), f"{repaired}/{spec.name}.parquet")
+        sizes = {}
+        for state, source in (("old", folder), ("new", repaired)):
+            for row in stated("refresh_restart_after_stop", source):
+                both = sizes.setdefault(row["table_name"], {"table_name": row["table_name"]})
+                both |= {f"{state}_{name}": row[name] for name in ("row_count", "amount")}
+    return list(sizes.values())
+
+
 SEVERAL_RUNS = {
+    "replay_repaired_rows": replay_repaired_rows,
     "merge_user_history": merge_user_history,
     "merge_product_history": merge_product_history,
     "settlement_restatement": settlement_restatement,

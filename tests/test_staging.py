@@ -11,7 +11,7 @@ from ladlehouse.jobs.setup import warehouse_at_staging_cursors
 from ladlehouse.loads.refresh import create_layers, refresh
 from ladlehouse.loads.staging import stage_all, stage_couriers
 from ladlehouse.operators.constraints import ConstraintViolation
-from ladlehouse.quality.payloads import repair
+from ladlehouse.plans.repairs import repair
 from ladlehouse.sources.recorded import RecordedSources
 from ladlehouse.sources.tables import EXPORT_LINES, ORDER_DOCUMENTS, RESPONSES, InputTables
 from ladlehouse.warehouse import catalog

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import lru_cache
 from itertools import chain
 
@@ -54,10 +54,8 @@ class ByteBpe:
         vocabulary, pattern = self._vocabulary, self._pattern
 
         @F.arrow_udf("array<int>")
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                ids, offsets = _encoder(vocabulary.value, pattern).encode(texts)
-                yield pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+        def encoded(texts: pa.Array) -> pa.Array:
+            return _encode(texts, vocabulary.value, pattern)
 
         return encoded(text)
 
@@ -67,15 +65,24 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
-            tokens = _tokens_by_id(vocabulary.value).take(rows.flatten())
-            if tokens.null_count:
-                raise ValueError("An id is null or not in the vocabulary")
-            content, token_offsets = flat_bytes(tokens)
-            row_offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-            return binary_rows(content, token_offsets[row_offsets]).cast(pa.binary())
+            return _decode(rows, vocabulary.value)
 
         return decoded(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the `ids` that `encode` gives and the bytes `decoded` from them.
+
+        Using both results of `encode` and `decode` takes two Python workers in each task; this takes one.
+        """
+        vocabulary, pattern = self._vocabulary, self._pattern
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode(texts, vocabulary.value, pattern)
+            return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary.value)], ["ids", "decoded"])
+
+        return there_and_back(text)
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """The tokens of a rank file. All 256 bytes must be among them."""
@@ -99,6 +106,20 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_message({_MODEL_PIECE: _message(piece)}) for piece in pieces) + _message(settings)
 
 
+def _encode(texts: pa.Array, vocabulary: bytes, pattern: str) -> pa.ListArray:
+    ids, offsets = _encoder(vocabulary, pattern).encode(texts)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+
+def _decode(rows: pa.ListArray, vocabulary: bytes) -> pa.Array:
+    tokens = _tokens_by_id(vocabulary).take(rows.flatten())
+    if tokens.null_count:
+        raise ValueError("An id is null or not in the vocabulary")
+    content, token_offsets = flat_bytes(tokens)
+    row_offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+    return binary_rows(content, token_offsets[row_offsets]).cast(pa.binary())
+
+
 @lru_cache(maxsize=1)
 def _load(content: bytes) -> tuple[dict[bytes, int], SentencePieceProcessor]:
     ranks = read_ranks(content)

@@ -78,12 +78,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded bytes."""
     bpe = ByteBpe(spark, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.round_trip("text").alias("found"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

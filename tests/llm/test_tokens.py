@@ -138,8 +138,13 @@ def test_byte_level_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ra
     texts = [*(row[1] for row in odd_rows()), "\n".join(every_token), " a".join(map(chr, range(0x800)))]
     bpe = ByteBpe(spark, vocabulary_file(RANKS))
     encoded = documents(spark, list(enumerate(texts))).select("text", bpe.encode("text").alias("ids"))
-    for text, ids, decoded in encoded.select("*", bpe.decode("ids")).collect():
-        assert (ids, decoded) == (rank_encoding.encode_ordinary(text or ""), (text or "").encode())
+    for text, ids, decoded, both in encoded.select("*", bpe.decode("ids"), bpe.round_trip("text")).collect():
+        assert (ids, decoded) == both == (rank_encoding.encode_ordinary(text or ""), (text or "").encode())
+
+
+def test_the_digests_take_one_python_step(spark, sample_folder, capsys):
+    queries.byte_bpe_digests(spark, sample_folder).explain()
+    assert capsys.readouterr().out.count("there_and_back") == 1
 
 
 def test_decoding_takes_null_as_empty_and_refuses_unknown_ids(spark):

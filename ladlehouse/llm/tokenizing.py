@@ -1,16 +1,18 @@
 """Turning texts into token ids, asking the tokenizer about each distinct word only once.
 
-Most tokenizers never merge across the start of a word. Texts are therefore cut there, and the ids of a word that the
-worker has met before are copied. The ids are those of the whole text.
+Most tokenizers never merge across the start of a word, nor a word with the punctuation after it. Texts are therefore
+cut there, and the ids of a word that the worker has met before are copied. The ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,15 @@ _LONGEST_REMEMBERED_WORD = 48
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# The signs that most often follow a word, each of which would make another word of it.
+_CLOSING_SIGNS = ".,;:!?"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+
 # A word of one token. Between other words, it lets one call encode them all and shows where each one's ids end.
 _DIVIDER = b" ~"
 
 # A tokenizer that looks across words, or adds something to the start or end of a text, gives itself away on these.
-_PROBES = ("It's the end.\nOf  the\n\n\nline, in the 12 34!\n x \t\né ́Σ   y\r\nz \n", " a", "")
+_PROBES = ("It's the end.\nOf  the\n\n\nline, in the 12 34!\n x \t\né ́Σ   y\r\nz \n", " a.b;c:d?e!f", "")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -53,18 +59,26 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 class CachingEncoder:
     """Encodes batches of texts with `encode`, a function from strings to their lists of ids.
 
-    Words that might start one of the `special_tokens` stay joined to the text before them. A tokenizer whose ids
-    change when texts are cut at words gets whole texts instead.
+    Words that might start one of the `special_tokens` stay joined to the text before them. Given the `vocabulary`, a
+    sign that follows a letter in none of its tokens is cut off its word. A tokenizer whose ids change when texts are
+    cut gets whole texts instead.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], special_tokens: Iterable[str] = ()) -> None:
+    def __init__(
+        self,
+        encode: Callable[[list[str]], list[list[int]]],
+        special_tokens: Iterable[str] = (),
+        vocabulary: Collection[str] = (),
+    ) -> None:
         self._encode = encode
+        merged = re.findall(f"[A-Za-z]([{_CLOSING_SIGNS}])", " ".join(vocabulary)) if vocabulary else _CLOSING_SIGNS
+        self._closes_word = np.isin(np.arange(256), [ord(sign) for sign in _CLOSING_SIGNS if sign not in merged])
         self._remembered: dict[bytes, bytes] = {}
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
         (self._divider_ids,) = encode([_DIVIDER.decode()])
         if self.encode(pa.array(_PROBES))[0].tolist() != list(chain.from_iterable(encode(list(_PROBES)))):
-            self._starts_word[:] = False
+            self._starts_word[:] = self._closes_word[:] = False
             self._remembered.clear()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +90,8 @@ class CachingEncoder:
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        signs = np.flatnonzero(self._closes_word[content])
+        is_cut[signs] = _IS_LETTER[content[signs - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -132,4 +148,5 @@ def library_encoder(definition: bytes) -> CachingEncoder:
     def encode(strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return CachingEncoder(encode, (token.content for token in tokenizer.get_added_tokens_decoder().values()))
+    special_tokens = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return CachingEncoder(encode, special_tokens, tokenizer.get_vocab())

@@ -29,7 +29,7 @@ from tests.support import frame, values
 BYTE_LEVEL, WORD_LEVEL, RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
 
 FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "Σ", "́", "7", "'s", ".", "<|endoftext|>"]
-FRAGMENTS += ["~", " ~", " word", "\nWord"]
+FRAGMENTS += ["~", " ~", " word", "\nWord", "end.", "s,", "x?!", ":", ";"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=6)
 
 
@@ -53,6 +53,18 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoder.encode(pa.array(["one two three", None]))[0].tolist() == [13]
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows_unless_the_vocabulary_merges_that_sign():
+    asked = []
+
+    def encode(strings):
+        asked.extend(strings)
+        return [list(string.replace("etc.", "&").encode()) for string in strings]
+
+    encoder, text = CachingEncoder(encode, vocabulary=["etc.", ",", "!"]), " salt, salt! salt etc."
+    ids = encoder.encode(pa.array([text]))[0]
+    assert (bytes(ids.tolist()), "".join(asked).count("salt")) == (b" salt, salt! salt &", 1)
+
+
 def test_forgetting_words_does_not_change_their_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 64)
     encoder = CachingEncoder(lambda strings: [list(string.encode()) for string in strings])

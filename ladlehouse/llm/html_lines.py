@@ -19,7 +19,7 @@ _BLOCK_TAGS = _PARAGRAPH_TAGS | frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol "
     "section summary table tr ul".split()
 )
-_HIDDEN_TAGS = frozenset("audio button canvas label object select svg template video".split())
+_HIDDEN_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -34,13 +34,15 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
-           | (?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z)) | [!?][^>]*>? | /(?![a-z])[^<>]*>
+           | (?P<raw>iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>])
+             (?: (?:[^>]*[\s"'])?/> | .*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z) )
            | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INVISIBLE_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
@@ -125,6 +127,8 @@ class _Reader:
             self._in_link = False
             while self._open_tags[tag] and self._pop() != tag:
                 pass
+        elif tag == "br":
+            self._end_line()
         elif self._hiding_depth:
             self._hiding_depth -= tag == self._hiding_tag
         elif tag == "a":
@@ -163,7 +167,7 @@ def _part(tag: str, attributes: str) -> str | None:
     naming = ("class", "role", "itemprop") if tag in _PARAGRAPH_TAGS else ("class", "role", "itemprop", "id")
     names = re.sub(r"\b(?:category|tag|has|with|no)-\S+", "", " ".join(values.get(name, "") for name in naming))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "") or words & _ADVERT_WORDS:
+    if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) or words & _ADVERT_WORDS:
         return "hidden"
     if tag == "main" or "main" in values.get("role", ""):
         return "main"

@@ -44,6 +44,11 @@ def test_shared_positions_are_a_longest_common_subsequence(own, other):
         ("<p>a &amp;lt; b &#x1F600;&nbsp;c < d\n\t<b>bo</b>ld<P>next<br>line", "a &lt; b 😀 c < d bold\nnext\nline"),
         ("<title>t</title><script>x='</p><p>'</script><!-- <p>no --><p title='a>b'>yes<style>p{}", "yes"),
         ("<p>in<span class='ad'>buy <span>now</span>!</span> line<button>Send</button>", "in line"),
+        ("<p>a<!-->b<!--->c<!-- no --!>d</ no></>e", "abcde"),
+        ("<p>a<script>no</scripts>no</script type=x><p>b<style>no</style/><p>c", "a\nb\nc"),
+        ("<p>a<svg><title/></svg><script src='x.js' /><p>b<iframe src=/embed/>no</iframe>", "a\nb"),
+        ("<noframes>no</noframes><datalist><option>no</datalist>a</br>b", "a\nb"),
+        ("<p style='DISPLAY:NONE'>no<p style='visibility: hidden'>no<p style='backface-visibility:hidden'>yes", "yes"),
         ("<p hidden>no<p style='display: none'>no<p>yes", "yes"),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x<footer>y</footer></article>z", "T\nx"),
         ("<form><div class='sidebar-left'><main><h1>T</h1><p>x</main><aside>y</aside></div></form>", "T\nx"),

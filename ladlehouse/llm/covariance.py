@@ -53,7 +53,7 @@ def robust_estimates(
     medians = (F.expr(f"median(rint(point[{i}] / {step}D)) * {step}D AS m{i}") for i, step in grid)
     starts = points.groupBy("group").agg(F.count("*").alias("n"), *medians).where(F.col("n") >= min_rows)
     unfitted = _with_estimate(starts, dict.fromkeys(pairs, "0D"), least_deviations)
-    estimates, _ = _stored(unfitted.select("group", "estimate", F.lit(math.inf).alias("log_det")))
+    estimates, _ = store_estimates(unfitted.select("group", "estimate", F.lit(math.inf).alias("log_det")))
 
     group = Window.partitionBy("group", "before")
     nearer_rows = F.sum("n").over(group.orderBy("bin")) - F.col("n")
@@ -64,7 +64,7 @@ def robust_estimates(
         inner = bins.withColumn("inner", nearer_rows <= _SUPPORT * F.sum("n").over(group)).where(F.col("inner"))
         sums = inner.groupBy("group", "before").agg(*(F.sum(name).alias(name) for name in terms))
         refitted = factored(sums, _SUPPORT).select("group", "estimate", "log_det", "before")
-        estimates, progress = _stored(refitted, gain="coalesce(max(before - log_det), 0)")
+        estimates, progress = store_estimates(refitted, gain="coalesce(max(before - log_det), 0)")
         if progress["gain"] <= tolerance:
             break
 
@@ -73,7 +73,7 @@ def robust_estimates(
     # As a filter on the rows, the distance would be pushed into the join, spelled out anew for every term.
     regular = (F.expr(f"sum({term}) FILTER (WHERE {is_regular}) AS {name}") for name, term in terms.items())
     reweighted = factored(measured.groupBy("group").agg(*regular), _REWEIGHTED_SUPPORT)
-    return _stored(reweighted.select("group", "estimate"))[0]
+    return store_estimates(reweighted.select("group", "estimate"))[0]
 
 
 def with_squared_distance(rows: DataFrame, size: int) -> DataFrame:
@@ -105,7 +105,7 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _stored(estimates: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+def store_estimates(estimates: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Store estimates, and have them broadcast if their measured size allows it."""
     fixed_bytes = FIELD_BYTES * (len(estimates.columns) + len(estimates.schema["estimate"].dataType))
     stored, found = store_with(estimates, size=f"coalesce(sum({fixed_bytes} + octet_length(group)), 0)", **totals)

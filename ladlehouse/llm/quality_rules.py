@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.llm.corpus import row_key, rows_with_key
-from ladlehouse.llm.covariance import chi_square_quantile, robust_estimates, with_squared_distance
+from ladlehouse.llm.covariance import chi_square_quantile, robust_estimates, store_estimates, with_squared_distance
 from ladlehouse.llm.runtime import prepare, store
 from ladlehouse.llm.text_statistics import RATIOS, text_counts
 from ladlehouse.operators.lookups import lookup
@@ -52,19 +51,21 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     base rules alone decide. Repeated rows each count and each get their verdict, an empty table gives no rows, and
     other columns are ignored.
     """
-    return _verdicts(documents, rules).selectExpr("key.doc_id", "* EXCEPT (key)")
+    return _verdicts(documents, F.col("doc_id").cast("long").alias("doc_id"), rules)
 
 
 def drop_poor_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns unchanged."""
-    verdicts = store(_verdicts(documents, rules).select("key", "kept"))
-    return rows_with_key(documents, _key(), verdicts.where("kept").select("key"))
+    """The rows that `judge_quality` keeps, with all their columns unchanged.
+
+    Each row is stored beside its counts, so no text has to be shuffled to its verdict. The fit reads only the counts.
+    """
+    return _verdicts(documents, F.struct("*").alias("row"), rules).where("kept").select("row.*")
 
 
-def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
+def _verdicts(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     prepare(documents.sparkSession)
     size = len(rules.least_deviations)
-    counts = store(text_counts(documents, _key().alias("key"), "lang", "source"))
+    counts = store(text_counts(documents, carried, "lang", "source"))
     rows = counts.selectExpr(
         "*",
         f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed",
@@ -73,21 +74,21 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     groups = [F.to_json(F.array(*names).cast("array<string>")) for names in _GROUPINGS]
     points = rows.where("NOT base_failed").select(F.explode(F.array(*groups)).alias("group"), "point")
     estimates = robust_estimates(points, list(rules.least_deviations.values()), min_rows=rules.min_group_rows)
+    nearest = _nearest_estimates(counts.select(*_GROUPINGS[0]).distinct(), groups, estimates)
 
-    levels = [f"estimate_{level}" for level in range(len(groups))]
-    for level, group in zip(levels, groups, strict=True):
-        # A generated key keeps this an equi-join even where the group, being the whole corpus, is a constant.
-        keyed = rows.withColumn("group", F.explode(F.array(group)))
-        rows = lookup(keyed, estimates.toDF("group", level), "group", how="left")
-    measured = with_squared_distance(rows.withColumn("estimate", F.coalesce(*levels)), size)
+    measured = with_squared_distance(lookup(rows.withColumn("group", groups[0]), nearest, "group", how="left"), size)
     is_usual = F.coalesce("squared_distance", F.lit(0)) <= chi_square_quantile(1 - rules.tail, size)
     return measured.select(
         *counts.drop("lang", "source").columns,
         "base_failed",
-        (~F.col("base_failed") & is_usual).alias("kept"),
+        # Being generated keeps a filter on this column from being pushed down, which would spell out every term anew.
+        F.explode(F.array(~F.col("base_failed") & is_usual)).alias("kept"),
         F.sqrt("squared_distance").alias("distance"),
     )
 
 
-def _key() -> Column:
-    return row_key("text", "lang", "source")
+def _nearest_estimates(origins: DataFrame, groups: Sequence[Column], estimates: DataFrame) -> DataFrame:
+    """For the finest `group` of each language and source, the `estimate` of the first of `groups` that has one."""
+    choices = origins.select(groups[0].alias("own"), F.posexplode(F.array(*groups)).alias("level", "group"))
+    available = lookup(choices, estimates, "group").groupBy(F.col("own").alias("group"))
+    return store_estimates(available.agg(F.min_by("estimate", "level").alias("estimate")))[0]

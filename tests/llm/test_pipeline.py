@@ -53,3 +53,13 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     for name, columns in tables.items():
         pq.write_table(arrow_table(columns, []), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_quality_stage_joins_its_texts_to_nothing_but_the_estimates(spark, tmp_path, capsys):
+    table = documents(spark, [(n, prose(n), "en", f"site{n % 40}") for n in range(80)])
+    kept = corpus_pipeline.quality_rules(spark, table, str(tmp_path))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join ") == plan.count("BroadcastHashJoin [group") == 1
+    assert "hashpartitioning" not in plan
+    assert kept.count() == 80

@@ -112,6 +112,8 @@ def _store_sales(warehouse: Warehouse, items: DataFrame, replacing: DataFrame) -
         catalog.SALES,
         sales.sales_of(items),
         replacing=replacing,
+        # Matching has refused every product that an order lists twice.
+        one_per_key=True,
         new_days="collect_set(order_date)",
         old_days="collect_set(old.order_date)",
         added_amount="sum(coalesce(total_sum, 0) - coalesce(old.total_sum, 0))",

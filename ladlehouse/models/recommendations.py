@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ladlehouse.jobs.setup import empty_warehouse
 from ladlehouse.models import TRAINING_CUTOFF
 from ladlehouse.operators.lookups import lookup
+from ladlehouse.operators.salting import salted_lookup
 from ladlehouse.operators.sequences import rows_before, scan_in_order
 from ladlehouse.plans import documents
 from ladlehouse.scratch import materialize, materialize_with
@@ -72,7 +73,8 @@ def recommend(circles: DataFrame, rankings: DataFrame, visits: DataFrame, count:
     wanted = circles.selectExpr("user_id", "tried", f"explode(array(circle, {_EVERYBODY})) AS circle").selectExpr(
         "user_id", "circle", f"explode(sequence(0, tried + {count - 1})) AS place"
     )
-    listed = wanted.join(rankings, ["circle", "place"])
+    # Every user asks for the first few places of everybody's ranking.
+    listed = salted_lookup(wanted, rankings, "circle", "place", spread_by="user_id")
     offers = listed.groupBy("user_id", "restaurant_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "restaurant_id")
     ranked = offers.join(visits, ["user_id", "restaurant_id"], "left_anti").select(

@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladlehouse.scratch import materialize_counted, materialize_with
-from ladlehouse.session import shuffle_partitions
-
-# A key with at most this many rows is never cut.
-HOT_KEY_ROWS_SETTING = "spark.ladlehouse.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = "100000"
+from ladlehouse.session import rows_per_task
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -92,7 +88,7 @@ def scan_in_order(
         rows, size = materialize_counted(rows)
     if not keys:
         return _scan_slices(rows, keys, order, measures)
-    task_rows = max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)), size // shuffle_partitions(spark))
+    task_rows = rows_per_task(spark, size)
     if size > task_rows:
         oversized = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {task_rows}")
         hot_keys, any_hot = materialize_counted(oversized)

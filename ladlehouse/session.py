@@ -43,6 +43,10 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
 }
 
+# A key with no more rows than this is never split.
+HOT_KEY_ROWS_SETTING = "spark.ladlehouse.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = "100000"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session in which `settings` override the recommended ones; without `master`, spark-submit chooses."""
@@ -63,6 +67,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession, size: int) -> int:
+    """One task's share of `size` rows. A key that has more is hot."""
+    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)), size // shuffle_partitions(spark))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

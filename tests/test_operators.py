@@ -14,6 +14,7 @@ from ladlehouse.operators.constraints import ConstraintViolation, conform, key_v
 from ladlehouse.operators.lookups import in_key_ranges, lookup
 from ladlehouse.operators.numbering import assign_ids, page_at
 from ladlehouse.operators.pairs import frequent_pairs
+from ladlehouse.operators.salting import salted_lookup
 from ladlehouse.operators.versions import as_of_join
 from tests.support import frame, values
 
@@ -162,3 +163,19 @@ def test_defaults_fill_omitted_columns_but_never_nulls(spark):
     assert values(conform(batch, columns, defaults)) == [(None, 0), (None, 0), (Decimal("4.5"), 0)]
     with pytest.raises(ConstraintViolation, match="tip"):
         conform(batch, columns)
+
+
+@pytest.mark.parametrize("count", [0, 3000])
+def test_a_salted_lookup_splits_a_hot_key_without_adaptive_execution(spark, count):
+    session = spark.newSession()
+    for name, value in (("sql.adaptive.enabled", "false"), ("sql.autoBroadcastJoinThreshold", "-1")):
+        session.conf.set(f"spark.{name}", value)
+    session.conf.set("spark.ladlehouse.hotKeyRows", "5")
+    rows = [("hot" if number % 5 else f"k{number % 7}" if number % 2 else None, number) for number in range(count)]
+    labels = {"hot": 1, "k1": 2, "k2": 3, "unused": 4}
+    table = frame(session, "key string, label int", [*labels.items(), (None, 5)])
+
+    joined = salted_lookup(frame(session, "key string, number long", rows), table, "key", spread_by="number")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == sorted((key, n, labels[key]) for key, n in rows if key in labels)
+    assert max(Counter(row.task for row in found if row.key == "hot").values(), default=0) <= count / 2

@@ -163,7 +163,10 @@ def with_json_value(rows: DataFrame, source: str, name: str, *, single_quotes: b
     marked = f"""from_json(concat('[', {source}, ',"{_END_MARK}"]'), 'array<variant>', {options})"""
     whole = f"size(_marked) = 2 AND try_cast(get(_marked, 1) AS string) = '{_END_MARK}'"
     # Behind a generator the text is parsed once; a plain column would be inlined into every filter that uses it.
-    parsed = rows.selectExpr("*", f"explode(array({marked})) AS _marked")
+    # The planner counts nothing for a generated column, yet scales its size estimate down once that is dropped, and
+    # would then broadcast a whole feed. So the generator only takes the place of a column that has been counted.
+    counted = rows.selectExpr("*", f"array({marked}) AS _counted")
+    parsed = counted.selectExpr("* EXCEPT (_counted)", "explode_outer(_counted) AS _marked")
     return parsed.selectExpr("* EXCEPT (_marked)", f"if({whole}, get(_marked, 0), NULL) AS {name}")
 
 

@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key over many tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows take at least twice as much room in memory as in Parquet, which the planner must know before it broadcasts.
+    "spark.sql.sources.fileCompressionFactor": "2",
 }
 
 RECOMMENDED_SETTINGS = {

@@ -38,3 +38,10 @@ def test_parsing_does_not_make_a_feed_look_small_enough_to_broadcast(spark, feed
     parsed = documents.deliveries(session.read.parquet(str(feed_file))).select("order_key", "courier_id", "rate")
     orders = session.range(10**9).selectExpr("string(id) AS order_key")
     assert inputs_of("BroadcastExchange", orders.join(parsed, "order_key", "left")) == []
+
+
+@pytest.mark.parametrize(("room", "broadcasts"), [(1.5, 0), (3, 1)])
+def test_a_table_that_fits_the_limit_only_when_packed_is_not_broadcast(spark, feed_file, room, broadcasts):
+    session = limited(spark, int(feed_file.stat().st_size * room))
+    joined = session.range(10**9).join(session.read.parquet(str(feed_file)), "id")
+    assert len(inputs_of("BroadcastExchange", joined)) == broadcasts

@@ -38,7 +38,8 @@ def match_items(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, prod
 
     `orders` has order_id, order_key, order_date, order_status and items; `deliveries` has order_key and
     delivery_id; `products` maps each product_id to the product_ref that a sale stores. Deliveries and lines are
-    counted per key before the joins, so repeats never multiply the items.
+    counted per key before the joins, so repeats never multiply the items. Both grow with the orders, and are never
+    broadcast, however small their packed files look.
     """
     delivered = deliveries.groupBy("order_key").agg(
         F.expr("count(*) AS deliveries"), F.expr("min(delivery_id) AS delivery_id")
@@ -48,8 +49,9 @@ def match_items(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, prod
         F.expr("min(bonus_payment) AS bonus_payment"),
         F.expr("min(bonus_grant) AS bonus_grant"),
     )
-    items = _items_of(orders.join(delivered, "order_key", "left"))
-    matched = lookup(items.join(paid, ["order_key", "product_id"], "left"), products, "product_id", how="left")
+    items = _items_of(orders.join(delivered.hint("merge"), "order_key", "left"))
+    with_lines = items.join(paid.hint("merge"), ["order_key", "product_id"], "left")
+    matched = lookup(with_lines, products, "product_id", how="left")
     return matched.withColumn("reason", first_broken_rule(_SALE_RULES)).drop("repeated", "deliveries", "bonus_lines")
 
 

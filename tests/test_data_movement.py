@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ladlehouse.plans import documents
+from ladlehouse.quality.reconcile import reconcile_order_items
 from ladlehouse.session import apply_required_settings
 
 
@@ -45,3 +46,8 @@ def test_a_table_that_fits_the_limit_only_when_packed_is_not_broadcast(spark, fe
     session = limited(spark, int(feed_file.stat().st_size * room))
     joined = session.range(10**9).join(session.read.parquet(str(feed_file)), "id")
     assert len(inputs_of("BroadcastExchange", joined)) == broadcasts
+
+
+def test_items_are_reconciled_without_a_broadcast_that_grows_with_the_orders(spark, awkward_folder):
+    broadcasts = inputs_of("BroadcastExchange", reconcile_order_items(spark, awkward_folder))
+    assert broadcasts and not any("order_key" in columns for columns in broadcasts)

@@ -6,6 +6,7 @@ import pytest
 
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
+from ladlehouse.reports.restaurants import settlement_rollup
 from ladlehouse.session import apply_required_settings
 
 
@@ -51,3 +52,8 @@ def test_a_table_that_fits_the_limit_only_when_packed_is_not_broadcast(spark, fe
 def test_items_are_reconciled_without_a_broadcast_that_grows_with_the_orders(spark, awkward_folder):
     broadcasts = inputs_of("BroadcastExchange", reconcile_order_items(spark, awkward_folder))
     assert broadcasts and not any("order_key" in columns for columns in broadcasts)
+
+
+def test_statements_need_no_broadcast_that_grows_with_the_orders(spark, awkward_folder):
+    broadcasts = inputs_of("BroadcastExchange", settlement_rollup(spark, awkward_folder))
+    assert broadcasts and not any("order_key" in columns for columns in broadcasts)

@@ -17,6 +17,12 @@ from ladlehouse.files import Folder
 # No field of a row in memory takes more than this, apart from the text of a string.
 FIELD_BYTES = 24
 
+# Packs JSON text and hexadecimal keys far tighter than the default does.
+PACKED = {"compression": "zstd"}
+
+# A row group is the least that a task can read, and 128 MB of packed payloads would take it minutes to parse.
+PACKED_PAYLOADS = {**PACKED, "parquet.block.size": 4 * 2**20}
+
 _choosing_folder = threading.Lock()
 
 
@@ -72,7 +78,7 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as Parquet files that `spark` reads, in a new folder that is removed again at the end of the block."""
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.options(**PACKED_PAYLOADS).parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ladlehouse.files import Folder
-from ladlehouse.scratch import scratch_path
+from ladlehouse.scratch import PACKED_PAYLOADS, scratch_path
 from ladlehouse.session import concurrently
 from ladlehouse.warehouse.spec import TableSpec
 
@@ -36,7 +36,7 @@ def replay(
 
     def deal_out(feed: TableSpec) -> None:
         dealt = tables[feed].withColumn("wave", F.pmod(F.xxhash64("id"), F.lit(waves)))
-        dealt.write.partitionBy("wave").parquet(f"{folder.path}/waiting/{feed.name}")
+        dealt.write.options(**PACKED_PAYLOADS).partitionBy("wave").parquet(f"{folder.path}/waiting/{feed.name}")
         folder.make(f"landed/{feed.name}")
 
     concurrently(spark, *(partial(deal_out, feed) for feed in tables))

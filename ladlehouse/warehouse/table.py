@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ladlehouse.files import Folder
 from ladlehouse.operators.constraints import ConstraintViolation
 from ladlehouse.operators.lookups import in_key_ranges
-from ladlehouse.scratch import FIELD_BYTES, observed
+from ladlehouse.scratch import FIELD_BYTES, PACKED, PACKED_PAYLOADS, observed
 from ladlehouse.session import broadcast_limit
 from ladlehouse.warehouse.spec import TableSpec
 
@@ -42,9 +42,6 @@ _MAX_FOLDERS_PER_BLOCK = 16
 _FIRST_BLOCK = 0
 _SEALED = -1
 
-# A row group is the least that a task can read, and 128 MB of packed payloads would take it minutes to parse.
-_STAGING_ROW_GROUP_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Manifest:
@@ -232,7 +229,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The manifest, not a marker file, tells that a write is complete.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        return writer.option("parquet.block.size", _STAGING_ROW_GROUP_BYTES) if self.spec.layer == "stg" else writer
+        return writer.options(**(PACKED_PAYLOADS if self.spec.layer == "stg" else PACKED))
 
     def _publish(
         self,

@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
 from ladlehouse.reports.restaurants import settlement_rollup
 from ladlehouse.session import apply_required_settings
+from ladlehouse.warehouse import catalog
 
 
 def limited(spark, broadcast_bytes):
@@ -57,3 +59,10 @@ def test_items_are_reconciled_without_a_broadcast_that_grows_with_the_orders(spa
 def test_statements_need_no_broadcast_that_grows_with_the_orders(spark, awkward_folder):
     broadcasts = inputs_of("BroadcastExchange", settlement_rollup(spark, awkward_folder))
     assert broadcasts and not any("order_key" in columns for columns in broadcasts)
+
+
+def test_stored_rows_are_packed_tightly(warehouse):
+    warehouse[catalog.STAGED_ORDERS].append(envelopes(warehouse.spark, 2000))
+    (written,) = warehouse.read(catalog.STAGED_ORDERS).inputFiles()
+    payloads = pq.ParquetFile(written).metadata.row_group(0).column(2)
+    assert payloads.total_compressed_size < 0.6 * payloads.total_uncompressed_size

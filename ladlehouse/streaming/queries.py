@@ -99,19 +99,21 @@ def maintain_sales(
     couriers, users and restaurants are loaded next, which releases the orders and deliveries that waited for them.
     """
 
-    def land(feed: TableSpec, rows: DataFrame) -> None:
-        append_unseen(warehouse[feed], rows, *rows.selectExpr("min(id)", "max(id)").first())
-
-    def apply(batch: DataFrame) -> None:
-        by_feed = {feed: batch.where(f"feed = '{feed.name}'").selectExpr(*feed.columns) for feed in streams}
-        concurrently(warehouse.spark, *(partial(land, feed, rows) for feed, rows in by_feed.items()))
+    def land(feed: TableSpec, batch: DataFrame, first_id: int | None) -> DataFrame:
+        table = warehouse[feed]
+        return table.no_rows() if first_id is None else table.land(batch.where(f"feed = '{feed.name}'"), first_id)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        first_ids = dict(batch.groupBy("feed").min("id").collect())
+        landings = (partial(land, feed, batch, first_ids.get(feed.name)) for feed in streams)
+        by_feed = dict(zip(streams, concurrently(warehouse.spark, *landings), strict=True))
         load_master_data(warehouse)
         merge_activity(warehouse, by_feed)
         if then:
             then(warehouse)
 
     tagged = union_tagged({feed.name: stream for feed, stream in streams.items()}, "feed")
-    return _for_each_batch(warehouse, tagged, apply)
+    return tagged.writeStream.foreachBatch(apply)
 
 
 def bonus_window_totals(events: DataFrame, length: str = "6 hours") -> DataFrame:

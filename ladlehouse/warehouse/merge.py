@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladlehouse.operators.constraints import ConstraintViolation, conform, first_broken_rule, key_violations
-from ladlehouse.operators.lookups import having_key_in, lacking_key_in
+from ladlehouse.operators.lookups import having_key_in
 from ladlehouse.operators.numbering import assign_ids
 from ladlehouse.scratch import materialize, materialize_counted
 from ladlehouse.warehouse.spec import TableSpec
@@ -132,9 +132,7 @@ def append_unseen(
     """Append the rows whose id is not stored yet, in `order`, given the range of their ids: None if there are none."""
     if first_id is None:
         return
-    if not table.is_empty and first_id <= table.last_id:
-        column = table.spec.id_column
-        rows = lacking_key_in(rows, table.read().where(f"{column} BETWEEN {first_id} AND {last_id}"), column)
+    rows = table.unseen(rows, first_id, last_id)
     table.append(rows.orderBy(*order) if order else rows)
 
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
 from ladlehouse.operators.constraints import ConstraintViolation
-from ladlehouse.operators.lookups import in_key_ranges
-from ladlehouse.scratch import FIELD_BYTES, PACKED, PACKED_PAYLOADS, observed
+from ladlehouse.operators.lookups import in_key_ranges, lacking_key_in
+from ladlehouse.scratch import FIELD_BYTES, PACKED, PACKED_PAYLOADS, materialize_counted, observed
 from ladlehouse.session import broadcast_limit
 from ladlehouse.warehouse.spec import TableSpec
 
@@ -130,6 +130,32 @@ class Table:
         """Add rows, leaving the stored ones where they are. Several threads may append at once."""
         self._publish(*self._write(rows), marks=marks)
 
+    def unseen(self, rows: DataFrame, first_id: int, last_id: int) -> DataFrame:
+        """The rows whose id is not stored yet, given the range of their ids: `rows` itself if that is all of them.
+
+        Only ids are shuffled to find that out.
+        """
+        if self.is_empty or first_id > self.last_id:
+            return rows
+        column = self.spec.id_column
+        stored = self.read().select(column).where(f"{column} BETWEEN {first_id} AND {last_id}")
+        seen, any_seen = materialize_counted(stored.join(rows.select(column), column, "left_semi"))
+        return lacking_key_in(rows, seen, column) if any_seen else rows
+
+    def land(self, batch: DataFrame, first_id: int) -> DataFrame:
+        """Append the `unseen` rows of a batch that has rows, and return the whole batch as read from Parquet.
+
+        It is written once: unless some of it was stored before, those same files join the table.
+        """
+        folders, last_id = self._write(batch)
+        written = self.spark.read.schema(self.spec.ddl).parquet(*map(self._folder.resolve, folders))
+        new = self.unseen(written, first_id, last_id)
+        if new is written:
+            self._publish(folders, last_id)
+        else:
+            self.append(new)
+        return written
+
     def append_log_entries(self, entries: pa.Table) -> None:
         """Add a few rows that have an `id` to a table without id blocks, sparing them a Spark job."""
         folder, content = self._new_folder(), io.BytesIO()

@@ -4,12 +4,14 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
 from ladlehouse.reports.restaurants import settlement_rollup
 from ladlehouse.session import apply_required_settings
 from ladlehouse.warehouse import catalog
+from tests.support import values
 
 
 def limited(spark, broadcast_bytes):
@@ -37,6 +39,24 @@ def feed_file(spark, tmp_path_factory):
     return next(folder.glob("*.parquet"))
 
 
+def record_shuffles(session, patch):
+    """A list that gets the columns of every shuffle that is planned for a write or a checkpoint."""
+    frame_type, shuffles = type(session.range(0)), []
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def checkpoint_watched(rows):
+        shuffles.extend(inputs_of("Exchange", rows))
+        return checkpoint(rows)
+
+    def parquet_watched(writer, path):
+        shuffles.extend(inputs_of("Exchange", writer._df))
+        parquet(writer, path)
+
+    patch.setattr(frame_type, "checkpoint", checkpoint_watched)
+    patch.setattr(DataFrameWriter, "parquet", parquet_watched)
+    return shuffles
+
+
 def test_parsing_does_not_make_a_feed_look_small_enough_to_broadcast(spark, feed_file):
     session = limited(spark, feed_file.stat().st_size // 2)
     parsed = documents.deliveries(session.read.parquet(str(feed_file))).select("order_key", "courier_id", "rate")
@@ -66,3 +86,14 @@ def test_stored_rows_are_packed_tightly(warehouse):
     (written,) = warehouse.read(catalog.STAGED_ORDERS).inputFiles()
     payloads = pq.ParquetFile(written).metadata.row_group(0).column(2)
     assert payloads.total_compressed_size < 0.6 * payloads.total_uncompressed_size
+
+
+def test_interleaved_batches_are_written_once_and_their_payloads_are_not_shuffled(strained_warehouse, monkeypatch):
+    session, table = strained_warehouse.spark, strained_warehouse[catalog.STAGED_ORDERS]
+    shuffles = record_shuffles(session, monkeypatch)
+    for first in (0, 1):
+        table.land(envelopes(session, first, 10, 2), first)
+    assert shuffles == [{"id"}, {"id"}] and table.unused_paths() == []
+
+    assert table.land(envelopes(session, 8, 12), 8).count() == 4
+    assert values(table.read(), "id") == [(number,) for number in range(12)]

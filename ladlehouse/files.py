@@ -38,6 +38,10 @@ class Folder:
         entries = (status.getPath().getName() for status in self._system.listStatus(self._child(subfolder)))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def make(self, subfolder: str) -> None:
         """Create a subfolder and any missing parents."""
         self._system.mkdirs(self._child(subfolder))

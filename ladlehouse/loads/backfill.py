@@ -12,7 +12,7 @@ from ladlehouse.functions.money import TOTAL, total_of
 from ladlehouse.functions.times import month_start
 from ladlehouse.loads.refresh import load_master_data, merge_activity
 from ladlehouse.operators.increments import scan_increment, union_tagged
-from ladlehouse.scratch import shared_folder
+from ladlehouse.scratch import PACKED_PAYLOADS, shared_folder
 from ladlehouse.session import concurrently
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import TableSpec
@@ -52,7 +52,7 @@ def backfill(warehouse: Warehouse) -> DataFrame:
             rows = scan_increment(warehouse.read(feed), until=last_ids[feed.name])
             month = month_start(_TIME_COLUMNS[feed])
             dated = (rows.where(month > finished) if finished else rows).withColumn("month", F.unix_date(month))
-            dated.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{path}/{feed.name}")
+            dated.write.options(**PACKED_PAYLOADS).partitionBy("month").parquet(f"{path}/{feed.name}")
             return {int(name.removeprefix("month=")) for name in Folder(spark, path).names(feed.name)}
 
         months = dict(zip(feeds, concurrently(spark, *(partial(deal_out, feed) for feed in feeds)), strict=True))

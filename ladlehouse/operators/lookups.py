@@ -14,6 +14,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladlehouse.scratch import FIELD_BYTES
 from ladlehouse.session import broadcast_limit
 
 # The most ranges of keys that are handed to a scan.
@@ -46,6 +47,22 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
+def possibly_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value occurs in the first column of `keys`, and a few others, found without shuffling `rows`.
+
+    Each key sets three bits in one word of a Bloom filter, which has no more words than may be broadcast. Too many
+    keys therefore let more of the other rows through, but never lose one that matches.
+    """
+    name, words = keys.columns[0], broadcast_limit(rows.sparkSession) // FIELD_BYTES
+    if words < 1:
+        return rows
+    hashed = f"xxhash64(CAST({name} AS {dict(rows.dtypes)[name]}))"
+    word = f"shiftrightunsigned({hashed}, 18) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {low}) & 63))" for low in (0, 6, 12))
+    marked = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(marked), F.expr(f"{word} = _word AND ({bits} | _bits) = _bits"), "left_semi")
+
+
 def in_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that lie in a few ranges which cover the first column of `keys`: a string, an integer or a date.
 

@@ -67,7 +67,7 @@ def stored_rows_for(table: Table, keys: DataFrame) -> tuple[DataFrame, int]:
     """The stored rows that match a row of `keys`, fetched once for all their readers, and their number."""
     if table.is_empty:
         return table.no_rows(), 0
-    return materialize_counted(having_key_in(table.read_near(keys), keys, *keys.columns))
+    return materialize_counted(having_key_in(table.read_candidates(keys), keys, *keys.columns))
 
 
 def plan_merge(
@@ -122,7 +122,7 @@ def insert_missing(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, **opt
     """Append the rows whose key is not stored yet, with the `options` of `plan_merge`; stored rows never change."""
     table = warehouse[spec]
     if not table.is_empty:
-        rows = rows.join(table.read_near(rows.selectExpr(*spec.key)), list(spec.key), "left_anti")
+        rows = rows.join(table.read_candidates(rows.selectExpr(*spec.key)), list(spec.key), "left_anti")
     return plan_merge(warehouse, spec, rows, replacing=table.no_rows(), **options).write()
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
 from ladlehouse.operators.constraints import ConstraintViolation
-from ladlehouse.operators.lookups import in_key_ranges, lacking_key_in
+from ladlehouse.operators.lookups import in_key_ranges, lacking_key_in, possibly_in
 from ladlehouse.scratch import FIELD_BYTES, PACKED, PACKED_PAYLOADS, materialize_counted, observed
 from ladlehouse.session import broadcast_limit
 from ladlehouse.warehouse.spec import TableSpec
@@ -121,6 +121,12 @@ class Table:
         dates = [f"CAST({time} AS date) AS {date}" for time, date in self.spec.date_of.items() if time in keys.columns]
         return in_key_ranges(self.read(), keys.selectExpr(*dates, "*"))
 
+    def read_candidates(self, keys: DataFrame) -> DataFrame:
+        """As `read_near`, but with hardly any others left for a join to shuffle, however scattered the keys are."""
+        near, limit = self.read_near(keys), broadcast_limit(self.spark)
+        sizes = accumulate(map(self._folder.size, self.manifest.folders))
+        return possibly_in(near, keys) if any(size > limit for size in sizes) else near
+
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())

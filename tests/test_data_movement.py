@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ladlehouse.operators.lookups import possibly_in
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
 from ladlehouse.reports.restaurants import settlement_rollup
 from ladlehouse.session import apply_required_settings
 from ladlehouse.warehouse import catalog
+from ladlehouse.warehouse.table import Table
 from tests.support import values
 
 
@@ -97,3 +99,14 @@ def test_interleaved_batches_are_written_once_and_their_payloads_are_not_shuffle
 
     assert table.land(envelopes(session, 8, 12), 8).count() == 4
     assert values(table.read(), "id") == [(number,) for number in range(12)]
+
+
+def test_scattered_keys_leave_few_candidates_and_a_full_filter_loses_none(spark, tmp_path):
+    session = limited(spark, "2k")
+    table = Table(session, str(tmp_path), catalog.STAGED_ORDERS)
+    table.append(envelopes(session, 5000))
+    found = {row.id for row in table.read_candidates(envelopes(session, 0, 5000, 50).select("object_id")).collect()}
+    assert set(range(0, 5000, 50)) <= found and len(found) < 150
+
+    narrower_keys = session.range(5000).selectExpr("int(id) AS id")
+    assert possibly_in(table.read(), narrower_keys).count() == 5000

@@ -63,6 +63,28 @@ def possibly_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(marked), F.expr(f"{word} = _word AND ({bits} | _bits) = _bits"), "left_semi")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The rows whose integer id is in the one column of `ids`, which fall into at most `words` runs of 64.
+
+    At one bit for each id, millions of close ids can be broadcast, so that `rows` stay where they are.
+    """
+    return _join_ids(rows, ids, words, "left_semi")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The rows that `with_ids` leaves out."""
+    return _join_ids(rows, ids, words, "left_anti")
+
+
+def _join_ids(rows: DataFrame, ids: DataFrame, words: int, how: str) -> DataFrame:
+    (name,) = ids.columns
+    if words * FIELD_BYTES > broadcast_limit(rows.sparkSession):
+        return rows.join(ids, name, how)
+    word, bit = f"shiftright({name}, 6)", f"shiftleft(1L, int({name} & 63))"
+    marked = ids.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(marked), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), how)
+
+
 def in_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that lie in a few ranges which cover the first column of `keys`: a string, an integer or a date.
 

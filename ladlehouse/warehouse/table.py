@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ladlehouse.files import Folder
 from ladlehouse.operators.constraints import ConstraintViolation
-from ladlehouse.operators.lookups import in_key_ranges, lacking_key_in, possibly_in
+from ladlehouse.operators.lookups import in_key_ranges, lacking_key_in, possibly_in, without_ids
 from ladlehouse.scratch import FIELD_BYTES, PACKED, PACKED_PAYLOADS, materialize_counted, observed
 from ladlehouse.session import broadcast_limit
 from ladlehouse.warehouse.spec import TableSpec
@@ -176,11 +176,10 @@ class Table:
         if len(stale.blocks) > 1:
             rows = self._gathered_by_block(rows)
         if superseded:
-            stored, columns = self.read(stale.blocks), stale.ids.columns
-            if stale.count * FIELD_BYTES <= broadcast_limit(self.spark):
-                kept = stored.join(F.broadcast(stale.ids), columns, "left_anti")
-            else:
-                kept = self._gathered_by_block(stored.join(stale.ids, columns, "left_anti"))
+            words = min(stale.count, len(stale.blocks) * (self.manifest.block_rows // 64 + 2))
+            kept = without_ids(self.read(stale.blocks), stale.ids, words)
+            if words * FIELD_BYTES > broadcast_limit(self.spark):
+                kept = self._gathered_by_block(kept)
             rows = kept.unionByName(rows)
         self._publish(*self._write(rows), superseded=superseded, marks=marks)
 

@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ladlehouse.operators.lookups import possibly_in
+from ladlehouse.operators.lookups import possibly_in, with_ids, without_ids
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
 from ladlehouse.reports.restaurants import settlement_rollup
 from ladlehouse.session import apply_required_settings
 from ladlehouse.warehouse import catalog
-from ladlehouse.warehouse.table import Table
+from ladlehouse.warehouse.spec import ID, TableSpec
+from ladlehouse.warehouse.table import StaleRows, Table
 from tests.support import values
 
 
@@ -110,3 +111,22 @@ def test_scattered_keys_leave_few_candidates_and_a_full_filter_loses_none(spark,
 
     narrower_keys = session.range(5000).selectExpr("int(id) AS id")
     assert possibly_in(table.read(), narrower_keys).count() == 5000
+
+
+@pytest.mark.parametrize("limit", ["1k", "-1"])
+def test_ids_split_rows_exactly_whether_or_not_they_can_be_broadcast(spark, limit):
+    session = limited(spark, limit)
+    rows, ids = (session.range(-129, 130, step).selectExpr("nullif(id, 3) AS id") for step in (1, 3))
+    assert values(with_ids(rows, ids, 7)) == [(n,) for n in range(-129, 130, 3) if n != 3]
+    assert values(without_ids(rows, ids, 7)) == [(None,), *((n,) for n in range(-129, 130) if n % 3)]
+
+
+def test_many_rows_are_replaced_without_shuffling_those_that_stay(spark, tmp_path, monkeypatch):
+    session = limited(spark, "1k")
+    session.conf.set("spark.ladlehouse.blockRows", 1000)
+    table = Table(session, str(tmp_path), TableSpec("test", "codes", dict(id=ID, code=ID), key=("code",)))
+    table.append(session.range(1000).selectExpr("id", "id AS code"))
+    shuffles = record_shuffles(session, monkeypatch)
+    table.replace(StaleRows(session.range(0, 1000, 2), 500, [0]), table.no_rows())
+    assert values(table.read(), "code") == [(code,) for code in range(1, 1000, 2)]
+    assert not any("code" in columns for columns in shuffles)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from ladlehouse.loads.steps import ID_RANGE, Sifted, increment, sifted
 from ladlehouse.operators.increments import union_all
-from ladlehouse.operators.lookups import having_key_in, lookup
+from ladlehouse.operators.lookups import having_key_in, lookup, with_ids, without_ids
 from ladlehouse.operators.versions import earliest_rows, latest_rows, open_versions
 from ladlehouse.plans import dimensions
 from ladlehouse.plans.dimensions import accepted, rejected
 from ladlehouse.plans.documents import VERSION_ORDER
-from ladlehouse.scratch import materialize, materialize_counted
+from ladlehouse.scratch import materialize_counted, materialize_with
 from ladlehouse.session import in_background
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.merge import (
@@ -221,29 +221,36 @@ def _merge_latest(
     candidates = union_all([screened.withColumnsRenamed(_NATURAL_KEYS), retried, stored.selectExpr(*retried.columns)])
 
     resolved = " AND ".join(f"{column} IS NOT NULL" for column in spec.parents)
-    waiting_id = f"if(reason IS NULL AND NOT ({resolved}), staging_id, NULL)"
+    waiting_id = f"if({resolved}, NULL, staging_id)"
     totals = {
         "first_id": f"min({waiting_id})",
         "last_id": f"max({waiting_id})",
-        "timeless": "count_if(reason IS NULL AND timestamp_id IS NULL)",
+        "waiting": f"count_if(NOT ({resolved}))",
+        "timeless": "count_if(timestamp_id IS NULL)",
     }
-    with sifted(warehouse, spec, _with_parent_ids(warehouse, spec, candidates), key, **totals) as sound:
-        winners = latest_rows(sound.rows.where(resolved), [key], VERSION_ORDER)
+    numbered = candidates.selectExpr("*", "monotonically_increasing_id() AS _row")
+    with sifted(warehouse, spec, numbered, key, words="count_if(_row % 64 = 0)") as sound:
+        # Only keys travel to the parents. Items and addresses meet the ids found there once each object has one row.
+        links, found = materialize_with(_parent_ids(warehouse, spec, sound.rows), **totals)
+        linked, unlinked = links.where(resolved), links.where(f"NOT ({resolved})").select("_row")
+        words = min(sound.totals["words"], found["waiting"])
+        ready, waiting = without_ids(sound.rows, unlinked, words), with_ids(sound.rows, unlinked, words).drop("_row")
+        latest, ids = (latest_rows(rows, [key], [*VERSION_ORDER, "_row"]) for rows in (ready, linked))
+        winners = latest.join(ids.select(key, *spec.parents).hint("merge"), key, "left")
         changes = plan_merge(warehouse, spec, winners, replacing=stored, one_per_key=True)
         if changes.inserted or changes.updated:
             _note_dependants(warehouse, changes)
             changes.write()
 
-        waiting = sound.rows.where(f"NOT ({resolved})")
         if any_retried:
             untouched = held.read().join(retried, "staging_id", "left_anti")
             held.overwrite(union_all([untouched, waiting]).dropDuplicates(["staging_id"]))
         else:
-            append_unseen(held, waiting, sound.totals["first_id"], sound.totals["last_id"])
+            append_unseen(held, waiting, found["first_id"], found["last_id"])
         if not held.is_empty:
             # The time dimension grows in every run, which matters only to rows that were loaded ahead of it.
             times = catalog.TIMESTAMPS
-            lacks_times = sound.totals["timeless"] or not parents_grew and times.name in held.marks.get("awaited", {})
+            lacks_times = found["timeless"] or not parents_grew and times.name in held.marks.get("awaited", {})
             awaited = [parent for parent in spec.parents.values() if lacks_times or parent is not times]
             held.mark(awaited={parent.name: warehouse[parent].last_id for parent in awaited})
         return changes
@@ -268,16 +275,17 @@ def _note_dependants(warehouse: Warehouse, changes: Changes) -> None:
         warehouse.backlog(catalog.FORMER_COURIERS).note(reassigned)
 
 
-def _with_parent_ids(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Add each foreign key of `spec`: the id of the parent, or of its open version; null if it is unknown."""
-    narrow = not warehouse[spec].is_empty and any(warehouse[parent].is_large for parent in spec.parents.values())
-    resolved = rows = materialize(rows) if narrow else rows
+def _parent_ids(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Each `_row` with its key, version and foreign keys: the id of the parent or its open version, null if unknown."""
+    resolved = rows
     for foreign_key, parent in spec.parents.items():
         ours, theirs, table = _NATURAL_KEYS[foreign_key], parent.key[0], warehouse[parent]
-        known = table.read_near(rows.selectExpr(f"{ours} AS {theirs}")) if narrow else table.read()
+        # The time dimension alone has more rows than the tables that point to it.
+        narrowed = table.read_candidates if parent is catalog.TIMESTAMPS else table.read_near
+        known = table.read() if warehouse[spec].is_empty else narrowed(rows.selectExpr(f"{ours} AS {theirs}"))
         current = open_versions(known) if "active_to" in parent.columns else known
         resolved = lookup(resolved, current.selectExpr(f"{theirs} AS {ours}", f"id AS {foreign_key}"), ours, how="left")
-    return resolved
+    return resolved.select("_row", *spec.key, *VERSION_ORDER, *spec.parents)
 
 
 def worth_retrying(warehouse: Warehouse, spec: TableSpec) -> bool:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ladlehouse.loads import dimensions
 from ladlehouse.operators.lookups import possibly_in, with_ids, without_ids
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
@@ -13,8 +14,10 @@ from ladlehouse.reports.restaurants import settlement_rollup
 from ladlehouse.session import apply_required_settings
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import ID, TableSpec
+from ladlehouse.warehouse.store import Warehouse
 from ladlehouse.warehouse.table import StaleRows, Table
-from tests.support import values
+from tests.scenario import OPENING, order, restaurant
+from tests.support import stage, values
 
 
 def limited(spark, broadcast_bytes):
@@ -130,3 +133,26 @@ def test_many_rows_are_replaced_without_shuffling_those_that_stay(spark, tmp_pat
     table.replace(StaleRows(session.range(0, 1000, 2), 500, [0]), table.no_rows())
     assert values(table.read(), "code") == [(code,) for code in range(1, 1000, 2)]
     assert not any("code" in columns for columns in shuffles)
+
+
+def stage_trade(warehouse, keys):
+    stage(warehouse, catalog.STAGED_USERS, ("u1", {"name": "Ann", "login": "ann"}, OPENING))
+    stage(warehouse, catalog.STAGED_RESTAURANTS, restaurant("r1", "Alpha", {"p1": 1}))
+    stranger = order("stranger", "10:00", "r1", {"p1": 1}, user="u9")
+    stage(warehouse, catalog.STAGED_ORDERS, stranger, *(order(key, "10:00", "r1", {"p1": 1}) for key in keys))
+
+
+def item_shuffles_of_loading_orders(warehouse, monkeypatch):
+    for load in (dimensions.load_users, dimensions.load_restaurants, dimensions.load_timestamps):
+        load(warehouse)
+    shuffles = record_shuffles(warehouse.spark, monkeypatch)
+    dimensions.load_orders(warehouse)
+    assert values(warehouse.read(catalog.ORDERS), "order_key", "user_id", "size(items)") == [("o1", 1, 1)]
+    assert values(warehouse.read(catalog.HELD_ROWS[catalog.ORDERS]), "order_key") == [("stranger",)]
+    return sum("items" in columns for columns in shuffles)
+
+
+def test_items_do_not_travel_to_the_parents_of_their_order(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(limited(spark, 100), str(tmp_path))
+    stage_trade(warehouse, ["o1"])
+    assert item_shuffles_of_loading_orders(warehouse, monkeypatch) == 1

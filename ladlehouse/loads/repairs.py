@@ -57,7 +57,7 @@ def _repair_staging(warehouse: Warehouse, reader: TableSpec) -> DataFrame | None
     if not found["size"]:
         return None
     staging, texts = warehouse[catalog.CORE_CURSOR_FEEDS[reader.name]], outcomes.where("text_form = 'literal'")
-    envelopes = staging.read_near(texts.select("id")).drop("object_value")
+    envelopes = staging.read_candidates(texts.select("id")).drop("object_value")
     rows = materialize(envelopes.join(texts.selectExpr("id", "json_text AS object_value"), "id"))
     staging.correct(rows)
     return rows.select(*staging.spec.columns)

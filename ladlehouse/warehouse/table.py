@@ -186,12 +186,12 @@ class Table:
     def correct(self, rows: DataFrame) -> None:
         """Put `rows` in the place of those with their `id` in an append-only table, rewriting only their folders."""
         ids = rows.select("id")
-        located = self.read_near(ids).select("id", "_metadata.file_path").join(ids, "id", "left_semi")
+        located = self.read_candidates(ids).select("id", "_metadata.file_path").join(ids, "id", "left_semi")
         files = {Folder(self.spark, unquote(path)).path for (path,) in located.select("file_path").distinct().collect()}
         holders = {above for path in files for above in accumulate(path.split("/"), "{}/{}".format)}
         superseded = [name for name in self.manifest.folders if self._folder.resolve(name) in holders]
         stored = self.spark.read.schema(self.spec.ddl).parquet(*map(self._folder.resolve, superseded))
-        self._publish(*self._write(stored.join(ids, "id", "left_anti").unionByName(rows)), superseded=superseded)
+        self._publish(*self._write(without_ids(stored, ids, ids.count()).unionByName(rows)), superseded=superseded)
 
     def overwrite(self, rows: DataFrame, **marks: Any) -> None:
         """Make `rows` the whole table."""

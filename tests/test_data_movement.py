@@ -156,3 +156,13 @@ def test_items_do_not_travel_to_the_parents_of_their_order(spark, tmp_path, monk
     warehouse = Warehouse(limited(spark, 100), str(tmp_path))
     stage_trade(warehouse, ["o1"])
     assert item_shuffles_of_loading_orders(warehouse, monkeypatch) == 1
+
+
+def test_a_correction_does_not_shuffle_the_stored_payloads(spark, tmp_path, monkeypatch):
+    session = limited(spark, "1k")
+    table = Table(session, str(tmp_path), catalog.STAGED_ORDERS)
+    table.append(envelopes(session, 2000))
+    shuffles = record_shuffles(session, monkeypatch)
+    table.correct(envelopes(session, 2000, payload="'{}'").where("id % 100 = 0"))
+    assert values(table.read(), "count(*)", "count_if(object_value = '{}')") == [(2000, 20)]
+    assert not any("object_value" in columns for columns in shuffles)

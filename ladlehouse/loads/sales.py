@@ -73,8 +73,9 @@ def _load_all_orders(warehouse: Warehouse) -> Changes:
 
 
 def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
+    stored = warehouse[catalog.ORDERS].read_candidates(keys)
     orders, found = materialize_with(
-        having_key_in(warehouse[catalog.ORDERS].read_near(keys), keys, "order_key").selectExpr(*_ORDER_COLUMNS),
+        having_key_in(stored, keys, "order_key").selectExpr(*_ORDER_COLUMNS),
         size="count(*)",
         **{f"{spec.name}_blocks": f"collect_set({warehouse[spec].block_sql})" for spec in _UNSOLD},
     )
@@ -85,10 +86,10 @@ def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
     order_keys, order_ids = orders.selectExpr("order_key"), orders.selectExpr("order_id")
     deliveries, lines, products, facts = concurrently(
         warehouse.spark,
-        partial(warehouse[catalog.DELIVERIES].read_near, order_keys),
-        partial(warehouse[catalog.BONUS_LINES].read_near, order_keys),
+        partial(warehouse[catalog.DELIVERIES].read_candidates, order_keys),
+        partial(warehouse[catalog.BONUS_LINES].read_candidates, order_keys),
         partial(warehouse[catalog.PRODUCTS].read_near, orders.selectExpr("explode(items.product_id) AS product_id")),
-        partial(warehouse[catalog.SALES].read_near, order_ids),
+        partial(warehouse[catalog.SALES].read_candidates, order_ids),
     )
     items = _match(orders, deliveries, lines, products)
 

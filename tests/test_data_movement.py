@@ -1,12 +1,16 @@
 """What the jobs broadcast, shuffle and write. All rows here are made up for the tests."""
 
 import re
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ladlehouse.loads import dimensions
+from ladlehouse.loads.marts import load_courier_ledger
+from ladlehouse.loads.refresh import load_core, load_sales_inputs
+from ladlehouse.loads.sales import load_product_sales
 from ladlehouse.operators.lookups import possibly_in, with_ids, without_ids
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
@@ -16,7 +20,7 @@ from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import ID, TableSpec
 from ladlehouse.warehouse.store import Warehouse
 from ladlehouse.warehouse.table import StaleRows, Table
-from tests.scenario import OPENING, order, restaurant
+from tests.scenario import OPENING, bonus, delivery, order, restaurant
 from tests.support import stage, values
 
 
@@ -166,3 +170,40 @@ def test_a_correction_does_not_shuffle_the_stored_payloads(spark, tmp_path, monk
     table.correct(envelopes(session, 2000, payload="'{}'").where("id % 100 = 0"))
     assert values(table.read(), "count(*)", "count_if(object_value = '{}')") == [(2000, 20)]
     assert not any("object_value" in columns for columns in shuffles)
+
+
+@pytest.fixture(scope="module")
+def rerated(spark, tmp_path_factory):
+    """What the fact load and the ledger read and shuffle when two of sixty deliveries get a new rating."""
+    warehouse = Warehouse(limited(spark, 500), str(tmp_path_factory.mktemp("rerated")))
+    keys = [f"o{number}" for number in range(60)]
+    stage_trade(warehouse, keys)
+    stage(warehouse, catalog.STAGED_COURIERS, ("c1", {"name": "Kim"}))
+    stage(warehouse, catalog.STAGED_DELIVERIES, *(delivery(key, "11:00", "c1", 5, 0) for key in keys))
+    stage(warehouse, catalog.STAGED_EVENTS, *(bonus(key, p1=(0, 0)) for key in keys))
+    load_core(warehouse)
+    load_courier_ledger(warehouse)
+    stage(warehouse, catalog.STAGED_DELIVERIES, *(delivery(key, "12:00", "c1", 2, 0) for key in keys[::30]))
+    load_sales_inputs(warehouse)
+    read_candidates = Table.read_candidates
+
+    def watch(load):
+        candidates = {}
+
+        def read_watched(table, wanted):
+            rows = read_candidates(table, wanted)
+            candidates[table.spec] = rows.count()
+            return rows
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "read_candidates", read_watched)
+            shuffles = record_shuffles(warehouse.spark, patch)
+            return SimpleNamespace(changes=load(warehouse), candidates=candidates, shuffles=shuffles)
+
+    return SimpleNamespace(facts=watch(load_product_sales), ledger=watch(load_courier_ledger))
+
+
+def test_reloaded_orders_meet_only_their_own_rows(rerated):
+    tables = (catalog.ORDERS, catalog.DELIVERIES, catalog.BONUS_LINES, catalog.SALES)
+    assert rerated.facts.candidates == dict.fromkeys(tables, 2)
+    assert values(rerated.ledger.changes.rows, "orders_count", "string(rate_avg)") == [(60, "4.900")]

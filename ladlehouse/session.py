@@ -82,11 +82,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out the rows of a scan that has fewer splits than there are cores to parse them."""
+    """Share out the rows of a scan whose splits would leave at least half of the cores with nothing to parse."""
     if scan.isStreaming or not scan.inputFiles():
         return scan
     splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
-    return scan.hint("rebalance") if splits < scan.sparkSession.sparkContext.defaultParallelism else scan
+    return scan.hint("rebalance") if 2 * splits <= scan.sparkSession.sparkContext.defaultParallelism else scan
 
 
 @contextmanager

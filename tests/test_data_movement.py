@@ -15,7 +15,7 @@ from ladlehouse.operators.lookups import possibly_in, with_ids, without_ids
 from ladlehouse.plans import documents
 from ladlehouse.quality.reconcile import reconcile_order_items
 from ladlehouse.reports.restaurants import settlement_rollup
-from ladlehouse.session import apply_required_settings
+from ladlehouse.session import apply_required_settings, spread
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import ID, TableSpec
 from ladlehouse.warehouse.store import Warehouse
@@ -172,6 +172,12 @@ def test_a_correction_does_not_shuffle_the_stored_payloads(spark, tmp_path, monk
     assert not any("object_value" in columns for columns in shuffles)
 
 
+def test_a_scan_that_keeps_most_cores_busy_is_not_shuffled(spark, tmp_path):
+    splits = spark.sparkContext.defaultParallelism // 2 + 1
+    spark.range(1000, numPartitions=splits).write.parquet(str(tmp_path / "rows"))
+    assert inputs_of("Exchange", spread(spark.read.parquet(str(tmp_path / "rows")))) == []
+
+
 @pytest.fixture(scope="module")
 def rerated(spark, tmp_path_factory):
     """What the fact load and the ledger read and shuffle when two of sixty deliveries get a new rating."""

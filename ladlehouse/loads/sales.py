@@ -65,17 +65,19 @@ def load_product_sales(warehouse: Warehouse) -> Changes:
 
 
 def _load_all_orders(warehouse: Warehouse) -> Changes:
-    orders = warehouse.read(catalog.ORDERS).selectExpr(*_ORDER_COLUMNS)
-    items = _match(orders, *map(warehouse.read, (catalog.DELIVERIES, catalog.BONUS_LINES, catalog.PRODUCTS)))
+    orders = _with_deliveries(warehouse.read(catalog.ORDERS), warehouse.read(catalog.DELIVERIES))
+    items = _match(orders, warehouse.read(catalog.BONUS_LINES), warehouse.read(catalog.PRODUCTS))
     set_aside = (partial(warehouse[spec].overwrite, items.where(belongs)) for spec, belongs in _UNSOLD.items())
     with in_background(warehouse.spark, *set_aside):
         return _store_sales(warehouse, items, replacing=warehouse.read(catalog.SALES))
 
 
 def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
-    stored = warehouse[catalog.ORDERS].read_candidates(keys)
+    by_order_key = (partial(warehouse[spec].read_candidates, keys) for spec in (catalog.ORDERS, catalog.DELIVERIES))
+    stored, deliveries = concurrently(warehouse.spark, *by_order_key)
+    # One shuffle of the orders serves both to pick those that are due and to find their deliveries.
     orders, found = materialize_with(
-        having_key_in(stored, keys, "order_key").selectExpr(*_ORDER_COLUMNS),
+        _with_deliveries(stored.join(keys.distinct(), "order_key", "left_semi"), deliveries),
         size="count(*)",
         **{f"{spec.name}_blocks": f"collect_set({warehouse[spec].block_sql})" for spec in _UNSOLD},
     )
@@ -84,14 +86,13 @@ def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
 
     # These need not be narrowed exactly: matching reduces them per key first, and only then joins them to the orders.
     order_keys, order_ids = orders.selectExpr("order_key"), orders.selectExpr("order_id")
-    deliveries, lines, products, facts = concurrently(
+    lines, products, facts = concurrently(
         warehouse.spark,
-        partial(warehouse[catalog.DELIVERIES].read_candidates, order_keys),
         partial(warehouse[catalog.BONUS_LINES].read_candidates, order_keys),
         partial(warehouse[catalog.PRODUCTS].read_near, orders.selectExpr("explode(items.product_id) AS product_id")),
         partial(warehouse[catalog.SALES].read_candidates, order_ids),
     )
-    items = _match(orders, deliveries, lines, products)
+    items = _match(orders, lines, products)
 
     def set_aside(spec: TableSpec) -> None:
         stale = StaleRows(order_ids, found["size"], found[f"{spec.name}_blocks"])
@@ -101,10 +102,14 @@ def _reload_orders(warehouse: Warehouse, keys: DataFrame) -> Changes:
         return _store_sales(warehouse, items, replacing=facts.join(order_ids, "order_id", "left_semi"))
 
 
-def _match(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def _with_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = deliveries.selectExpr("id AS delivery_id", "order_key")
+    return sales.with_deliveries(orders.selectExpr(*_ORDER_COLUMNS), delivered)
+
+
+def _match(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     on_sale = open_versions(products).selectExpr("product_id", "id AS product_ref")
-    return materialize(sales.match_items(orders, delivered, lines, on_sale))
+    return materialize(sales.match_delivered_items(orders, lines, on_sale))
 
 
 def _store_sales(warehouse: Warehouse, items: DataFrame, replacing: DataFrame) -> Changes:

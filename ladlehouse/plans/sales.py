@@ -41,16 +41,25 @@ def match_items(orders: DataFrame, deliveries: DataFrame, lines: DataFrame, prod
     counted per key before the joins, so repeats never multiply the items. Both grow with the orders, and are never
     broadcast, however small their packed files look.
     """
+    return match_delivered_items(with_deliveries(orders, deliveries), lines, products)
+
+
+def with_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The first step of `match_items`: add each order's number of `deliveries`, and the least `delivery_id`."""
     delivered = deliveries.groupBy("order_key").agg(
         F.expr("count(*) AS deliveries"), F.expr("min(delivery_id) AS delivery_id")
     )
+    return orders.join(delivered.hint("merge"), "order_key", "left")
+
+
+def match_delivered_items(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The rest of `match_items`, for orders that come from `with_deliveries`."""
     paid = lines.groupBy("order_key", "product_id").agg(
         F.expr("count(*) AS bonus_lines"),
         F.expr("min(bonus_payment) AS bonus_payment"),
         F.expr("min(bonus_grant) AS bonus_grant"),
     )
-    items = _items_of(orders.join(delivered.hint("merge"), "order_key", "left"))
-    with_lines = items.join(paid.hint("merge"), ["order_key", "product_id"], "left")
+    with_lines = _items_of(orders).join(paid.hint("merge"), ["order_key", "product_id"], "left")
     matched = lookup(with_lines, products, "product_id", how="left")
     return matched.withColumn("reason", first_broken_rule(_SALE_RULES)).drop("repeated", "deliveries", "bonus_lines")
 

@@ -213,3 +213,7 @@ def test_reloaded_orders_meet_only_their_own_rows(rerated):
     tables = (catalog.ORDERS, catalog.DELIVERIES, catalog.BONUS_LINES, catalog.SALES)
     assert rerated.facts.candidates == dict.fromkeys(tables, 2)
     assert values(rerated.ledger.changes.rows, "orders_count", "string(rate_avg)") == [(60, "4.900")]
+
+
+def test_reloaded_orders_are_shuffled_once_with_their_items(rerated):
+    assert sum("items" in columns for columns in rerated.facts.shuffles) == 1

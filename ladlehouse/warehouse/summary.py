@@ -26,11 +26,18 @@ def summarize(warehouse: Warehouse, specs: Iterable[TableSpec] = catalog.LAYER_T
     """Each table as stored: its rows, its distinct ids and, if it holds money, its headline amount."""
 
     def rows_of(spec: TableSpec) -> DataFrame:
-        return warehouse.read(spec).selectExpr("id", f"{_HEADLINE_AMOUNTS.get(spec, 'NULL')} AS amount")
+        # Close ids share a word with one bit for each, so that they need not be shuffled one by one.
+        words = warehouse.read(spec).groupBy(F.expr("shiftright(id, 6) AS word"))
+        amount = f"sum({_HEADLINE_AMOUNTS[spec]})" if spec in _HEADLINE_AMOUNTS else "NULL"
+        return words.agg(
+            F.expr("count(id) AS ids"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(id & 63)))) AS distinct_ids"),
+            F.expr(f"{amount} AS amount"),
+        )
 
     return _by_table(warehouse.spark, {spec: rows_of(spec) for spec in specs}).agg(
-        F.count("id").alias("row_count"),
-        F.count_distinct("id").alias("distinct_ids"),
+        F.expr("coalesce(sum(ids), 0) AS row_count"),
+        F.expr("coalesce(sum(distinct_ids), 0) AS distinct_ids"),
         F.sum("amount").cast(TOTAL).alias("amount"),
     )
 

@@ -19,6 +19,7 @@ from ladlehouse.session import apply_required_settings, spread
 from ladlehouse.warehouse import catalog
 from ladlehouse.warehouse.spec import ID, TableSpec
 from ladlehouse.warehouse.store import Warehouse
+from ladlehouse.warehouse.summary import summarize
 from ladlehouse.warehouse.table import StaleRows, Table
 from tests.scenario import OPENING, bonus, delivery, order, restaurant
 from tests.support import stage, values
@@ -178,6 +179,15 @@ def test_a_scan_that_keeps_most_cores_busy_is_not_shuffled(spark, tmp_path):
     assert inputs_of("Exchange", spread(spark.read.parquet(str(tmp_path / "rows")))) == []
 
 
+def test_distinct_ids_are_counted_exactly_without_shuffling_each(warehouse):
+    spec = TableSpec("test", "log", dict(id=ID))
+    for first, end in ((-70, 70), (60, 200)):
+        warehouse[spec].append(warehouse.spark.range(first, end).selectExpr("nullif(id, 5) AS id"))
+    summary = summarize(warehouse, [spec])
+    assert values(summary, "row_count", "distinct_ids", "amount") == [(279, 269, None)]
+    assert not any("id" in columns for columns in inputs_of("Exchange", summary))
+
+
 @pytest.fixture(scope="module")
 def rerated(spark, tmp_path_factory):
     """What the fact load and the ledger read and shuffle when two of sixty deliveries get a new rating."""

@@ -114,7 +114,7 @@ def _renamed(warehouse: Warehouse, mart: TableSpec, current: DataFrame, party: s
 
 def _due_courier_months(warehouse: Warehouse, touched: DataFrame, former_couriers: DataFrame) -> DataFrame:
     """The months of the `touched` sales, for whoever has or had their delivery."""
-    current = warehouse[catalog.DELIVERIES].read_near(touched.selectExpr("delivery_id AS id"))
+    current = warehouse[catalog.DELIVERIES].read_candidates(touched.selectExpr("delivery_id AS id"))
     couriers = current.selectExpr("id AS delivery_id", "courier_id").union(former_couriers)
     months = ("year(order_date) AS settlement_year", "month(order_date) AS settlement_month")
     return materialize(touched.join(couriers, "delivery_id").selectExpr("courier_id", *months).distinct())

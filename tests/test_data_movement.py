@@ -227,3 +227,7 @@ def test_reloaded_orders_meet_only_their_own_rows(rerated):
 
 def test_reloaded_orders_are_shuffled_once_with_their_items(rerated):
     assert sum("items" in columns for columns in rerated.facts.shuffles) == 1
+
+
+def test_due_couriers_are_found_from_the_touched_deliveries_alone(rerated):
+    assert rerated.ledger.candidates == {catalog.DELIVERIES: 2}

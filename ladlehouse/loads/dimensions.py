@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ladlehouse.loads.steps import ID_RANGE, Sifted, increment, sifted
 from ladlehouse.operators.increments import union_all
-from ladlehouse.operators.lookups import having_key_in, lookup, with_ids, without_ids
+from ladlehouse.operators.lookups import having_key_in, lacking_key_in, lookup, with_ids, without_ids
 from ladlehouse.operators.versions import earliest_rows, latest_rows, open_versions
 from ladlehouse.plans import dimensions
 from ladlehouse.plans.dimensions import accepted, rejected
@@ -212,10 +212,13 @@ def _merge_latest(
     """Let the batch, the released rows and the stored rows of their objects compete for each object's one row."""
     (key,) = spec.key
     held, parents_grew = warehouse[catalog.HELD_ROWS[spec]], worth_retrying(warehouse, spec)
+    retried, any_retried, untouched = held.no_rows(), False, held.no_rows()
     if retry_all:
         retried, any_retried = held.read(), not held.is_empty
-    else:
-        retried, any_retried = _released_rows(warehouse, spec) if parents_grew else (held.no_rows(), False)
+    elif parents_grew:
+        blocked, size = _blocked_ids(warehouse, spec)
+        retried, any_retried = materialize_counted(without_ids(held.read(), blocked, size))
+        untouched = with_ids(held.read(), blocked, size)
     touched = staged.selectExpr(f"object_id AS {key}").union(retried.selectExpr(key))
     stored, _ = stored_rows_for(warehouse[spec], touched)
     candidates = union_all([screened.withColumnsRenamed(_NATURAL_KEYS), retried, stored.selectExpr(*retried.columns)])
@@ -243,7 +246,6 @@ def _merge_latest(
             changes.write()
 
         if any_retried:
-            untouched = held.read().join(retried, "staging_id", "left_anti")
             held.overwrite(union_all([untouched, waiting]).dropDuplicates(["staging_id"]))
         else:
             append_unseen(held, waiting, found["first_id"], found["last_id"])
@@ -256,14 +258,14 @@ def _merge_latest(
         return changes
 
 
-def _released_rows(warehouse: Warehouse, spec: TableSpec) -> tuple[DataFrame, int]:
-    """The held rows whose user, restaurant or courier is known by now, and their number. No large table is read."""
-    rows = warehouse.read(catalog.HELD_ROWS[spec])
+def _blocked_ids(warehouse: Warehouse, spec: TableSpec) -> tuple[DataFrame, int]:
+    """The staging id of a held row for each user, restaurant or courier that is still unknown, and their number."""
+    rows, blocked = warehouse.read(catalog.HELD_ROWS[spec]), []
     for foreign_key, parent in spec.parents.items():
         if parent is not catalog.TIMESTAMPS:
             ours = _NATURAL_KEYS[foreign_key]
-            rows = having_key_in(rows, warehouse.read(parent).selectExpr(f"{parent.key[0]} AS {ours}"), ours)
-    return materialize_counted(rows)
+            blocked.append(lacking_key_in(rows, warehouse.read(parent).selectExpr(f"{parent.key[0]} AS {ours}"), ours))
+    return materialize_counted(union_all(blocked).select("staging_id"))
 
 
 def _note_dependants(warehouse: Warehouse, changes: Changes) -> None:

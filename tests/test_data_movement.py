@@ -163,6 +163,13 @@ def test_items_do_not_travel_to_the_parents_of_their_order(spark, tmp_path, monk
     assert item_shuffles_of_loading_orders(warehouse, monkeypatch) == 1
 
 
+def test_held_orders_are_released_by_their_keys_alone(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(limited(spark, 100), str(tmp_path))
+    stage_trade(warehouse, ["o1"])
+    assert dimensions.load_orders(warehouse).inserted == 0
+    assert item_shuffles_of_loading_orders(warehouse, monkeypatch) == 1
+
+
 def test_a_correction_does_not_shuffle_the_stored_payloads(spark, tmp_path, monkeypatch):
     session = limited(spark, "1k")
     table = Table(session, str(tmp_path), catalog.STAGED_ORDERS)

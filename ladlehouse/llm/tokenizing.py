@@ -90,6 +90,8 @@ class CachingEncoder:
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        # White space that ends a text does not start a word, whatever the next text begins with.
+        is_cut[text_offsets - 1] = False
         signs = np.flatnonzero(self._closes_word[content])
         is_cut[signs] = _IS_LETTER[content[signs - 1]]
         is_cut[text_offsets] = True

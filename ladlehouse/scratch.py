@@ -21,7 +21,7 @@ FIELD_BYTES = 24
 PACKED = {"compression": "zstd"}
 
 # A row group is the least that a task can read, and 128 MB of packed payloads would take it minutes to parse.
-PACKED_PAYLOADS = {**PACKED, "parquet.block.size": 4 * 2**20}
+PACKED_PAYLOADS = {**PACKED, "parquet.block.size": 2 * 2**20}
 
 _choosing_folder = threading.Lock()
 

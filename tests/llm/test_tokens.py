@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
@@ -42,6 +42,7 @@ def rank_encoding():
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 @settings(max_examples=400, deadline=None)
 @given(TRICKY_TEXTS)
+@example(texts=["\n\n", "a"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     encoder = library_encoder(Path(vocabulary_file(name)).read_bytes())
     ids, offsets = encoder.encode(pa.array(texts, pa.string()), end_id=7)

@@ -14,9 +14,12 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlehouse.scratch import FIELD_BYTES
+from ladlehouse.scratch import FIELD_BYTES, materialize_sized
 from ladlehouse.session import broadcast_limit
 
+# A plan holds all its broadcasts at once, so a measured table gets no more than this, whatever the session allows.
+_MAX_BROADCAST_BYTES = 8 * 2**20
+
 # The most ranges of keys that are handed to a scan.
 _MAX_RANGES = 64
 
@@ -47,6 +50,16 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Materialize a table of strings and scalars, to be broadcast if it proves small and otherwise always shuffled.
+
+    The planner's own estimate goes by the packed files, and does not grow when a list is turned into rows.
+    """
+    stored, size = materialize_sized(table)
+    small = size <= min(broadcast_limit(table.sparkSession), _MAX_BROADCAST_BYTES)
+    return stored.hint("broadcast" if small else "merge")
+
+
 def possibly_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose value occurs in the first column of `keys`, and a few others, found without shuffling `rows`.
 

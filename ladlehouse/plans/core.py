@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ladlehouse.operators.lookups import having_key_in
+from ladlehouse.operators.lookups import having_key_in, measured
 from ladlehouse.operators.versions import latest_rows
 from ladlehouse.plans import dimensions, documents, marts, sales
 from ladlehouse.plans.dimensions import accepted
@@ -54,13 +54,13 @@ class StagedCore:
         """The latest sound row of each delivery whose courier is known."""
         couriers = accepted(dimensions.screen_couriers(self._read(catalog.STAGED_COURIERS)))
         rows = accepted(dimensions.screen_deliveries(self._read(catalog.STAGED_DELIVERIES))).drop("address")
-        return latest_rows(having_key_in(rows, couriers, "courier_id"), ["delivery_id"], VERSION_ORDER)
+        return latest_rows(_known_to(rows, couriers, "courier_id"), ["delivery_id"], VERSION_ORDER)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The latest sound row of each order whose user and restaurant are known."""
         rows = accepted(dimensions.screen_orders(self._read(catalog.STAGED_ORDERS)))
-        known = having_key_in(having_key_in(rows, self.user_rows, "user_id"), self.restaurants, "restaurant_id")
+        known = _known_to(_known_to(rows, self.user_rows, "user_id"), self.restaurants, "restaurant_id")
         return latest_rows(known.drop("user_id", "restaurant_id"), ["order_key"], VERSION_ORDER)
 
     @cached_property
@@ -76,7 +76,8 @@ class StagedCore:
     @cached_property
     def settlements(self) -> DataFrame:
         """The daily settlements that pass the mart's checks, products that have left the menu included."""
-        settled = marts.settled_sales(self.sales, marts.product_owners(self.products, self.restaurants))
+        owners = measured(marts.product_owners(self.products, self.restaurants.hint("merge")))
+        settled = marts.settled_sales(self.sales, owners)
         return marts.passing(marts.fit_to_mart(marts.daily_settlements(settled), catalog.SETTLEMENTS))
 
     @cached_property
@@ -86,11 +87,16 @@ class StagedCore:
         return materialize(marts.courier_orders(sales.sales_of(self._match_items(deliveries)), deliveries))
 
     def _match_items(self, deliveries: DataFrame) -> DataFrame:
+        on_sale = self.menu_entries.select("product_id").distinct()
         return sales.match_items(
             self.orders.selectExpr(
                 "order_key AS order_id", "order_key", "CAST(update_ts AS date) AS order_date", "order_status", "items"
             ),
             deliveries,
             sales.bonus_lines(documents.bonus_transactions(self._read(catalog.STAGED_EVENTS))),
-            self.menu_entries.select("product_id").distinct().selectExpr("product_id", "product_id AS product_ref"),
+            measured(on_sale.selectExpr("product_id", "product_id AS product_ref")),
         )
+
+
+def _known_to(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    return having_key_in(rows, measured(dimension.select(key).distinct()), key)
